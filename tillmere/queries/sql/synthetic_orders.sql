@@ -1,0 +1,18 @@
+WITH draws AS (
+    SELECT id, [
+        ('0x' || left(md5('0:' || field || ':' || id), 15))::BIGINT
+        FOR field IN ['customer_id', 'product_id', 'quantity', 'payment_method', 'channel']
+    ] AS draw
+    FROM (SELECT row_number() OVER () AS id FROM raw_orders)
+), buyers AS (
+    SELECT customer_id, row_number() OVER (ORDER BY customer_id) - 1 AS pick FROM customer_master
+), goods AS (
+    SELECT product_id, price, row_number() OVER (ORDER BY product_id) - 1 AS pick FROM product_master WHERE price IS NOT NULL
+), picks AS (
+    SELECT *, draw[1] % (SELECT count(*) FROM buyers) AS buyer, draw[2] % (SELECT count(*) FROM goods) AS good FROM draws
+)
+SELECT
+    printf('ORD-20250501060000-%04d', id) AS order_id, '2025-05-01T06:00:00Z' AS order_timestamp,
+    customer_id, product_id, (draw[3] % 4 + 1)::VARCHAR AS quantity, price::VARCHAR AS unit_price, 'AUD' AS currency,
+    ['card', 'paypal'][draw[4] % 2 + 1] AS payment_method, ['web', 'mobile', 'store'][draw[5] % 3 + 1] AS channel
+FROM picks JOIN buyers ON buyers.pick = buyer JOIN goods ON goods.pick = good
