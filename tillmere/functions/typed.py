@@ -28,7 +28,8 @@ def _unpadded(text: str) -> str:
 def read_quantity(text: str) -> str:
     """A whole number within 32 bits. `1.5` and `2.0` are unreadable."""
     whole_number = _whole(r"[+-]?\d++")
-    return f"CASE WHEN {text} RLIKE {whole_number} THEN try_cast({text} AS INT) END"
+    # Nearly every quantity is a single character, on which the cast alone is strict enough.
+    return f"CASE WHEN octet_length({text}) = 1 OR {text} RLIKE {whole_number} THEN try_cast({text} AS INT) END"
 
 
 def read_number(text: str, precision: int, scale: int) -> str:
@@ -52,10 +53,17 @@ def read_flag(text: str) -> str:
     return f"CASE WHEN {text} RLIKE {yes} THEN true WHEN {text} RLIKE {no} THEN false END"
 
 
+def _is_plain_utc(text: str) -> str:
+    """Spots `yyyy-MM-ddTHH:mm:ssZ`, nine times in ten, by its separators. The cast checks the digits."""
+    return f"""(octet_length({text}) = 20 AND endswith({text}, 'Z') AND {text} >= '0001'
+        AND instr({text}, '-') = 5 AND instr({text}, 'T') = 11 AND locate(':', {text}, 15) = 17
+        AND contains('0123456789', substring({text}, 19, 1)))"""
+
+
 def read_iso_time(text: str) -> str:
     """An ISO 8601 date or time. Without a zone it is UTC, whatever the session's time zone."""
     return f"""try_cast(CASE
-        WHEN {text} RLIKE {_whole(_DATE_AND_CLOCK + _ZONE)} THEN {text}
+        WHEN {_is_plain_utc(text)} OR {text} RLIKE {_whole(_DATE_AND_CLOCK + _ZONE)} THEN {text}
         WHEN {text} RLIKE {_whole(_DATE_AND_CLOCK)} THEN concat({_unpadded(text)}, 'Z')
         WHEN {text} RLIKE {_whole(_DATE)} THEN concat({_unpadded(text)}, 'T00:00:00Z')
     END AS TIMESTAMP_LTZ)"""

@@ -8,6 +8,8 @@ from tillmere import schemas
 from tillmere.schemas import DATE_FOLDERS, INT, LONG, schema
 from tillmere.sources.tables import Table
 
+ZONES = ("raw", "bronze", "silver", "gold")
+
 # The folder of the bronze zone that holds the byte-for-byte copy of raw.
 BRONZE_COPY_FOLDER = "bronze_code"
 
@@ -62,7 +64,7 @@ class Lake:
     live_orders = _table("silver", "live/orders_enriched", schemas.SILVER_ORDERS, "order_date")
     live_accepted = _table("silver", "live/orders_accepted", schemas.CHECKED_ORDERS, "batch")
     live_rejected = _table("silver", "live/orders_rejected", schemas.CHECKED_ORDERS, "batch")
-    live_events = _table("silver", "live/web_events", schemas.DISTINCT_EVENTS, "event_date")
+    live_events = _table("silver", "live/web_events", schemas.DISTINCT_EVENTS, "event_date", "batch")
     live_quarantine = _table("silver", "live/quarantine", schema(schemas.QUARANTINE, batch=LONG), "batch")
     counted_orders = _table("silver", "live/counted_orders", schemas.COUNTED_ORDERS, "batch")
     traffic_ledger = _table("silver", "live/traffic_ledger", schemas.TRAFFIC_LEDGER, "event_date", "batch")
@@ -75,7 +77,7 @@ class Lake:
     @classmethod
     def under(cls, root: str) -> "Lake":
         """A lake whose zones are four folders of one root."""
-        return cls(*(f"{root.rstrip('/')}/{zone}" for zone in ("raw", "bronze", "silver", "gold")))
+        return cls(*(f"{root.rstrip('/')}/{zone}" for zone in ZONES))
 
     @property
     def bronze_files(self) -> str:

@@ -13,6 +13,7 @@ from tillmere.operators.validation import purchases
 from tillmere.sources.scratch import materialize_measured
 
 TRAITS = ("purchase_count", "units_sold", "idle_days")
+FEW_POINTS = 100
 
 
 def customer_segments(accepted: DataFrame, today: date, segments: int = 5, starts: int = 2) -> DataFrame:
@@ -29,6 +30,7 @@ def customer_segments(accepted: DataFrame, today: date, segments: int = 5, start
     )
     customers, moments = materialize_measured(
         customers,
+        points=f"approx_count_distinct(struct({', '.join(TRAITS)}))",
         **{f"{name}_mean": f"avg(log1p({name}))" for name in TRAITS},
         **{f"{name}_spread": f"if(min({name}) < max({name}), stddev_pop(log1p({name})), 0)" for name in TRAITS},
     )
@@ -40,7 +42,8 @@ def customer_segments(accepted: DataFrame, today: date, segments: int = 5, start
     if not coordinates:
         return with_columns(customers, segment="0")
     points = customers.withColumn("features", array_to_vector(F.expr(f"array({', '.join(coordinates)})")))
-    models = (
-        KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment").fit(points) for seed in range(starts)
-    )
+    # Spark's k-means fails if its sampling finds fewer distinct starting points than clusters.
+    distinct = moments["points"] if moments["points"] >= FEW_POINTS else customers.select(*TRAITS).distinct().count()
+    k_means = KMeans(k=min(segments, distinct), initSteps=2 if distinct >= FEW_POINTS else segments, maxIter=50, tol=0.01)
+    models = (k_means.setSeed(seed).setPredictionCol("segment").fit(points) for seed in range(starts))
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")

@@ -10,7 +10,7 @@ from tillmere.lake import BRONZE_COPY_FOLDER, Lake
 from tillmere.plans.raw import require_complete
 from tillmere.schemas import CUSTOMERS, ORDER_FIELDS, ORDERS, PRODUCTS
 from tillmere.sources.csv_files import read_csv, read_dated_csv
-from tillmere.sources.deliveries import event_lines, screen_event_lines, screen_order_files
+from tillmere.sources.deliveries import EVENT_FILES, screen_event_lines, screen_order_files
 from tillmere.sources.file_tree import copy_files
 from tillmere.sources.scratch import materialize
 
@@ -50,7 +50,7 @@ def convert_csv(spark: SparkSession, lake: Lake) -> None:
 
 def convert_events(spark: SparkSession, lake: Lake) -> None:
     """Convert raw clickstream files into one bronze Parquet table, quarantining malformed lines."""
-    events = screen_event_lines(event_lines(spark, lake.raw))
+    events = screen_event_lines(EVENT_FILES.lines(spark, lake.raw))
     lake.bronze_events.replace(events.rows)
     lake.event_quarantine.replace(events.set_aside)
 

@@ -5,7 +5,6 @@ the result. Only the partitions that a delivery touches are rewritten.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillmere.functions.columns import hash_bucket, with_columns
 from tillmere.functions.typed import read_time
@@ -38,8 +37,7 @@ def merge_order_lines(lake: Lake, orders: DataFrame, delivery: str) -> None:
     keyless = "CASE WHEN order_id IS NULL OR product_id IS NULL THEN 'missing_key' END"
     checked = with_reasons(orders.selectExpr(*ORDER_FIELDS, "landed_at"))
     checked = materialize(with_columns(checked, reasons=f"nullif(concat_ws(',', reasons, {keyless}), '')"))
-    set_aside = checked.where("reasons IS NOT NULL").withColumn("delivery", F.lit(delivery))
-    lake.unmerged_order_lines.replace_folders(set_aside)
+    lake.unmerged_order_lines.replace_folders(checked.where("reasons IS NOT NULL"), delivery=delivery)
 
     typed = type_orders(with_columns(checked.where("reasons IS NULL"), **_TEXT_OF), read_time=read_time)
     arrivals = with_order_date(typed).selectExpr(*table.schema.names)

@@ -1,10 +1,13 @@
-"""Getting delivered files and order batches into the raw zone."""
+"""Getting delivered files and order batches into the raw zone, and checking them there."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillmere.analytics import file_checks
+from tillmere.functions.columns import with_columns
 from tillmere.functions.times import utc_date
 from tillmere.schemas import ORDERS
 from tillmere.sources.csv_files import append_dated_csv
+from tillmere.sources.deliveries import EVENT_FILES, ORDER_FILES
 from tillmere.sources.file_tree import copy_files, latest_uploads, write_files
 from tillmere.sources.scratch import materialize
 
@@ -47,3 +50,15 @@ def land_orders(zone: str, orders: DataFrame, time: str = "landed_at") -> None:
     File names are unique, so two batches of the same second are both kept. So is a batch landed twice.
     """
     append_dated_csv(orders, f"{zone}/orders", ORDERS, utc_date(time))
+
+
+def audit_orders(spark: SparkSession, zone: str) -> DataFrame:
+    """Check each order file of a zone for a changed header, ragged records and duplicate delivery."""
+    position = "struct(block_start, monotonically_increasing_id())"
+    lines = with_columns(ORDER_FILES.lines(spark, zone), position=position)
+    return file_checks.audit_order_files(ORDER_FILES.checksums(spark, zone), lines)
+
+
+def audit_events(spark: SparkSession, zone: str) -> DataFrame:
+    """The keys and value types that occur in a zone's event files."""
+    return file_checks.event_schema_drift(EVENT_FILES.lines(spark, zone))

@@ -3,10 +3,7 @@
 Every stream stops after each arrival and starts again from its checkpoint for the next.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from tillmere.lake import Lake
 from tillmere.plans import gold, raw, serving
@@ -14,8 +11,7 @@ from tillmere.queries.sandbox import arrivals, land_events, place_masters, sandb
 from tillmere.schemas import ORDER_FIELDS
 from tillmere.sources.file_tree import latest_uploads
 from tillmere.streaming import clickstream, conversions, customer_value, sales, visits
-
-Follower = Callable[[SparkSession, Lake], StreamingQuery]
+from tillmere.streaming.arrivals import Follower, catch_up
 
 
 def incremental_silver(spark: SparkSession, extract_dir: str) -> DataFrame:
@@ -58,8 +54,8 @@ def stream_event_ingest(spark: SparkSession, extract_dir: str) -> DataFrame:
     final = latest_uploads(data.uploads)
     for uploads in arrivals(final, "uploaded_at"):
         raw.store_files(lake.bronze_files, uploads)
-        clickstream.follow_events(spark, lake).awaitTermination()
-    return lake.live_events.read_or_empty(spark).drop("event_date")
+        catch_up(spark, lake, clickstream.follow_events)
+    return lake.live_events.read_or_empty(spark).drop("event_date", "batch")
 
 
 def stream_hourly_traffic(spark: SparkSession, extract_dir: str) -> DataFrame:
@@ -80,7 +76,7 @@ def stream_cart_to_order(spark: SparkSession, extract_dir: str) -> DataFrame:
     for events, orders in zip(arrivals(data.events), arrivals(data.orders), strict=True):
         land_events(lake.bronze_files, events)
         raw.land_orders(lake.bronze_files, orders)
-        conversions.follow_conversions(spark, lake).awaitTermination()
+        catch_up(spark, lake, conversions.follow_conversions)
     return lake.cart_conversions.read_or_empty(spark).drop("day")
 
 
@@ -89,8 +85,7 @@ def _replay_orders(spark: SparkSession, extract_dir: str, *followers: Follower)
     place_masters(data, lake.bronze_files)
     for orders in arrivals(data.orders):
         raw.land_orders(lake.bronze_files, orders)
-        for follow in followers:
-            follow(spark, lake).awaitTermination()
+        catch_up(spark, lake, *followers)
     return lake
 
 
@@ -98,5 +93,5 @@ def _replay_events(spark: SparkSession, extract_dir: str, follow: Follower) -> L
     data, lake = sandbox(spark, extract_dir)
     for events in arrivals(data.events):
         land_events(lake.bronze_files, events)
-        follow(spark, lake).awaitTermination()
+        catch_up(spark, lake, follow)
     return lake

@@ -56,8 +56,8 @@ PRODUCT_UPDATES = schema(PRODUCTS, update_id=LONG, changed_at=TIME, landed_at=TI
 UPLOADS = schema(upload_id=LONG, file_path=TEXT, uploaded_at=TIME, file_bytes=BYTES)
 
 # Bronze.
-BRONZE_ORDERS = schema(ORDERS, source_file=TEXT, landed_at=TIME, year=INT, month=INT, day=INT)
-BRONZE_EVENTS = schema(EVENTS, source_file=TEXT, landed_at=TIME, year=INT, month=INT, day=INT)
+BRONZE_ORDERS = schema(LANDED_ORDERS, year=INT, month=INT, day=INT)
+BRONZE_EVENTS = schema(LANDED_EVENTS, source_file=TEXT, year=INT, month=INT, day=INT)
 QUARANTINE = schema(source_file=TEXT, reason=TEXT, text=TEXT)
 COPY_MANIFEST = schema(relative_path=TEXT, target_path=TEXT, size=LONG, sha256=TEXT, status=TEXT, error=TEXT)
 COMPACTED_ORDERS = schema(ORDERS, folder_date=DATE, order_date=DATE)
@@ -94,7 +94,7 @@ SILVER_EVENTS = schema(
     event_date=DATE,
 )
 REJECTED_EVENTS = schema(EVENTS, reasons=TEXT)
-DISTINCT_EVENTS = schema(EVENTS, event_date=DATE)
+DISTINCT_EVENTS = schema(EVENTS, event_date=DATE, batch=LONG)
 
 # What the streams remember of earlier arrivals.
 COUNTED_ORDERS = schema(customer_id=TEXT, order_currency=TEXT, order_id=TEXT, batch=LONG)

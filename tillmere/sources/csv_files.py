@@ -5,17 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillmere.functions.columns import with_columns
-from tillmere.functions.times import date_folders
-from tillmere.schemas import DATE_FOLDERS, INT, schema
-from tillmere.session import scoped_settings
-from tillmere.sources.tables import SPREAD_WRITES, gathered_by
+from tillmere.schemas import INT, schema
+from tillmere.sources.landing import append_dated
 
 # Quotes are doubled and a backslash is an ordinary character, as in RFC 4180.
 DIALECT = {"header": True, "escape": '"'}
 
 # Fields bind by position, so a file whose header differs from the schema must fail, not be misread.
-READ_OPTIONS = {**DIALECT, "enforceSchema": False, "multiLine": True}
+READ_OPTIONS = {**DIALECT, "enforceSchema": False}
 
 # A file with line breaks inside its fields cannot be split, so no written file grows beyond one task.
 ROWS_PER_FILE = 1_000_000
@@ -33,7 +30,7 @@ def read_csv(spark: SparkSession, path: str, columns: StructType, multiline: boo
     Turn `multiline` off for very large files without line breaks in their fields: Spark can then
     split each file among many tasks.
     """
-    return spark.read.schema(columns).options(**{**READ_OPTIONS, "multiLine": multiline}).csv(path)
+    return spark.read.schema(columns).options(**READ_OPTIONS).csv(path, multiLine=multiline)
 
 
 def read_dated_csv(
@@ -60,8 +57,4 @@ def replace_csv(rows: DataFrame, path: str) -> None:
 
 
 def append_dated_csv(rows: DataFrame, path: str, columns: StructType, day: str) -> None:
-    """Add rows as new files in the folders of the date expression `day`, leaving earlier files alone."""
-    dated = with_columns(rows, **date_folders(day)).selectExpr(*columns.names, *DATE_FOLDERS)
-    writer = gathered_by(dated, DATE_FOLDERS).write.options(**WRITE_OPTIONS).partitionBy(*DATE_FOLDERS)
-    with scoped_settings(rows.sparkSession, SPREAD_WRITES):
-        writer.csv(path, mode="append")
+    append_dated(rows, path, columns, day, format="csv", **WRITE_OPTIONS)

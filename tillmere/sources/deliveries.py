@@ -11,13 +11,15 @@ from tillmere.functions import records
 from tillmere.functions.columns import computed_once
 from tillmere.functions.text import unescape_path
 from tillmere.schemas import EVENT_FIELDS, ORDER_FIELDS, ORDERS, TEXT, schema
+from tillmere.session import task_slots
 from tillmere.sources import csv_files, file_tasks, storage
-from tillmere.sources.file_tree import run_file_task
+from tillmere.sources.file_tree import list_files, run_file_task
 from tillmere.sources.scratch import materialize, scratch_folder
 
 Reader = DataFrameReader | DataStreamReader
 
 _ORIGIN = (
+    "folder_date",
     "source_file",
     "landed_at",
     "year(folder_date) AS year",
@@ -68,6 +70,17 @@ class DatedFiles:
             "_metadata.file_block_start AS block_start",
         )
 
+    def lines(self, spark: SparkSession, zone: str, reader: Reader | None = None) -> DataFrame:
+        """The `text` and origin of each line that is not blank."""
+        rows = self.scan(spark, zone, (reader or spark.read).format("text")).where("trim(value) <> ''")
+        return rows.selectExpr("make_valid_utf8(value) AS text", "* EXCEPT (value)")
+
+    def checksums(self, spark: SparkSession, zone: str) -> DataFrame:
+        """The `source_file` and `sha256` of each of these files, empty ones included."""
+        files = self.among(list_files(spark, zone).selectExpr("relative_path AS source_file"))
+        work = files.select("source_file").repartition(task_slots(spark), "source_file")
+        return run_file_task(work, file_tasks.checksum, [zone], schema(source_file=TEXT, sha256=TEXT))
+
     def names(self, spark: SparkSession, zone: str) -> DataFrame:
         """The `source_file` of each of these files that is not empty."""
         return self.scan(spark, zone, spark.read.format("binaryFile")).select("source_file")
@@ -105,16 +118,6 @@ def screen_order_files(spark: SparkSession, zone: str) -> Screened:
     )
 
 
-def event_lines(
-    spark: SparkSession, zone: str, reader: Reader | None = None, files: DatedFiles = EVENT_FILES
-) -> DataFrame:
-    """The `text` and origin of each line of a zone's event files that is not blank."""
-    lines = files.scan(spark, zone, (reader or spark.read).format("text"))
-    return lines.where("trim(value) <> ''").selectExpr(
-        "make_valid_utf8(value) AS text", "source_file", "folder_date", "landed_at"
-    )
-
-
 def screen_event_lines(lines: DataFrame) -> Screened:
     """Parse event lines with one schema for all event types, setting aside the malformed ones."""
     parsed = computed_once(lines, event=records.json_object("text", EVENT_FIELDS))

@@ -1,6 +1,8 @@
-"""An extract: the delivered datasets as a folder of Parquet tables, each named `<table>.parquet`."""
+"""An extract: the delivered datasets as a folder of Parquet tables, each named `<table>.parquet`.
+
+A bronze zone that has been converted to Parquet serves as an extract too, so reports can run on a lake.
+"""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -9,53 +11,52 @@ from pyspark.sql.types import StructType
 
 from tillmere import schemas
 from tillmere.functions.text import empty_as_null
-from tillmere.session import task_slots
 from tillmere.sources import storage
 
-# A lone file between these sizes holds real work, yet too few row groups to occupy the cores.
-_WORTH_SPREADING = range(1 << 20, 16 << 20)
+_FIELDS = {*schemas.ORDER_FIELDS, *schemas.CUSTOMER_FIELDS, *schemas.PRODUCT_FIELDS, *schemas.EVENT_FIELDS}
+
+
+def read_delivered(spark: SparkSession, path: str, columns: StructType) -> DataFrame:
+    """A Parquet table of delivered rows. Empty text in a delivered field is null, as it is in CSV."""
+    tidied = (f"{empty_as_null(name)} AS {name}" if name in _FIELDS else name for name in columns.names)
+    return spark.read.schema(columns).parquet(path).selectExpr(*tidied)
 
 
 @dataclass(frozen=True)
 class Extract:
-    """The tables of one extract. Delivered fields are text, and empty text is read as null."""
-
     spark: SparkSession
     folder: str
 
     @cached_property
     def orders(self) -> DataFrame:
-        return self._read("raw_orders", schemas.LANDED_ORDERS, schemas.ORDER_FIELDS)
+        return self._read("raw_orders", schemas.LANDED_ORDERS, in_bronze="orders")
 
     @cached_property
     def customers(self) -> DataFrame:
-        return self._read("raw_customers", schemas.CUSTOMERS, schemas.CUSTOMER_FIELDS)
+        return self._read("raw_customers", schemas.CUSTOMERS, in_bronze="customers")
 
     @cached_property
     def products(self) -> DataFrame:
-        return self._read("raw_products", schemas.PRODUCTS, schemas.PRODUCT_FIELDS)
+        return self._read("raw_products", schemas.PRODUCTS, in_bronze="products")
 
     @cached_property
     def events(self) -> DataFrame:
-        return self._read("web_events", schemas.LANDED_EVENTS, schemas.EVENT_FIELDS)
+        return self._read("web_events", schemas.LANDED_EVENTS, in_bronze="web_events")
 
     @cached_property
     def customer_updates(self) -> DataFrame:
-        return self._read("customer_updates", schemas.CUSTOMER_UPDATES, schemas.CUSTOMER_FIELDS)
+        return self._read("customer_updates", schemas.CUSTOMER_UPDATES)
 
     @cached_property
     def product_updates(self) -> DataFrame:
-        return self._read("product_updates", schemas.PRODUCT_UPDATES, schemas.PRODUCT_FIELDS)
+        return self._read("product_updates", schemas.PRODUCT_UPDATES)
 
     @cached_property
     def uploads(self) -> DataFrame:
         return self.spark.read.schema(schemas.UPLOADS).parquet(f"{self.folder}/raw_files.parquet")
 
-    def _read(self, table: str, columns: StructType, fields: Sequence[str]) -> DataFrame:
+    def _read(self, table: str, columns: StructType, in_bronze: str | None = None) -> DataFrame:
         path = f"{self.folder}/{table}.parquet"
-        rows = self.spark.read.schema(columns).parquet(path)
-        if (storage.file_size(self.spark, path) or 0) in _WORTH_SPREADING:
-            rows = rows.repartition(task_slots(self.spark), "_metadata.row_index")
-        return rows.selectExpr(
-            *(f"{empty_as_null(name)} AS {name}" if name in fields else name for name in columns.names)
-        )
+        if in_bronze and not storage.exists(self.spark, path):
+            path = f"{self.folder}/{in_bronze}"
+        return read_delivered(self.spark, path, columns)

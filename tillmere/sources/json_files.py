@@ -5,12 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillmere.functions.columns import with_columns
-from tillmere.functions.times import date_folders
-from tillmere.schemas import DATE_FOLDERS, LONG, TEXT, schema
-from tillmere.session import scoped_settings
+from tillmere.schemas import LONG, TEXT, schema
 from tillmere.sources import storage
-from tillmere.sources.tables import SPREAD_WRITES, gathered_by, no_rows
+from tillmere.sources.landing import append_dated
+from tillmere.sources.tables import no_rows
 
 SINGLE_FILE_ROWS = 1_000_000
 
@@ -50,7 +48,4 @@ def read_json_parts(spark: SparkSession, path: str, columns: StructType) -> Data
 
 
 def append_dated_json(rows: DataFrame, path: str, columns: StructType, day: str) -> None:
-    """Add rows as new files in the folders of the date expression `day`, leaving earlier files alone."""
-    dated = with_columns(rows, **date_folders(day)).selectExpr(*columns.names, *DATE_FOLDERS)
-    with scoped_settings(rows.sparkSession, SPREAD_WRITES):
-        gathered_by(dated, DATE_FOLDERS).write.partitionBy(*DATE_FOLDERS).json(path, mode="append")
+    append_dated(rows, path, columns, day, format="json")

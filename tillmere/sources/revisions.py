@@ -13,7 +13,7 @@ from collections.abc import Callable, Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmere.sources import storage
-from tillmere.sources.tables import Table
+from tillmere.sources.tables import Table, no_rows
 
 # From all stored rows to the partitions that change and the whole new content of those partitions.
 Change = Callable[[DataFrame], tuple[Collection[str], DataFrame]]
@@ -47,6 +47,7 @@ def finish_revision(spark: SparkSession, table: Table) -> str | None:
     if storage.read_note(spark, _beside(table, "published")) != note["revision"]:
         table.replace_partitions(_staged_rows(table).read(spark), note["partitions"])
         storage.write_note(spark, _beside(table, "published"), note["revision"])
+        _staged_rows(table).replace(no_rows(spark, table.schema))
     return note["revision"]
 
 

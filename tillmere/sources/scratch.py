@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -13,6 +16,8 @@ from tillmere.sources import storage
 # Unlike Spark's default INT96, this encoding has column statistics and decodes without conversion.
 PARQUET_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+_made_in_scope: ContextVar[list[storage.TemporaryFolder]] = ContextVar("scratch folders")
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -28,10 +33,24 @@ def _shared_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty shared folder that lasts until the application ends."""
     folder = f"{_shared_root(spark).rstrip('/')}/tillmere-{label}-{uuid.uuid4().hex}"
-    storage.make_temporary_folder(spark, folder)
+    made = storage.TemporaryFolder(spark, folder)
+    _made_in_scope.get([]).append(made)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made within a block when it ends, as a stream must after each arrival."""
+    made: list[storage.TemporaryFolder] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            folder.remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and read them back from shared storage, which cuts their lineage.
 

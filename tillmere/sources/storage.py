@@ -24,20 +24,19 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that must not exist yet, and have it removed when the application ends."""
-    file_system, location = _locate(spark, path)
-    if file_system.exists(location):
-        raise FileExistsError(path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-
-
-def file_size(spark: SparkSession, path: str) -> int | None:
-    """The size of a file in bytes; None for a folder."""
-    file_system, location = _locate(spark, path)
-    status = file_system.getFileStatus(location)
-    return status.getLen() if status.isFile() else None
+class TemporaryFolder:
+    """A folder that is created here, never adopted, and removed at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._file_system, self._location = _locate(spark, path)
+        if self._file_system.exists(self._location):
+            raise FileExistsError(path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
 
 
 def read_note(spark: SparkSession, path: str) -> str | None:

@@ -4,6 +4,7 @@ from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillmere.functions.columns import named
@@ -48,7 +49,9 @@ class Table:
         return storage.exists(spark, self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """All rows. A table that was never written is an error."""
+        """All rows. It is an error if the table was never written, or is half replaced and would look empty."""
+        if storage.exists(spark, f"{self.path}/_temporary"):
+            raise RuntimeError(f"{self.path} has an unfinished write. Run the job that builds it to the end.")
         with scoped_settings(spark, listing_settings(spark)):
             return spark.read.schema(self.schema).parquet(self.path)
 
@@ -57,15 +60,18 @@ class Table:
 
     def replace(self, rows: DataFrame, gather: bool = True) -> None:
         """Make `rows` the whole table. Turn `gather` off for rows that are already laid out in tasks."""
-        self._write(self._laid_out(rows, gather), "overwrite", partitionOverwriteMode="static")
+        laid_out = self._laid_out(rows, self.partition_by if gather else ())
+        self._write(laid_out, "overwrite", partitionOverwriteMode="static")
 
-    def append(self, rows: DataFrame) -> None:
-        self._write(self._laid_out(rows), "append")
+    def replace_folders(self, rows: DataFrame, **fixed: int | str) -> set[str]:
+        """Replace the folders that `rows` fall in and no others. Returns the partitions written.
 
-    def replace_folders(self, rows: DataFrame) -> set[str]:
-        """Replace the folders that `rows` fall in and no others. Returns the partitions written."""
+        `fixed` gives the partition columns that are the same for all rows, such as a batch number.
+        """
+        stamped = rows.withColumns({name: F.lit(value) for name, value in fixed.items()})
+        laid_out = self._laid_out(stamped, [name for name in self.partition_by if name not in fixed])
         written = Observation()
-        observed = self._laid_out(rows).observe(written, *named(names=f"collect_set({self._partition})"))
+        observed = laid_out.observe(written, *named(names=f"collect_set({self._partition})"))
         self._write(observed, "overwrite", partitionOverwriteMode="dynamic")
         return set(written.get["names"])
 
@@ -90,8 +96,8 @@ class Table:
     def _partition(self) -> str:
         return f"coalesce(CAST({self.partition_by[0]} AS STRING), '{NULL_PARTITION}')"
 
-    def _laid_out(self, rows: DataFrame, gather: bool = True) -> DataFrame:
-        return gathered_by(rows.selectExpr(*self.schema.names).to(self.schema), self.partition_by if gather else ())
+    def _laid_out(self, rows: DataFrame, folders: Collection[str]) -> DataFrame:
+        return gathered_by(rows.selectExpr(*self.schema.names).to(self.schema), folders)
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
         settings = {**PARQUET_TIMES, **(SPREAD_WRITES if self.partition_by else {})}

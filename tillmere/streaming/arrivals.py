@@ -11,10 +11,12 @@ from tillmere.lake import Lake
 from tillmere.schemas import EVENT_FIELDS, ORDERS
 from tillmere.session import scoped_settings
 from tillmere.sources import csv_files, storage
-from tillmere.sources.deliveries import ANY_EVENT_FILES, EVENT_FILES, DatedFiles, event_lines, screen_event_lines
-from tillmere.sources.scratch import PARQUET_TIMES
+from tillmere.sources.deliveries import ANY_EVENT_FILES, EVENT_FILES, DatedFiles, screen_event_lines
+from tillmere.sources.scratch import PARQUET_TIMES, scratch_scope
 from tillmere.sources.tables import SPREAD_WRITES, listing_settings
 
+Follower = Callable[..., StreamingQuery]
+
 POLL_INTERVAL = "30 seconds"
 
 _FILE_SOURCE = {
@@ -35,12 +37,12 @@ def order_stream(spark: SparkSession, lake: Lake) -> DataFrame:
     """The fields of the order files landing in bronze, as text. A wrong header fails the stream."""
     folder = f"{lake.bronze_files}/orders"
     reader = file_stream(spark, folder).schema(ORDERS).options(**csv_files.READ_OPTIONS)
-    return reader.csv(folder, recursiveFileLookup=True, pathGlobFilter="*.csv")
+    return reader.csv(folder, multiLine=lake.multiline_csv, recursiveFileLookup=True, pathGlobFilter="*.csv")
 
 
 def event_line_stream(spark: SparkSession, lake: Lake, files: DatedFiles = EVENT_FILES) -> DataFrame:
     reader = file_stream(spark, f"{lake.bronze_files}/{files.dataset}")
-    return event_lines(spark, lake.bronze_files, reader, files)
+    return files.lines(spark, lake.bronze_files, reader)
 
 
 def event_stream(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -52,7 +54,7 @@ def event_stream(spark: SparkSession, lake: Lake) -> DataFrame:
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     # A query keeps the settings that the session has when it starts.
-    with scoped_settings(spark, {**PARQUET_TIMES, **SPREAD_WRITES, **listing_settings(spark)}):
+    with scoped_settings(spark, {**PARQUET_TIMES, **SPREAD_WRITES}):
         return timed.start(checkpointLocation=checkpoint)
 
 
@@ -63,7 +65,19 @@ def for_each_arrival(
 
     After a stop Spark repeats the last arrival under the same number, which `apply` must survive.
     """
-    return start(stream.sparkSession, stream.writeStream.foreachBatch(apply), checkpoint, every)
+
+    def apply_in_scope(rows: DataFrame, batch: int) -> None:
+        with scratch_scope():
+            apply(rows, batch)
+
+    return start(stream.sparkSession, stream.writeStream.foreachBatch(apply_in_scope), checkpoint, every)
+
+
+def catch_up(spark: SparkSession, lake: Lake, *followers: Follower) -> None:
+    """Run streams one after another, each until it has taken in all that has landed."""
+    with scoped_settings(spark, listing_settings(spark)):
+        for follow in followers:
+            follow(spark, lake).awaitTermination()
 
 
 @contextmanager

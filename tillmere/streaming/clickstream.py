@@ -28,11 +28,12 @@ def ingest_event_lines(lake: Lake, lines: DataFrame, batch: int) -> None:
     """Copies of an event share its date, so only the stored dates of the arrival are searched."""
     table = lake.live_events
     events, malformed = screen_event_lines(lines)
-    lake.live_quarantine.replace_folders(with_columns(malformed, batch=str(batch)))
+    lake.live_quarantine.replace_folders(malformed, batch=batch)
     distinct = events.selectExpr(*EVENT_FIELDS).distinct()
     with cached(with_columns(distinct, event_date=utc_date(read_time("event_timestamp")))) as arrived:
         stored = table.read_or_empty(lines.sparkSession).where(table.within(table.partitions_of(arrived)))
-        table.append(join_with_nulls(arrived, stored.selectExpr(*EVENT_FIELDS), EVENT_FIELDS, "left_anti"))
+        earlier = stored.where(f"batch < {batch}").selectExpr(*EVENT_FIELDS)
+        table.replace_folders(join_with_nulls(arrived, earlier, EVENT_FIELDS, "left_anti"), batch=batch)
 
 
 def follow_hourly_traffic(spark: SparkSession, lake: Lake, every: str | None = None) -> StreamingQuery:
@@ -48,11 +49,8 @@ def follow_hourly_traffic(spark: SparkSession, lake: Lake, every: str | None = N
 def refresh_hourly_traffic(lake: Lake, timed_events: DataFrame, batch: int) -> None:
     """Distinct counts cannot be added up, so the ids go to a ledger and the touched days are recounted."""
     ledger = lake.traffic_ledger
-    days = ledger.replace_folders(
-        with_columns(
-            timed_events, hour_start=utc_hour("event_time"), event_date=utc_date("event_time"), batch=str(batch)
-        )
-    )
+    placed = with_columns(timed_events, hour_start=utc_hour("event_time"), event_date=utc_date("event_time"))
+    days = ledger.replace_folders(placed, batch=batch)
     counts = named(
         row_count="count(*)", event_count="count(DISTINCT event_id)", session_count="count(DISTINCT session_id)"
     )

@@ -47,7 +47,7 @@ def refresh_conversions(lake: Lake, arrival: DataFrame, batch: int) -> None:
     # A line just after midnight is also filed under the day before, whose last additions it can convert.
     earliest_addition = f"if(is_addition, happened_at, {shifted('happened_at', -CONVERSION_WINDOW)})"
     days = f"explode(array_distinct(array({utc_date('happened_at')}, {utc_date(earliest_addition)})))"
-    touched = ledger.replace_folders(with_columns(arrival, day=days, batch=str(batch)))
+    touched = ledger.replace_folders(with_columns(arrival, day=days), batch=batch)
 
     entries = ledger.read(arrival.sparkSession).where(ledger.within(touched))
     additions = entries.where("is_addition").selectExpr(*_MATCH_KEYS, "record_id AS event_id", "happened_at AS added_at")

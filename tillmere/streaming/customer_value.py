@@ -49,7 +49,7 @@ def _record_new_orders(lake: Lake, orders: DataFrame, batch: int) -> DataFrame:
     spark, counted = orders.sparkSession, lake.counted_orders
     identified = orders.where("order_id IS NOT NULL").select(*_ORDER)
     earlier = counted.read_or_empty(spark).where(f"batch < {batch}").select(*_ORDER)
-    counted.replace_folders(with_columns(join_with_nulls(identified, earlier, _ORDER, "left_anti"), batch=str(batch)))
+    counted.replace_folders(join_with_nulls(identified, earlier, _ORDER, "left_anti"), batch=batch)
     return counted.read(spark).where(f"batch = {batch}")
 
 

@@ -52,9 +52,9 @@ def follow_validation(spark: SparkSession, lake: Lake, every: str | None = None)
 
     def route(orders: DataFrame, batch: int) -> None:
         checked = flag_unknown_products(with_reasons(orders), read_products(orders.sparkSession, lake))
-        flagged = with_columns(checked, invalid_timestamp=f"{read_time('order_timestamp')} IS NULL", batch=str(batch))
+        flagged = with_columns(checked, invalid_timestamp=f"{read_time('order_timestamp')} IS NULL")
         with cached(flagged) as lines:
-            lake.live_accepted.replace_folders(lines.where("reasons IS NULL"))
-            lake.live_rejected.replace_folders(lines.where("reasons IS NOT NULL"))
+            lake.live_accepted.replace_folders(lines.where("reasons IS NULL"), batch=batch)
+            lake.live_rejected.replace_folders(lines.where("reasons IS NOT NULL"), batch=batch)
 
     return for_each_arrival(order_stream(spark, lake), route, lake.stream_checkpoint("validation"), every)
