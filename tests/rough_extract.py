@@ -182,7 +182,7 @@ class RoughRows(random.Random):
             f"old/orders/{folders[0]}", f"old/web_events/{folders[0]}",
         ]
         files = []
-        for name in [*"abcdefgh", "a", "b", "two words", "50%25+", "ü[1]*", "_hidden", "_x=1", ".hidden", "A"] * 2:
+        for name in [*"abcdefgh", "a", "b", "two words", "at 10:30", "50%25+", "ü[1]*", "_hidden", "_x=1", ".hidden", "A"] * 2:
             folder = self.mostly(folders, odd_folders, 0.25)
             files.append((f"orders/{folder}/{name}.csv", self.order_file(self.mostly([names], headers, 0.3))))
             files.append((f"web_events/{folder}/{name}.jsonl", self.event_file()))

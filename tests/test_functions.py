@@ -37,6 +37,7 @@ CASES = {
         "29/02/2025 04:05:06": None, "2025-03-09T10:00:00+18:01": None, "2025-03-09T10:00:5NZ": None,
         "2025": None, "1740000000": None, "now": None,
     },
+    typed.time_reader("yyyyMMdd'h'HHmm"): {" 20250309h0230": utc("2025-03-09 02:30"), "20250230h0230": None},
     text.page_path: {"/a?b#c": "/a", "/a#b?c": "/a", "?b": None, None: None},
     text.search_term: {"  Tea   POT ": "tea pot", "CAFÉ": "café", "a\t\tb": "a\t\tb"},
     text.unescape_path: {"a%20b+c%2525": "a b+c%25", "a+b": "a+b"},

@@ -3,32 +3,34 @@
 from pyspark.sql import DataFrame
 
 from tillmere.analytics.sales import REVENUE
-from tillmere.functions.columns import named, with_columns
-from tillmere.functions.times import month_start
-from tillmere.functions.typed import read_price
-from tillmere.operators.as_of import as_of_lookup
-from tillmere.operators.enrichment import type_products
+from tillmere.functions.columns import named, ratio, with_columns
+from tillmere.functions.times import BEGINNING_OF_TIME, month_start, utc_date
+from tillmere.functions.typed import read_price, read_time
+from tillmere.operators.as_of import as_of_join, as_of_lookup
+from tillmere.operators.enrichment import type_orders, type_products
+from tillmere.operators.keyed import per_key
 from tillmere.operators.masters import UPDATE_ORDER, master_rows
 from tillmere.operators.ordered import scan, total_after, total_before
 from tillmere.operators.summary import ORDER_COUNT
-from tillmere.operators.validation import timed_lines
+from tillmere.operators.validation import timed_lines, with_reasons
+from tillmere.sources.scratch import materialize
 
 # A product is in a class while the better sellers hold less than this percentage of all units.
 SALES_CLASSES = {"A": 80, "B": 95}
 
-# Earlier than any time that can be read from an order.
-_ALWAYS = "TIMESTAMP_LTZ '0000-01-01 00:00:00Z'"
-
 
 def top_products(validated: DataFrame, places: int = 10) -> DataFrame:
     """The best sellers by revenue of each month, category and currency; ties go to the smaller id.
 
     Spark keeps only the leading places in every task before it shuffles for the ranking.
     """
+    # Grouped by the bare id, a best seller's lines would have to stay in one task of the catalogue join.
+    keys = named(order_month=month_start("order_date"), product="struct(product_id)")
     sold = (
         timed_lines(validated.where("product_id IS NOT NULL"))
-        .groupBy(*named(order_month=month_start("order_date")), "category", "order_currency", "product_id")
+        .groupBy(*keys, "category", "order_currency")
         .agg(*named(units_sold="coalesce(sum(quantity), 0)", **REVENUE))
+        .select("*", "product.product_id")
     )
     group = ("order_month", "category", "order_currency")
     rank = f"row_number() OVER (PARTITION BY {', '.join(group)} ORDER BY revenue DESC, product_id)"
@@ -44,7 +46,7 @@ def orders_at_list_price(accepted: DataFrame, products: DataFrame, product_updat
     """
     listing = ("product_id", f"{read_price('unit_price')} AS list_price", "currency AS list_currency", "category")
     versions = product_updates.selectExpr(*listing, *UPDATE_ORDER).union(
-        master_rows(products, "product_id").selectExpr(*listing, _ALWAYS, "NULL")
+        master_rows(products, "product_id").selectExpr(*listing, BEGINNING_OF_TIME, "NULL")
     )
     lines = timed_lines(accepted).selectExpr(
         "order_id", "product_id", "order_timestamp", "quantity", "order_unit_price", "order_currency"
@@ -73,3 +75,29 @@ def catalogue_sell_through(accepted: DataFrame, products: DataFrame) -> DataFram
         for name, percent in SALES_CLASSES.items()
     )
     return placed.selectExpr(*sold.columns, f"CASE WHEN units_sold = 0 THEN 'unsold' {classes} ELSE 'C' END AS sales_class")
+
+
+def returns_by_product(orders: DataFrame) -> DataFrame:
+    """How much of each product comes back, and how soon.
+
+    A return is a line with a negative quantity and nothing else wrong, which validation would reject.
+    It is matched to the same customer's last sale of that product at or before it. One without such a
+    sale is `unmatched`, which points at a missing file or a refund that deserves a look.
+    """
+    readable = with_reasons(orders.where("product_id IS NOT NULL")).where("reasons IS NULL OR reasons = 'negative_quantity'")
+    keys = ["customer_id", "product_id"]
+    lines = materialize(type_orders(readable, read_time=read_time).select(*keys, "order_timestamp", "quantity"))
+    returns, sales = lines.where("quantity < 0"), lines.where("quantity > 0")
+    sold_before = sales.join(per_key(returns, keys), keys, "left_semi").selectExpr(*keys, "order_timestamp AS sold_at")
+    days = f"datediff({utc_date('order_timestamp')}, {utc_date('nearest.sold_at')})"
+    matched = with_columns(as_of_join(returns, sold_before, keys, "order_timestamp", ["sold_at"]), days=days)
+    totals = matched.unionByName(sales, allowMissingColumns=True).groupBy("product_id").agg(
+        *named(
+            units_sold="sum(greatest(quantity, 0))",
+            units_returned="-sum(least(quantity, 0))",
+            return_lines="count_if(quantity < 0)",
+            unmatched_returns="count_if(quantity < 0 AND days IS NULL)",
+            avg_days_to_return="avg(days)",
+        )
+    )
+    return with_columns(totals.where("return_lines > 0"), return_rate=ratio("units_returned", "units_sold"))

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmere.functions.columns import money, money_or_zero, named, ratio, with_columns
-from tillmere.functions.times import month_start, utc_date, week_start
+from tillmere.functions.times import BEGINNING_OF_TIME, month_start, utc_date, week_start
+from tillmere.operators.as_of import as_of_lookup
 from tillmere.operators.summary import ORDER_COUNT
 from tillmere.operators.validation import timed_lines
+from tillmere.sources.scratch import materialize
 
 REVENUE = {"revenue": money_or_zero("sum(line_total)")}
 
@@ -77,6 +79,23 @@ def revenue_by_region_and_tier(validated: DataFrame) -> DataFrame:
     )
 
 
+def revenue_by_tier_at_purchase(accepted: DataFrame, history: DataFrame) -> DataFrame:
+    """Monthly revenue by the loyalty tier that the customer had at the time, from `customer_history`.
+
+    Joining today's master instead would credit a tier with what its members spent before they reached it.
+    """
+    periods = history.selectExpr(
+        "customer_id", f"coalesce(valid_from, {BEGINNING_OF_TIME}) AS valid_from", "valid_to", "loyalty_tier"
+    )
+    lines = timed_lines(accepted).select("customer_id", "order_timestamp", "order_id", "order_currency", "line_total")
+    groups = named(
+        order_month=month_start(utc_date("order_timestamp")),
+        loyalty_tier="if(nearest.valid_to <= order_timestamp, NULL, nearest.loyalty_tier)",
+    )
+    placed = as_of_lookup(lines, materialize(periods), ["customer_id"], "order_timestamp", ["valid_from"])
+    return placed.groupBy(*groups, "order_currency").agg(*named(**ORDER_COUNT, **REVENUE))
+
+
 def payment_mix(accepted: DataFrame) -> DataFrame:
     """How each channel's weekly revenue divides among payment methods."""
     week = named(week_start=week_start(utc_date("order_timestamp")))

@@ -5,6 +5,9 @@ from zoneinfo import ZoneInfo
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
+# Earlier than any time that can be read from delivered text.
+BEGINNING_OF_TIME = "TIMESTAMP_LTZ '0000-01-01 00:00:00Z'"
+
 
 def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)

@@ -81,6 +81,11 @@ def read_time(text: str) -> str:
     return f"coalesce({read_iso_time(text)}, {read_day_first_time(text)})"
 
 
+def time_reader(pattern: str) -> Reader:
+    """A reader of UTC times in another format, given as a Spark datetime pattern."""
+    return lambda text: f"""try_to_timestamp(concat({_unpadded(text)}, ' Z'), "{pattern} X")"""
+
+
 def is_unreadable(text: str, value: str) -> str:
     """True when there is text but it gave no value."""
     return f"({text} IS NOT NULL AND {value} IS NULL)"

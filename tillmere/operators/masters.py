@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from tillmere.functions.columns import named
 from tillmere.operators.keyed import greatest_per_key
 from tillmere.operators.ordered import first_after, last_before, scan, total_before
+from tillmere.sources.scratch import materialize
 
 # Of two updates the later change wins, and of two changes at one moment the later arrival.
 UPDATE_ORDER = ("changed_at", "update_id")
@@ -16,6 +17,17 @@ def master_rows(master: DataFrame, key: str) -> DataFrame:
     return greatest_per_key(master.where(f"{key} IS NOT NULL"), [key])
 
 
+def repeated_ids(master: DataFrame, key: str) -> DataFrame:
+    """A stand-in for a master whose attributes are not wanted: a blank row for each row of a repeated id.
+
+    It multiplies joined lines exactly as the master does. Being stored, its small size is known, so
+    Spark can broadcast it where the master would have all lines shuffled.
+    """
+    repeated = master.where(f"{key} IS NOT NULL").groupBy(key).count().where("count > 1")
+    copies = materialize(repeated.selectExpr(f"explode(array_repeat({key}, CAST(count AS INT))) AS {key}"))
+    return copies.selectExpr(*(name if name == key else f"CAST(NULL AS STRING) AS {name}" for name in master.columns))
+
+
 def latest_versions(versions: DataFrame, key: str) -> DataFrame:
     """The deciding row for each non-null id. Rows of the first load have no `changed_at` and lose to any update."""
     return greatest_per_key(versions.where(f"{key} IS NOT NULL"), [key], UPDATE_ORDER)

@@ -19,7 +19,7 @@ from tillmere.sources.scratch import materialize_measured
 # Set this in the session to fix the size of a slice instead of deriving it from the row count.
 SLICE_ROWS_SETTING = "spark.tillmere.sliceRows"
 
-MIN_SLICE_ROWS = 20_000
+MIN_SLICE_ROWS = 5_000
 MAX_SLICE_ROWS = 2_000_000
 # Slices grow beyond MAX_SLICE_ROWS rather than outnumber this, which bounds both broadcasts of a scan.
 MAX_SLICES = 50_000
@@ -131,7 +131,7 @@ def count_at_or_below(rows: DataFrame, sorted_array: str, value: str, longest: i
 def _cuts(rows: DataFrame, position: str, count: int) -> tuple[DataFrame | None, int]:
     """The sorted cut positions of every key that overflows a slice, and the most that any key has."""
     spark = rows.sparkSession
-    fitting = max(MIN_SLICE_ROWS, min(MAX_SLICE_ROWS, count // (2 * task_slots(spark))))
+    fitting = max(MIN_SLICE_ROWS, min(MAX_SLICE_ROWS, count // (4 * task_slots(spark))))
     slice_rows = max(int(spark.conf.get(SLICE_ROWS_SETTING, None) or fitting), count // MAX_SLICES)
     if count <= slice_rows:
         return None, 0

@@ -1,6 +1,6 @@
 """The rules that an order line must pass, and the typed lines that reports start from."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from tillmere.functions.columns import computed_once, named, with_columns
 from tillmere.functions.text import is_blank
 from tillmere.functions.typed import (
+    Reader,
     is_unreadable,
     read_day_first_time,
     read_iso_time,
@@ -28,6 +29,8 @@ RULES = {
 }
 IS_REJECTED = f"({' OR '.join(RULES.values())})"
 
+TIME_FORMATS = {"iso": read_iso_time, "day_first": read_day_first_time}
+
 
 class Verdict(NamedTuple):
     """Every input row in exactly one of two frames, with its original text. Rejects have `reasons`."""
@@ -68,15 +71,13 @@ def flag_unknown_products(orders: DataFrame, products: DataFrame) -> DataFrame:
     return flag_absent(orders, products, "product_id", "unknown_product")
 
 
-def standardize_timestamps(rows: DataFrame, column: str) -> DataFrame:
-    """Add the UTC `standard_time` of a text column, the `time_format` it had, and `invalid_timestamp`."""
-    parsed = with_columns(rows, _iso=read_iso_time(column))
-    timed = with_columns(parsed, standard_time=f"coalesce(_iso, {read_day_first_time(column)})")
-    return with_columns(
-        timed,
-        time_format="CASE WHEN _iso IS NOT NULL THEN 'iso' WHEN standard_time IS NOT NULL THEN 'day_first' END",
-        invalid_timestamp="standard_time IS NULL",
-    ).drop("_iso")
+def standardize_timestamps(rows: DataFrame, column: str, formats: Mapping[str, Reader] = TIME_FORMATS) -> DataFrame:
+    """Add the UTC `standard_time` of a text column, the first `time_format` that fits, and `invalid_timestamp`."""
+    rows = with_columns(rows, standard_time="NULL", time_format="NULL")
+    for name, reader in formats.items():
+        rows = with_columns(rows, standard_time=f"coalesce(standard_time, {reader(column)})")
+        rows = with_columns(rows, time_format=f"coalesce(time_format, if(standard_time IS NULL, NULL, '{name}'))")
+    return with_columns(rows, invalid_timestamp="standard_time IS NULL")
 
 
 def accepted_lines(orders: DataFrame) -> DataFrame:

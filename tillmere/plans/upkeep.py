@@ -45,7 +45,8 @@ def purge_customers(table: Table, customer_updates: DataFrame) -> None:
 
     def change(lines: DataFrame) -> tuple[set[str], DataFrame]:
         personal = lines.where(f"coalesce({', '.join(PERSONAL_FIELDS)}) IS NOT NULL")
-        dates = table.partitions_of(personal.join(removed, "customer_id", "left_semi"))
+        buyers = personal.select("order_date", "customer_id").distinct()
+        dates = table.partitions_of(buyers.join(removed, "customer_id", "left_semi"))
         marked = lines.where(table.within(dates)).join(removed, "customer_id", "left")
         return dates, with_columns(marked, **{name: f"if(removed, NULL, {name})" for name in PERSONAL_FIELDS})
 

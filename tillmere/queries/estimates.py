@@ -58,7 +58,7 @@ def product_recommendations(spark: SparkSession, extract_dir: str, cutoff: datet
 
 def category_demand_forecast(spark: SparkSession, extract_dir: str, first_day: date = date(2025, 4, 17)) -> DataFrame:
     """Daily units of each category for the two weeks from `first_day`, beside what was sold."""
-    return demand.forecast_demand(Dataset(spark, extract_dir).validated, first_day)
+    return demand.forecast_demand(Dataset(spark, extract_dir).validated_sales, first_day)
 
 
 def product_category_model(spark: SparkSession, extract_dir: str) -> DataFrame:

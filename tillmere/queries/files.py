@@ -14,7 +14,7 @@ from tillmere.queries.sandbox import Dataset, arrivals, place_masters, place_ord
 from tillmere.schemas import CUSTOMERS, DATE_FOLDERS, EVENT_FIELDS, ORDER_FIELDS, ORDERS
 from tillmere.sources import file_tree
 from tillmere.sources.csv_files import read_csv, read_dated_csv, replace_csv
-from tillmere.sources.deliveries import EVENT_FILES, ORDER_FILES, split_lines
+from tillmere.sources.deliveries import EVENT_FILES, ORDER_FILES, screen_event_lines, screen_order_files, split_lines
 
 
 def upload_raw_zone(spark: SparkSession, extract_dir: str) -> DataFrame:
@@ -89,6 +89,14 @@ def events_to_parquet(spark: SparkSession, extract_dir: str) -> DataFrame:
     return lake.bronze_events.read(spark).selectExpr(*EVENT_FIELDS, *DATE_FOLDERS, "source_file")
 
 
+def quarantined_input(spark: SparkSession, extract_dir: str) -> DataFrame:
+    """What loading the raw zone sets aside, to send back to its source: wrong headers and malformed lines."""
+    data, lake = sandbox(spark, extract_dir)
+    raw.upload_files(lake.raw, data.uploads)
+    events = screen_event_lines(EVENT_FILES.lines(spark, lake.raw))
+    return screen_order_files(spark, lake.raw).set_aside.union(events.set_aside)
+
+
 def compact_orders_by_date(spark: SparkSession, extract_dir: str) -> DataFrame:
     """Compact the delivered order files by true order date; what each new folder holds."""
     data, lake = sandbox(spark, extract_dir)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillmere.functions.times import time_literal
 from tillmere.lake import Lake
 from tillmere.operators import summary
-from tillmere.operators.enrichment import enrich_orders, with_order_date
+from tillmere.operators.enrichment import with_order_date
 from tillmere.plans import bronze, gold, merges, raw, refresh, serving, silver, upkeep
 from tillmere.queries.sandbox import Dataset, arrivals, place_masters, place_orders, place_validated_silver, sandbox
 from tillmere.queries.steps import RUN_TIME
@@ -126,17 +126,16 @@ def backfill_gold_dates(
 ) -> DataFrame:
     """Recompute `start` to `end` in a summary that dates from `last_build`; the whole table afterwards."""
     data, lake = sandbox(spark, extract_dir)
-    early = data.bronze._replace(orders=data.orders.where(f"landed_at < {time_literal(last_build)}"))
-    stale = summary.daily_sales_summary(enrich_orders(*early))
+    stale = summary.daily_sales_summary(data.sales_of(data.orders.where(f"landed_at < {time_literal(last_build)}")))
     lake.daily_sales_summary.replace(summary.stamp_processed_at(stale, last_build))
-    gold.backfill_gold(lake, with_order_date(data.silver_lines), start, end)
+    gold.backfill_gold(lake, with_order_date(data.silver_sales), start, end)
     return gold.stored_summary(spark, lake)
 
 
 def restate_gold(spark: SparkSession, extract_dir: str) -> DataFrame:
     """Apply the product updates and rebuild silver and gold; the summary rows that moved."""
     data, lake = sandbox(spark, extract_dir)
-    lake.daily_sales_summary.replace(summary.stamp_processed_at(summary.daily_sales_summary(data.silver_lines)))
+    lake.daily_sales_summary.replace(summary.stamp_processed_at(summary.daily_sales_summary(data.silver_sales)))
     return refresh.restate_gold(lake, data.bronze, data.product_updates)
 
 
@@ -180,6 +179,6 @@ def _bronze_csv(data: Dataset, lake: Lake) -> bronze.Bronze:
 
 def _exported(spark: SparkSession, extract_dir: str) -> Lake:
     data, lake = sandbox(spark, extract_dir)
-    stamped = summary.stamp_processed_at(summary.daily_sales_summary(data.silver_lines), RUN_TIME)
+    stamped = summary.stamp_processed_at(summary.daily_sales_summary(data.silver_sales), RUN_TIME)
     gold.export_summary(lake, materialize(stamped))
     return lake

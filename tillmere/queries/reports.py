@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmere.analytics import baskets, customers, products, quality, sales, web
 from tillmere.operators import dashboard, summary
+from tillmere.operators.masters import customer_history
 from tillmere.plans import gold
 from tillmere.queries.sandbox import Dataset, place_validated_silver, sandbox
 from tillmere.schemas import CUSTOMER_FIELDS, EVENT_FIELDS, ORDER_FIELDS, PRODUCT_FIELDS
@@ -68,22 +69,22 @@ def zone_reconciliation(spark: SparkSession, extract_dir: str) -> DataFrame:
 
 def sales_totals_by_currency(spark: SparkSession, extract_dir: str) -> DataFrame:
     """The dashboard's totals for each currency, with the true order count beside the summed one."""
-    return dashboard.sales_totals_by_currency(Dataset(spark, extract_dir).silver_lines)
+    return dashboard.sales_totals_by_currency(Dataset(spark, extract_dir).silver_sales)
 
 
 def local_day_sales(spark: SparkSession, extract_dir: str, zone: str = "Australia/Sydney") -> DataFrame:
     """The daily summary by the shop's own calendar day."""
-    return summary.local_day_sales(Dataset(spark, extract_dir).silver_lines, zone)
+    return summary.local_day_sales(Dataset(spark, extract_dir).silver_sales, zone)
 
 
 def sales_rollup(spark: SparkSession, extract_dir: str) -> DataFrame:
     """Sales with every subtotal over month, channel and category."""
-    return sales.sales_rollup(Dataset(spark, extract_dir).validated)
+    return sales.sales_rollup(Dataset(spark, extract_dir).validated_sales)
 
 
 def rolling_revenue(spark: SparkSession, extract_dir: str) -> DataFrame:
     """Daily category revenue with its trailing week, the week before and the month to date."""
-    return sales.rolling_revenue(Dataset(spark, extract_dir).validated)
+    return sales.rolling_revenue(Dataset(spark, extract_dir).validated_sales)
 
 
 def revenue_by_region_and_tier(spark: SparkSession, extract_dir: str) -> DataFrame:
@@ -91,6 +92,12 @@ def revenue_by_region_and_tier(spark: SparkSession, extract_dir: str) -> DataFra
     return sales.revenue_by_region_and_tier(Dataset(spark, extract_dir).validated)
 
 
+def revenue_by_tier_at_purchase(spark: SparkSession, extract_dir: str) -> DataFrame:
+    """Monthly revenue by the loyalty tier that each customer had when they ordered."""
+    data = Dataset(spark, extract_dir)
+    return sales.revenue_by_tier_at_purchase(data.accepted, customer_history(data.customers, data.customer_updates))
+
+
 def payment_mix(spark: SparkSession, extract_dir: str) -> DataFrame:
     """How each channel's weekly revenue divides among payment methods."""
     return sales.payment_mix(Dataset(spark, extract_dir).accepted)
@@ -104,7 +111,7 @@ def daily_sales_anomalies(spark: SparkSession, extract_dir: str) -> DataFrame:
 
 def top_products_by_category(spark: SparkSession, extract_dir: str, places: int = 10) -> DataFrame:
     """The best-selling products of each category, month and currency."""
-    return products.top_products(Dataset(spark, extract_dir).validated, places)
+    return products.top_products(Dataset(spark, extract_dir).validated_sales, places)
 
 
 def orders_at_list_price(spark: SparkSession, extract_dir: str) -> DataFrame:
@@ -119,6 +126,11 @@ def catalogue_sell_through(spark: SparkSession, extract_dir: str) -> DataFrame:
     return products.catalogue_sell_through(data.accepted, data.products)
 
 
+def returns_by_product(spark: SparkSession, extract_dir: str) -> DataFrame:
+    """How much of each product comes back as negative lines, how soon, and how often without a sale."""
+    return products.returns_by_product(Dataset(spark, extract_dir).orders)
+
+
 def basket_pairs(spark: SparkSession, extract_dir: str, min_baskets: int = 3) -> DataFrame:
     """Pairs of products bought in the same order, with their confidence and lift."""
     return baskets.basket_pairs(Dataset(spark, extract_dir).accepted, min_baskets)

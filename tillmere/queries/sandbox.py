@@ -1,13 +1,16 @@
 """A throwaway lake, filled from an extract up to the zone where a job starts."""
 
 from collections.abc import Iterator
+from functools import cached_property
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmere.functions.times import utc_date
 from tillmere.lake import Lake
-from tillmere.operators.enrichment import enrich_accepted, enrich_orders, with_order_date
+from tillmere.operators.enrichment import CUSTOMER_ATTRIBUTES, enrich_accepted, enrich_orders, with_order_date
 from tillmere.operators.events import clean_events
+from tillmere.operators.masters import repeated_ids
 from tillmere.operators.validation import accepted_lines
 from tillmere.plans.bronze import Bronze
 from tillmere.schemas import EVENTS, ORDERS
@@ -39,10 +42,26 @@ class Dataset(Extract):
     def validated(self) -> DataFrame:
         return enrich_accepted(self.accepted, self.customers, self.products)
 
+    @property
+    def silver_sales(self) -> DataFrame:
+        """The silver lines without customer attributes, which spares the join with the whole master."""
+        return self.sales_of(self.orders)
+
+    @property
+    def validated_sales(self) -> DataFrame:
+        return enrich_accepted(self.accepted, self._repeated_customers, self.products).drop(*CUSTOMER_ATTRIBUTES)
+
     @property
     def clean_events(self) -> DataFrame:
         return clean_events(self.events)
 
+    def sales_of(self, orders: DataFrame) -> DataFrame:
+        return enrich_orders(orders, self._repeated_customers, self.products).drop(*CUSTOMER_ATTRIBUTES)
+
+    @cached_property
+    def _repeated_customers(self) -> DataFrame:
+        return repeated_ids(self.customers, "customer_id")
+
 
 def sandbox(spark: SparkSession, extract_dir: str) -> tuple[Dataset, Lake]:
     """The extract, and an empty lake in shared scratch storage."""
@@ -75,6 +94,6 @@ def arrivals(rows: DataFrame, time: str = "landed_at", count: int = ARRIVALS) ->
     shares = ", ".join(str(step / count) for step in range(1, count))
     (cuts,) = rows.selectExpr(f"percentile_approx(unix_micros({time}), array({shares}), 100)").first()
     bounds = [None, *(cuts or [0] * (count - 1)), None]
-    for after, until in zip(bounds, bounds[1:]):
+    for after, until in pairwise(bounds):
         part = rows if after is None else rows.where(f"{time} > timestamp_micros({after})")
         yield part if until is None else part.where(f"{time} <= timestamp_micros({until})")

@@ -5,10 +5,14 @@ WITH RECURSIVE traits AS (
     UNION SELECT customer_id, 'session', if(trim(session_id, ' ') = '', NULL, session_id) FROM event_rows
 ), holders AS (
     SELECT * FROM traits WHERE trim(customer_id, ' ') <> ''
-), links AS (
-    SELECT DISTINCT a.customer_id AS one, b.customer_id AS other FROM holders a JOIN holders b USING (kind, trait)
+), spokes AS (
+    SELECT customer_id, min(customer_id) OVER (PARTITION BY kind, trait) AS hub FROM holders WHERE trait IS NOT NULL
+), links AS MATERIALIZED (
+    SELECT customer_id AS one, hub AS other FROM spokes UNION SELECT hub, customer_id FROM spokes
 ), reached AS (
-    SELECT customer_id, customer_id AS relative FROM holders
-    UNION SELECT customer_id, other FROM reached JOIN links ON one = relative
+    -- The smallest id of a cluster has no smaller neighbour, so it is enough to spread from such ids.
+    SELECT customer_id AS origin, customer_id FROM holders ANTI JOIN links ON one = customer_id AND other < one
+    UNION SELECT origin, other FROM reached JOIN links ON one = customer_id AND other > origin
 )
-SELECT customer_id, min(relative) AS cluster_id, count(*) AS cluster_size FROM reached GROUP BY ALL
+SELECT *, count(*) OVER (PARTITION BY cluster_id) AS cluster_size
+FROM (SELECT customer_id, min(origin) AS cluster_id FROM reached GROUP BY ALL)

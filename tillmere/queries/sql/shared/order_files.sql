@@ -1,6 +1,6 @@
 -- Each order file with its header and its records as lists of fields.
 WITH parsed AS (
-    SELECT file_path, sha256, folder_date, [
+    SELECT file_path, sha256, folder_date, lines, [
         [
             nullif(if(field LIKE '"%', replace(regexp_replace(field[2:], '"$', ''), '""', '"'), field), '')
             FOR field IN regexp_extract_all(',' || line, ',("(?:[^"]|"")*"?|[^,]*)', 1)
@@ -11,7 +11,7 @@ WITH parsed AS (
     FROM dated_files
     WHERE file_path LIKE 'orders/%'
 )
-SELECT file_path, sha256, folder_date, records[1] AS header, records[2:] AS records,
+SELECT file_path, sha256, folder_date, lines, records[1] AS header, records[2:] AS records,
     CASE
         WHEN header IS NULL THEN 'empty'
         WHEN header = declared THEN 'ok'

@@ -100,7 +100,7 @@ def synthetic_orders(spark: SparkSession, extract_dir: str, batch_time: datetime
 
 def daily_sales_summary(spark: SparkSession, extract_dir: str) -> DataFrame:
     """Orders, units and sales for each day, channel, category and currency."""
-    return summary.daily_sales_summary(Dataset(spark, extract_dir).silver_lines)
+    return summary.daily_sales_summary(Dataset(spark, extract_dir).silver_sales)
 
 
 def distinct_order_count(spark: SparkSession, extract_dir: str) -> DataFrame:
@@ -133,4 +133,4 @@ def _order_fields(spark: SparkSession, extract_dir: str) -> DataFrame:
 
 
 def _by_channel(spark: SparkSession, extract_dir: str, measures: dict[str, str]) -> DataFrame:
-    return Dataset(spark, extract_dir).silver_lines.groupBy("channel", "order_currency").agg(*named(**measures))
+    return Dataset(spark, extract_dir).silver_sales.groupBy("channel", "order_currency").agg(*named(**measures))

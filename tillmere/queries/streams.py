@@ -51,7 +51,7 @@ def stream_event_ingest(spark: SparkSession, extract_dir: str) -> DataFrame:
     """Ingest the uploaded clickstream files as a stream; each distinct event once."""
     data, lake = sandbox(spark, extract_dir)
     # A stream takes files to be immutable, so only the upload that stays at each path is replayed.
-    final = latest_uploads(data.uploads)
+    final = latest_uploads(data.uploads).where("startswith(relative_path, 'web_events/')")
     for uploads in arrivals(final, "uploaded_at"):
         raw.store_files(lake.bronze_files, uploads)
         catch_up(spark, lake, clickstream.follow_events)

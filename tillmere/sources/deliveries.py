@@ -18,6 +18,9 @@ from tillmere.sources.scratch import materialize, scratch_folder
 
 Reader = DataFrameReader | DataStreamReader
 
+# On a mounted disk Hadoop looks for a checksum file beside each file, and fails if the name has a colon.
+_WITHOUT_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
+
 _ORIGIN = (
     "folder_date",
     "source_file",
@@ -60,7 +63,8 @@ class DatedFiles:
         zone_root = rf"\A[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{depth}}}/"
         path = "substring_index(_metadata.file_path, '/', -5)"
         day = records.folder_date(path, self.dataset)
-        rows = reader.load(folder, recursiveFileLookup=True, pathGlobFilter=f"*.{{{','.join(self.extensions)}}}")
+        names = f"*.{{{','.join(self.extensions)}}}"
+        rows = reader.load(folder, recursiveFileLookup=True, pathGlobFilter=names, **_WITHOUT_CHECKSUMS)
         chosen = rows.where(f"_metadata.file_path RLIKE r'{zone_root}{self._pattern}' AND {day} IS NOT NULL")
         return chosen.selectExpr(
             "*",
