@@ -42,7 +42,11 @@ ODD_TIMES = [
     "2025-03-09T10:00:00+18:00", "2025-03-09T10:00:00+10:60", "2025-03-09T10:00:00 UTC", "2025-03-09t10:00:00z",
     "2025-03-09T10:00:00.9999999Z", "2025-03-09T10:00:00.Z", " 2025-03-09\n", "2025-03-09 02:30:00",
     "1969-12-31T23:59:59.5Z", "1582-10-10", "2037-11-01 01:30:00", "2025-04-05T13:30:00Z", "2025-04-06T13:30:00Z",
-    "09/03/2025 02:30:00", "9/3/2025 02:30:00", "now", "0000-01-01",
+    "09/03/2025 02:30:00", "9/3/2025 02:30:00", "now", "0000-01-01", "0001-01-01", "9999-12-31T23:59:59Z",
+]
+ODD_FILE_NAMES = ["a", "b", "two words", "at 10:30", "50%25+", "ü[1]*", "_hidden", "_x=1", ".hidden", "A"]
+STRAY_PATHS = [
+    "top.bin", "a.gz", "_x/.y/z", "clash", "clash/inner", "../out", "/abs", "a//b", "a/./b", "end/", "", "...",
 ]
 FIRST_DAY = datetime(2025, 3, 2, tzinfo=UTC)
 
@@ -96,7 +100,8 @@ class RoughRows(random.Random):
 
     def update(self, number: int) -> dict:
         changed_at = self.moment().replace(microsecond=0, minute=0)
-        return {"update_id": number, "removed": self.random() < 0.25, "changed_at": changed_at, "landed_at": self.moment()}
+        removed = self.random() < 0.25
+        return {"update_id": number, "removed": removed, "changed_at": changed_at, "landed_at": self.moment()}
 
     def order(self) -> dict:
         return {
@@ -155,7 +160,7 @@ class RoughRows(random.Random):
         text = io.StringIO()
         line_end = self.choice(["\n", "\r\n", "\r"])
         writer = csv.writer(text, lineterminator=line_end, quoting=self.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
-        text.write(self.choice(["", "﻿"]) + self.choice(["", line_end, "  " + line_end]))
+        text.write(self.choice(["", "\ufeff"]) + self.choice(["", line_end, "  " + line_end]))
         writer.writerow(header)
         for _ in range(self.choice([0, 12, 25])):
             fields = [" ".join((value or "").splitlines()) for value in self.order().values()]
@@ -171,26 +176,25 @@ class RoughRows(random.Random):
             '{"\\u0070age":"\\u00e9\\n\\"","extra":{"k":1,"k":2},"":[],"end_of_line":"42"}',
         ]
         lines = [self.mostly([json.dumps(self.event())], odd_lines, 0.5) for _ in range(30)]
-        return (self.choice(["", "﻿"]) + self.choice(["\n", "\r\n", "\r"]).join(lines)).encode()
+        return (self.choice(["", "\ufeff"]) + self.choice(["\n", "\r\n", "\r"]).join(lines)).encode()
 
     def uploads(self) -> list[dict]:
         names = list(schemas.ORDER_FIELDS)
-        headers = [names[::-1], [*names, "coupon"], names[:8], [name.upper() for name in names], [" order_id", *names[1:]]]
+        headers = [names[::-1], [*names, "coupon"], names[:8], [*map(str.upper, names)], [" order_id", *names[1:]]]
         folders = [f"year=2025/month=03/day=0{day}" for day in (1, 2, 3)]
         odd_folders = [
             "year=2025/month=02/day=30", "year=2025/month=3/day=1", "year=2025", f"{folders[0]}/more",
             f"old/orders/{folders[0]}", f"old/web_events/{folders[0]}",
         ]
         files = []
-        for name in [*"abcdefgh", "a", "b", "two words", "at 10:30", "50%25+", "ü[1]*", "_hidden", "_x=1", ".hidden", "A"] * 2:
+        for name in [*"abcdefgh", *ODD_FILE_NAMES] * 2:
             folder = self.mostly(folders, odd_folders, 0.25)
             files.append((f"orders/{folder}/{name}.csv", self.order_file(self.mostly([names], headers, 0.3))))
             files.append((f"web_events/{folder}/{name}.jsonl", self.event_file()))
         files += [(f"orders/{folders[0]}/copy {number}.csv", files[0][1]) for number in range(3)]
         files += [(f"orders/{folders[1]}/{name}", b"") for name in ("empty.csv", "empty too.csv", "_done")]
         files += [(f"orders/{folders[1]}/blank.csv", b" \n\n"), (f"orders/{folders[1]}/x.CSV", files[0][1])]
-        strays = ["top.bin", "a.gz", "_x/.y/z", "clash", "clash/inner", "../out", "/abs", "a//b", "a/./b", "end/", "", "..."]
-        files += [(path, bytes([255, 0, self.randrange(2)])) for path in strays * 3]
+        files += [(path, bytes([255, 0, self.randrange(2)])) for path in STRAY_PATHS * 3]
         return [
             {"upload_id": number, "file_path": path, "uploaded_at": self.moment(), "file_bytes": content}
             for number, (path, content) in enumerate(files)

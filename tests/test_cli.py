@@ -17,7 +17,8 @@ def tillmere(spark, tmp_path, monkeypatch, capsys):
 
     put_masters(f"{tmp_path}/delivered")
     put_orders(f"{tmp_path}/delivered", "orders", order(quantity="1200"), order(customer_id=None))
-    put(f"{tmp_path}/delivered", "web_events/year=2025/month=03/day=01/a.jsonl", '{"event_id":"E1","event_timestamp":"2025-03-01"}')
+    event = '{"event_id":"E1","event_timestamp":"2025-03-01"}'
+    put(f"{tmp_path}/delivered", "web_events/year=2025/month=03/day=01/a.jsonl", event)
     run("upload --folder {tmp}/delivered")
     return run
 
@@ -49,15 +50,19 @@ def test_converted_bronze_feeds_validation_marts_and_reports(spark, lake, tillme
 
 def test_deliveries_of_updates(spark, lake, tillmere, tmp_path):
     change = {"update_id": 1, "changed_at": utc("2025-04-01")}
-    frame(spark, schemas.LANDED_ORDERS, [order(order_id="O2")]).write.parquet(f"{tmp_path}/o")
-    frame(spark, schemas.PRODUCT_UPDATES, [{"product_id": "P1", "category": "Tea", **change}]).write.parquet(f"{tmp_path}/p")
-    frame(spark, schemas.CUSTOMER_UPDATES, [{"customer_id": "C1", "removed": True, **change}]).write.parquet(f"{tmp_path}/c")
+    for name, columns, row in (
+        ("o", schemas.LANDED_ORDERS, order(order_id="O2")),
+        ("p", schemas.PRODUCT_UPDATES, {"product_id": "P1", "category": "Tea", **change}),
+        ("c", schemas.CUSTOMER_UPDATES, {"customer_id": "C1", "removed": True, **change}),
+    ):
+        frame(spark, columns, [row]).write.parquet(f"{tmp_path}/{name}")
     for line in ("land-orders --orders {tmp}/o", "copy-bronze", "build-silver --strict", "build-gold"):
         tillmere(line)
     assert "added" in tillmere("restate --updates {tmp}/p")
     tillmere("merge-orders --orders {tmp}/o --delivery monday")
-    for line in ("upsert-customers", *(f"{name} --updates {{tmp}}/c" for name in ("upsert-customers", "build-history", "purge"))):
-        tillmere(line)
+    tillmere("upsert-customers")
+    for command in ("upsert-customers", "build-history", "purge"):
+        tillmere(command + " --updates {tmp}/c")
     assert bag(lake.orders_enriched.read(spark), "category", "email") == {("Tea", None): 3}
     assert bag(merges.current_customers(spark, lake), "customer_id") == {("C2",): 1}
     assert bag(lake.customer_history.read(spark), "customer_id", "is_current") == {("C1", False): 1, ("C2", True): 1}

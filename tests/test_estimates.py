@@ -64,7 +64,8 @@ def test_hot_keys_are_all_found_and_none_is_cold(spark, data):
         counts = tables[dataset][key].value_counts()
         total = counts.sum()
         assert set(found.total_rows) == {total}
-        assert set(counts[counts >= 0.01 * total].index) <= set(found.key_value) <= set(counts[counts >= 0.005 * total].index)
+        hot, warm = (set(counts[counts >= share * total].index) for share in (0.01, 0.005))
+        assert hot <= set(found.key_value) <= warm
         assert (abs(counts[found.key_value].to_numpy() - found.approx_rows) <= 0.005 * total).all()
 
 
@@ -150,18 +151,18 @@ def test_categories_are_learned_from_names(spark, sample):
     assert (labelled.predicted_category == labelled.category).mean() >= 0.8
 
 
+@pytest.mark.parametrize("name", ["slim KETTLE", None])
 @pytest.mark.parametrize("own", ["Garden", "Unique", None])
-def test_a_product_s_own_category_never_sways_its_prediction(spark, own):
-    rows = [("1", "slim KETTLE", own), ("2", None, own), ("3", "Twin Kettle", "Kitchen"), ("4", "Pan", "Kitchen")]
-    for tested in rows[:2]:
-        products = frame(spark, "product_id string, product_name string, category string", [tested, *rows[2:], ("5", "Rake", "Garden")])
-        assert (tested[0], "Kitchen") in bag(categories.predict_categories(products), "product_id", "predicted_category")
+def test_a_product_s_own_category_never_sways_its_prediction(spark, name, own):
+    rows = [("1", name, own), ("2", "Twin Kettle", "Kitchen"), ("3", "Pan", "Kitchen"), ("4", "Rake", "Garden")]
+    products = frame(spark, "product_id string, product_name string, category string", rows)
+    assert ("1", "Kitchen") in bag(categories.predict_categories(products), "product_id", "predicted_category")
 
 
 PREDICTIONS = {
     "probability": lambda lines: propensity.repeat_purchase(lines, CUTOFF),
     "predicted_spend": lambda lines: propensity.predicted_value(lines, CUTOFF),
-    "forecast_units": lambda lines: demand.forecast_demand(lines.withColumnRenamed("channel", "category"), CUTOFF.date()),
+    "forecast_units": lambda lines: demand.forecast_demand(lines.selectExpr("*", "channel AS category"), CUTOFF.date()),
 }
 
 
@@ -174,11 +175,13 @@ def test_lines_after_the_cutoff_change_no_prediction(data, column):
 
 
 @pytest.mark.parametrize(
-    "times", [[], ["2025-03-30"], ["1970-01-01", "1970-01-01", "2025-03-20"], ["2025-01-01", "2025-02-01", "2025-03-20"]]
+    "times",
+    [[], ["2025-03-30"], ["1970-01-01", "1970-01-01", "2025-03-20"], ["2025-01-01", "2025-02-01", "2025-03-20"]],
 )
 def test_models_cope_with_next_to_no_history(spark, times):
     orders = [order(order_id=f"O{n}", customer_id=f"C{n % 2}", order_timestamp=time) for n, time in enumerate(times)]
     lines = accepted_lines(frame(spark, schemas.LANDED_ORDERS, orders))
-    for column, predict in {**PREDICTIONS, "segment": lambda rows: segments.customer_segments(rows, CUTOFF.date())}.items():
+    models = {**PREDICTIONS, "segment": lambda rows: segments.customer_segments(rows, CUTOFF.date())}
+    for column, predict in models.items():
         values = table(predict(lines))[column]
         assert bool(len(values)) == bool(times) and np.isfinite(values).all() and (values >= 0).all()

@@ -27,7 +27,8 @@ def test_page_rank_equals_the_matrix_form(spark):
     for _ in range(4):
         scores = 0.15 / 5 + 0.85 * scores @ (moves / moves.sum(axis=1, keepdims=True))
 
-    ranked = page_rank(spark.range(5).toDF("node"), frame(spark, "source long, target long, weight long", edges), 4, 0.85)
+    links = frame(spark, "source long, target long, weight long", edges)
+    ranked = page_rank(spark.range(5).toDF("node"), links, iterations=4, damping=0.85)
     assert [score for _, score in sorted(bag(ranked))] == pytest.approx(scores)
 
 
@@ -36,8 +37,8 @@ def baskets(spark):
     chance = random.Random(4)
     contents = [chance.sample("abcdefghijkl", size) for size in [12, 12, 11, 11, 9, 7, 7, 5] + [1, 2, 3] * 15]
     lines = [(f"O{number}", product) for number, basket in enumerate(contents) for product in basket]
-    odd_lines = [*lines[::3], (None, "a"), ("O0", None)]
-    return [sorted(basket) for basket in contents], frame(spark, "order_id string, product_id string", lines + odd_lines)
+    lines += [*lines[::3], (None, "a"), ("O0", None)]
+    return [sorted(basket) for basket in contents], frame(spark, "order_id string, product_id string", lines)
 
 
 @pytest.mark.parametrize(("min_baskets", "tile_products"), [(3, 256), (3, 2), (1, 3), (6, 4)])
@@ -51,7 +52,7 @@ def test_pairs_are_exact_however_baskets_are_cut(baskets, min_baskets, tile_prod
 
 def test_frequent_sets_equal_counting_every_subset(baskets):
     contents, lines = baskets
-    subsets = Counter(s for basket in contents for size in range(2, len(basket) + 1) for s in combinations(basket, size))
+    subsets = Counter(s for basket in contents for size in range(2, 13) for s in combinations(basket, size))
     expected = {(",".join(s), len(s), n, n / len(contents)): 1 for s, n in subsets.items() if n >= 5}
     assert max(size for _, size, _, _ in expected) >= 5
     assert bag(frequent_product_sets(lines)) == expected

@@ -90,7 +90,8 @@ def test_purge_leaves_the_details_in_no_silver_file(spark, built):
     removal = {"customer_id": "C1", "update_id": 1, "removed": True, "changed_at": utc("2025-04-01")}
     updates = frame(spark, schemas.CUSTOMER_UPDATES, [removal])
     upkeep.purge_customers(built.orders_enriched, updates)
-    emails = [e for file in Path(built.silver).rglob("*.parquet") for e in pq.ParquetFile(file).read()["email"].to_pylist()]
+    files = map(pq.ParquetFile, Path(built.silver).rglob("*.parquet"))
+    emails = [email for file in files for email in file.read()["email"].to_pylist()]
     assert sorted(emails, key=str) == [None] * 5 + ["bo@shop.test"]
     purged = files_under(built.silver)
     upkeep.purge_customers(built.orders_enriched, updates)

@@ -63,7 +63,10 @@ def timeline(spark):
     chance = random.Random(2)
     moments = [None, *(utc("1969-12-31 22:00") + timedelta(minutes=20 * step) for step in range(25))]
     rows, marks = ([(chance.choice(KEYS), chance.choice(moments), n) for n in range(size)] for size in (300, 120))
-    frames = frame(spark, "key string, at timestamp, id int", rows), frame(spark, "key string, since timestamp, n int", marks)
+    frames = (
+        frame(spark, "key string, at timestamp, id int", rows),
+        frame(spark, "key string, since timestamp, n int", marks),
+    )
     usable = {key: [(since, n) for k, since, n in marks if k == key and key and since] for key in KEYS}
     return rows, usable, frames
 
@@ -72,7 +75,8 @@ def timeline(spark):
 def test_last_mark_at_or_before(timeline, join):
     rows, marks, frames = timeline
     expected = {
-        (id, *max((mark for mark in marks[key] if at and mark[0] <= at), default=(None, None))): 1 for key, at, id in rows
+        (id, *max((mark for mark in marks[key] if at and mark[0] <= at), default=(None, None))): 1
+        for key, at, id in rows
     }
     assert bag(join(*frames, ["key"], "at", ["since", "n"]), "id", "nearest.*") == expected
 
@@ -80,7 +84,8 @@ def test_last_mark_at_or_before(timeline, join):
 def test_first_mark_at_or_after(timeline):
     rows, marks, frames = timeline
     expected = {
-        (id, *min((mark for mark in marks[key] if at and mark[0] >= at), default=(None, None))): 1 for key, at, id in rows
+        (id, *min((mark for mark in marks[key] if at and mark[0] >= at), default=(None, None))): 1
+        for key, at, id in rows
     }
     assert bag(as_of_join(*frames, ["key"], "at", ["since", "n"], forward=True), "id", "nearest.*") == expected
 

@@ -51,14 +51,16 @@ def test_a_late_file_corrects_its_date_in_gold_and_on_the_dashboard(spark, lake,
     catch_up(spark, lake, sales.follow_silver, sales.follow_gold)
     untouched = bag(lake.daily_sales_summary.read(spark).where("order_date = '2025-03-20'"))
 
-    put_orders(lake.bronze_files, "b", order(quantity="2"), order(order_timestamp="?"), folder="year=2025/month=04/day=01")
+    late = order(quantity="2"), order(order_timestamp="?")
+    put_orders(lake.bronze_files, "b", *late, folder="year=2025/month=04/day=01")
     catch_up(spark, lake, sales.follow_silver, sales.follow_silver)
     replayed(sales.follow_gold)
     assert bag(gold.stored_summary(spark, lake), "order_date", "order_count", "units_sold") == {
         (date(2025, 3, 1), 1, 3): 1, (date(2025, 3, 20), 1, 1): 1, (None, 1, 1): 1,
     }
     assert untouched < bag(lake.daily_sales_summary.read(spark))
-    assert bag(serving.published_totals(spark, lake)) == bag(serving.dashboard_totals(spark, lake)) == {(50, 3, 5, 3): 1}
+    for totals in (serving.published_totals, serving.dashboard_totals):
+        assert bag(totals(spark, lake)) == {(50, 3, 5, 3): 1}
 
 
 def test_a_running_stream_picks_up_files_as_they_land(spark, lake):

@@ -22,6 +22,9 @@ TILE_PRODUCTS = 256
 # Baskets that are not expanded are tracked as the bits of one number for each product.
 MAX_UNEXPANDED = 63
 
+_ALL_BUT_LAST = "slice(products, 1, size(products) - 1)"
+_LAST = "element_at(products, -1)"
+
 
 @dataclass(frozen=True)
 class Baskets:
@@ -82,15 +85,18 @@ def frequent_product_sets(
 
 def _split(sets: DataFrame) -> DataFrame:
     """Each set as its leading `products` and its last `product_id`."""
-    return sets.selectExpr("slice(products, 1, size(products) - 1) AS products", "element_at(products, -1) AS product_id")
+    return sets.selectExpr(f"{_ALL_BUT_LAST} AS products", f"{_LAST} AS product_id")
 
 
 def _candidates(sets: DataFrame, steps: DataFrame) -> DataFrame:
     """Each set with a `product_id` worth adding: one that is also frequent in the place of the set's last."""
-    extended = with_columns(sets.select("products"), last="element_at(products, -1)").join(steps, "last")
-    sibling = "array_append(slice(products, 1, size(products) - 1), product_id)"
-    checked = with_columns(extended, sibling=sibling).join(sets.selectExpr("products AS sibling"), "sibling", "left_semi")
-    return checked.select("products", "product_id")
+    return (
+        sets.selectExpr("products", f"{_LAST} AS last")
+        .join(steps, "last")
+        .selectExpr("products", "product_id", f"array_append({_ALL_BUT_LAST}, product_id) AS sibling")
+        .join(sets.selectExpr("products AS sibling"), "sibling", "left_semi")
+        .drop("sibling")
+    )
 
 
 def _holders(holders: DataFrame, candidates: DataFrame, baskets: Baskets) -> DataFrame:
@@ -127,13 +133,16 @@ def _frequent_pairs(baskets: Baskets, needed: int, tile_products: int) -> DataFr
 
 def _count_pairs(items: DataFrame, sizes: DataFrame, tile_products: int) -> DataFrame:
     """A basket's products are hashed into blocks of bounded size; a tile pairs one block with another."""
-    large = sizes.where(f"size > {tile_products}").selectExpr("order_id", f"CAST(ceil(size / {tile_products}) AS INT) AS blocks")
-    placed = items.join(large, "order_id", "left").fillna(1, ["blocks"]).selectExpr(
-        "order_id", "product_id", f"{hash_bucket('product_id', 'blocks')} AS block", "explode(sequence(0, blocks - 1)) AS facing"
+    spark = items.sparkSession
+    tiled = (
+        items.join(sizes.where(f"size > {tile_products}"), "order_id", "left")
+        .selectExpr("order_id", "product_id", f"CAST(ceil(coalesce(size, 1) / {tile_products}) AS INT) AS blocks")
+        .selectExpr("*", f"{hash_bucket('product_id', 'blocks')} AS block")
+        .selectExpr("*", "explode(sequence(0, blocks - 1)) AS facing")
+        .selectExpr("*", "least(block, facing) AS low", "greatest(block, facing) AS high")
     )
-    tiled = with_columns(placed, low="least(block, facing)", high="greatest(block, facing)")
     # Tiles are light but their pairs are not, so Spark must not merge them into few tasks by their bytes.
-    tasks = max(task_slots(items.sparkSession), int(items.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    tasks = max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
     tiles = tiled.repartition(tasks, "order_id", "low", "high").groupBy("order_id", "low", "high").agg(
         *named(
             ones="collect_list(product_id) FILTER (WHERE block = low)",

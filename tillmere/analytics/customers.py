@@ -33,24 +33,30 @@ def customer_rfm(accepted: DataFrame) -> DataFrame:
         .groupBy("customer_id", "order_currency")
         .agg(*named(last_order_at="max(order_timestamp)", **ORDER_COUNT, **REVENUE))
     )
+    grades = (
+        f"1 + size(filter({score}_starts, start -> start <= {value})) AS {score}" for score, value in _GRADED.items()
+    )
+    compared = join_with_nulls(accounts, _grade_starts(accounts), ["order_currency"], "inner")
+    return compared.selectExpr(*accounts.columns, *grades)
+
+
+def _grade_starts(accounts: DataFrame) -> DataFrame:
+    """For each currency and score, the least value that reaches each grade from 2 up; null if none does."""
     pairs = ", ".join(f"'{score}', CAST({value} AS DECIMAL(31, 2))" for score, value in _GRADED.items())
+    series = ["order_currency", "score"]
     values = (
         accounts.selectExpr("order_currency", f"stack({len(_GRADED)}, {pairs}) AS (score, value)")
-        .groupBy("order_currency", "score", "value")
+        .groupBy(*series, "value")
         .agg(*named(equal="count(*)"))
     )
-    ranked = scan(values, ["order_currency", "score"], ["value"], below=total_before("equal"), above=total_after("equal"))
-    steps = range(1, GRADES)
-    boundaries = per_key(
-        with_columns(ranked, step=f"{GRADES} * below DIV (below + equal + above)"),
-        ["order_currency"],
-        **{f"{score}_{n}": f"min(if(score = '{score}' AND step >= {n}, value, NULL))" for score in _GRADED for n in steps},
-    )
-    grades = (
-        " + ".join(["1", *(f"if({value} >= {score}_{n}, 1, 0)" for n in steps)]) + f" AS {score}"
-        for score, value in _GRADED.items()
-    )
-    return join_with_nulls(accounts, boundaries, ["order_currency"], "inner").selectExpr(*accounts.columns, *grades)
+    ranked = scan(values, series, ["value"], below=total_before("equal"), above=total_after("equal"))
+    graded = with_columns(ranked, grade=f"1 + {GRADES} * below DIV (below + equal + above)")
+
+    def starts(score: str) -> str:
+        least = (f"min(value) FILTER (WHERE score = '{score}' AND grade >= {n})" for n in range(2, GRADES + 1))
+        return f"array({', '.join(least)})"
+
+    return per_key(graded, ["order_currency"], **{f"{score}_starts": starts(score) for score in _GRADED})
 
 
 def cohort_retention(accepted: DataFrame) -> DataFrame:
@@ -80,9 +86,9 @@ def purchase_sequence(accepted: DataFrame) -> DataFrame:
     purchase and 30 days earlier. So no purchase is ever compared with its neighbours one by one.
     """
     opening = shifted("purchased_at", -RECENT_PERIOD)
-    marks = purchases(accepted).selectExpr(
-        "customer_id", "order_id", f"stack(3, 'from', {opening}, 'now', purchased_at, 'purchase', purchased_at) AS (mark, at)"
-    )
+    # At one instant the marks sort by their names, which puts both readings before any purchase.
+    three_marks = f"stack(3, 'from', {opening}, 'now', purchased_at, 'purchase', purchased_at) AS (mark, at)"
+    marks = purchases(accepted).selectExpr("customer_id", "order_id", three_marks)
     counted = scan(
         marks,
         ["customer_id"],

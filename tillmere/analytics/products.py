@@ -74,7 +74,8 @@ def catalogue_sell_through(accepted: DataFrame, products: DataFrame) -> DataFram
         f"WHEN ahead * 100 < (ahead + units_sold + behind) * {percent} THEN '{name}'"
         for name, percent in SALES_CLASSES.items()
     )
-    return placed.selectExpr(*sold.columns, f"CASE WHEN units_sold = 0 THEN 'unsold' {classes} ELSE 'C' END AS sales_class")
+    sales_class = f"CASE WHEN units_sold = 0 THEN 'unsold' {classes} ELSE 'C' END"
+    return with_columns(placed, sales_class=sales_class).drop("ahead", "behind")
 
 
 def returns_by_product(orders: DataFrame) -> DataFrame:
@@ -84,7 +85,8 @@ def returns_by_product(orders: DataFrame) -> DataFrame:
     It is matched to the same customer's last sale of that product at or before it. One without such a
     sale is `unmatched`, which points at a missing file or a refund that deserves a look.
     """
-    readable = with_reasons(orders.where("product_id IS NOT NULL")).where("reasons IS NULL OR reasons = 'negative_quantity'")
+    checked = with_reasons(orders.where("product_id IS NOT NULL"))
+    readable = checked.where("reasons IS NULL OR reasons = 'negative_quantity'")
     keys = ["customer_id", "product_id"]
     lines = materialize(type_orders(readable, read_time=read_time).select(*keys, "order_timestamp", "quantity"))
     returns, sales = lines.where("quantity < 0"), lines.where("quantity > 0")

@@ -9,8 +9,8 @@ from tillmere.functions.columns import money, money_or_zero, named, ratio, with_
 from tillmere.functions.text import is_blank
 from tillmere.functions.times import utc_date
 from tillmere.functions.typed import read_flag, read_price, read_quantity, read_time
-from tillmere.operators.keyed import flag_absent, per_key
-from tillmere.operators.validation import IS_REJECTED, RULES, with_numbers
+from tillmere.operators.keyed import flag_absent
+from tillmere.operators.validation import IS_REJECTED, RULES, flag_unknown_products, with_numbers
 from tillmere.schemas import ORDER_FIELDS
 
 # The fields that hold typed values, by how they are read.
@@ -20,6 +20,10 @@ TYPED_FIELDS = {
     read_price: ("unit_price",),
     read_flag: ("active",),
 }
+DEFECTS = (
+    "missing_customer", "unknown_customer", "unknown_product", "negative_quantity", "unreadable_number",
+    "invalid_timestamp",
+)
 
 
 def by_dataset(reports: Mapping[str, DataFrame]) -> DataFrame:
@@ -89,19 +93,18 @@ def daily_scorecard(orders: DataFrame, customers: DataFrame, products: DataFrame
 
     Of identical lines, one in their earliest folder is the original and all others are repeats.
     """
-    checked = flag_absent(with_numbers(orders), customers, "customer_id", "unlisted_customer")
-    checked = flag_absent(checked, products, "product_id", "unlisted_product")
-    defects = checked.groupBy("folder_date").agg(
-        *named(
-            line_count="count(*)",
-            missing_customer=f"count_if({RULES['missing_customer']})",
-            unknown_customer=f"count_if(unlisted_customer AND NOT {RULES['missing_customer']})",
-            unknown_product="count_if(unlisted_product)",
-            negative_quantity=f"count_if({RULES['negative_quantity']})",
-            unreadable_number=f"count_if({RULES['bad_quantity']} OR {RULES['bad_price']})",
-            invalid_timestamp=f"count_if({read_time('order_timestamp')} IS NULL)",
-            rejected=f"count_if({IS_REJECTED})",
-        )
+    own_defects = {
+        "missing_customer": RULES["missing_customer"],
+        "negative_quantity": RULES["negative_quantity"],
+        "unreadable_number": f"{RULES['bad_quantity']} OR {RULES['bad_price']}",
+        "invalid_timestamp": f"{read_time('order_timestamp')} IS NULL",
+        "rejected": IS_REJECTED,
+    }
+    flags = with_numbers(orders).select("folder_date", "customer_id", "product_id", *named(**own_defects))
+    flags = flag_unknown_products(flag_absent(flags, customers, "customer_id", "unlisted"), products)
+    flags = with_columns(flags, unknown_customer="unlisted AND NOT missing_customer")
+    defects = flags.groupBy("folder_date").agg(
+        *named(line_count="count(*)", **{name: f"count_if({name})" for name in (*DEFECTS, "rejected")})
     )
     first_seen = orders.groupBy(*ORDER_FIELDS).agg(*named(folder_date="min(folder_date)"))
     originals = first_seen.groupBy("folder_date").agg(*named(originals="count(*)"))

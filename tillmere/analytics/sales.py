@@ -27,7 +27,9 @@ def sales_rollup(validated: DataFrame) -> DataFrame:
     by_id = with_columns(validated, order_month=month_start(utc_date("order_timestamp"))).selectExpr(
         "order_currency",
         *_ROLLUP,
-        "stack(2, true, order_id, quantity, line_total, false, customer_id, NULL, NULL) AS (is_order, id, units, amount)",
+        """stack(2,
+            true, order_id, quantity, line_total,
+            false, customer_id, NULL, NULL) AS (is_order, id, units, amount)""",
     )
     sums = named(units="sum(units)", amount=money("sum(amount)"))
     finest = by_id.groupBy("order_currency", *_ROLLUP, "is_order", "id").agg(*sums).repartition("id")
@@ -99,13 +101,14 @@ def revenue_by_tier_at_purchase(accepted: DataFrame, history: DataFrame) -> Data
 def payment_mix(accepted: DataFrame) -> DataFrame:
     """How each channel's weekly revenue divides among payment methods."""
     week = named(week_start=week_start(utc_date("order_timestamp")))
-    methods = accepted.groupBy(*week, "channel", "order_currency", "payment_method").agg(*named(**ORDER_COUNT, **REVENUE))
+    groups = accepted.groupBy(*week, "channel", "order_currency", "payment_method")
+    methods = groups.agg(*named(**ORDER_COUNT, **REVENUE))
     whole = "sum(revenue) OVER (PARTITION BY week_start, channel, order_currency)"
     return with_columns(methods, revenue_share=ratio("revenue", whole))
 
 
 def daily_sales_anomalies(accepted: DataFrame, orders: DataFrame) -> DataFrame:
-    """Judge each channel's daily line count against the median of the same weekday in earlier weeks.
+    """Compare each channel's daily line count with the median of the same weekday in earlier weeks.
 
     Every day passes its count on to the days that have it as a peer, so a silent day gets a row too.
     The report ends at the last delivery folder of `orders`.

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from tillmere.analytics.sales import REVENUE
-from tillmere.functions.columns import named, ratio, with_columns
+from tillmere.functions.columns import named, ratio
 from tillmere.functions.text import is_blank, search_term
 from tillmere.functions.times import shifted
 from tillmere.operators.as_of import as_of_join, flag_followed
@@ -60,11 +60,9 @@ def conversion_funnel(clean: DataFrame, accepted: DataFrame) -> DataFrame:
 
     An order counts from that cart addition until an hour after the session's last event.
     """
-    events = materialize(
-        clean.where("session_id IS NOT NULL").selectExpr(
-            "session_id", *EVENT_ORDER, *_VISITOR, "viewed_product IS NOT NULL AS views", "event_type = 'add_to_cart' AS adds"
-        )
-    )
+    actions = ("viewed_product IS NOT NULL AS views", "event_type = 'add_to_cart' AS adds")
+    in_sessions = clean.where("session_id IS NOT NULL")
+    events = materialize(in_sessions.selectExpr("session_id", *EVENT_ORDER, *_VISITOR, *actions))
     first_views = per_key(events.where("views"), ["session_id"], viewed_at="min(event_time)")
     cart_adds = events.where("adds").join(first_views, "session_id").where("event_time >= viewed_at")
     sessions = per_key(
@@ -74,9 +72,9 @@ def conversion_funnel(clean: DataFrame, accepted: DataFrame) -> DataFrame:
         viewed="bool_or(views)",
         carted_at="min(carted_at)",
         deadline=shifted("max(event_time)", CHECKOUT_GRACE),
-    )
+    ).drop("session_id")
     bought = purchases(accepted).drop("order_id")
-    followed = as_of_join(sessions.drop("session_id"), bought, ["customer_id"], "carted_at", ["purchased_at"], forward=True)
+    followed = as_of_join(sessions, bought, ["customer_id"], "carted_at", ["purchased_at"], forward=True)
     return followed.groupBy("utm_source", "device").agg(
         *named(
             session_count="count(*)",
@@ -167,8 +165,9 @@ def page_importance(clean: DataFrame, iterations: int = 20, damping: float = 0.8
     arrivals = materialize(
         steps.groupBy(*named(source="nullif(previous, page_path)", target="page_path")).agg(*named(weight="count(*)"))
     )
+    both_ends = "stack(2, target, if(source IS NULL, 0, weight), 0L, source, 0L, weight) AS (node, came, went)"
     pages = (
-        arrivals.selectExpr("stack(2, target, if(source IS NULL, 0, weight), 0L, source, 0L, weight) AS (node, came, went)")
+        arrivals.selectExpr(both_ends)
         .where("node IS NOT NULL")
         .groupBy("node")
         .agg(*named(moves_in="sum(came)", moves_out="sum(went)"))

@@ -21,7 +21,7 @@ def csv_field_count(line: str) -> str:
 
 
 def header_status(line: str, fields: Sequence[str]) -> str:
-    """Judge a CSV header against the declared fields: `ok`, `reordered`, `other`, or `empty` for none."""
+    """Compare a CSV header with the declared fields: `ok`, `reordered`, `other`, or `empty` for none."""
     columns = ", ".join(f"{name} STRING" for name in fields)
     parsed = f"""from_csv({line}, '{columns}', map('escape', '"'))"""
     found = f"transform(array({parsed}), header -> array({', '.join(f'header.{n}' for n in fields)}))[0]"

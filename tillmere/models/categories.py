@@ -37,13 +37,14 @@ def predict_categories(products: DataFrame) -> DataFrame:
     votes = others.where("agree > 0").groupBy("product_id", "vote").agg(*named(strength=strength))
     winners = per_key(votes, ["product_id"], winner="min(struct(-strength, vote)).vote")
 
+    guessed = _with_most_common(catalogue.join(winners, "product_id", "left"), catalogue)
+    return guessed.selectExpr(*catalogue.columns, "coalesce(winner, most_common) AS predicted_category")
+
+
+def _with_most_common(rows: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Add the `most_common` category of all other products, which must be one of the two largest."""
     sizes = catalogue.where("category IS NOT NULL").groupBy("category").agg(*named(size="count(*)"))
-    two_largest = sizes.orderBy(F.desc("size"), "category").limit(2).selectExpr("collect_list(struct(category, size))")
-    most_common = """array_min(filter(
-        transform(largest, kind -> struct(if(kind.category = category, 1, 0) - kind.size AS rank, kind.category AS name)),
-        kind -> kind.rank < 0)).name"""
-    return (
-        catalogue.join(winners, "product_id", "left")
-        .withColumn("largest", two_largest.scalar())
-        .selectExpr(*catalogue.columns, f"coalesce(winner, {most_common}) AS predicted_category")
-    )
+    largest = sizes.orderBy(F.desc("size"), "category").limit(2).selectExpr("collect_list(struct(category, size))")
+    without_own = "kind -> struct(if(kind.category = category, 1, 0) - kind.size AS rank, kind.category AS name)"
+    most_common = f"array_min(filter(transform(largest, {without_own}), kind -> kind.rank < 0)).name"
+    return with_columns(rows.withColumn("largest", largest.scalar()), most_common=most_common)

@@ -39,7 +39,8 @@ def forecast_demand(validated: DataFrame, first_day: date, days: int = 14) -> Da
         # Trade is too thin to have a rhythm, which leaves the recent mean.
         usual_days, usual_units, expected = range(-LEVEL_DAYS, 0), LEVEL_DAYS, "1"
     share = f"sum(if(day IN ({', '.join(map(str, usual_days))}), units, 0)) / {usual_units!r}D"
-    forecast = history.groupBy("category").agg(*named(share=share)).selectExpr("*", f"explode(sequence(0, {days - 1})) AS day")
+    shares = history.groupBy("category").agg(*named(share=share))
+    forecast = with_columns(shares, day=f"explode(sequence(0, {days - 1}))")
     return join_with_nulls(forecast, daily, ["category", "day"], "left").selectExpr(
         "category",
         f"date_add({date_literal(first_day)}, day) AS forecast_date",

@@ -69,4 +69,4 @@ def _rankings(owned: DataFrame) -> DataFrame:
         ahead=total_before("buyers"),
         behind=total_after("buyers"),
     )
-    return materialize(placed.selectExpr("shelf", "place", "product_id", "buyers", "ahead + buyers + behind AS shelf_buyers"))
+    return materialize(with_columns(placed, shelf_buyers="ahead + buyers + behind").drop("ahead", "behind"))

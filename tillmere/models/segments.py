@@ -43,7 +43,8 @@ def customer_segments(accepted: DataFrame, today: date, segments: int = 5, start
         return with_columns(customers, segment="0")
     points = customers.withColumn("features", array_to_vector(F.expr(f"array({', '.join(coordinates)})")))
     # Spark's k-means fails if its sampling finds fewer distinct starting points than clusters.
-    distinct = moments["points"] if moments["points"] >= FEW_POINTS else customers.select(*TRAITS).distinct().count()
-    k_means = KMeans(k=min(segments, distinct), initSteps=2 if distinct >= FEW_POINTS else segments, maxIter=50, tol=0.01)
-    models = (k_means.setSeed(seed).setPredictionCol("segment").fit(points) for seed in range(starts))
+    few = moments["points"] < FEW_POINTS
+    clusters = min(segments, customers.select(*TRAITS).distinct().count()) if few else segments
+    k_means = KMeans(k=clusters, initSteps=segments if few else 2, maxIter=50, tol=0.01, predictionCol="segment")
+    models = (k_means.setSeed(seed).fit(points) for seed in range(starts))
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")

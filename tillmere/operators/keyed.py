@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillmere.functions.columns import named
 
@@ -40,6 +41,15 @@ def join_with_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return packed(left).join(packed(right), "_key", how).select("_key.*", "*").drop("_key")
 
 
+def within_range_of(stored: DataFrame, arrived: DataFrame, key: str) -> DataFrame:
+    """The stored rows that can match an arrival: those from its least key to its greatest.
+
+    Parquet's statistics then let Spark skip nearly all older data, since ids tend to grow with time.
+    """
+    least, greatest = arrived.selectExpr(f"min({key})", f"max({key})").first()
+    return stored.where(F.col(key).between(least, greatest))
+
+
 def flag_absent(rows: DataFrame, master: DataFrame, key: str, flag: str) -> DataFrame:
     """Add a flag for rows whose key is null or not in the master. Repeated ids multiply nothing."""
     known = per_key(master, [key]).selectExpr(key, "true AS _known")

@@ -12,7 +12,6 @@ from tillmere.schemas import CUSTOMERS, ORDER_FIELDS, ORDERS, PRODUCTS
 from tillmere.sources.csv_files import read_csv, read_dated_csv
 from tillmere.sources.deliveries import EVENT_FILES, screen_event_lines, screen_order_files
 from tillmere.sources.file_tree import copy_files
-from tillmere.sources.scratch import materialize
 
 # "csv" fails on a wrong header, "screened" sets bad files and records aside, "parquet" reads converted bronze.
 BronzeFormat = Literal["csv", "screened", "parquet"]

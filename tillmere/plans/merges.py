@@ -10,7 +10,7 @@ from tillmere.functions.columns import hash_bucket, with_columns
 from tillmere.functions.typed import read_time
 from tillmere.lake import Lake
 from tillmere.operators.enrichment import type_orders, with_order_date
-from tillmere.operators.keyed import greatest_per_key, per_key
+from tillmere.operators.keyed import greatest_per_key, per_key, within_range_of
 from tillmere.operators.masters import latest_versions
 from tillmere.operators.validation import with_reasons
 from tillmere.schemas import CUSTOMER_FIELDS, ORDER_FIELDS, PRODUCT_FIELDS
@@ -44,7 +44,7 @@ def merge_order_lines(lake: Lake, orders: DataFrame, delivery: str) -> None:
 
     def change(stored: DataFrame) -> tuple[set[str], DataFrame]:
         # A correction can move a line to another date, so the dates of the versions it meets change too.
-        met = stored.join(arrivals.select(*LINE_KEY).distinct(), LINE_KEY, "left_semi")
+        met = within_range_of(stored, arrivals, "order_id").join(per_key(arrivals, LINE_KEY), LINE_KEY, "left_semi")
         dates = table.partitions_of(met.unionByName(arrivals))
         versions = stored.where(table.within(dates)).unionByName(arrivals)
         return dates, greatest_per_key(versions, LINE_KEY, _LINE_PRECEDENCE)

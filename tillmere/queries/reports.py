@@ -28,7 +28,10 @@ def orphan_keys(spark: SparkSession, extract_dir: str) -> DataFrame:
     data = Dataset(spark, extract_dir)
     masters = {"customer_id": data.customers, "product_id": data.products}
     return quality.by_dataset(
-        {"raw_orders": quality.orphan_keys(data.orders, masters), "web_events": quality.orphan_keys(data.events, masters)}
+        {
+            "raw_orders": quality.orphan_keys(data.orders, masters),
+            "web_events": quality.orphan_keys(data.events, masters),
+        }
     )
 
 
@@ -64,7 +67,8 @@ def zone_reconciliation(spark: SparkSession, extract_dir: str) -> DataFrame:
     data, lake = sandbox(spark, extract_dir)
     place_validated_silver(data, lake)
     gold.build_category_revenue(spark, lake)
-    return quality.reconcile_zones(data.orders, lake.orders_validated.read(spark), lake.daily_category_revenue.read(spark))
+    stored = lake.orders_validated.read(spark), lake.daily_category_revenue.read(spark)
+    return quality.reconcile_zones(data.orders, *stored)
 
 
 def sales_totals_by_currency(spark: SparkSession, extract_dir: str) -> DataFrame:

@@ -1,4 +1,5 @@
-SELECT event_id, session_id, customer_id, product_id, event_time AS added_at, price AS list_price, currency AS list_currency
+SELECT event_id, session_id, customer_id, product_id, event_time AS added_at, price AS list_price,
+    currency AS list_currency
 FROM clean_events e LEFT JOIN product_master USING (product_id)
 WHERE event_type = 'add_to_cart' AND customer_id IS NOT NULL AND product_id IS NOT NULL AND NOT EXISTS (
     SELECT 1 FROM accepted_lines l

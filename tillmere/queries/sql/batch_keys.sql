@@ -2,7 +2,8 @@ WITH landed AS (
     SELECT order_id, product_id, landed_at AT TIME ZONE 'UTC' AS clock, strftime(clock, '%Y%m%d%H%M%S') AS batch_id
     FROM order_rows
 ), numbered AS (
-    SELECT *, row_number() OVER (PARTITION BY batch_id ORDER BY clock, order_id NULLS FIRST, product_id NULLS FIRST) AS batch_index
+    SELECT *, row_number() OVER (PARTITION BY batch_id ORDER BY clock, order_id NULLS FIRST,
+        product_id NULLS FIRST) AS batch_index
     FROM landed
 )
 SELECT

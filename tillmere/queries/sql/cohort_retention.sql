@@ -1,5 +1,6 @@
 WITH weeks AS (
-    SELECT customer_id, date_trunc('week', purchased_at)::DATE AS week, min(week) OVER (PARTITION BY customer_id) AS cohort_week
+    SELECT customer_id, date_trunc('week', purchased_at)::DATE AS week,
+        min(week) OVER (PARTITION BY customer_id) AS cohort_week
     FROM purchases
 ), cohorts AS (
     SELECT cohort_week, count(DISTINCT customer_id) AS cohort_size FROM weeks GROUP BY ALL

@@ -1,5 +1,6 @@
 WITH viewing AS (
-    SELECT *, (SELECT min(event_time) FROM clean_events WHERE session_id = s.session_id AND viewed IS NOT NULL) AS viewed_at
+    SELECT *, (SELECT min(event_time) FROM clean_events
+        WHERE session_id = s.session_id AND viewed IS NOT NULL) AS viewed_at
     FROM sessions s
 ), carting AS (
     SELECT *, (

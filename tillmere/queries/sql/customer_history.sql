@@ -1,5 +1,6 @@
 WITH timeline AS (
-    SELECT customer_id, changed_at AT TIME ZONE 'UTC' AS moment, if(removed, NULL, [country, state, loyalty_tier]) AS profile
+    SELECT customer_id, changed_at AT TIME ZONE 'UTC' AS moment,
+        if(removed, NULL, [country, state, loyalty_tier]) AS profile
     FROM customer_changes
     QUALIFY update_id = max(update_id) OVER (PARTITION BY customer_id, changed_at)
     UNION ALL SELECT customer_id, NULL, [country, state, loyalty_tier] FROM customer_master

@@ -1,6 +1,7 @@
 WITH RECURSIVE traits AS (
     SELECT customer_id, 'email' AS kind,
-        if(email LIKE '%@%', translate(trim(email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), NULL) AS trait
+        if(email LIKE '%@%', translate(trim(email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            NULL) AS trait
     FROM (SELECT customer_id, email FROM customer_rows UNION SELECT customer_id, email FROM customer_changes)
     UNION SELECT customer_id, 'session', if(trim(session_id, ' ') = '', NULL, session_id) FROM event_rows
 ), holders AS (

@@ -1,5 +1,6 @@
 WITH ids AS (
-    SELECT 'raw_customers' AS dataset, customer_id AS key_value, count(*) AS master_rows, count(DISTINCT c) AS distinct_rows,
+    SELECT 'raw_customers' AS dataset, customer_id AS key_value, count(*) AS master_rows,
+        count(DISTINCT c) AS distinct_rows,
         (SELECT count(*) FROM order_rows o WHERE o.customer_id = c.customer_id) AS order_lines
     FROM customer_rows c GROUP BY customer_id
     UNION ALL

@@ -4,7 +4,8 @@ WITH records AS (
 ), orphans AS (
     SELECT dataset, 'customer_id' AS key_name, customer_id AS key_value, folder_date
     FROM records ANTI JOIN customer_rows USING (customer_id)
-    UNION ALL SELECT dataset, 'product_id', product_id, folder_date FROM records ANTI JOIN product_rows USING (product_id)
+    UNION ALL SELECT dataset, 'product_id', product_id,
+    folder_date FROM records ANTI JOIN product_rows USING (product_id)
 )
 SELECT
     dataset, key_name, key_value, count(*) AS row_count,

@@ -8,5 +8,6 @@ WITH views AS (
 SELECT
     product_id, category, coalesce(views, 0) AS view_count, coalesce(viewers, 0) AS view_sessions,
     coalesce(adds, 0) AS cart_adds, coalesce(bought, 0) AS order_count, cart_adds / views AS cart_rate
-FROM views FULL JOIN adds USING (product_id) FULL JOIN sold USING (product_id) LEFT JOIN product_master USING (product_id)
+FROM views FULL JOIN adds USING (product_id) FULL JOIN sold USING (product_id)
+    LEFT JOIN product_master USING (product_id)
 WHERE product_id IS NOT NULL

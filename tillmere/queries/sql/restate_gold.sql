@@ -19,4 +19,5 @@ SELECT
     max(gross_sales) FILTER (NOT is_new) AS old_gross_sales, max(gross_sales) FILTER (is_new) AS new_gross_sales
 FROM sides
 GROUP BY 1, 2, 3, 4
-HAVING (old_order_count, old_units_sold, old_gross_sales) IS DISTINCT FROM (new_order_count, new_units_sold, new_gross_sales)
+HAVING (old_order_count, old_units_sold, old_gross_sales) IS DISTINCT
+    FROM (new_order_count, new_units_sold, new_gross_sales)

@@ -1,5 +1,6 @@
 WITH daily AS (
-    SELECT order_timestamp::DATE AS order_date, category, order_currency, coalesce(sum(line_total), 0)::DECIMAL(31, 2) AS revenue
+    SELECT order_timestamp::DATE AS order_date, category, order_currency,
+        coalesce(sum(line_total), 0)::DECIMAL(31, 2) AS revenue
     FROM validated_lines WHERE order_timestamp IS NOT NULL GROUP BY ALL
 )
 SELECT

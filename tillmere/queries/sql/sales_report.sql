@@ -1,6 +1,7 @@
 WITH amounts AS (
     SELECT *, [
-        format('{}${:,}.{:02d}', if(amount < 0, '-', ''), floor(round(abs(amount), 2))::BIGINT, (round(abs(amount), 2) % 1 * 100)::INT)
+        format('{}${:,}.{:02d}', if(amount < 0, '-', ''), floor(round(abs(amount), 2))::BIGINT,
+            (round(abs(amount), 2) % 1 * 100)::INT)
         FOR amount IN [coalesce(gross_sales, 0), coalesce(avg_line_total, 0)]
     ] AS money
     FROM published_summary

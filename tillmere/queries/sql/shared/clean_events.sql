@@ -10,5 +10,6 @@ WITH first_copies AS (
 SELECT
     * REPLACE (CASE WHEN trim(customer_id, ' ') <> '' THEN customer_id END AS customer_id),
     nullif(regexp_extract(page, '^[^?#]*'), '') AS page_path,
-    CASE WHEN event_type = 'page_view' THEN nullif(regexp_extract(page_path, '(?s)^/products/(.*)', 1), '') END AS viewed
+    CASE WHEN event_type = 'page_view' THEN nullif(regexp_extract(page_path, '(?s)^/products/(.*)', 1),
+        '') END AS viewed
 FROM first_copies

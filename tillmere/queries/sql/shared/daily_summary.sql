@@ -4,6 +4,7 @@ SELECT
     sum(quantity)::BIGINT AS units_sold,
     sum(line_total)::DECIMAL(31, 2) AS gross_sales,
     -- avg() of decimals is a double here, so the mean is taken in whole numbers, one place too far.
-    (((gross_sales * 10000000)::HUGEINT // count(line_total))::DECIMAL(30, 0) * 0.0000001)::DECIMAL(25, 6) AS avg_line_total
+    (((gross_sales * 10000000)::HUGEINT // count(line_total))::DECIMAL(30, 0) * 0.0000001)::DECIMAL(25,
+        6) AS avg_line_total
 FROM silver_lines
 GROUP BY 1, 2, 3, 4

@@ -7,7 +7,8 @@ WITH texts AS (
 ), parts AS (
     SELECT text, trim(text, E' \t\r\n') AS bare, regexp_extract(
         bare,
-        '^(\d{4}-\d\d-\d\d)(?:[T ]((?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)(?:(\.\d{1,6})\d*)?(?:Z|([+-])(\d\d):([0-5]\d))?)?$',
+        '^(\d{4}-\d\d-\d\d)(?:[T ]((?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)(?:(\.\d{1,6})\d*)?'
+            || '(?:Z|([+-])(\d\d):([0-5]\d))?)?$',
         ['day', 'clock', 'fraction', 'sign', 'hours', 'minutes']
     ) AS iso
     FROM texts

@@ -2,7 +2,8 @@ WITH moments AS (
     SELECT customer_id, event_time, count(*) AS events, count(*) FILTER (event_type = 'add_to_cart') AS carts
     FROM timed_events WHERE trim(customer_id, ' ') <> '' GROUP BY ALL
 ), gaps AS (
-    SELECT *, if(event_time <= lag(event_time) OVER (PARTITION BY customer_id ORDER BY event_time) + INTERVAL 30 MINUTES, 0, 1) AS opens
+    SELECT *, if(event_time <= lag(event_time) OVER (PARTITION BY customer_id
+        ORDER BY event_time) + INTERVAL 30 MINUTES, 0, 1) AS opens
     FROM moments
 ), numbered AS (
     SELECT *, sum(opens) OVER (PARTITION BY customer_id ORDER BY event_time) AS visit FROM gaps

@@ -7,9 +7,11 @@ WITH draws AS (
 ), buyers AS (
     SELECT customer_id, row_number() OVER (ORDER BY customer_id) - 1 AS pick FROM customer_master
 ), goods AS (
-    SELECT product_id, price, row_number() OVER (ORDER BY product_id) - 1 AS pick FROM product_master WHERE price IS NOT NULL
+    SELECT product_id, price, row_number() OVER (ORDER BY product_id) - 1 AS pick FROM product_master
+        WHERE price IS NOT NULL
 ), picks AS (
-    SELECT *, draw[1] % (SELECT count(*) FROM buyers) AS buyer, draw[2] % (SELECT count(*) FROM goods) AS good FROM draws
+    SELECT *, draw[1] % (SELECT count(*) FROM buyers) AS buyer,
+        draw[2] % (SELECT count(*) FROM goods) AS good FROM draws
 )
 SELECT
     printf('ORD-20250501060000-%04d', id) AS order_id, '2025-05-01T06:00:00Z' AS order_timestamp,

@@ -5,7 +5,8 @@ WITH sold AS (
 )
 SELECT
     order_month, category, order_currency,
-    (row_number() OVER (PARTITION BY order_month, category, order_currency ORDER BY revenue DESC, product_id))::INT AS sales_rank,
+    (row_number() OVER (PARTITION BY order_month, category, order_currency ORDER BY revenue DESC, product_id))::INT
+        AS sales_rank,
     product_id, units_sold, revenue
 FROM sold
 QUALIFY sales_rank <= 10

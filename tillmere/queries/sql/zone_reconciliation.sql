@@ -1,5 +1,6 @@
 WITH lines AS (
-    SELECT any_time::DATE AS order_date, currency AS order_currency, if(reasons IS NULL, 'accepted', 'rejected') AS stage, line_total
+    SELECT any_time::DATE AS order_date, currency AS order_currency,
+        if(reasons IS NULL, 'accepted', 'rejected') AS stage, line_total
     FROM read_orders
     UNION ALL SELECT order_timestamp::DATE, order_currency, 'silver', line_total FROM validated_lines
 )

@@ -11,7 +11,8 @@ from tillmere.operators.events import with_event_time
 from tillmere.operators.keyed import join_with_nulls
 from tillmere.schemas import EVENT_FIELDS
 from tillmere.sources.deliveries import screen_event_lines
-from tillmere.streaming.arrivals import cached, event_line_stream, event_stream, for_each_arrival
+from tillmere.sources.scratch import materialize
+from tillmere.streaming.arrivals import event_line_stream, event_stream, for_each_arrival
 
 
 def follow_events(spark: SparkSession, lake: Lake, every: str | None = None) -> StreamingQuery:
@@ -30,10 +31,10 @@ def ingest_event_lines(lake: Lake, lines: DataFrame, batch: int) -> None:
     events, malformed = screen_event_lines(lines)
     lake.live_quarantine.replace_folders(malformed, batch=batch)
     distinct = events.selectExpr(*EVENT_FIELDS).distinct()
-    with cached(with_columns(distinct, event_date=utc_date(read_time("event_timestamp")))) as arrived:
-        stored = table.read_or_empty(lines.sparkSession).where(table.within(table.partitions_of(arrived)))
-        earlier = stored.where(f"batch < {batch}").selectExpr(*EVENT_FIELDS)
-        table.replace_folders(join_with_nulls(arrived, earlier, EVENT_FIELDS, "left_anti"), batch=batch)
+    arrived = materialize(with_columns(distinct, event_date=utc_date(read_time("event_timestamp"))))
+    stored = table.read_or_empty(lines.sparkSession).where(table.within(table.partitions_of(arrived)))
+    earlier = stored.where(f"batch < {batch}").selectExpr(*EVENT_FIELDS)
+    table.replace_folders(join_with_nulls(arrived, earlier, EVENT_FIELDS, "left_anti"), batch=batch)
 
 
 def follow_hourly_traffic(spark: SparkSession, lake: Lake, every: str | None = None) -> StreamingQuery:
@@ -55,4 +56,5 @@ def refresh_hourly_traffic(lake: Lake, timed_events: DataFrame, batch: int) -> N
         row_count="count(*)", event_count="count(DISTINCT event_id)", session_count="count(DISTINCT session_id)"
     )
     touched = ledger.read(timed_events.sparkSession).where(ledger.within(days))
-    lake.hourly_traffic.replace_folders(touched.groupBy("event_date", "hour_start", "event_type", "device").agg(*counts))
+    hours = touched.groupBy("event_date", "hour_start", "event_type", "device").agg(*counts)
+    lake.hourly_traffic.replace_folders(hours)

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillmere.functions.columns import with_columns
+from tillmere.functions.columns import named, with_columns
 from tillmere.functions.times import shifted, utc_date
 from tillmere.lake import Lake
 from tillmere.operators.as_of import as_of_join
@@ -50,8 +50,9 @@ def refresh_conversions(lake: Lake, arrival: DataFrame, batch: int) -> None:
     touched = ledger.replace_folders(with_columns(arrival, day=days), batch=batch)
 
     entries = ledger.read(arrival.sparkSession).where(ledger.within(touched))
-    additions = entries.where("is_addition").selectExpr(*_MATCH_KEYS, "record_id AS event_id", "happened_at AS added_at")
-    lines = entries.where("NOT is_addition").selectExpr(*_MATCH_KEYS, "record_id AS order_id", "happened_at AS ordered_at")
-    matched = as_of_join(additions.distinct(), lines, _MATCH_KEYS, "added_at", ["ordered_at", "order_id"], forward=True)
+    additions = entries.where("is_addition").select(*_MATCH_KEYS, *named(event_id="record_id", added_at="happened_at"))
+    line_order = {"ordered_at": "happened_at", "order_id": "record_id"}
+    lines = entries.where("NOT is_addition").select(*_MATCH_KEYS, *named(**line_order))
+    matched = as_of_join(additions.distinct(), lines, _MATCH_KEYS, "added_at", list(line_order), forward=True)
     converted = matched.where(f"nearest.ordered_at <= {shifted('added_at', CONVERSION_WINDOW)}")
     lake.cart_conversions.replace_folders(converted.select("*", "nearest.*"))

@@ -12,8 +12,9 @@ from tillmere.operators.validation import flag_unknown_products, with_reasons
 from tillmere.plans.bronze import read_customers, read_products
 from tillmere.plans.gold import export_summary
 from tillmere.plans.serving import publish_totals
+from tillmere.sources.scratch import materialize
 from tillmere.sources.tables import gathered_by
-from tillmere.streaming.arrivals import cached, file_stream, for_each_arrival, order_stream, start
+from tillmere.streaming.arrivals import file_stream, for_each_arrival, order_stream, start
 
 
 def follow_silver(spark: SparkSession, lake: Lake, every: str | None = None) -> StreamingQuery:
@@ -42,9 +43,9 @@ def refresh_gold_dates(lake: Lake, new_lines: DataFrame) -> None:
     spark, silver, gold = new_lines.sparkSession, lake.live_orders, lake.daily_sales_summary
     touched = silver.read(spark).where(silver.within(silver.partitions_of(new_lines)))
     gold.replace_folders(stamp_processed_at(daily_sales_summary(touched)))
-    with cached(gold.read(spark)) as summary:
-        export_summary(lake, summary)
-        publish_totals(lake, summary)
+    summary = materialize(gold.read(spark))
+    export_summary(lake, summary)
+    publish_totals(lake, summary)
 
 
 def follow_validation(spark: SparkSession, lake: Lake, every: str | None = None) -> StreamingQuery:
@@ -53,8 +54,7 @@ def follow_validation(spark: SparkSession, lake: Lake, every: str | None = None)
     def route(orders: DataFrame, batch: int) -> None:
         checked = flag_unknown_products(with_reasons(orders), read_products(orders.sparkSession, lake))
         flagged = with_columns(checked, invalid_timestamp=f"{read_time('order_timestamp')} IS NULL")
-        with cached(flagged) as lines:
-            lake.live_accepted.replace_folders(lines.where("reasons IS NULL"), batch=batch)
-            lake.live_rejected.replace_folders(lines.where("reasons IS NOT NULL"), batch=batch)
+        lake.live_accepted.replace_folders(flagged.where("reasons IS NULL"), batch=batch)
+        lake.live_rejected.replace_folders(flagged.where("reasons IS NOT NULL"), batch=batch)
 
     return for_each_arrival(order_stream(spark, lake), route, lake.stream_checkpoint("validation"), every)

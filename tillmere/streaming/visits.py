@@ -11,7 +11,8 @@ from tillmere.functions.times import period_number, shifted, utc_date
 from tillmere.lake import Lake
 from tillmere.operators.events import with_event_time
 from tillmere.sources.revisions import revise
-from tillmere.streaming.arrivals import cached, event_stream, for_each_arrival
+from tillmere.sources.scratch import materialize
+from tillmere.streaming.arrivals import event_stream, for_each_arrival
 
 # A longer silence than this starts a new visit.
 VISIT_GAP = timedelta(minutes=30)
@@ -32,14 +33,14 @@ def follow_visits(spark: SparkSession, lake: Lake, every: str | None = None) ->
 def add_to_visits(lake: Lake, events: DataFrame, batch: int) -> None:
     """Unite an arrival with the stored visits near it. Only the start dates of those are rewritten."""
     table = lake.customer_visits
-    with cached(_stretches(events)) as arrived:
+    arrived = materialize(_stretches(events))
 
-        def change(stored: DataFrame) -> tuple[set[str], DataFrame]:
-            near = _days_reached(stored).join(_days_reached(arrived), "day", "left_semi")
-            dates = table.partitions_of(near.select("start_date").union(arrived.select("start_date")))
-            return dates, _unite(stored.where(table.within(dates)).unionByName(arrived))
+    def change(stored: DataFrame) -> tuple[set[str], DataFrame]:
+        near = _days_reached(stored).join(_days_reached(arrived), "day", "left_semi")
+        dates = table.partitions_of(near.select("start_date").union(arrived.select("start_date")))
+        return dates, _unite(stored.where(table.within(dates)).unionByName(arrived))
 
-        revise(events.sparkSession, table, change, revision=f"batch-{batch}")
+    revise(events.sparkSession, table, change, revision=f"batch-{batch}")
 
 
 def _stretches(events: DataFrame) -> DataFrame:
