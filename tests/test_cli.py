@@ -36,12 +36,18 @@ def test_from_delivered_files_to_the_dashboard_and_on_as_a_stream(spark, lake, t
     tillmere("generate-orders --rows 7")
     tillmere("copy-bronze --only-changed")
     tillmere("stream --jobs gold silver")
-    assert bag(lake.daily_sales_summary.read(spark), "sum(order_count)") == {(8,): 1}
+    for lines in ("silver", "live", "bronze"):
+        tillmere(f"backfill --start 2025-03-01 --end 2025-03-02 --lines {lines}")
+        assert bag(lake.daily_sales_summary.read(spark), "sum(order_count)") == {(8,): 1}
 
 
 def test_converted_bronze_feeds_validation_marts_and_reports(spark, lake, tillmere, tmp_path):
-    for line in ("convert-bronze", "build-validated --source parquet", "build-marts", "build-events"):
+    for line in ("convert-bronze", "build-validated --bronze-format parquet", "build-marts", "build-events"):
         tillmere(line)
+    for command in ("compact", "validate-orders", "build-sketches"):
+        tillmere(f"{command} --bronze-format parquet")
+    for table, rows in ((lake.compacted_orders, 2), (lake.orders_accepted, 1), (lake.daily_sketches, 1)):
+        assert table.read(spark).count() == rows
     assert bag(lake.customer_value.read(spark), "customer_id", "lifetime_value") == {("C1", 12000): 1}
     assert lake.events.read(spark).count() == lake.orders_rejected.read(spark).count() == 1
     tillmere("query local_day_sales --extract-dir {tmp}/bronze --zone Pacific/Kiritimati --output {tmp}/report")

@@ -14,8 +14,8 @@ from tillmere.operators.enrichment import type_products
 from tillmere.operators.masters import master_rows
 from tillmere.operators.validation import accepted_lines, timed_lines
 from tillmere.queries import estimates
+from tillmere.queries.dataset import Dataset
 from tillmere.queries.estimates import CUTOFF
-from tillmere.queries.sandbox import Dataset
 
 
 def table(rows) -> pd.DataFrame:

@@ -108,7 +108,8 @@ def test_a_failed_copy_stops_the_refresh(spark, lake):
 
 
 def test_compaction_splits_only_a_date_that_overflows_a_file(spark, lake):
-    orders = [order(order_timestamp="2025-03-01")] * 250 + [order(order_timestamp="02/03/2025 00:00:00")] * 100
+    orders = [order(order_timestamp="2025-03-01", source_file=f"{number}.csv") for number in range(250)]
+    orders += [order(order_timestamp="02/03/2025 00:00:00", source_file=f"{number}.csv") for number in range(100)]
     upkeep.compact_orders(lake, frame(spark, schemas.LANDED_ORDERS, orders).repartition(5), file_rows=100)
     folders = Path(lake.compacted_orders.path).glob("order_date=*")
     assert {folder.name[-2:]: len(list(folder.glob("*.parquet"))) for folder in folders} == {"01": 3, "02": 1}

@@ -8,7 +8,7 @@ from tillmere.operators.keyed import flag_absent
 from tillmere.operators.summary import daily_sales_summary
 from tillmere.plans import silver
 from tillmere.queries import reports, steps
-from tillmere.queries.sandbox import Dataset
+from tillmere.queries.dataset import Dataset
 from tillmere.session import scoped_settings
 
 

@@ -1,13 +1,14 @@
 """Late rows, restarts and replays. Whole replays of extracts are compared with SQL elsewhere."""
 
 import json
+from dataclasses import replace
 from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
-from tests.rows import bag, order, put, put_masters, put_orders, utc
+from tests.rows import ORDER_HEADER, bag, order, put, put_masters, put_orders, utc
 from tillmere.plans import gold, serving
 from tillmere.streaming import clickstream, conversions, customer_value, sales, visits
 from tillmere.streaming.arrivals import catch_up
@@ -76,6 +77,23 @@ def test_a_running_stream_picks_up_files_as_they_land(spark, lake):
         query.stop()
 
 
+def test_a_wrong_header_stops_a_stream_until_it_is_repaired(spark, lake):
+    put(lake.bronze_files, "orders/year=2025/month=03/day=01/a.csv", ORDER_HEADER.replace("quantity", "qty") + "\nO1")
+    with pytest.raises(StreamingQueryException):
+        catch_up(spark, lake, sales.follow_silver)
+    put_orders(lake.bronze_files, "a", order())
+    catch_up(spark, lake, sales.follow_silver)
+    assert lake.live_orders.read(spark).count() == 1
+
+
+def test_a_screened_lake_streams_past_bad_files_and_records_them(spark, lake):
+    put(lake.bronze_files, "orders/year=2025/month=03/day=01/a b.csv", "id,amount\n1,2\n3,4")
+    put_orders(lake.bronze_files, "c", order(), order(channel="web,extra"))
+    catch_up(spark, replace(lake, bronze_format="screened"), sales.follow_silver, sales.follow_quarantine)
+    assert lake.live_orders.read(spark).count() == 1
+    assert bag(lake.live_order_quarantine.read(spark), "reason") == {("wrong_header",): 1, ("ragged_record",): 1}
+
+
 def test_a_replay_leaves_each_line_in_one_table_once(spark, lake, replayed):
     put_orders(lake.bronze_files, "a", order(), order(), order(quantity="two"))
     replayed(sales.follow_validation)
@@ -98,7 +116,7 @@ def test_a_copy_in_a_later_file_is_dropped_but_counted_as_traffic(spark, lake, r
     replayed(clickstream.follow_events)
     replayed(clickstream.follow_hourly_traffic)
     assert lake.live_events.read(spark).count() == 3
-    assert bag(lake.live_quarantine.read(spark), "text") == {('{"cut',): 1}
+    assert bag(lake.live_event_quarantine.read(spark), "text") == {('{"cut',): 1}
     assert bag(lake.hourly_traffic.read(spark), "hour_start", "row_count", "event_count", "session_count") == {
         (utc("2025-03-01 10:00"), 3, 2, 1): 1, (utc("2037-01-01"), 1, 1, 1): 1,
     }

@@ -28,17 +28,25 @@ _LAST = "element_at(products, -1)"
 
 @dataclass(frozen=True)
 class Baskets:
-    """Stored `items` (order_id, product_id), the `size` of each order's basket, and the number of baskets."""
+    """Stored `items` (order_id, product_id) and `sizes` (order_id, size), with their count and greatest size."""
 
     items: DataFrame
     sizes: DataFrame
     count: int
+    greatest_size: int
 
     @classmethod
     def of(cls, accepted: DataFrame) -> "Baskets":
         items = materialize(accepted.select("order_id", "product_id").dropna().distinct())
-        sizes, found = materialize_measured(items.groupBy("order_id").agg(*named(size="count(*)")), count="count(*)")
-        return cls(items, sizes, found["count"])
+        sizes, measures = materialize_measured(
+            items.groupBy("order_id").agg(*named(size="count(*)")),
+            count="count(*)",
+            greatest_size="coalesce(max(size), 0)",
+        )
+        return cls(items, sizes, **measures)
+
+    def larger_than(self, size: int) -> DataFrame:
+        return self.sizes.where(f"size > {size}" if self.greatest_size > size else "false")
 
 
 def basket_pairs(accepted: DataFrame, min_baskets: int = 3, tile_products: int = TILE_PRODUCTS) -> DataFrame:
@@ -111,18 +119,15 @@ def _frequent_pairs(baskets: Baskets, needed: int, tile_products: int) -> DataFr
     A pair in `needed` baskets is in at least one besides the `needed - 1` largest. So those need not
     propose pairs: it is enough to look up, for each pair found elsewhere, how many of them hold it.
     """
-    largest = (
-        baskets.sizes.where(f"size > {tile_products}")
-        .orderBy(F.desc("size"), "order_id")
-        .limit(min(needed - 1, MAX_UNEXPANDED))
-        .selectExpr("posexplode(sort_array(collect_list(order_id))) AS (bit, order_id)")
-    )
-    items = baskets.items.join(F.broadcast(largest), "order_id", "left")
-    products = per_key(items, ["product_id"], baskets="count(*)", bits="coalesce(bit_or(shiftleft(1L, bit)), 0)")
+    large = baskets.larger_than(tile_products)
+    largest = [row.order_id for row in large.orderBy(F.desc("size"), "order_id").take(min(needed - 1, MAX_UNEXPANDED))]
+    place = F.array_position(F.lit(largest).cast("array<string>"), F.col("order_id"))
+    items = baskets.items.withColumn("bit", F.nullifzero(place))
+    products = per_key(items, ["product_id"], baskets="count(*)", bits="coalesce(bit_or(shiftleft(1L, int(bit))), 0)")
     products = materialize(products.where(f"baskets >= {needed}"))
     expanded = items.where("bit IS NULL").join(products, "product_id", "left_semi")
 
-    pairs = _count_pairs(expanded, baskets.sizes, tile_products)
+    pairs = _count_pairs(expanded, large, tile_products).where(f"together >= {needed - len(largest)}")
     for side in "ab":
         about = products.toDF(f"product_{side}", f"{side}_baskets", f"{side}_bits")
         pairs = pairs.join(about, f"product_{side}")
@@ -131,11 +136,11 @@ def _frequent_pairs(baskets: Baskets, needed: int, tile_products: int) -> DataFr
     ).where(f"pair_baskets >= {needed}")
 
 
-def _count_pairs(items: DataFrame, sizes: DataFrame, tile_products: int) -> DataFrame:
-    """A basket's products are hashed into blocks of bounded size; a tile pairs one block with another."""
+def _count_pairs(items: DataFrame, large: DataFrame, tile_products: int) -> DataFrame:
+    """A large basket's products are hashed into blocks of bounded size; a tile pairs one block with another."""
     spark = items.sparkSession
     tiled = (
-        items.join(sizes.where(f"size > {tile_products}"), "order_id", "left")
+        items.join(large, "order_id", "left")
         .selectExpr("order_id", "product_id", f"CAST(ceil(coalesce(size, 1) / {tile_products}) AS INT) AS blocks")
         .selectExpr("*", f"{hash_bucket('product_id', 'blocks')} AS block")
         .selectExpr("*", "explode(sequence(0, blocks - 1)) AS facing")

@@ -6,6 +6,7 @@ Each public function of `commands` is a command. Its docstring is its help, and
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -13,7 +14,7 @@ from types import UnionType
 from typing import Literal, get_args, get_origin
 
 from tillmere import commands
-from tillmere.lake import ZONES, Lake
+from tillmere.lake import ZONES, BronzeFormat, Lake
 from tillmere.plans.raw import TransferFailed
 from tillmere.queries.catalog import all_queries, public_functions
 from tillmere.session import build_session
@@ -27,6 +28,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     parameters = inspect.signature(given.run).parameters
     if "lake" in parameters:
         given.lake = _lake(parser, given)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tillmere").setLevel(logging.INFO)
     given.spark = build_session(f"tillmere {given.command}", given.master)
     try:
         result = given.run(**{name: getattr(given, name) for name in parameters})
@@ -90,6 +93,12 @@ def _add_lake_options(parser: argparse.ArgumentParser) -> None:
     group.add_argument("--lake", dest="root", help="folder that holds raw, bronze, silver and gold")
     for zone in ZONES:
         group.add_argument(f"--{zone}", help=f"root of the {zone} zone, if it lies elsewhere")
+    group.add_argument(
+        "--bronze-format",
+        choices=get_args(BronzeFormat),
+        default=Lake.bronze_format,
+        help="csv fails on a wrong header (default), screened quarantines it, parquet reads converted bronze",
+    )
     group.add_argument("--key-buckets", type=int, default=Lake.key_buckets, help="folders of each keyed table")
     group.add_argument("--single-line-csv", action="store_true", help="no CSV field holds a line break")
 
@@ -98,4 +107,9 @@ def _lake(parser: argparse.ArgumentParser, given: argparse.Namespace) -> Lake:
     roots = {zone: getattr(given, zone) or (given.root and f"{given.root}/{zone}") for zone in ZONES}
     if not all(roots.values()):
         parser.error("give --lake, or the root of each of the four zones")
-    return Lake(**roots, key_buckets=given.key_buckets, multiline_csv=not given.single_line_csv)
+    return Lake(
+        **roots,
+        bronze_format=given.bronze_format,
+        multiline_csv=not given.single_line_csv,
+        key_buckets=given.key_buckets,
+    )

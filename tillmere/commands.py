@@ -10,9 +10,9 @@ from tillmere.analytics.sketches import daily_sketches
 from tillmere.functions.times import time_literal
 from tillmere.lake import ZONES, Lake
 from tillmere.operators.batches import synthetic_orders
+from tillmere.operators.enrichment import enrich_orders, with_order_date
 from tillmere.operators.validation import accepted_lines
 from tillmere.plans import bronze, gold, merges, raw, serving, silver, upkeep
-from tillmere.plans.bronze import BronzeFormat
 from tillmere.plans.refresh import full_refresh, restate_gold
 from tillmere.sources.csv_files import read_csv
 from tillmere.sources.extract import Extract, read_delivered
@@ -24,6 +24,7 @@ STREAMS = {
     "silver": sales.follow_silver,
     "gold": sales.follow_gold,
     "validation": sales.follow_validation,
+    "quarantine": sales.follow_quarantine,
     "customer-value": customer_value.follow_customer_value,
     "events": clickstream.follow_events,
     "traffic": clickstream.follow_hourly_traffic,
@@ -88,24 +89,24 @@ def convert_bronze(spark: SparkSession, lake: Lake) -> None:
     bronze.convert_events(spark, lake)
 
 
-def compact(spark: SparkSession, lake: Lake, source: BronzeFormat = "csv") -> None:
+def compact(spark: SparkSession, lake: Lake) -> None:
     """Rewrite the bronze orders as few Parquet files, in folders by their true date."""
-    upkeep.compact_orders(lake, bronze.load_bronze(spark, lake, source).orders)
+    upkeep.compact_orders(lake, bronze.load_bronze(spark, lake).orders)
 
 
-def validate_orders(spark: SparkSession, lake: Lake, source: BronzeFormat = "csv") -> None:
+def validate_orders(spark: SparkSession, lake: Lake) -> None:
     """Split the bronze orders into orders_accepted and orders_rejected."""
-    silver.validate_orders(lake, bronze.load_bronze(spark, lake, source).orders)
+    silver.validate_orders(lake, bronze.load_bronze(spark, lake).orders)
 
 
-def build_silver(spark: SparkSession, lake: Lake, source: BronzeFormat = "csv", strict: bool = False) -> None:
+def build_silver(spark: SparkSession, lake: Lake, strict: bool = False) -> None:
     """Rebuild orders_enriched from bronze. With --strict an unreadable value fails the run."""
-    silver.build_silver(lake, bronze.load_bronze(spark, lake, source), strict)
+    silver.build_silver(lake, bronze.load_bronze(spark, lake), strict)
 
 
-def build_validated(spark: SparkSession, lake: Lake, source: BronzeFormat = "csv") -> None:
+def build_validated(spark: SparkSession, lake: Lake) -> None:
     """Rebuild the validated orders_enriched, and orders_rejected with the lines left out."""
-    silver.build_validated_silver(lake, bronze.load_bronze(spark, lake, source))
+    silver.build_validated_silver(lake, bronze.load_bronze(spark, lake))
 
 
 def build_events(spark: SparkSession, lake: Lake) -> None:
@@ -125,9 +126,9 @@ def build_marts(spark: SparkSession, lake: Lake) -> None:
     gold.build_customer_value(spark, lake)
 
 
-def build_sketches(spark: SparkSession, lake: Lake, source: BronzeFormat = "csv") -> None:
+def build_sketches(spark: SparkSession, lake: Lake) -> None:
     """Rebuild the daily sketches of distinct orders and customers."""
-    lake.daily_sketches.replace(daily_sketches(accepted_lines(bronze.load_bronze(spark, lake, source).orders)))
+    lake.daily_sketches.replace(daily_sketches(accepted_lines(bronze.load_bronze(spark, lake).orders)))
 
 
 def refresh(spark: SparkSession, lake: Lake, processed_at: datetime | None = None) -> None:
@@ -135,15 +136,25 @@ def refresh(spark: SparkSession, lake: Lake, processed_at: datetime | None = Non
     full_refresh(spark, lake, processed_at)
 
 
-def backfill(spark: SparkSession, lake: Lake, start: date, end: date) -> None:
-    """Recompute a range of dates in the daily summary from stored silver, leaving other dates alone."""
-    gold.backfill_gold(lake, lake.orders_enriched.read(spark), start, end)
+def backfill(
+    spark: SparkSession, lake: Lake, start: date, end: date, lines: Literal["silver", "live", "bronze"] = "silver"
+) -> None:
+    """Recompute a range of dates in the daily summary, leaving other dates alone.
+
+    Of silver, batch-built or live, only those dates are read. Take the lines from bronze if late files
+    have not reached silver yet; all its folders are then read.
+    """
+    if lines == "bronze":
+        rows = with_order_date(enrich_orders(*bronze.load_bronze(spark, lake)))
+    else:
+        rows = (lake.live_orders if lines == "live" else lake.orders_enriched).read(spark)
+    gold.backfill_gold(lake, rows, start, end)
 
 
-def restate(spark: SparkSession, lake: Lake, updates: str, source: BronzeFormat = "csv") -> DataFrame:
+def restate(spark: SparkSession, lake: Lake, updates: str) -> DataFrame:
     """Apply a Parquet table of product updates, rebuild silver and gold, and show what moved."""
     changes = read_delivered(spark, updates, schemas.PRODUCT_UPDATES)
-    return restate_gold(lake, bronze.load_bronze(spark, lake, source), changes)
+    return restate_gold(lake, bronze.load_bronze(spark, lake), changes)
 
 
 def merge_orders(spark: SparkSession, lake: Lake, orders: str, delivery: str) -> None:

@@ -1,14 +1,16 @@
 """Where everything lives: the four zone roots and every folder and table under them."""
 
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql.types import StructType
 
 from tillmere import schemas
-from tillmere.schemas import DATE_FOLDERS, INT, LONG, schema
+from tillmere.schemas import DATE_FOLDERS
 from tillmere.sources.tables import Table
 
 ZONES = ("raw", "bronze", "silver", "gold")
+BronzeFormat = Literal["csv", "screened", "parquet"]
 
 # The folder of the bronze zone that holds the byte-for-byte copy of raw.
 BRONZE_COPY_FOLDER = "bronze_code"
@@ -22,17 +24,23 @@ def _table(zone: str, folder: str, columns: StructType, *partition_by: str) -> p
 class Lake:
     """The roots of the four zones, as paths or URIs that every executor can reach.
 
+    `bronze_format` says how orders are read from bronze. As `csv`, a file with a wrong header fails the
+    job. As `screened`, such files and all ragged records go to quarantine. As `parquet`, batch jobs read
+    the converted tables, which were screened on conversion, and streams read as for `screened`.
+
+    Turn `multiline_csv` off if no CSV field holds a line break, so that Spark can split very large files.
+
     `key_buckets` is the number of folders that tables keyed by customer or product are hashed into.
-    It must not change during the life of those tables. Turn `multiline_csv` off if no CSV field holds
-    a line break, so that Spark can split very large files among tasks.
+    It must not change during the life of those tables.
     """
 
     raw: str
     bronze: str
     silver: str
     gold: str
-    key_buckets: int = 16
+    bronze_format: BronzeFormat = "csv"
     multiline_csv: bool = True
+    key_buckets: int = 16
 
     bronze_orders = _table("bronze", "orders", schemas.BRONZE_ORDERS, *DATE_FOLDERS)
     bronze_customers = _table("bronze", "customers", schemas.CUSTOMERS)
@@ -65,11 +73,12 @@ class Lake:
     live_accepted = _table("silver", "live/orders_accepted", schemas.CHECKED_ORDERS, "batch")
     live_rejected = _table("silver", "live/orders_rejected", schemas.CHECKED_ORDERS, "batch")
     live_events = _table("silver", "live/web_events", schemas.DISTINCT_EVENTS, "event_date", "batch")
-    live_quarantine = _table("silver", "live/quarantine", schema(schemas.QUARANTINE, batch=LONG), "batch")
+    live_order_quarantine = _table("silver", "live/quarantine/orders", schemas.QUARANTINE)
+    live_event_quarantine = _table("silver", "live/quarantine/web_events", schemas.BATCH_QUARANTINE, "batch")
     counted_orders = _table("silver", "live/counted_orders", schemas.COUNTED_ORDERS, "batch")
     traffic_ledger = _table("silver", "live/traffic_ledger", schemas.TRAFFIC_LEDGER, "event_date", "batch")
     cart_ledger = _table("silver", "live/cart_ledger", schemas.CART_LEDGER, "day", "batch")
-    live_value = _table("gold", "live/customer_value", schema(schemas.CUSTOMER_VALUE, bucket=INT), "bucket")
+    live_value = _table("gold", "live/customer_value", schemas.BUCKETED_VALUE, "bucket")
     hourly_traffic = _table("gold", "live/hourly_traffic", schemas.HOURLY_TRAFFIC, "event_date")
     customer_visits = _table("gold", "live/customer_visits", schemas.CUSTOMER_VISITS, "start_date")
     cart_conversions = _table("gold", "live/cart_conversions", schemas.CART_CONVERSIONS, "day")

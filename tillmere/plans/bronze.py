@@ -1,6 +1,6 @@
 """From raw to bronze, as a byte-for-byte copy or as Parquet, and the ways to read bronze back."""
 
-from typing import Literal, NamedTuple
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,9 +13,6 @@ from tillmere.sources.csv_files import read_csv, read_dated_csv
 from tillmere.sources.deliveries import EVENT_FILES, screen_event_lines, screen_order_files
 from tillmere.sources.file_tree import copy_files
 
-# "csv" fails on a wrong header, "screened" sets bad files and records aside, "parquet" reads converted bronze.
-BronzeFormat = Literal["csv", "screened", "parquet"]
-
 _ORDER_COLUMNS = (*ORDER_FIELDS, "make_date(year, month, day) AS folder_date", "source_file")
 
 
@@ -68,12 +65,12 @@ def read_products(spark: SparkSession, lake: Lake) -> DataFrame:
     return read_csv(spark, f"{lake.bronze_files}/products", PRODUCTS, lake.multiline_csv)
 
 
-def load_bronze(spark: SparkSession, lake: Lake, bronze_format: BronzeFormat = "csv") -> Bronze:
-    """The three bronze tables. The `screened` format also replaces the quarantine of order files."""
-    if bronze_format == "parquet":
+def load_bronze(spark: SparkSession, lake: Lake) -> Bronze:
+    """The three bronze tables in the lake's format. Screening also replaces the quarantine of order files."""
+    if lake.bronze_format == "parquet":
         orders = lake.bronze_orders.read(spark).selectExpr(*_ORDER_COLUMNS)
         return Bronze(orders, lake.bronze_customers.read(spark), lake.bronze_products.read(spark))
-    if bronze_format == "screened":
+    if lake.bronze_format == "screened":
         screened = screen_order_files(spark, lake.bronze_files)
         lake.order_quarantine.replace(screened.set_aside)
         orders = screened.rows.selectExpr(*_ORDER_COLUMNS)

@@ -1,5 +1,6 @@
 """Jobs that run through several zones."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +18,12 @@ _COMPARED = ("order_count", "units_sold", "gross_sales")
 
 
 def full_refresh(spark: SparkSession, lake: Lake, processed_at: datetime | None = None) -> None:
-    """Copy raw to bronze, rebuild silver and publish gold.
+    """Copy raw to bronze, rebuild silver from the screened order files, and publish gold.
 
     A stage that fails stops the later ones. Every stage replaces its output, so a restart is safe.
     """
     copy_raw(spark, lake)
-    build_silver(lake, load_bronze(spark, lake, "screened"))
+    build_silver(lake, load_bronze(spark, replace(lake, bronze_format="screened")))
     build_gold(spark, lake, processed_at)
 
 

@@ -25,13 +25,13 @@ def compact_orders(lake: Lake, orders: DataFrame, file_rows: int = COMPACTED_FIL
     """
     table = lake.compacted_orders
     dated = with_columns(orders, order_date=utc_date(read_time("order_timestamp")))
-    keyed = dated.selectExpr(*table.schema.names).selectExpr("*", "struct(order_date) AS folder")
+    keyed = with_columns(dated, folder="struct(order_date)")
     needed = keyed.groupBy("folder").agg(*named(files=f"ceil(count(*) / {file_rows})"))
     needed, totals = materialize_measured(needed, files="coalesce(sum(files), 0)")
-    # The broadcast has one row for each calendar day.
-    assigned = with_columns(
-        keyed.join(F.broadcast(needed), "folder"), file=hash_bucket("monotonically_increasing_id()", "files")
-    )
+    # The broadcast has one row for each calendar day. A row's file follows from its content and origin,
+    # so a retried task sends it the same way.
+    sized = keyed.join(F.broadcast(needed), "folder")
+    assigned = with_columns(sized, file=hash_bucket(", ".join(orders.columns), "files"))
     tasks = max(task_slots(orders.sparkSession), totals["files"] // 16)
     table.replace(assigned.repartition(tasks, "order_date", "file"), gather=False)
 

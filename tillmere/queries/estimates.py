@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillmere.analytics import sketches
 from tillmere.analytics.quality import by_dataset
 from tillmere.models import categories, demand, propensity, recommendations, segments
-from tillmere.queries.sandbox import Dataset, sandbox
+from tillmere.queries.dataset import Dataset
+from tillmere.queries.sandbox import sandbox
 
 CUTOFF = datetime(2025, 4, 1, tzinfo=UTC)
 

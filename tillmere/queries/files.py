@@ -10,7 +10,8 @@ from tillmere.functions.times import time_literal
 from tillmere.operators.keyed import join_with_nulls
 from tillmere.operators.summary import ORDER_COUNT
 from tillmere.plans import bronze, raw, upkeep
-from tillmere.queries.sandbox import Dataset, arrivals, place_masters, place_orders, sandbox
+from tillmere.queries.dataset import Dataset
+from tillmere.queries.sandbox import arrivals, place_masters, place_orders, sandbox
 from tillmere.schemas import CUSTOMERS, DATE_FOLDERS, EVENT_FIELDS, ORDER_FIELDS, ORDERS
 from tillmere.sources import file_tree
 from tillmere.sources.csv_files import read_csv, read_dated_csv, replace_csv

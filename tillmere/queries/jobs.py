@@ -9,7 +9,8 @@ from tillmere.lake import Lake
 from tillmere.operators import summary
 from tillmere.operators.enrichment import with_order_date
 from tillmere.plans import bronze, gold, merges, raw, refresh, serving, silver, upkeep
-from tillmere.queries.sandbox import Dataset, arrivals, place_masters, place_orders, place_validated_silver, sandbox
+from tillmere.queries.dataset import Dataset
+from tillmere.queries.sandbox import arrivals, place_masters, place_orders, place_validated_silver, sandbox
 from tillmere.queries.steps import RUN_TIME
 from tillmere.schemas import PUBLISHED_SUMMARY, SILVER_EVENTS
 from tillmere.sources.json_files import read_json_parts

@@ -6,7 +6,8 @@ from tillmere.analytics import baskets, customers, products, quality, sales, web
 from tillmere.operators import dashboard, summary
 from tillmere.operators.masters import customer_history
 from tillmere.plans import gold
-from tillmere.queries.sandbox import Dataset, place_validated_silver, sandbox
+from tillmere.queries.dataset import Dataset
+from tillmere.queries.sandbox import place_validated_silver, sandbox
 from tillmere.schemas import CUSTOMER_FIELDS, EVENT_FIELDS, ORDER_FIELDS, PRODUCT_FIELDS
 
 

@@ -1,68 +1,23 @@
 """A throwaway lake, filled from an extract up to the zone where a job starts."""
 
 from collections.abc import Iterator
-from functools import cached_property
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmere.functions.times import utc_date
 from tillmere.lake import Lake
-from tillmere.operators.enrichment import CUSTOMER_ATTRIBUTES, enrich_accepted, enrich_orders, with_order_date
-from tillmere.operators.events import clean_events
-from tillmere.operators.masters import repeated_ids
-from tillmere.operators.validation import accepted_lines
-from tillmere.plans.bronze import Bronze
+from tillmere.operators.enrichment import with_order_date
+from tillmere.queries.dataset import Dataset
 from tillmere.schemas import EVENTS, ORDERS
 from tillmere.sources import storage
 from tillmere.sources.csv_files import append_dated_csv, replace_csv
-from tillmere.sources.extract import Extract
 from tillmere.sources.json_files import append_dated_json
 from tillmere.sources.scratch import scratch_folder
 
 ARRIVALS = 3
 
 
-class Dataset(Extract):
-    """An extract together with the lines and events that follow from it."""
-
-    @property
-    def bronze(self) -> Bronze:
-        return Bronze(self.orders, self.customers, self.products)
-
-    @property
-    def silver_lines(self) -> DataFrame:
-        return enrich_orders(*self.bronze)
-
-    @property
-    def accepted(self) -> DataFrame:
-        return accepted_lines(self.orders)
-
-    @property
-    def validated(self) -> DataFrame:
-        return enrich_accepted(self.accepted, self.customers, self.products)
-
-    @property
-    def silver_sales(self) -> DataFrame:
-        """The silver lines without customer attributes, which spares the join with the whole master."""
-        return self.sales_of(self.orders)
-
-    @property
-    def validated_sales(self) -> DataFrame:
-        return enrich_accepted(self.accepted, self._repeated_customers, self.products).drop(*CUSTOMER_ATTRIBUTES)
-
-    @property
-    def clean_events(self) -> DataFrame:
-        return clean_events(self.events)
-
-    def sales_of(self, orders: DataFrame) -> DataFrame:
-        return enrich_orders(orders, self._repeated_customers, self.products).drop(*CUSTOMER_ATTRIBUTES)
-
-    @cached_property
-    def _repeated_customers(self) -> DataFrame:
-        return repeated_ids(self.customers, "customer_id")
-
-
 def sandbox(spark: SparkSession, extract_dir: str) -> tuple[Dataset, Lake]:
     """The extract, and an empty lake in shared scratch storage."""
     lake = Lake.under(scratch_folder(spark, "lake"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillmere.analytics.quality import by_dataset
 from tillmere.functions.columns import named
 from tillmere.operators import batches, dashboard, enrichment, summary, validation
-from tillmere.queries.sandbox import Dataset
+from tillmere.queries.dataset import Dataset
 from tillmere.schemas import ORDER_FIELDS
 
 RUN_TIME = datetime(2025, 5, 1, 6, tzinfo=UTC)

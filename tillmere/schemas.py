@@ -59,6 +59,7 @@ UPLOADS = schema(upload_id=LONG, file_path=TEXT, uploaded_at=TIME, file_bytes=BY
 BRONZE_ORDERS = schema(LANDED_ORDERS, year=INT, month=INT, day=INT)
 BRONZE_EVENTS = schema(LANDED_EVENTS, source_file=TEXT, year=INT, month=INT, day=INT)
 QUARANTINE = schema(source_file=TEXT, reason=TEXT, text=TEXT)
+BATCH_QUARANTINE = schema(QUARANTINE, batch=LONG)
 COPY_MANIFEST = schema(relative_path=TEXT, target_path=TEXT, size=LONG, sha256=TEXT, status=TEXT, error=TEXT)
 COMPACTED_ORDERS = schema(ORDERS, folder_date=DATE, order_date=DATE)
 
@@ -119,6 +120,7 @@ CUSTOMER_VALUE = schema(
     customer_id=TEXT, order_currency=TEXT, order_count=LONG, units_sold=LONG, lifetime_value=MONEY,
     first_order_at=TIME, last_order_at=TIME,
 )
+BUCKETED_VALUE = schema(CUSTOMER_VALUE, bucket=INT)
 HOURLY_TRAFFIC = schema(
     hour_start=TIME, event_type=TEXT, device=TEXT, row_count=LONG, event_count=LONG, session_count=LONG,
     event_date=DATE,

@@ -5,6 +5,7 @@ from typing import NamedTuple
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tillmere.functions import records
@@ -102,23 +103,36 @@ ANY_EVENT_FILES = DatedFiles("web_events", ("jsonl", "json"))
 
 def screen_order_files(spark: SparkSession, zone: str) -> Screened:
     """Read a zone's order files, setting aside those with a wrong header and all ragged records."""
-    headers = run_file_task(
-        ORDER_FILES.names(spark, zone), file_tasks.first_line, [zone], schema(source_file=TEXT, text=TEXT)
-    )
+    names = ORDER_FILES.names(spark, zone)
+    headers = run_file_task(names, file_tasks.header, [zone], schema(source_file=TEXT, text=TEXT))
     wrong = materialize(headers.where(f"{records.header_status('text', ORDER_FIELDS)} NOT IN ('ok', 'empty')"))
-    reader = (
-        spark.read.format("csv")
-        .schema(schema(ORDERS, ragged=TEXT))
-        .options(**csv_files.DIALECT, columnNameOfCorruptRecord="ragged", columnPruning=False)
-    )
-    lines = ORDER_FILES.scan(spark, zone, reader).join(wrong.select("source_file"), "source_file", "left_anti")
+    lines = _order_records(spark, zone, spark.read).join(wrong.select("source_file"), "source_file", "left_anti")
+    return _screened_orders(lines, wrong)
+
+
+def screen_order_stream(spark: SparkSession, zone: str, reader: DataStreamReader) -> Screened:
+    """The same for a stream. Its files are not known beforehand, so each row looks up its file's header."""
+    header = F.arrow_udf(file_tasks.header_lookup(storage.qualified_uri(spark, zone)), TEXT)
+    lines = _order_records(spark, zone, reader).withColumn("text", header("source_file"))
+    declared = f"{records.header_status('text', ORDER_FIELDS)} = 'ok'"
+    wrong = lines.where(f"NOT {declared}").select("source_file", "text").dropDuplicates()
+    return _screened_orders(lines.where(declared), wrong)
+
+
+def _order_records(spark: SparkSession, zone: str, reader: Reader) -> DataFrame:
+    """The lines after each header as fields, and as `ragged` text if they have too few or too many."""
+    reader = reader.format("csv").schema(schema(ORDERS, ragged=TEXT)).options(**csv_files.DIALECT)
+    return ORDER_FILES.scan(spark, zone, reader.options(columnNameOfCorruptRecord="ragged", columnPruning=False))
+
+
+def _screened_orders(lines: DataFrame, wrong_headers: DataFrame) -> Screened:
     # Spark refuses a CSV scan that asks for nothing but the corrupt-record column.
     ragged = lines.where("ragged IS NOT NULL").selectExpr(
         "source_file", "'ragged_record' AS reason", "coalesce(ragged, order_id) AS text"
     )
     return Screened(
         lines.where("ragged IS NULL").selectExpr(*ORDER_FIELDS, *_ORIGIN),
-        wrong.selectExpr("source_file", "'wrong_header' AS reason", "text").union(ragged),
+        wrong_headers.selectExpr("source_file", "'wrong_header' AS reason", "text").union(ragged),
     )
 
 

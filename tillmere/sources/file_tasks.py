@@ -42,6 +42,11 @@ class Tree:
             while chunk := stream.read(CHUNK_BYTES):
                 yield chunk
 
+    def first_line(self, path: str) -> str | None:
+        """The first line of a text file that is not blank. The rest of the file is not read."""
+        with io.TextIOWrapper(self.open(path), encoding="utf-8-sig", errors="replace") as text:
+            return next((line.removesuffix("\n") for line in text if line.strip(" \n")), None)
+
     def fingerprint(self, path: str) -> dict:
         digest, size = hashlib.sha256(), 0
         for chunk in self.chunks(path):
@@ -124,11 +129,19 @@ def checksum(tree: Tree, source_file: str) -> Iterator[dict]:
     yield {"source_file": source_file, **tree.fingerprint(source_file)}
 
 
-def first_line(tree: Tree, source_file: str) -> Iterator[dict]:
-    """The first line of a text file that is not blank. The rest of the file is not read."""
-    with io.TextIOWrapper(tree.open(source_file), encoding="utf-8-sig", errors="replace") as text:
-        lines = (line.removesuffix("\n") for line in text)
-        yield {"source_file": source_file, "text": next((line for line in lines if line.strip(" ")), None)}
+def header(tree: Tree, source_file: str) -> Iterator[dict]:
+    yield {"source_file": source_file, "text": tree.first_line(source_file)}
+
+
+def header_lookup(root: str) -> Callable[[pa.Array], pa.Array]:
+    """An Arrow function from the file of each row to that file's header, which it reads once a batch."""
+
+    def look_up(paths: pa.Array) -> pa.Array:
+        tree, files = Tree(root), paths.dictionary_encode()
+        headers = [tree.first_line(path) for path in files.dictionary.to_pylist()]
+        return pa.array(headers, pa.string()).take(files.indices)
+
+    return look_up
 
 
 def _stored(target: Tree, path: str, chunks: Iterable[bytes], status: str) -> dict:

@@ -87,8 +87,11 @@ def latest_uploads(uploads: DataFrame) -> DataFrame:
         .selectExpr("substring_index(file_path, '/', depth) AS file_path")
         .distinct()
     )
-    chosen = materialize(paths.join(folders, "file_path", "left_anti").drop("file_path"))
-    return uploads.join(chosen, "upload_id").withColumnRenamed("file_path", "relative_path")
+    chosen = paths.join(folders, "file_path", "left_anti").drop("file_path")
+    counts = uploads.select("upload_id").join(chosen, "upload_id", "left").fillna(0, ["upload_count"])
+    # Most uploads are the only one to their path. Joining just the others usually spares the bytes a shuffle.
+    counted = uploads.join(materialize(counts.where("upload_count <> 1")), "upload_id", "left")
+    return counted.fillna(1, ["upload_count"]).where("upload_count > 0").withColumnRenamed("file_path", "relative_path")
 
 
 def write_files(files: DataFrame, root: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Parquet tables addressed by path."""
 
+import logging
 from collections.abc import Collection
 from dataclasses import dataclass
 
@@ -12,6 +13,8 @@ from tillmere.session import scoped_settings, task_slots
 from tillmere.sources import storage
 from tillmere.sources.scratch import PARQUET_TIMES
 
+log = logging.getLogger(__name__)
+
 # The folder name that Spark gives to a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -60,8 +63,7 @@ class Table:
 
     def replace(self, rows: DataFrame, gather: bool = True) -> None:
         """Make `rows` the whole table. Turn `gather` off for rows that are already laid out in tasks."""
-        laid_out = self._laid_out(rows, self.partition_by if gather else ())
-        self._write(laid_out, "overwrite", partitionOverwriteMode="static")
+        self._overwrite(self._laid_out(rows, self.partition_by if gather else ()), "static")
 
     def replace_folders(self, rows: DataFrame, **fixed: int | str) -> set[str]:
         """Replace the folders that `rows` fall in and no others. Returns the partitions written.
@@ -72,7 +74,7 @@ class Table:
         laid_out = self._laid_out(stamped, [name for name in self.partition_by if name not in fixed])
         written = Observation()
         observed = laid_out.observe(written, *named(names=f"collect_set({self._partition})"))
-        self._write(observed, "overwrite", partitionOverwriteMode="dynamic")
+        self._overwrite(observed, "dynamic")
         return set(written.get["names"])
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[str]) -> None:
@@ -99,7 +101,8 @@ class Table:
     def _laid_out(self, rows: DataFrame, folders: Collection[str]) -> DataFrame:
         return gathered_by(rows.selectExpr(*self.schema.names).to(self.schema), folders)
 
-    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
+    def _overwrite(self, rows: DataFrame, mode: str) -> None:
         settings = {**PARQUET_TIMES, **(SPREAD_WRITES if self.partition_by else {})}
         with scoped_settings(rows.sparkSession, settings):
-            rows.write.options(**options).parquet(self.path, mode, list(self.partition_by))
+            rows.write.option("partitionOverwriteMode", mode).parquet(self.path, "overwrite", list(self.partition_by))
+        log.info("Wrote %s", self.path)

@@ -10,9 +10,16 @@ from tillmere.lake import Lake
 from tillmere.schemas import EVENT_FIELDS, ORDERS
 from tillmere.session import scoped_settings
 from tillmere.sources import csv_files, storage
-from tillmere.sources.deliveries import ANY_EVENT_FILES, EVENT_FILES, DatedFiles, screen_event_lines
+from tillmere.sources.deliveries import (
+    ANY_EVENT_FILES,
+    EVENT_FILES,
+    DatedFiles,
+    Screened,
+    screen_event_lines,
+    screen_order_stream,
+)
 from tillmere.sources.scratch import PARQUET_TIMES, scratch_scope
-from tillmere.sources.tables import SPREAD_WRITES, listing_settings
+from tillmere.sources.tables import SPREAD_WRITES, Table, gathered_by, listing_settings
 
 Follower = Callable[..., StreamingQuery]
 
@@ -32,8 +39,17 @@ def file_stream(spark: SparkSession, folder: str) -> DataStreamReader:
     return spark.readStream.options(**_FILE_SOURCE)
 
 
+def screened_order_stream(spark: SparkSession, lake: Lake) -> Screened:
+    return screen_order_stream(spark, lake.bronze_files, file_stream(spark, f"{lake.bronze_files}/orders"))
+
+
 def order_stream(spark: SparkSession, lake: Lake) -> DataFrame:
-    """The fields of the order files landing in bronze, as text. A wrong header fails the stream."""
+    """The fields of the order files landing in bronze, as text.
+
+    Unless the lake screens its files, a wrong header stops the stream until that file is repaired.
+    """
+    if lake.bronze_format != "csv":
+        return screened_order_stream(spark, lake).rows.selectExpr(*ORDERS.names)
     folder = f"{lake.bronze_files}/orders"
     reader = file_stream(spark, folder).schema(ORDERS).options(**csv_files.READ_OPTIONS)
     return reader.csv(folder, multiLine=lake.multiline_csv, recursiveFileLookup=True, pathGlobFilter="*.csv")
@@ -50,13 +66,19 @@ def event_stream(spark: SparkSession, lake: Lake) -> DataFrame:
     return events.selectExpr(*(f"{empty_as_null(name)} AS {name}" for name in EVENT_FIELDS))
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
+def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     # A query keeps the settings that the session has when it starts.
     with scoped_settings(spark, {**PARQUET_TIMES, **SPREAD_WRITES}):
         return timed.start(checkpointLocation=checkpoint)
 
 
+def append_to(table: Table, stream: DataFrame, checkpoint: str, every: str | None) -> StreamingQuery:
+    """Start a query that adds every row to a table exactly once, by Spark's own file sink."""
+    writer = gathered_by(stream, table.partition_by).writeStream.format("parquet").option("path", table.path)
+    return _start(stream.sparkSession, writer.partitionBy(*table.partition_by), checkpoint, every)
+
+
 def for_each_arrival(
     stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str, every: str | None
 ) -> StreamingQuery:
@@ -69,7 +91,7 @@ def for_each_arrival(
         with scratch_scope():
             apply(rows, batch)
 
-    return start(stream.sparkSession, stream.writeStream.foreachBatch(apply_in_scope), checkpoint, every)
+    return _start(stream.sparkSession, stream.writeStream.foreachBatch(apply_in_scope), checkpoint, every)
 
 
 def catch_up(spark: SparkSession, lake: Lake, *followers: Follower) -> None:

@@ -29,7 +29,7 @@ def ingest_event_lines(lake: Lake, lines: DataFrame, batch: int) -> None:
     """Copies of an event share its date, so only the stored dates of the arrival are searched."""
     table = lake.live_events
     events, malformed = screen_event_lines(lines)
-    lake.live_quarantine.replace_folders(malformed, batch=batch)
+    lake.live_event_quarantine.replace_folders(malformed, batch=batch)
     distinct = events.selectExpr(*EVENT_FIELDS).distinct()
     arrived = materialize(with_columns(distinct, event_date=utc_date(read_time("event_timestamp"))))
     stored = table.read_or_empty(lines.sparkSession).where(table.within(table.partitions_of(arrived)))

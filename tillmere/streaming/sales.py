@@ -13,8 +13,7 @@ from tillmere.plans.bronze import read_customers, read_products
 from tillmere.plans.gold import export_summary
 from tillmere.plans.serving import publish_totals
 from tillmere.sources.scratch import materialize
-from tillmere.sources.tables import gathered_by
-from tillmere.streaming.arrivals import file_stream, for_each_arrival, order_stream, start
+from tillmere.streaming.arrivals import append_to, file_stream, for_each_arrival, order_stream, screened_order_stream
 
 
 def follow_silver(spark: SparkSession, lake: Lake, every: str | None = None) -> StreamingQuery:
@@ -22,11 +21,14 @@ def follow_silver(spark: SparkSession, lake: Lake, every: str | None = None) ->
 
     Lines keep the attributes that the masters had when they landed; rebuild to restate them.
     """
-    table = lake.live_orders
     lines = enrich_orders(order_stream(spark, lake), read_customers(spark, lake), read_products(spark, lake))
-    writer = gathered_by(with_order_date(lines), table.partition_by).writeStream.format("parquet")
-    writer = writer.partitionBy(*table.partition_by).option("path", table.path)
-    return start(spark, writer, lake.stream_checkpoint("silver"), every)
+    return append_to(lake.live_orders, with_order_date(lines), lake.stream_checkpoint("silver"), every)
+
+
+def follow_quarantine(spark: SparkSession, lake: Lake, every: str | None = None) -> StreamingQuery:
+    """Record the wrong headers and ragged records that the streams of a screened lake leave out."""
+    set_aside = screened_order_stream(spark, lake).set_aside
+    return append_to(lake.live_order_quarantine, set_aside, lake.stream_checkpoint("quarantine"), every)
 
 
 def follow_gold(spark: SparkSession, lake: Lake, every: str | None = None) -> StreamingQuery:
