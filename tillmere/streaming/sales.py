@@ -19,7 +19,7 @@ from tillmere.streaming.arrivals import append_to, file_stream, for_each_arrival
 def follow_silver(spark: SparkSession, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Add the lines of each new order file to the live silver table, exactly once.
 
-    Lines keep the attributes that the masters had when they landed; rebuild to restate them.
+    Restart a running stream after a master changes. Lines already stored keep their old attributes.
     """
     lines = enrich_orders(order_stream(spark, lake), read_customers(spark, lake), read_products(spark, lake))
     return append_to(lake.live_orders, with_order_date(lines), lake.stream_checkpoint("silver"), every)
