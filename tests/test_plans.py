@@ -61,6 +61,11 @@ def test_price_history_is_broadcast_only_while_it_is_small(spark, sample, plan):
         assert "Broadcast" not in plan(reports.orders_at_list_price(spark, sample))
 
 
+def test_sales_reports_do_not_join_a_large_customer_master(spark, sample, plan):
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "5k"}):
+        assert "raw_customers" not in plan(steps.daily_sales_summary(spark, sample))
+
+
 def test_a_hot_key_is_split_when_joined_with_a_grouped_side(spark, plan):
     as_if_large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillmere.functions.columns import hash_bucket, named, ratio, with_columns
 from tillmere.operators.keyed import per_key
-from tillmere.session import task_slots
+from tillmere.session import shuffle_tasks
 from tillmere.sources.scratch import materialize, materialize_measured
 
 TILE_PRODUCTS = 256
@@ -138,7 +138,6 @@ def _frequent_pairs(baskets: Baskets, needed: int, tile_products: int) -> DataFr
 
 def _count_pairs(items: DataFrame, large: DataFrame, tile_products: int) -> DataFrame:
     """A large basket's products are hashed into blocks of bounded size; a tile pairs one block with another."""
-    spark = items.sparkSession
     tiled = (
         items.join(large, "order_id", "left")
         .selectExpr("order_id", "product_id", f"CAST(ceil(coalesce(size, 1) / {tile_products}) AS INT) AS blocks")
@@ -146,9 +145,8 @@ def _count_pairs(items: DataFrame, large: DataFrame, tile_products: int) -> Data
         .selectExpr("*", "explode(sequence(0, blocks - 1)) AS facing")
         .selectExpr("*", "least(block, facing) AS low", "greatest(block, facing) AS high")
     )
-    # Tiles are light but their pairs are not, so Spark must not merge them into few tasks by their bytes.
-    tasks = max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
-    tiles = tiled.repartition(tasks, "order_id", "low", "high").groupBy("order_id", "low", "high").agg(
+    tile = ("order_id", "low", "high")
+    tiles = tiled.repartition(shuffle_tasks(items.sparkSession), *tile).groupBy(*tile).agg(
         *named(
             ones="collect_list(product_id) FILTER (WHERE block = low)",
             others="collect_list(product_id) FILTER (WHERE block > low)",

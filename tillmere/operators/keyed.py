@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmere.functions.columns import named
+from tillmere.sources.scratch import materialize_measured
 
 
 def per_key(rows: DataFrame, keys: Sequence[str], /, **measures: str) -> DataFrame:
@@ -41,13 +42,13 @@ def join_with_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return packed(left).join(packed(right), "_key", how).select("_key.*", "*").drop("_key")
 
 
-def within_range_of(stored: DataFrame, arrived: DataFrame, key: str) -> DataFrame:
-    """The stored rows that can match an arrival: those from its least key to its greatest.
+def materialize_with_range(arrival: DataFrame, key: str) -> tuple[DataFrame, Column]:
+    """Store an arrival, and give a filter for the rows that can match it: those from its least key to its greatest.
 
     Parquet's statistics then let Spark skip nearly all older data, since ids tend to grow with time.
     """
-    least, greatest = arrived.selectExpr(f"min({key})", f"max({key})").first()
-    return stored.where(F.col(key).between(least, greatest))
+    stored, bounds = materialize_measured(arrival, least=f"min({key})", greatest=f"max({key})")
+    return stored, F.col(key).between(bounds["least"], bounds["greatest"])
 
 
 def flag_absent(rows: DataFrame, master: DataFrame, key: str, flag: str) -> DataFrame:

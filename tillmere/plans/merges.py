@@ -10,12 +10,11 @@ from tillmere.functions.columns import hash_bucket, with_columns
 from tillmere.functions.typed import read_time
 from tillmere.lake import Lake
 from tillmere.operators.enrichment import type_orders, with_order_date
-from tillmere.operators.keyed import greatest_per_key, per_key, within_range_of
+from tillmere.operators.keyed import greatest_per_key, materialize_with_range, per_key
 from tillmere.operators.masters import latest_versions
 from tillmere.operators.validation import with_reasons
 from tillmere.schemas import CUSTOMER_FIELDS, ORDER_FIELDS, PRODUCT_FIELDS
 from tillmere.sources.revisions import merge_rows, revise
-from tillmere.sources.scratch import materialize
 from tillmere.sources.tables import Table, no_rows
 
 LINE_KEY = ["order_id", "product_id"]
@@ -36,15 +35,15 @@ def merge_order_lines(lake: Lake, orders: DataFrame, delivery: str) -> None:
     table = lake.latest_order_lines
     keyless = "CASE WHEN order_id IS NULL OR product_id IS NULL THEN 'missing_key' END"
     checked = with_reasons(orders.selectExpr(*ORDER_FIELDS, "landed_at"))
-    checked = materialize(with_columns(checked, reasons=f"nullif(concat_ws(',', reasons, {keyless}), '')"))
+    checked = with_columns(checked, reasons=f"nullif(concat_ws(',', reasons, {keyless}), '')")
     lake.unmerged_order_lines.replace_folders(checked.where("reasons IS NOT NULL"), delivery=delivery)
 
     typed = type_orders(with_columns(checked.where("reasons IS NULL"), **_TEXT_OF), read_time=read_time)
-    arrivals = with_order_date(typed).selectExpr(*table.schema.names)
+    arrivals, in_range = materialize_with_range(with_order_date(typed).selectExpr(*table.schema.names), "order_id")
 
     def change(stored: DataFrame) -> tuple[set[str], DataFrame]:
         # A correction can move a line to another date, so the dates of the versions it meets change too.
-        met = within_range_of(stored, arrivals, "order_id").join(per_key(arrivals, LINE_KEY), LINE_KEY, "left_semi")
+        met = stored.where(in_range).join(per_key(arrivals, LINE_KEY), LINE_KEY, "left_semi")
         dates = table.partitions_of(met.unionByName(arrivals))
         versions = stored.where(table.within(dates)).unionByName(arrivals)
         return dates, greatest_per_key(versions, LINE_KEY, _LINE_PRECEDENCE)

@@ -9,6 +9,8 @@ from tillmere.operators.events import clean_events
 from tillmere.operators.masters import repeated_ids
 from tillmere.operators.validation import accepted_lines
 from tillmere.plans.bronze import Bronze
+from tillmere.session import broadcast_limit
+from tillmere.sources import storage
 from tillmere.sources.extract import Extract
 
 
@@ -31,20 +33,21 @@ class Dataset(Extract):
 
     @property
     def silver_sales(self) -> DataFrame:
-        """The silver lines without customer attributes, which spares the join with the whole master."""
+        """The silver lines without customer attributes, which spares them a shuffle if the master is large."""
         return self.sales_of(self.orders)
 
     @property
     def validated_sales(self) -> DataFrame:
-        return enrich_accepted(self.accepted, self._repeated_customers, self.products).drop(*CUSTOMER_ATTRIBUTES)
+        return enrich_accepted(self.accepted, self._customers_for_sales, self.products).drop(*CUSTOMER_ATTRIBUTES)
 
     @property
     def clean_events(self) -> DataFrame:
         return clean_events(self.events)
 
     def sales_of(self, orders: DataFrame) -> DataFrame:
-        return enrich_orders(orders, self._repeated_customers, self.products).drop(*CUSTOMER_ATTRIBUTES)
+        return enrich_orders(orders, self._customers_for_sales, self.products).drop(*CUSTOMER_ATTRIBUTES)
 
     @cached_property
-    def _repeated_customers(self) -> DataFrame:
-        return repeated_ids(self.customers, "customer_id")
+    def _customers_for_sales(self) -> DataFrame:
+        size = storage.total_size(self.spark, self.path_of("raw_customers"))
+        return self.customers if size <= broadcast_limit(self.spark) else repeated_ids(self.customers, "customer_id")

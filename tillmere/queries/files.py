@@ -13,6 +13,7 @@ from tillmere.plans import bronze, raw, upkeep
 from tillmere.queries.dataset import Dataset
 from tillmere.queries.sandbox import arrivals, place_masters, place_orders, sandbox
 from tillmere.schemas import CUSTOMERS, DATE_FOLDERS, EVENT_FIELDS, ORDER_FIELDS, ORDERS
+from tillmere.session import shuffle_tasks
 from tillmere.sources import file_tree
 from tillmere.sources.csv_files import read_csv, read_dated_csv, replace_csv
 from tillmere.sources.deliveries import EVENT_FILES, ORDER_FILES, screen_event_lines, screen_order_files, split_lines
@@ -123,7 +124,9 @@ def order_file_audit(spark: SparkSession, extract_dir: str) -> DataFrame:
 
 def event_schema_drift(spark: SparkSession, extract_dir: str) -> DataFrame:
     """Which keys and value types occur in the uploaded clickstream files, and since when."""
-    return file_checks.event_schema_drift(split_lines(EVENT_FILES.among(_raw_tree(spark, extract_dir))))
+    lines = split_lines(EVENT_FILES.among(_raw_tree(spark, extract_dir)))
+    # A whole file is one row of the extract, so its lines are spread before they are parsed.
+    return file_checks.event_schema_drift(lines.repartition(shuffle_tasks(spark), "source_file", "position"))
 
 
 def _raw_tree(spark: SparkSession, extract_dir: str) -> DataFrame:

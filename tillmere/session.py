@@ -47,6 +47,11 @@ def task_slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """A task count for rows that are light but costly to process, which Spark would merge by their bytes."""
+    return max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes; negative when broadcasting is switched off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()

@@ -14,6 +14,12 @@ from tillmere.functions.text import empty_as_null
 from tillmere.sources import storage
 
 _FIELDS = {*schemas.ORDER_FIELDS, *schemas.CUSTOMER_FIELDS, *schemas.PRODUCT_FIELDS, *schemas.EVENT_FIELDS}
+_NAMES_IN_BRONZE = {
+    "raw_orders": "orders",
+    "raw_customers": "customers",
+    "raw_products": "products",
+    "web_events": "web_events",
+}
 
 
 def read_delivered(spark: SparkSession, path: str, columns: StructType) -> DataFrame:
@@ -29,19 +35,19 @@ class Extract:
 
     @cached_property
     def orders(self) -> DataFrame:
-        return self._read("raw_orders", schemas.LANDED_ORDERS, in_bronze="orders")
+        return self._read("raw_orders", schemas.LANDED_ORDERS)
 
     @cached_property
     def customers(self) -> DataFrame:
-        return self._read("raw_customers", schemas.CUSTOMERS, in_bronze="customers")
+        return self._read("raw_customers", schemas.CUSTOMERS)
 
     @cached_property
     def products(self) -> DataFrame:
-        return self._read("raw_products", schemas.PRODUCTS, in_bronze="products")
+        return self._read("raw_products", schemas.PRODUCTS)
 
     @cached_property
     def events(self) -> DataFrame:
-        return self._read("web_events", schemas.LANDED_EVENTS, in_bronze="web_events")
+        return self._read("web_events", schemas.LANDED_EVENTS)
 
     @cached_property
     def customer_updates(self) -> DataFrame:
@@ -53,10 +59,13 @@ class Extract:
 
     @cached_property
     def uploads(self) -> DataFrame:
-        return self.spark.read.schema(schemas.UPLOADS).parquet(f"{self.folder}/raw_files.parquet")
+        return self._read("raw_files", schemas.UPLOADS)
 
-    def _read(self, table: str, columns: StructType, in_bronze: str | None = None) -> DataFrame:
+    def path_of(self, table: str) -> str:
         path = f"{self.folder}/{table}.parquet"
-        if in_bronze and not storage.exists(self.spark, path):
-            path = f"{self.folder}/{in_bronze}"
-        return read_delivered(self.spark, path, columns)
+        if table in _NAMES_IN_BRONZE and not storage.exists(self.spark, path):
+            return f"{self.folder}/{_NAMES_IN_BRONZE[table]}"
+        return path
+
+    def _read(self, table: str, columns: StructType) -> DataFrame:
+        return read_delivered(self.spark, self.path_of(table), columns)

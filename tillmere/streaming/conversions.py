@@ -10,6 +10,7 @@ from tillmere.functions.times import shifted, utc_date
 from tillmere.lake import Lake
 from tillmere.operators.as_of import as_of_join
 from tillmere.operators.events import with_event_time
+from tillmere.operators.keyed import per_key
 from tillmere.operators.validation import accepted_lines, timed_lines
 from tillmere.streaming.arrivals import event_stream, for_each_arrival, order_stream
 
@@ -53,6 +54,7 @@ def refresh_conversions(lake: Lake, arrival: DataFrame, batch: int) -> None:
     additions = entries.where("is_addition").select(*_MATCH_KEYS, *named(event_id="record_id", added_at="happened_at"))
     line_order = {"ordered_at": "happened_at", "order_id": "record_id"}
     lines = entries.where("NOT is_addition").select(*_MATCH_KEYS, *named(**line_order))
-    matched = as_of_join(additions.distinct(), lines, _MATCH_KEYS, "added_at", list(line_order), forward=True)
+    relevant = lines.join(per_key(additions, _MATCH_KEYS), _MATCH_KEYS, "left_semi")
+    matched = as_of_join(additions.distinct(), relevant, _MATCH_KEYS, "added_at", list(line_order), forward=True)
     converted = matched.where(f"nearest.ordered_at <= {shifted('added_at', CONVERSION_WINDOW)}")
     lake.cart_conversions.replace_folders(converted.select("*", "nearest.*"))

@@ -1,16 +1,15 @@
 """Keeping every customer's lifetime value current as order files land."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillmere.functions.columns import hash_bucket, money, named, with_columns
 from tillmere.lake import Lake
 from tillmere.operators.enrichment import enrich_accepted
-from tillmere.operators.keyed import join_with_nulls, within_range_of
+from tillmere.operators.keyed import join_with_nulls, materialize_with_range
 from tillmere.operators.validation import accepted_lines
 from tillmere.plans.bronze import read_customers, read_products
 from tillmere.sources.revisions import merge_rows
-from tillmere.sources.scratch import materialize
 from tillmere.streaming.arrivals import for_each_arrival, order_stream
 
 _ACCOUNT = ["customer_id", "order_currency"]
@@ -38,18 +37,18 @@ def add_to_customer_value(lake: Lake, arrival: DataFrame, batch: int) -> None:
             last_order_at="max(order_timestamp)",
         )
     )
-    orders = materialize(by_order)
-    first_seen = _record_new_orders(lake, orders, batch).selectExpr(*_ACCOUNT, "1L AS order_count")
+    orders, in_range = materialize_with_range(by_order, "order_id")
+    first_seen = _record_new_orders(lake, orders, in_range, batch).selectExpr(*_ACCOUNT, "1L AS order_count")
     gains = orders.drop("order_id").unionByName(first_seen, allowMissingColumns=True)
     gains = with_columns(gains, bucket=hash_bucket("customer_id", lake.key_buckets))
     merge_rows(lake.live_value, gains, _add_up, revision=f"batch-{batch}")
 
 
-def _record_new_orders(lake: Lake, orders: DataFrame, batch: int) -> DataFrame:
+def _record_new_orders(lake: Lake, orders: DataFrame, in_range: Column, batch: int) -> DataFrame:
     """The orders that no earlier arrival had a line of. They are stored, so that each counts once."""
     spark, counted = orders.sparkSession, lake.counted_orders
     identified = orders.where("order_id IS NOT NULL").select(*_ORDER)
-    earlier = within_range_of(counted.read_or_empty(spark).where(f"batch < {batch}"), orders, "order_id")
+    earlier = counted.read_or_empty(spark).where(f"batch < {batch}").where(in_range)
     counted.replace_folders(join_with_nulls(identified, earlier, _ORDER, "left_anti"), batch=batch)
     return counted.read(spark).where(f"batch = {batch}")
 
