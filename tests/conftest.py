@@ -18,6 +18,9 @@ def spark():
         # A zone with daylight saving, to show that no result depends on the session being in UTC.
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.driver.memory", "6g")
+        # Tests run much code on few rows, which the optimising compiler only slows down.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

@@ -117,10 +117,11 @@ def test_recommendations_equal_scoring_the_whole_catalogue_and_beat_best_sellers
     owned = history.groupby("customer_id").product_id.agg(set)
     later = lines[lines.order_timestamp >= CUTOFF].groupby("customer_id").product_id.agg(set)
     lists = table(estimates.product_recommendations(spark, data.folder)).sort_values("list_rank")
+    lists_by_customer = dict(list(lists.groupby("customer_id")))
 
     hits = best_seller_hits = 0
     for customer, products in owned.items():
-        listed, has = lists[lists.customer_id == customer], shelf.index.isin(products)
+        listed, has = lists_by_customer.get(customer, lists[:0]), shelf.index.isin(products)
         taste = shelf.category.map(shelf.category[has].value_counts()).fillna(0)
         scores = (taste * share_of_category + recommendations.SMOOTHING * shelf.buyers / shelf.buyers.sum())[~has]
         assert list(listed.list_rank) == list(range(1, min(10, len(scores)) + 1))

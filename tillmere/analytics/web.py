@@ -87,14 +87,18 @@ def conversion_funnel(clean: DataFrame, accepted: DataFrame) -> DataFrame:
 
 def last_touch_attribution(accepted: DataFrame, clean: DataFrame) -> DataFrame:
     """Daily revenue by the traffic source of the customer's last event in the week before each line."""
-    lines = timed_lines(accepted).select("customer_id", "order_timestamp", "order_id", "order_currency", "line_total")
+    checkouts = (
+        timed_lines(accepted)
+        .groupBy("customer_id", "order_timestamp", "order_id", "order_currency")
+        .agg(*named(lines="count(*)", line_total="sum(line_total)"))
+    )
     touches = clean.where("utm_source IS NOT NULL").select("customer_id", *EVENT_ORDER, "utm_source")
-    touched = as_of_join(lines, touches, ["customer_id"], "order_timestamp", EVENT_ORDER)
+    touched = as_of_join(checkouts, touches, ["customer_id"], "order_timestamp", EVENT_ORDER)
     recent = f"nearest.event_time >= {shifted('order_timestamp', -ATTRIBUTION_WINDOW)}"
     return (
         with_order_date(touched)
         .groupBy("order_date", *named(utm_source=f"CASE WHEN {recent} THEN nearest.utm_source END"), "order_currency")
-        .agg(*named(line_count="count(*)", **ORDER_COUNT, **REVENUE))
+        .agg(*named(line_count="sum(lines)", **ORDER_COUNT, **REVENUE))
     )
 
 
