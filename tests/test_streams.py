@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from tests.rows import ORDER_HEADER, bag, order, put, put_masters, put_orders, utc
+from tillmere.commands import STREAMS
 from tillmere.plans import gold, serving
 from tillmere.streaming import clickstream, conversions, customer_value, sales, visits
 from tillmere.streaming.arrivals import catch_up
@@ -122,6 +123,14 @@ def test_a_copy_in_a_later_file_is_dropped_but_counted_as_traffic(spark, lake, r
     }
 
 
+def test_a_first_arrival_without_a_usable_row_stores_nothing(spark, lake):
+    put_orders(lake.bronze_files, "header only")
+    put_events(lake, "a", extra="[]")
+    catch_up(spark, lake, *STREAMS.values())
+    for table in (lake.live_events, lake.live_value, lake.hourly_traffic, lake.customer_visits, lake.cart_conversions):
+        assert table.read_or_empty(spark).isEmpty()
+
+
 def test_a_late_event_unites_two_visits_across_midnight(spark, lake, replayed):
     put_events(lake, "a", "2025-03-01T23:40:00Z", "2025-03-02T00:40:00Z")
     catch_up(spark, lake, visits.follow_visits)

@@ -55,12 +55,20 @@ class Table:
         """All rows. It is an error if the table was never written, or is half replaced and would look empty."""
         if storage.exists(spark, f"{self.path}/_temporary"):
             raise RuntimeError(f"{self.path} has an unfinished write. Run the job that builds it to the end.")
-        with scoped_settings(spark, listing_settings(spark)):
-            return spark.read.schema(self.schema).parquet(self.path)
+        return self._scan(spark, [self.path])
 
     def read_or_empty(self, spark: SparkSession) -> DataFrame:
         return self.read(spark) if self.exists(spark) else no_rows(spark, self.schema)
 
+    def read_partitions(self, spark: SparkSession, partitions: Collection[str]) -> DataFrame:
+        """The rows of some partitions, without even listing the others.
+
+        Not for a table that Spark's streaming file sink writes, where only the log at the root says
+        which files count.
+        """
+        folders = [folder for folder in map(self._folder, partitions) if storage.exists(spark, folder)]
+        return self._scan(spark, folders, basePath=self.path) if folders else no_rows(spark, self.schema)
+
     def replace(self, rows: DataFrame, gather: bool = True) -> None:
         """Make `rows` the whole table. Turn `gather` off for rows that are already laid out in tasks."""
         self._overwrite(self._laid_out(rows, self.partition_by if gather else ()), "static")
@@ -80,8 +88,8 @@ class Table:
     def replace_partitions(self, rows: DataFrame, partitions: Collection[str]) -> None:
         """Make `rows` the whole content of `partitions`, emptying those that get no row."""
         spark = rows.sparkSession
-        for vacated in set(partitions) - self.replace_folders(rows):
-            folder = f"{self.path}/{self.partition_by[0]}={vacated}"
+        vacated = set(partitions) - self.replace_folders(rows)
+        for folder in map(self._folder, vacated):
             if storage.exists(spark, folder):
                 no_rows(spark, self.schema).drop(*self.partition_by).write.parquet(folder, mode="overwrite")
 
@@ -98,6 +106,13 @@ class Table:
     def _partition(self) -> str:
         return f"coalesce(CAST({self.partition_by[0]} AS STRING), '{NULL_PARTITION}')"
 
+    def _folder(self, partition: str) -> str:
+        return f"{self.path}/{self.partition_by[0]}={partition}"
+
+    def _scan(self, spark: SparkSession, folders: list[str], **options: str) -> DataFrame:
+        with scoped_settings(spark, listing_settings(spark)):
+            return spark.read.schema(self.schema).options(**options).parquet(*folders)
+
     def _laid_out(self, rows: DataFrame, folders: Collection[str]) -> DataFrame:
         return gathered_by(rows.selectExpr(*self.schema.names).to(self.schema), folders)
 

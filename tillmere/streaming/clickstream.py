@@ -32,7 +32,7 @@ def ingest_event_lines(lake: Lake, lines: DataFrame, batch: int) -> None:
     lake.live_event_quarantine.replace_folders(malformed, batch=batch)
     distinct = events.selectExpr(*EVENT_FIELDS).distinct()
     arrived = materialize(with_columns(distinct, event_date=utc_date(read_time("event_timestamp"))))
-    stored = table.read_or_empty(lines.sparkSession).where(table.within(table.partitions_of(arrived)))
+    stored = table.read_partitions(lines.sparkSession, table.partitions_of(arrived))
     earlier = stored.where(f"batch < {batch}").selectExpr(*EVENT_FIELDS)
     table.replace_folders(join_with_nulls(arrived, earlier, EVENT_FIELDS, "left_anti"), batch=batch)
 
@@ -55,6 +55,6 @@ def refresh_hourly_traffic(lake: Lake, timed_events: DataFrame, batch: int) -> N
     counts = named(
         row_count="count(*)", event_count="count(DISTINCT event_id)", session_count="count(DISTINCT session_id)"
     )
-    touched = ledger.read(timed_events.sparkSession).where(ledger.within(days))
+    touched = ledger.read_partitions(timed_events.sparkSession, days)
     hours = touched.groupBy("event_date", "hour_start", "event_type", "device").agg(*counts)
     lake.hourly_traffic.replace_folders(hours)

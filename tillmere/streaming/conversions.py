@@ -50,7 +50,7 @@ def refresh_conversions(lake: Lake, arrival: DataFrame, batch: int) -> None:
     days = f"explode(array_distinct(array({utc_date('happened_at')}, {utc_date(earliest_addition)})))"
     touched = ledger.replace_folders(with_columns(arrival, day=days), batch=batch)
 
-    entries = ledger.read(arrival.sparkSession).where(ledger.within(touched))
+    entries = ledger.read_partitions(arrival.sparkSession, touched)
     additions = entries.where("is_addition").select(*_MATCH_KEYS, *named(event_id="record_id", added_at="happened_at"))
     line_order = {"ordered_at": "happened_at", "order_id": "record_id"}
     lines = entries.where("NOT is_addition").select(*_MATCH_KEYS, *named(**line_order))
