@@ -17,7 +17,8 @@ def test_components_of_a_long_chain_and_a_hub(spark):
     assert bag(connected_components(frame(spark, "node int, other int", edges))) == expected
 
 
-def test_page_rank_equals_the_matrix_form(spark):
+@pytest.mark.parametrize("task_edges", [1, 100])
+def test_page_rank_equals_the_matrix_form(spark, task_edges):
     edges = [(0, 1, 3), (0, 2, 1), (1, 2, 2), (2, 0, 1), (2, 3, 5)]
     moves = np.zeros((5, 5))
     for source, target, weight in edges:
@@ -28,7 +29,7 @@ def test_page_rank_equals_the_matrix_form(spark):
         scores = 0.15 / 5 + 0.85 * scores @ (moves / moves.sum(axis=1, keepdims=True))
 
     links = frame(spark, "source long, target long, weight long", edges)
-    ranked = page_rank(spark.range(5).toDF("node"), links, iterations=4, damping=0.85)
+    ranked = page_rank(spark.range(5).toDF("node"), links, iterations=4, damping=0.85, task_edges=task_edges)
     assert [score for _, score in sorted(bag(ranked))] == pytest.approx(scores)
 
 

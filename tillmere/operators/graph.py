@@ -2,10 +2,13 @@
 
 from pyspark.sql import DataFrame
 
-from tillmere.functions.columns import named
+from tillmere.functions.columns import hash_bucket, named
 from tillmere.operators.keyed import per_key
+from tillmere.session import task_slots
 from tillmere.sources.scratch import materialize, materialize_measured
 
+EDGES_PER_TASK = 1_000_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """The `component`, named by its smallest node, of every other `node` in it.
@@ -42,7 +45,9 @@ def _small_star(links: DataFrame) -> DataFrame:
     return moved.groupBy("node", "other").agg(*named(moved="bool_or(moved)"))
 
 
-def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
+def page_rank(
+    nodes: DataFrame, edges: DataFrame, iterations: int, damping: float, task_edges: int = EDGES_PER_TASK
+) -> DataFrame:
     """Add each `node`'s PageRank `score`, given `edges` with `source`, `target` and `weight`.
 
     A score is what flows in along edges plus a share that is the same for every node: the random jump
@@ -51,15 +56,37 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     """
     nodes, measures = materialize_measured(nodes, count="count(*)")
     count = max(measures["count"], 1)
-    totals = per_key(edges, ["source"], total="sum(weight)")
-    shares = materialize(edges.join(totals, "source").selectExpr("source AS node", "target", "weight / total AS share"))
-
-    inflows, even_share = nodes.selectExpr("node", "0D AS inflow"), 1 / count
-    for _ in range(iterations):
-        flow = f"{damping!r}D * sum(share * (coalesce(inflow, 0) + {even_share!r}D))"
-        passed_on = shares.join(inflows, "node", "left").groupBy(*named(node="target")).agg(*named(inflow=flow))
-        inflows, measures = materialize_measured(passed_on, total="coalesce(sum(inflow), 0)")
-        even_share = (1 - measures["total"]) / count
+    inflows, even_share = nodes.selectExpr("node", "1 AS parts", "0D AS inflow"), 1 / count
+    shares = _partitioned_shares(edges, task_edges).persist()
+    try:
+        for _ in range(iterations):
+            sent = inflows.selectExpr("node", "inflow", "explode(sequence(0, parts - 1)) AS part")
+            flow = f"{damping!r}D * sum(share * (coalesce(inflow, 0) + {even_share!r}D))"
+            received = shares.join(sent, ["node", "part"], "left").groupBy(*named(node="target", parts="target_parts"))
+            inflows, measures = materialize_measured(received.agg(*named(inflow=flow)), total="sum(inflow)")
+            even_share = (1 - (measures["total"] or 0)) / count
+    finally:
+        shares.unpersist()
     return nodes.join(inflows, "node", "left").selectExpr(
         *nodes.columns, f"coalesce(inflow, 0) + {even_share!r}D AS score"
     )
+
+
+def _partitioned_shares(edges: DataFrame, task_edges: int) -> DataFrame:
+    """Each edge's `share` of its source `node`, laid out once so that no pass has to shuffle the edges.
+
+    The edges of a hub are divided into parts. An edge also knows how many parts its target has, because
+    the target's inflow must be sent to each of them.
+    """
+    sources = per_key(edges, ["source"], total="sum(weight)", parts=f"CAST(ceil(count(*) / {task_edges}) AS INT)")
+    hubs = sources.where("parts > 1").selectExpr("source AS target", "parts AS target_parts")
+    shares = edges.join(sources, "source").join(hubs, "target", "left").selectExpr(
+        "source AS node",
+        f"{hash_bucket('target', 'parts')} AS part",
+        "target",
+        "coalesce(target_parts, 1) AS target_parts",
+        "weight / total AS share",
+    )
+    stored, measures = materialize_measured(shares, edges="count(*)")
+    tasks = max(task_slots(edges.sparkSession), measures["edges"] // task_edges)
+    return stored.repartition(tasks, "node", "part").sortWithinPartitions("node", "part")
