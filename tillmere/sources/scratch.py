@@ -39,14 +39,19 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made within a block when it ends, as a stream must after each arrival."""
+def scratch_scope(keep_last: bool = False) -> Iterator[None]:
+    """Remove the scratch folders made within a block when it ends, as a stream must after each arrival.
+
+    With `keep_last`, the last one holds the block's result and is handed to the scope around it.
+    """
     made: list[storage.TemporaryFolder] = []
     outer = _made_in_scope.set(made)
     try:
         yield
     finally:
         _made_in_scope.reset(outer)
+        if keep_last and made:
+            _made_in_scope.get([]).append(made.pop())
         for folder in made:
             folder.remove()
 
