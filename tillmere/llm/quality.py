@@ -120,13 +120,14 @@ class LabelModel:
     def fit(cls, votes: np.ndarray, counts: np.ndarray, passes: int = 100) -> "LabelModel":
         """Fit to distinct rows of `votes` and the `counts` of documents that have them.
 
-        The first guess is that one objection makes a document doubtful and two make it bad.
+        The first guess is that one objection makes a document doubtful and two make it bad. The added counts
+        say that a labeller seldom objects to good text, which keeps a small corpus from explaining junk away.
         """
         good = sigmoid(4.0 - 4 * (votes == BAD).sum(axis=1))
         for _ in range(passes):
             accuracies = (
-                ((counts * share) @ (votes == right) + 2) / ((counts * share) @ (votes != ABSTAIN) + 3)
-                for share, right in ((good, GOOD), (1 - good, BAD))
+                ((counts * share) @ (votes == right) + 1) / ((counts * share) @ (votes != ABSTAIN) + 1 + mistakes)
+                for share, right, mistakes in ((good, GOOD, 0.1), (1 - good, BAD, 1))
             )
             model = cls((counts @ good + 1) / (counts.sum() + 2), *accuracies)
             good = model.posterior(votes)
