@@ -8,8 +8,8 @@ are the connected components of these links.
 Not every link is needed for that, and no bucket is expanded into its pairs:
 
 1. Equal sets become one node.
-2. Every node is checked against the leader of its bucket, the member that is in the fullest buckets overall.
-   That is usually the original of a family of copies, and joins nearly all of them.
+2. A bucket's leader is the member that is in the fullest buckets overall, usually the original of a family of
+   copies. Every node is checked against the leaders that it meets most often, which joins nearly all of them.
 3. Where a bucket still spans several groups, the nodes outside the leader's group meet all others in tiles
    of bounded size. Parity bitmaps rule out most pairs there, and never a true link (Sandes, Teodoro and Melo,
    "Bitmap Filter", 2020). Only the rest is checked.
@@ -151,7 +151,7 @@ class _Bitmaps:
 
 
 def _led_buckets(sets: DataFrame) -> DataFrame:
-    """Every `node` of each `bucket` that has several, with the bucket's `leader` and its number of `members`."""
+    """Every `node` of each `bucket` that has several, with the bucket's `leader`."""
     entries = sets.selectExpr("node", "explode(buckets) AS bucket")
     shared = store(entries.groupBy("bucket").agg(*named(members="count(*)")).where("members > 1"))
     members = store(entries.join(shared, "bucket"))
@@ -159,6 +159,13 @@ def _led_buckets(sets: DataFrame) -> DataFrame:
     return store(members.join(per_key(ranked, ["bucket"], leader="max(struct(company, node)).node"), "bucket"))
 
 
+def _stars(buckets: DataFrame) -> DataFrame:
+    """Each node with the leaders that it meets at least a third as often as any. A node has one bucket a band."""
+    met = buckets.where("node <> leader").groupBy("node", *named(other="leader")).count()
+    ranked = met.selectExpr("*", "max(count) OVER (PARTITION BY node) AS most")
+    return ranked.where("3 * count >= most").select("node", "other")
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, method: MinMaxHash) -> DataFrame:
     # A popular partner is joined last, when the rows carry text, so that Spark sees the skew in bytes and splits it.
     loaded = pairs.join(texts, "node").join(texts.selectExpr("node AS other", "text AS other_text"), "other")
@@ -172,18 +179,17 @@ def _with_group(rows: DataFrame, components: DataFrame, node: str, name: str) ->
 
 def _unsettled_pairs(buckets: DataFrame, components: DataFrame, sets: DataFrame, method: MinMaxHash) -> DataFrame:
     """The pairs in a bucket that could still join two groups. Slices of outsiders are numbered first."""
-    followers = _with_group(buckets.where("members > 2 AND node <> leader"), components, "node", "group")
-    followers = _with_group(followers, components, "leader", "led_group")
-    followers = store(followers.selectExpr("bucket", "node", "group", "group <> led_group AS outside"))
+    placed = _with_group(_with_group(buckets, components, "node", "group"), components, "leader", "led_group")
+    placed = store(placed.selectExpr("bucket", "node", "group", "group <> led_group AS outside"))
     slice_counts = per_key(
-        followers,
+        placed,
         ["bucket"],
         outer=f"ceil(count_if(outside) / {method.tile_rows})",
         inner=f"ceil(count_if(NOT outside) / {method.tile_rows})",
     )
     place = "if(outside, pmod(xxhash64(node), `outer`), `outer` + pmod(xxhash64(node), greatest(`inner`, 1)))"
     tiles = (
-        followers.join(slice_counts.where("`outer` > 0"), "bucket")
+        placed.join(slice_counts.where("`outer` > 0"), "bucket")
         .join(sets.select("node", "size", "parity"), "node")
         .selectExpr("*", f"{place} AS slice", "explode(sequence(0, `outer` + if(outside, `inner`, 0) - 1)) AS met")
         .groupBy("bucket", *named(first="least(slice, met)", second="greatest(slice, met)"))
@@ -205,8 +211,7 @@ def _grouped(docs: DataFrame, method: MinMaxHash) -> DataFrame:
     buckets = _led_buckets(sets)
     in_buckets = store(sets.select("node", "key").join(buckets.select("node").distinct(), "node"))
     texts = store(keyed.join(in_buckets, "key").select("node", "text").dropDuplicates(["node"]))
-    stars = buckets.where("node <> leader").selectExpr("node", "leader AS other").distinct()
-    components = connected_components(_confirmed(stars, texts, method))
+    components = connected_components(_confirmed(_stars(buckets), texts, method))
     groups = _with_group(sets.select("digest", "node", "last", "key"), components, "node", "group")
 
     unsettled, found = store_measured(_unsettled_pairs(buckets, components, sets, method), pairs="count(*)")
