@@ -10,17 +10,18 @@ from tillmere.operators.keyed import join_with_nulls
 from tillmere.operators.validation import timed_lines
 from tillmere.sources.scratch import materialize
 
-RHYTHM_DAYS = 84
-LEVEL_DAYS = 28
 # A day on which the whole shop sells this many times more or less than expected is a rush or an outage.
 UNUSUAL = 1.5
 
 
-def forecast_demand(validated: DataFrame, first_day: date, days: int = 14) -> DataFrame:
+def forecast_demand(
+    validated: DataFrame, first_day: date, days: int = 14, rhythm_half_life: float = 28, share_half_life: float = 14
+) -> DataFrame:
     """The `forecast_units` of each category for `days` days from `first_day`, beside the `actual_units`.
 
     Rhythm and trend are learned from the shop as a whole, where they are least noisy, and by medians,
-    so that rushes and outages do not carry over. Each category then gets its share of recent usual days.
+    so that rushes and outages do not carry over. Each category then gets its share of the sales. All history
+    counts, with a weight that halves after so many days.
     """
     daily = materialize(
         timed_lines(validated)
@@ -29,17 +30,19 @@ def forecast_demand(validated: DataFrame, first_day: date, days: int = 14) -> Da
     )
     history = daily.where("day < 0")
     shop = _shop_days(history)
-    expected = _expected_units(shop)
+    expected = _expected_units(shop, rhythm_half_life)
 
-    usual = with_columns(shop.where(f"day >= -{LEVEL_DAYS}"), expected=expected).where(
-        f"units BETWEEN expected / {UNUSUAL} AND expected * {UNUSUAL}"
-    )
-    usual_days, usual_units = usual.selectExpr("collect_list(day)", "sum(expected)").first()
-    if not usual_units:
-        # Trade is too thin to have a rhythm, which leaves the recent mean.
-        usual_days, usual_units, expected = range(-LEVEL_DAYS, 0), LEVEL_DAYS, "1"
-    share = f"sum(if(day IN ({', '.join(map(str, usual_days))}), units, 0)) / {usual_units!r}D"
-    shares = history.groupBy("category").agg(*named(share=share))
+    weight = _fading(share_half_life)
+    usual = f"FILTER (WHERE units BETWEEN expected / {UNUSUAL} AND expected * {UNUSUAL})"
+    level, mean, total = with_columns(shop, expected=expected, weight=weight).selectExpr(
+        f"try_divide(sum(weight * units) {usual}, sum(weight * expected) {usual})",
+        "coalesce(sum(weight * units) / sum(weight), 0)",
+        "sum(weight * units)",
+    ).first()
+    if not level:
+        # Trade is too thin to have a rhythm, which leaves its mean.
+        level, expected = mean, "1"
+    shares = history.groupBy("category").agg(*named(share=f"{level!r}D * sum({weight} * units) / {total or 1.0!r}D"))
     forecast = with_columns(shares, day=f"explode(sequence(0, {days - 1}))")
     return join_with_nulls(forecast, daily, ["category", "day"], "left").selectExpr(
         "category",
@@ -49,20 +52,27 @@ def forecast_demand(validated: DataFrame, first_day: date, days: int = 14) -> Da
     )
 
 
+def _fading(half_life: float) -> str:
+    return f"pow(2, day / {half_life!r}D)"
+
+
 def _shop_days(history: DataFrame) -> DataFrame:
-    """The units of all categories on every recent day since the first sale among them, silent days included."""
-    recent = history.where(f"day >= -{RHYTHM_DAYS}").select("day", "units")
-    calendar = recent.selectExpr("explode(sequence(min(day), -1)) AS day").selectExpr("day", "0L AS units")
-    return materialize(recent.union(calendar).groupBy("day").agg(*named(units="sum(units)")))
+    """The units of all categories on every day since the first sale, silent days included."""
+    sales = history.select("day", "units")
+    calendar = sales.selectExpr("explode(sequence(min(day), -1)) AS day").selectExpr("day", "0L AS units")
+    return materialize(sales.union(calendar).groupBy("day").agg(*named(units="sum(units)")))
 
 
-def _expected_units(shop: DataFrame) -> str:
+def _expected_units(shop: DataFrame, half_life: float) -> str:
     """The shop's units as an expression of `day`: the median of its weekday, carried along the median growth."""
+
+    def median(value: str) -> str:
+        return f"coalesce(percentile({value}, 0.5, ceil(1e15 * {_fading(half_life)})), 0)"
+
     four_weeks_before = "lag(units, 4) OVER (PARTITION BY pmod(day, 7) ORDER BY day)"
     compared = with_columns(shop, growth=f"ln(try_divide(units, {four_weeks_before})) / 28")
-    (growth,) = compared.selectExpr("coalesce(median(growth), 0)").first()
+    (growth,) = compared.selectExpr(median("growth")).first()
     trend = f"exp({growth!r}D * day)"
-    weekdays = shop.selectExpr(
-        *(f"coalesce(median(if(pmod(day, 7) = {weekday}, units / {trend}, NULL)), 0)" for weekday in range(7))
-    ).first()
+    levelled = with_columns(shop, level=f"if(units = 0, 0, try_divide(units, {trend}))")
+    weekdays = levelled.selectExpr(*(median(f"if(pmod(day, 7) = {day}, level, NULL)") for day in range(7))).first()
     return f"(array({', '.join(f'{units!r}D' for units in weekdays)})[pmod(day, 7)] * {trend})"

@@ -92,7 +92,7 @@ _ACTIVITY_FEATURES = (
 
 
 def _fit_and_predict(rows: DataFrame, features: Sequence[str], label: str, family: str) -> DataFrame:
-    """Fit to the rows with `is_example`, and return the others with a `prediction` within the range seen.
+    """Fit to the rows with `is_example`, and return the others with a `prediction` that is not negative.
 
     If the examples give nothing to tell apart, the prediction is their mean, or 0 without any.
     """
@@ -105,4 +105,4 @@ def _fit_and_predict(rows: DataFrame, features: Sequence[str], label: str, famil
     points = stored.withColumn("features", array_to_vector(F.expr(f"array({', '.join(features)})")))
     model = GeneralizedLinearRegression(family=family, regParam=_RIDGE, tol=1e-4).fit(points.where("is_example"))
     predicted = model.transform(points.where("NOT is_example"))
-    return with_columns(predicted, prediction=f"least(greatest(prediction, {seen['min']!r}D), {seen['max']!r}D)")
+    return with_columns(predicted, prediction="greatest(prediction, 0D)")

@@ -13,7 +13,6 @@ from tillmere.operators.validation import purchases
 from tillmere.sources.scratch import materialize_measured
 
 TRAITS = ("purchase_count", "units_sold", "idle_days")
-FEW_POINTS = 100
 
 
 def customer_segments(accepted: DataFrame, today: date, segments: int = 5, starts: int = 2) -> DataFrame:
@@ -30,7 +29,6 @@ def customer_segments(accepted: DataFrame, today: date, segments: int = 5, start
     )
     customers, moments = materialize_measured(
         customers,
-        points=f"approx_count_distinct(struct({', '.join(TRAITS)}))",
         **{f"{name}_mean": f"avg(log1p({name}))" for name in TRAITS},
         **{f"{name}_spread": f"if(min({name}) < max({name}), stddev_pop(log1p({name})), 0)" for name in TRAITS},
     )
@@ -43,8 +41,7 @@ def customer_segments(accepted: DataFrame, today: date, segments: int = 5, start
         return with_columns(customers, segment="0")
     points = customers.withColumn("features", array_to_vector(F.expr(f"array({', '.join(coordinates)})")))
     # Spark's k-means fails if its sampling finds fewer distinct starting points than clusters.
-    few = moments["points"] < FEW_POINTS
-    clusters = min(segments, customers.select(*TRAITS).distinct().count()) if few else segments
-    k_means = KMeans(k=clusters, initSteps=segments if few else 2, maxIter=50, tol=0.01, predictionCol="segment")
+    clusters = customers.select(*TRAITS).distinct().limit(segments).count()
+    k_means = KMeans(k=clusters, initSteps=segments, maxIter=50, tol=0.01, predictionCol="segment")
     models = (k_means.setSeed(seed).fit(points) for seed in range(starts))
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
