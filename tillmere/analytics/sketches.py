@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tillmere.functions.columns import named
+from tillmere.operators.keyed import join_with_nulls
 from tillmere.operators.validation import timed_lines
+from tillmere.sources.scratch import materialize
 
 # 2^14 registers: at most 16 KiB a sketch, with a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -39,23 +41,22 @@ def distinct_rollup(sketches: DataFrame) -> DataFrame:
 
 
 def order_value_quantiles(accepted: DataFrame) -> DataFrame:
-    """The exact count and range, and the estimated median and upper percentiles, of order values."""
-    values = (
+    """The exact count and range, and the estimated median and upper percentiles, of order values.
+
+    The sketch works in doubles, so each estimate is replaced by the nearest value that an order really has.
+    """
+    group, shares = ["channel", "order_currency"], {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+    values = materialize(
         accepted.where("order_id IS NOT NULL AND line_total IS NOT NULL")
-        .groupBy("channel", "order_currency", "order_id")
+        .groupBy(*group, "order_id")
         .agg(*named(value="sum(line_total)"))
+        .drop("order_id")
     )
-    quantiles = f"percentile_approx(value, array(0.5, 0.9, 0.99), {QUANTILE_ACCURACY})"
-    return values.groupBy("channel", "order_currency").agg(
-        *named(
-            order_count="count(*)",
-            min_value="min(value)",
-            p50=f"{quantiles}[0]",
-            p90=f"{quantiles}[1]",
-            p99=f"{quantiles}[2]",
-            max_value="max(value)",
-        )
-    )
+    quantiles = f"percentile_approx(value, array({', '.join(map(str, shares.values()))}), {QUANTILE_ACCURACY})"
+    estimates = materialize(values.groupBy(*group).agg(*named(estimates=quantiles)))
+    nearest = {name: f"min(struct(abs(value - estimates[{at}]), value)).value" for at, name in enumerate(shares)}
+    measures = named(order_count="count(*)", min_value="min(value)", **nearest, max_value="max(value)")
+    return join_with_nulls(values, estimates, group, "inner").groupBy(*group).agg(*measures)
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], share: float = 0.01) -> DataFrame:
