@@ -51,9 +51,10 @@ def test_pairs_are_exact_however_baskets_are_cut(baskets, min_baskets, tile_prod
     assert bag(basket_pairs(lines, min_baskets, tile_products).drop("confidence", "lift")) == expected
 
 
-def test_frequent_sets_equal_counting_every_subset(baskets):
+@pytest.mark.parametrize("tile_products", [256, 8])
+def test_frequent_sets_equal_counting_every_subset(baskets, tile_products):
     contents, lines = baskets
     subsets = Counter(s for basket in contents for size in range(2, 13) for s in combinations(basket, size))
     expected = {(",".join(s), len(s), n, n / len(contents)): 1 for s, n in subsets.items() if n >= 5}
     assert max(size for _, size, _, _ in expected) >= 5
-    assert bag(frequent_product_sets(lines)) == expected
+    assert bag(frequent_product_sets(lines, tile_products=tile_products)) == expected

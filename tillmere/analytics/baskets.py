@@ -60,26 +60,30 @@ def basket_pairs(accepted: DataFrame, min_baskets: int = 3, tile_products: int =
 
 
 def frequent_product_sets(
-    accepted: DataFrame, min_baskets: int = 5, min_support: Fraction = Fraction(5, 10_000)
+    accepted: DataFrame,
+    min_baskets: int = 5,
+    min_support: Fraction = Fraction(5, 10_000),
+    tile_products: int = TILE_PRODUCTS,
 ) -> DataFrame:
     """Every set of two or more products in at least `min_baskets` baskets and `min_support` of all baskets.
 
     Sets grow one product at a time, and only along frequent pairs. Within a set the products go from
     rare to common, so a best seller is added last and its many baskets are never the ones extended.
+    A basket proposes only the products that it has. The few large ones look up the candidates instead.
     """
     baskets = Baskets.of(accepted)
     needed = max(min_baskets, math.ceil(min_support * baskets.count))
     rarer_first = "if(a_baskets <= b_baskets, array(product_a, product_b), array(product_b, product_a))"
-    pairs = _frequent_pairs(baskets, needed, TILE_PRODUCTS)
+    pairs = _frequent_pairs(baskets, needed, tile_products)
     sets, found = materialize_measured(
         pairs.selectExpr(f"{rarer_first} AS products", "pair_baskets AS basket_count"), sets="count(*)"
     )
     steps = sets.selectExpr("products[0] AS last", "products[1] AS product_id")
-    holders = _holders(baskets.items.selectExpr("order_id", "array(product_id) AS products"), _split(sets), baskets)
+    holders = _holders(_first_holders(baskets, needed, tile_products), _split(sets), baskets, tile_products)
 
     levels = [sets]
     while found["sets"]:
-        holders = materialize(_holders(holders, _candidates(sets, steps), baskets))
+        holders = materialize(_holders(holders, _candidates(sets, steps), baskets, tile_products))
         counted = holders.groupBy("products").agg(*named(basket_count="count(*)"))
         sets, found = materialize_measured(counted.where(f"basket_count >= {needed}"), sets="count(*)")
         levels.append(sets)
@@ -107,10 +111,28 @@ def _candidates(sets: DataFrame, steps: DataFrame) -> DataFrame:
     )
 
 
-def _holders(holders: DataFrame, candidates: DataFrame, baskets: Baskets) -> DataFrame:
+def _first_holders(baskets: Baskets, needed: int, tile_products: int) -> DataFrame:
+    """Each order with each of its frequent `products`, and the more common `rest` of them; null in a large basket."""
+    counts = per_key(baskets.items, ["product_id"], baskets="count(*)").where(f"baskets >= {needed}")
+    items, large = baskets.items.join(counts, "product_id"), baskets.larger_than(tile_products)
+    small = items.join(large, "order_id", "left_anti").groupBy("order_id")
+    lists = small.agg(*named(rest="sort_array(collect_list(struct(baskets, product_id))).product_id"))
+    holders = _next_products(lists).unionByName(items.join(large, "order_id", "left_semi"), allowMissingColumns=True)
+    return holders.selectExpr("order_id", "array(product_id) AS products", "rest")
+
+
+def _next_products(holders: DataFrame) -> DataFrame:
+    taken = holders.selectExpr("*", "posexplode(rest) AS (place, product_id)")
+    return with_columns(taken, rest="slice(rest, place + 2, size(rest))").drop("place")
+
+
+def _holders(holders: DataFrame, candidates: DataFrame, baskets: Baskets, tile_products: int) -> DataFrame:
     """From the orders that hold each set to those that also hold the product added to it."""
-    extended = holders.join(candidates, "products").join(baskets.items, ["order_id", "product_id"], "left_semi")
-    return extended.selectExpr("order_id", "array_append(products, product_id) AS products")
+    extended = _next_products(holders).join(candidates, ["products", "product_id"], "left_semi")
+    if baskets.greatest_size > tile_products:
+        tried = holders.where("rest IS NULL").join(candidates, "products")
+        extended = extended.unionByName(tried.join(baskets.items, ["order_id", "product_id"], "left_semi"))
+    return extended.selectExpr("order_id", "array_append(products, product_id) AS products", "rest")
 
 
 def _frequent_pairs(baskets: Baskets, needed: int, tile_products: int) -> DataFrame:
