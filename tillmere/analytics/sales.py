@@ -71,7 +71,9 @@ def rolling_revenue(validated: DataFrame) -> DataFrame:
 
 def revenue_by_region_and_tier(validated: DataFrame) -> DataFrame:
     """Customers, orders and revenue by the customer's country, state and loyalty tier."""
-    groups = validated.groupBy("country", "state", "loyalty_tier", "order_currency").agg(
+    labels = ["country", "state", "loyalty_tier", "order_currency"]
+    orders = validated.groupBy(*labels, "customer_id", "order_id").agg(*named(line_total="sum(line_total)"))
+    groups = orders.groupBy(*labels).agg(
         *named(customer_count="count(DISTINCT customer_id)", **ORDER_COUNT, **REVENUE)
     )
     return with_columns(

@@ -74,7 +74,10 @@ def conversion_funnel(clean: DataFrame, accepted: DataFrame) -> DataFrame:
         deadline=shifted("max(event_time)", CHECKOUT_GRACE),
     ).drop("session_id")
     bought = purchases(accepted).drop("order_id")
-    followed = as_of_join(sessions, bought, ["customer_id"], "carted_at", ["purchased_at"], forward=True)
+    sessions, may_order = materialize(sessions), "customer_id IS NOT NULL AND carted_at IS NOT NULL"
+    carted, others = sessions.where(may_order), sessions.where(f"NOT ({may_order})")
+    followed = as_of_join(carted, bought, ["customer_id"], "carted_at", ["purchased_at"], forward=True)
+    followed = followed.unionByName(others, allowMissingColumns=True)
     return followed.groupBy("utm_source", "device").agg(
         *named(
             session_count="count(*)",

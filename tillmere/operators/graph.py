@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from tillmere.functions.columns import hash_bucket, named
 from tillmere.operators.keyed import per_key
 from tillmere.session import task_slots
-from tillmere.sources.scratch import materialize, materialize_measured
+from tillmere.sources.scratch import drop_earlier_passes, materialize, materialize_measured, scratch_scope
 
 EDGES_PER_TASK = 1_000_000
 
@@ -17,11 +17,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of passes
     grows with the logarithm of the longest chain, and no node's neighbours are ever gathered in a list.
     """
-    links = materialize(_downward(edges).distinct())
-    while True:
-        links, measures = materialize_measured(_small_star(_large_star(links)), moved="count_if(moved)")
-        if not measures["moved"]:
-            return links.selectExpr("node", "other AS component")
+    with scratch_scope(keep_last=True):
+        links = materialize(_downward(edges).distinct())
+        while True:
+            links, measures = materialize_measured(_small_star(_large_star(links)), moved="count_if(moved)")
+            drop_earlier_passes()
+            if not measures["moved"]:
+                return links.selectExpr("node", "other AS component")
 
 
 def _downward(edges: DataFrame) -> DataFrame:
@@ -59,12 +61,15 @@ def page_rank(
     inflows, even_share = nodes.selectExpr("node", "1 AS parts", "0D AS inflow"), 1 / count
     shares = _partitioned_shares(edges, task_edges).persist()
     try:
-        for _ in range(iterations):
-            sent = inflows.selectExpr("node", "inflow", "explode(sequence(0, parts - 1)) AS part")
-            flow = f"{damping!r}D * sum(share * (coalesce(inflow, 0) + {even_share!r}D))"
-            received = shares.join(sent, ["node", "part"], "left").groupBy(*named(node="target", parts="target_parts"))
-            inflows, measures = materialize_measured(received.agg(*named(inflow=flow)), total="sum(inflow)")
-            even_share = (1 - (measures["total"] or 0)) / count
+        with scratch_scope(keep_last=True):
+            for _ in range(iterations):
+                sent = inflows.selectExpr("node", "inflow", "explode(sequence(0, parts - 1)) AS part")
+                flow = f"{damping!r}D * sum(share * (coalesce(inflow, 0) + {even_share!r}D))"
+                flowing = shares.join(sent, ["node", "part"], "left")
+                received = flowing.groupBy(*named(node="target", parts="target_parts"))
+                inflows, measures = materialize_measured(received.agg(*named(inflow=flow)), total="sum(inflow)")
+                even_share = (1 - (measures["total"] or 0)) / count
+                drop_earlier_passes()
     finally:
         shares.unpersist()
     return nodes.join(inflows, "node", "left").selectExpr(

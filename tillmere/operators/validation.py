@@ -48,7 +48,8 @@ def with_reasons(orders: DataFrame, rules: Sequence[str] = tuple(RULES)) -> Data
     """Add `reasons`: the rules that a line breaks, joined by commas; null if it breaks none."""
     broken = ", ".join(f"CASE WHEN {RULES[name]} THEN '{name}' END" for name in rules)
     any_broken = " OR ".join(RULES[name] for name in rules)
-    return with_numbers(orders).selectExpr(
+    needs_numbers = set(rules) != {"missing_customer"}
+    return (with_numbers(orders) if needs_numbers else orders).selectExpr(
         *orders.columns, f"CASE WHEN {any_broken} THEN concat_ws(',', {broken}) END AS reasons"
     )
 

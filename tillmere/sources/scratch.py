@@ -56,6 +56,13 @@ def scratch_scope(keep_last: bool = False) -> Iterator[None]:
             folder.remove()
 
 
+def drop_earlier_passes() -> None:
+    """In a loop's own scope, remove all that it has stored but the last."""
+    made = _made_in_scope.get()
+    while len(made) > 1:
+        made.pop(0).remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and read them back from shared storage, which cuts their lineage.
 
