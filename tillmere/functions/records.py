@@ -4,6 +4,11 @@ from collections.abc import Sequence
 
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _END_KEY = "end_of_line"
+# Everything up to the next number outside a string, and that number.
+_UP_TO_NUMBER = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=\s*+[,}\]])"
+)
 
 
 def folder_date(path: str, dataset: str) -> str:
@@ -42,13 +47,27 @@ def json_object(line: str, fields: Sequence[str]) -> str:
     Spark's parser stops after the first value and would accept `{...}{...` from two interleaved
     writers. The line is therefore parsed as the first of two array elements. The second holds the
     line's own hash, and is reached only if the line ends where its object does.
+
+    The parser would also round numbers to doubles. They pass through it as strings marked with that hash,
+    and so keep the text that they were written with.
     """
-    seal = f"CAST(xxhash64({line}) AS STRING)"
-    wrapped = f"""concat('[', {line}, ',{{"{_END_KEY}":"', {seal}, '"}}]')"""
+    seal = f"concat('#', xxhash64({line}), '#')"
+    quoted = f"""regexp_replace({line}, r'{_UP_TO_NUMBER}', concat('$1"', seal, '$2', seal, '"'))"""
+    wrapped = f"""concat('[', quoted, ',{{"{_END_KEY}":"', seal, '"}}]')"""
     columns = ", ".join(f"{name}: STRING" for name in (*fields, _END_KEY))
     parsed = f"from_json({wrapped}, 'ARRAY<STRUCT<{columns}>>', {_STRICT_JSON})"
-    sealed = f"size(pair) = 2 AND get(pair, 1).{_END_KEY} = {seal}"
-    return f"transform(array({parsed}), pair -> CASE WHEN {sealed} THEN get(pair, 0) END)[0]"
+    unquoted = ", ".join(
+        f"""'{name}', replace(replace(replace(get(pair, 0).{name}, '"' || seal), seal || '"'), seal)"""
+        for name in (*fields, _END_KEY)
+    )
+    result = f"""CASE WHEN size(pair) = 2 AND get(pair, 1).{_END_KEY} = seal
+        THEN if(quoted = {line}, get(pair, 0), named_struct({unquoted})) END"""
+    return _given("seal", seal, _given("quoted", quoted, _given("pair", parsed, result)))
+
+
+def _given(name: str, value: str, expression: str) -> str:
+    """An expression in which `name` stands for a value that is computed once."""
+    return f"transform(array({value}), {name} -> {expression})[0]"
 
 
 def json_key_types(line: str) -> str:
