@@ -56,8 +56,8 @@ def test_hand_worked_lines_and_a_pasted_passage(spark):
         (5, "only " + passage.rpartition(" ")[0]),
         (6, None),
     ]
-    found = {row.doc_id: (row.text, list(map(tuple, row.removed))) for row in remove_repeated_lines(documents(spark, rows)).collect()}
-    assert found == {
+    found = remove_repeated_lines(documents(spark, rows)).collect()
+    assert {row.doc_id: (row.text, list(map(tuple, row.removed))) for row in found} == {
         1: (rows[0][1], []),
         2: ("fresh", [(0, 15), (20, 29)]),
         3: ("before after\nfresh words\nlast", [(6, 196), (215, 227)]),

@@ -10,7 +10,7 @@ from tillmere.session import scoped_settings
 
 
 def budgets(spark, tokens, recipe, total):
-    leaves = spark.createDataFrame([(list(leaf), count) for leaf, count in tokens.items()], "leaf array<string>, tokens long")
+    leaves = spark.createDataFrame(list(tokens.items()), "leaf array<string>, tokens long")
     return {tuple(row.leaf): row.budget for row in plan_budgets(leaves, recipe, total).collect()}
 
 
@@ -47,7 +47,8 @@ def test_shortages_go_to_siblings_before_ancestors(spark):
 
 def test_budgets_equal_repeated_sharing_and_add_up(spark):
     choose = random.Random(16)
-    tokens = {(choose.choice("abcd"), choose.choice(["x", "y", None]), f"s{n}"): int(3 ** choose.uniform(0, 8)) for n in range(60)}
+    leaves = ((choose.choice("abcd"), choose.choice(["x", "y", None]), f"s{number}") for number in range(60))
+    tokens = {leaf: int(3 ** choose.uniform(0, 8)) for leaf in leaves}
     recipe = Recipe(domain_weights={"a": 7, "b": 3}, lang_weights={"x": 5}, source_weights={"s1": 9}, max_epochs=3)
     total = 2 * sum(tokens.values())
     found, expected = budgets(spark, tokens, recipe, total), by_repeated_sharing(tokens, recipe, total)
@@ -57,7 +58,8 @@ def test_budgets_equal_repeated_sharing_and_add_up(spark):
 
 def sourced(spark, rows, partitions=3):
     source = "CASE WHEN doc_id % 10 < 7 THEN 'crawl' WHEN doc_id % 10 < 9 THEN 'novels' END AS source"
-    return documents(spark, rows, partitions).selectExpr("*", "if(doc_id % 3 = 0, NULL, 'en') AS lang", source, "'x' AS epoch")
+    lang = "if(doc_id % 3 = 0, NULL, 'en') AS lang"
+    return documents(spark, rows, partitions).selectExpr("*", lang, source, "'x' AS epoch")
 
 
 def test_each_source_takes_whole_epochs_and_the_shortest_start_of_the_next(spark):
@@ -68,8 +70,9 @@ def test_each_source_takes_whole_epochs_and_the_shortest_start_of_the_next(spark
         found = mix_sources(sourced(spark, rows), recipe).collect()
 
     draws = ", ".join(recipe.draw(epoch) for epoch in "012")
+    drawn = sourced(spark, rows, 1).selectExpr("*", "xxhash64(doc_id, text) AS identity", f"array({draws}) AS draws")
     leaves = defaultdict(list)
-    for row in sourced(spark, rows, 1).selectExpr("*", "xxhash64(doc_id, text) AS identity", f"array({draws}) AS draws").collect():
+    for row in drawn.collect():
         leaves[recipe.domains.get(row.source, "web"), row.lang, row.source].append(row)
     tokens = {leaf: sum(len(words_of(row.text)) for row in own) for leaf, own in leaves.items()}
     expected = []

@@ -52,7 +52,12 @@ def test_the_threshold_itself_links(spark):
 
 def test_a_large_family_costs_about_one_check_for_each_member(spark, monkeypatch):
     prose, checked, confirmed = Prose(5), [], near_dedup._confirmed
-    monkeypatch.setattr(near_dedup, "_confirmed", lambda pairs, *rest: checked.append(pairs.count()) or confirmed(pairs, *rest))
+
+    def counting(pairs, *rest):
+        checked.append(pairs.count())
+        return confirmed(pairs, *rest)
+
+    monkeypatch.setattr(near_dedup, "_confirmed", counting)
     original = prose.line(150)
     rows = [(doc_id, prose.edited(original, 2)) for doc_id in range(1_500)] + [(1_500, original)]
     rows += [(2_000, "twice the same row")] * 2 + [(2_001, None)]

@@ -30,7 +30,8 @@ def results(docs, **settings):
 def test_equals_brute_force(spark, layout):
     prose = Prose(1)
     sources = [prose.text(150) for _ in range(8)]
-    rows = [(2000, "ab" * 200), (2001, "ba" * 90), (2002, "x" * 49), (2003, "x" * 50), (2004, "x" * 49), *odd_rows(prose)]
+    rows = [(2000, "ab" * 200), (2001, "ba" * 90), (2002, "x" * 49), (2003, "x" * 50), (2004, "x" * 49)]
+    rows += odd_rows(prose)
     for doc_id in prose.random.sample(range(1000), 300):
         source, start = prose.random.choice(sources), prose.random.randrange(600)
         quoted = source[start : start + prose.random.choice([30, 45, 48, 49, 50, 51, 60, 200])]

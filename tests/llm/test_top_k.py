@@ -39,7 +39,8 @@ def test_clustered_data_is_mostly_eliminated():
 
 def test_fewer_candidates_than_asked_for_and_none_at_all(spark):
     two, none = vectors(spark, [(1, [2]), (2, [-3])]), vectors(spark, [])
-    assert sorted(PivotIndex.build(two).search(vectors(spark, [(1, [1])] * 2), 5).collect()) == [(1, 1, 1, 2), (1, 2, 2, -3)]
+    found = PivotIndex.build(two).search(vectors(spark, [(1, [1])] * 2), 5)
+    assert sorted(found.collect()) == [(1, 1, 1, 2), (1, 2, 2, -3)]
     assert PivotIndex.build(none).search(two, 5).count() == PivotIndex.build(two).search(none, 5).count() == 0
 
 

@@ -72,7 +72,7 @@ def test_archives_are_plain_warc_and_revisits_hold_no_payload(spark, tmp_path):
 
 
 def test_a_look_up_reads_only_the_blocks_that_can_hold_its_key(spark, tmp_path):
-    rows = [(n, "http://hot.example/" if n % 3 == 0 else f"http://h{n % 7}.example/{n}", f"page {n}") for n in range(600)]
+    rows = [(n, f"http://h{n % 7}.example/{n}" if n % 3 else "http://hot.example/", f"page {n}") for n in range(600)]
     captures = write_archives(pages(spark, rows), str(tmp_path), archive_bytes=20_000)
     CaptureIndex.build(captures, str(tmp_path / "index"), block_lines=10)
     assert len(list(tmp_path.glob("*.warc.gz"))) > 5
@@ -87,7 +87,8 @@ def test_a_look_up_reads_only_the_blocks_that_can_hold_its_key(spark, tmp_path):
                 wiped += 1
         directory.with_suffix(".gz").write_bytes(content)
     found = CaptureIndex.load(spark, str(tmp_path / "index")).look_up(spark.createDataFrame(zip(urls), "url string"))
-    assert sorted(row.page_id for row in read_records(found, str(tmp_path)).collect()) == sorted([100, *range(0, 600, 3)])
+    records = read_records(found, str(tmp_path)).collect()
+    assert sorted(row.page_id for row in records) == sorted([100, *range(0, 600, 3)])
     assert wiped > 35
 
 

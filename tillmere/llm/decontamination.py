@@ -48,7 +48,8 @@ class SpacedSeeds:
         )
         fitting = (f"if(place + {len(mask)} <= size(words), {seed}, NULL)" for mask, seed in zip(self.masks, seeds))
         placed = rows.selectExpr("*", "explode(sequence(0, size(words))) AS place")
-        return placed.selectExpr("*", f"stack({len(self.masks)}, {', '.join(fitting)}) AS seed").where("seed IS NOT NULL")
+        seeded = placed.selectExpr("*", f"stack({len(self.masks)}, {', '.join(fitting)}) AS seed")
+        return seeded.where("seed IS NOT NULL")
 
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds, min_words: int) -> DataFrame:

@@ -119,7 +119,7 @@ class Blocks:
         return self.stored.groupBy("block").cogroup(packets.groupBy("address")).applyInArrow(answered, schema)
 
     def gather(
-        self, send: Callable[..., Records], combine: Callable[[int, Records], pa.Table], schema: str, *answers: DataFrame
+        self, send: Callable[..., Records], combine: Callable[..., pa.Table], schema: str, *answers: DataFrame
     ) -> DataFrame:
         """Let every block `send` records, sorted by their shard `to`, and every shard `combine` what it gets."""
         route = self.to_shards

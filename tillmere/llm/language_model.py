@@ -189,7 +189,8 @@ class _Table:
     def write_shard(self, shard: int, ngrams: Records) -> pa.Table:
         """Store a shard's trie, and report how many followers it holds of each divided context."""
         groups = Groups(*self._words(ngrams))
-        words, counts = [column[groups.firsts] for column in self._words(ngrams)], groups.reduce(np.add, ngrams["count"])
+        firsts, counts = groups.firsts, groups.reduce(np.add, ngrams["count"])
+        words = [column[firsts] for column in self._words(ngrams)]
         contexts = equal_runs(*words[:-1])
         totals, followers = range_sums(counts, contexts), np.diff(contexts)
         divided, places = self.directory.find(hash_rows(*(column[contexts[:-1]] for column in words[:-1])))

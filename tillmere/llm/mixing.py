@@ -116,7 +116,8 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
         recipe.leaf().alias("leaf"), *named(identity="xxhash64(doc_id, text)", doc="struct(*)")
     )
     n_tokens = f"CAST(regexp_count(doc.text, {WORD}) AS LONG)"
-    sizes, found = store_measured(rows.selectExpr("leaf", "identity", f"{n_tokens} AS n_tokens"), tokens="sum(n_tokens)")
+    sizes = rows.selectExpr("leaf", "identity", f"{n_tokens} AS n_tokens")
+    sizes, found = store_measured(sizes, tokens="sum(n_tokens)")
     total = round(recipe.corpus_share * (found["tokens"] or 0)) if recipe.total_tokens is None else recipe.total_tokens
 
     plans = plan_budgets(sizes.groupBy("leaf").agg(*named(tokens="sum(n_tokens)")), recipe, total)

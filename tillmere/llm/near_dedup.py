@@ -105,8 +105,8 @@ class MinMaxHash:
     def screen(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pairs = [np.empty((2, 0), np.int64)]
-            for first, second, members in zip(batch["first"].to_pylist(), batch["second"].to_pylist(), batch["members"]):
-                pairs.extend(self._plausible_pairs(first, second, members.values))
+            for first, second, members in zip(batch["first"], batch["second"], batch["members"]):
+                pairs.extend(self._plausible_pairs(first.as_py(), second.as_py(), members.values))
             yield pa.record_batch(list(np.concatenate(pairs, axis=1)), names=["node", "other"])
 
     def _plausible_pairs(self, first: int, second: int, members: pa.StructArray) -> Iterator[np.ndarray]:

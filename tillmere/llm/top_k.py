@@ -151,7 +151,8 @@ class PivotIndex:
         def search_tile(left: pa.Table, right: pa.Table) -> pa.Table:
             found = [np.empty((3, 0), np.int64)]
             if len(left) and len(right):
-                width = max(pivots.shape[1], *(pc.max(pc.list_value_length(t["vector"])).as_py() for t in (left, right)))
+                longest = (pc.max(pc.list_value_length(side["vector"])).as_py() for side in (left, right))
+                width = max(pivots.shape[1], *longest)
                 points = _matrix(left["vector"], width)
                 distances = _distances(points, pivots)
                 stored = pc.list_flatten(right["distances"]).to_numpy().reshape(len(right), -1)
