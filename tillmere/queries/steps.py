@@ -92,14 +92,6 @@ def batch_keys(spark: SparkSession, extract_dir: str) -> DataFrame:
     return batches.batch_keys(Dataset(spark, extract_dir).orders)
 
 
-def synthetic_orders(
-    spark: SparkSession, extract_dir: str, batch_time: datetime = RUN_TIME, seed: int = 0
-) -> DataFrame:
-    """A load-test batch as large as the extract's orders, drawn from its customers and products."""
-    data = Dataset(spark, extract_dir)
-    return batches.synthetic_orders(data.customers, data.products, data.orders.count(), batch_time, seed)
-
-
 def daily_sales_summary(spark: SparkSession, extract_dir: str) -> DataFrame:
     """Orders, units and sales for each day, channel, category and currency."""
     return summary.daily_sales_summary(Dataset(spark, extract_dir).silver_sales)
