@@ -1,3 +1,5 @@
+import os
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 
@@ -7,7 +9,7 @@ from tests.duck import assert_matches_statement
 from tests.rows import ORDER_HEADER, bag, files_under, frame, order, put, put_orders, utc
 from tillmere import schemas
 from tillmere.plans import bronze, raw
-from tillmere.sources import file_tasks
+from tillmere.sources import file_tasks, landing
 from tillmere.sources.csv_files import read_dated_csv
 from tillmere.sources.deliveries import EVENT_FILES, screen_event_lines, screen_order_files
 from tillmere.sources.extract import Extract
@@ -65,6 +67,62 @@ def test_sync_rewrites_only_what_differs(spark, lake, raw_tree):
     assert bag(bronze.copy_raw(spark, lake, True), "status") == {("unchanged",): 4}
 
 
+def test_a_second_sync_reads_only_files_whose_size_or_time_moved(spark, lake, raw_tree):
+    bronze.copy_raw(spark, lake)
+    # Other bytes behind the same size and time would show up as `replaced` if either side were read.
+    for zone, disguised in ((lake.raw, b"DEEP"), (lake.bronze_files, b"Deep")):
+        before = Path(zone, "a b/c:d/e/f/g.txt").stat()
+        os.utime(put(zone, "a b/c:d/e/f/g.txt", disguised), ns=(before.st_atime_ns, before.st_mtime_ns))
+    put(lake.raw, "_x/.y", b"\1\1")
+    put(lake.bronze_files, "a b/50%25+.gz", b"not ZIPPED")
+    replaced = bronze.copy_raw(spark, lake, True).where("status <> 'unchanged'")
+    assert bag(replaced, "relative_path", "status") == {("_x/.y", "replaced"): 1, ("a b/50%25+.gz", "replaced"): 1}
+
+
+def test_sync_sets_a_file_aside_where_raw_now_has_a_folder(spark, lake):
+    put(lake.bronze_files, "a", "March")
+    for path in ("a/b", "a/c/d"):
+        put(lake.raw, path, "April")
+    manifest = bronze.copy_raw(spark, lake, True)
+    assert bag(manifest, "relative_path", "status") == {("a/b", "added"): 1, ("a/c/d", "added"): 1}
+    assert sorted(files_under(lake.bronze_files).values()) == [b"April", b"April", b"March"]
+
+
+def test_a_landing_that_commits_in_the_middle_of_another_loses_nothing(spark, lake, monkeypatch):
+    def batch(order_id: str, days: int):
+        rows = [order(order_id=order_id, landed_at=utc(f"2025-03-{day + 1:02}")) for day in range(days)]
+        return frame(spark, schemas.LANDED_ORDERS, rows)
+
+    def landed():
+        return bag(read_dated_csv(spark, f"{lake.raw}/orders", schemas.ORDERS), "order_id")
+
+    def interrupt(*arguments):
+        monkeypatch.undo()
+        raw.land_orders(lake.raw, batch("inner", 1))
+        assert landed() == {("inner",): 1}
+        assert bronze.copy_raw(spark, lake).count() == 1
+        return landing.run_file_task(*arguments)
+
+    monkeypatch.setattr(landing, "run_file_task", interrupt)
+    raw.land_orders(lake.raw, batch("outer", 20))
+    assert landed() == {("inner",): 1, ("outer",): 20}
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(lambda days: raw.land_orders(lake.raw, batch("together", days)), (1, 2, 28, 3)))
+    assert landed()[("together",)] == 34
+    assert os.listdir(f"{lake.raw}/orders") == ["year=2025"]
+
+
+def test_json_numbers_keep_their_own_text(spark, lake):
+    kept = ["12345678901234567.5", "1e2", "1e999", "-0", "1.50", '{"a":[1E+2,"3.0"]}']
+    # The last lines are malformed on purpose.
+    lines = [f'{{"event_id":{value}}}' for value in kept] + [r'{"page":"x\"1,", "event_id": [ 2.10 ] }']
+    lines += [f'{{"event_id":{value}}}' for value in ("01", "1.", "1 2", '"a"1', "{1:2}")]
+    put(lake.raw, f"web_events/{DAY}/a.jsonl", "\n".join(lines))
+    rows, set_aside = screen_event_lines(EVENT_FILES.lines(spark, lake.raw))
+    assert bag(rows, "event_id", "page") == {**{(value, None): 1 for value in kept}, ("[2.10]", 'x"1,'): 1}
+    assert set_aside.count() == 5
+
+
 def test_uploads_stay_inside_the_zone(spark, lake, tmp_path):
     put(lake.raw, "old", "stays")
     put(lake.raw, "new", "is replaced")

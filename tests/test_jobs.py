@@ -1,15 +1,18 @@
 import json
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.rows import bag, files_under, frame, order, put, put_masters, put_orders, utc
 from tillmere import schemas
 from tillmere.operators.batches import synthetic_orders
 from tillmere.plans import bronze, gold, raw, refresh, serving, silver, upkeep
+from tillmere.session import scoped_settings
 from tillmere.sources.json_files import export_json
 
 ORDERS = [
@@ -89,12 +92,12 @@ def test_backfill_replaces_and_empties_only_its_own_dates(spark, built):
 def test_purge_leaves_the_details_in_no_silver_file(spark, built):
     removal = {"customer_id": "C1", "update_id": 1, "removed": True, "changed_at": utc("2025-04-01")}
     updates = frame(spark, schemas.CUSTOMER_UPDATES, [removal])
-    upkeep.purge_customers(built.orders_enriched, updates)
+    upkeep.purge_customers(built, updates)
     files = map(pq.ParquetFile, Path(built.silver).rglob("*.parquet"))
     emails = [email for file in files for email in file.read()["email"].to_pylist()]
     assert sorted(emails, key=str) == [None] * 5 + ["bo@shop.test"]
     purged = files_under(built.silver)
-    upkeep.purge_customers(built.orders_enriched, updates)
+    upkeep.purge_customers(built, updates)
     assert files_under(built.silver) == purged
 
 
@@ -133,10 +136,49 @@ def test_export_is_read_in_name_order_and_only_its_parts(spark, lake):
         serving.dashboard_feed(spark, lake).collect()
 
 
-def test_a_large_export_continues_its_order_across_parts(spark, lake):
-    export_json(spark.range(99, -1, -1).toDF("order_count"), lake.summary_export, ["order_count"], file_rows=30)
-    assert len(list(Path(lake.summary_export).glob("part-*"))) == 4
-    assert bag(serving.dashboard_feed(spark, lake), "row_position - order_count") == {(1,): 100}
+def test_a_large_export_is_one_sorted_file_that_a_polling_reader_never_misses(spark, lake):
+    export_json(spark.range(1).toDF("order_count"), lake.summary_export, ["order_count"])
+    large, seen = spark.range(1_000_000, -1, -1).toDF("order_count"), set()
+    with ThreadPoolExecutor() as pool:
+        replacing = pool.submit(export_json, large, lake.summary_export, ["order_count"])
+        while not replacing.done():
+            seen.add(tuple(file.stat().st_size for file in Path(lake.summary_export).glob("part-*")))
+        replacing.result()
+    (file,) = Path(lake.summary_export).iterdir()
+    assert seen <= {(len('{"order_count":0}\n'),), (file.stat().st_size,)}
+    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "1m", "spark.sql.files.openCostInBytes": "0"}):
+        shifts = serving.dashboard_feed(spark, lake).groupBy(F.expr("row_position - order_count")).count()
+        assert shifts.collect() == [(1, 1_000_001)]
+
+
+def test_an_export_refuses_a_folder_with_foreign_parts(spark, lake):
+    put(lake.summary_export, "part-7", "{}")
+    with pytest.raises(FileExistsError, match="part-7"):
+        export_json(spark.range(1), lake.summary_export, ["id"])
+
+
+def test_a_rebuild_keeps_published_totals_in_step(spark, built):
+    put(built.gold, "dashboard/sales_totals.json", '{"total_sales":1}')
+    gold.build_gold(spark, built)
+    assert bag(serving.published_totals(spark, built)) == {(Decimal("83.01"), 5, 4, 4): 1}
+
+
+def test_a_purge_and_a_restatement_survive_later_builds(spark, lake):
+    put_masters(lake.raw)
+    put_orders(lake.raw, "orders", order(), order(customer_id="C2", product_id="P2"))
+    refresh.full_refresh(spark, lake)
+    update = {"update_id": 1, "changed_at": utc("2025-04-01"), "customer_id": "C1", "product_id": "P1"}
+    upkeep.purge_customers(lake, frame(spark, schemas.CUSTOMER_UPDATES, [update | {"removed": True}]))
+    moved = frame(spark, schemas.PRODUCT_UPDATES, [update | {"category": "Tea"}])
+    expected = {("C1", None, "gold", "Tea"): 1, ("C2", "bo@shop.test", "bronze", "Garden"): 1}
+    columns = "customer_id", "email", "loyalty_tier", "category"
+
+    refresh.restate_gold(lake, bronze.load_bronze(spark, lake), moved)
+    assert bag(lake.orders_enriched.read(spark), *columns) == expected
+    refresh.full_refresh(spark, lake)
+    silver.build_validated_silver(lake, bronze.load_bronze(spark, lake))
+    assert bag(lake.orders_enriched.read(spark), *columns) == expected
+    assert bag(lake.orders_validated.read(spark), *columns) == expected
 
 
 def test_generated_orders_have_unique_ids_and_do_not_depend_on_partitioning(spark, built):

@@ -2,7 +2,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.rows import bag, frame, order, utc
+from tests.rows import bag, files_under, frame, order, utc
 from tillmere import schemas
 from tillmere.plans import merges
 from tillmere.sources import storage
@@ -72,6 +72,35 @@ def test_a_late_update_does_not_revive_a_removed_customer(spark, lake):
     assert bag(lake.customers.read(spark), "customer_id", "email") == {("C1", None): 1}
 
 
+def test_updates_leave_stored_files_alone_until_a_compaction_that_may_be_stopped(spark, lake, monkeypatch):
+    def deliver(count: int, tier: str, **change) -> None:
+        rows = [{"customer_id": f"C{number}", "loyalty_tier": tier, **change} for number in range(count)]
+        merges.upsert_customers(lake, frame(spark, schemas.CUSTOMER_UPDATES, rows))
+
+    def tiers():
+        return bag(merges.current_customers(spark, lake), "loyalty_tier")
+
+    def stop(*_):
+        raise Stopped
+
+    deliver(2_000, "bronze")
+    merges.compact_merged(spark, lake)
+    before = files_under(lake.customers.base.path)
+    deliver(100, "gold", update_id=1, changed_at=utc("2025-03-01"))
+    assert files_under(lake.customers.base.path) == before
+    assert tiers() == {("bronze",): 1_900, ("gold",): 100}
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Table, "replace_partitions", stop)
+        merges.compact_merged(spark, lake)
+    with pytest.raises(RuntimeError, match="unfinished revision"):
+        tiers()
+    deliver(10, "silver", update_id=2, changed_at=utc("2025-03-02"))
+    merges.compact_merged(spark, lake)
+    assert tiers() == {("bronze",): 1_900, ("gold",): 90, ("silver",): 10}
+    assert lake.customers.entries(spark).count() == 2_000
+
+
 def test_loading_the_catalogue_again_keeps_updates_and_adds_no_rows(spark, lake):
     master = frame(spark, schemas.PRODUCTS, [{"product_id": key, "category": "Old"} for key in ("P1", "P2") * 2])
     update = {"product_id": "P1", "category": "New", "update_id": 1, "changed_at": utc("2025-03-01")}

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tillmere.operators.keyed import flag_absent
+from tillmere.operators.keyed import flag_absent, may_match
 from tillmere.operators.summary import daily_sales_summary
 from tillmere.plans import silver
 from tillmere.queries import reports, steps
@@ -78,3 +78,10 @@ def test_a_hot_key_is_split_when_joined_with_a_grouped_side(spark, plan):
         flagged = flag_absent(lines, spark.range(1000).toDF("customer_id"), "customer_id", "unknown")
         flagged.collect()
         assert "skew=true" in plan(flagged)
+
+
+def test_stored_rows_are_narrowed_to_an_arrival_without_being_shuffled(spark, plan):
+    narrowed = may_match(spark.range(1_000_000), spark.range(0, 1_000_000, 1_000), ["id"])
+    assert "BroadcastHashJoin" in plan(narrowed) and plan(narrowed).count("Exchange hashpartitioning") == 1
+    found = {row.id for row in narrowed.collect()}
+    assert found >= set(range(0, 1_000_000, 1_000)) and len(found) < 1_050

@@ -3,18 +3,26 @@
 import json
 from dataclasses import replace
 from datetime import date
+from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
-from tests.rows import ORDER_HEADER, bag, order, put, put_masters, put_orders, utc
+from tests.rows import CUSTOMERS_CSV, ORDER_HEADER, bag, order, put, put_masters, put_orders, utc
 from tillmere.commands import STREAMS
-from tillmere.plans import gold, serving
+from tillmere.plans import bronze, gold, serving
 from tillmere.streaming import clickstream, conversions, customer_value, sales, visits
 from tillmere.streaming.arrivals import catch_up
 
 
+@pytest.fixture
+def lake(lake):
+    """A lake that compacts before every arrival, so that each replay also repeats a compaction."""
+    return replace(lake, compact_every=1)
+
+
 @pytest.fixture(autouse=True)
 def masters(lake):
     put_masters(lake.bronze_files)
@@ -65,6 +73,40 @@ def test_a_late_file_corrects_its_date_in_gold_and_on_the_dashboard(spark, lake,
         assert bag(totals(spark, lake)) == {(50, 3, 5, 3): 1}
 
 
+def test_late_and_undated_lines_read_no_earlier_silver(spark, lake):
+    put_orders(lake.bronze_files, "a", order(), order(order_timestamp="?"))
+    catch_up(spark, lake, sales.follow_silver, sales.follow_gold)
+    for file in Path(lake.live_orders.path).rglob("*.parquet"):
+        file.write_text("made unreadable by the test")
+    put_orders(lake.bronze_files, "b", order(unit_price="5"), order(order_id="O2", order_timestamp="?", quantity=None))
+    catch_up(spark, lake, sales.follow_silver, sales.follow_gold)
+    assert bag(gold.stored_summary(spark, lake), "order_date", "order_count", "gross_sales", "avg_line_total") == {
+        (date(2025, 3, 1), 1, 15, Decimal("7.5")): 1, (None, 2, 10, 10): 1,
+    }
+
+
+def test_batch_and_stream_both_ignore_a_stray_file(spark, lake):
+    file = put_orders(lake.bronze_files, "a", order())
+    file.with_name("a.csv.bak").write_bytes(file.read_bytes())
+    catch_up(spark, lake, sales.follow_silver)
+    assert lake.live_orders.read(spark).count() == bronze.read_orders(spark, lake).count() == 1
+
+
+def test_the_guest_account_is_one_row_when_it_meets_the_customer_master(spark, lake, monkeypatch):
+    joined, multiplied = {}, customer_value._multiplied
+
+    def record(rows, copies, key):
+        joined[key] = rows.count()
+        return multiplied(rows, copies, key)
+
+    monkeypatch.setattr(customer_value, "_multiplied", record)
+    put(lake.bronze_files, "customers/again.csv", CUSTOMERS_CSV)
+    put_orders(lake.bronze_files, "a", *(order(order_id=f"O{number}") for number in range(300)))
+    catch_up(spark, lake, customer_value.follow_customer_value)
+    assert joined["customer_id"] == 1
+    assert bag(lake.live_value.read(spark), "order_count", "units_sold", "lifetime_value") == {(300, 600, 6_000): 1}
+
+
 def test_a_running_stream_picks_up_files_as_they_land(spark, lake):
     query = sales.follow_silver(spark, lake, every="1 second")
     try:
@@ -121,6 +163,7 @@ def test_a_copy_in_a_later_file_is_dropped_but_counted_as_traffic(spark, lake, r
     assert bag(lake.hourly_traffic.read(spark), "hour_start", "row_count", "event_count", "session_count") == {
         (utc("2025-03-01 10:00"), 3, 2, 1): 1, (utc("2037-01-01"), 1, 1, 1): 1,
     }
+    assert bag(lake.hourly_traffic.changes.read(spark), "batch", "row_count", "event_count") == {(1, 2, 1): 1}
 
 
 def test_a_first_arrival_without_a_usable_row_stores_nothing(spark, lake):
@@ -128,7 +171,7 @@ def test_a_first_arrival_without_a_usable_row_stores_nothing(spark, lake):
     put_events(lake, "a", extra="[]")
     catch_up(spark, lake, *STREAMS.values())
     for table in (lake.live_events, lake.live_value, lake.hourly_traffic, lake.customer_visits, lake.cart_conversions):
-        assert table.read_or_empty(spark).isEmpty()
+        assert table.read(spark).isEmpty()
 
 
 def test_a_late_event_unites_two_visits_across_midnight(spark, lake, replayed):

@@ -145,7 +145,7 @@ def backfill(
     have not reached silver yet; all its folders are then read.
     """
     if lines == "bronze":
-        rows = with_order_date(enrich_orders(*bronze.load_bronze(spark, lake)))
+        rows = with_order_date(enrich_orders(*bronze.load_bronze(spark, lake).amended(lake)))
     else:
         rows = (lake.live_orders if lines == "live" else lake.orders_enriched).read(spark)
     gold.backfill_gold(lake, rows, start, end)
@@ -170,6 +170,11 @@ def upsert_customers(spark: SparkSession, lake: Lake, updates: str | None = None
         merges.upsert_customers(lake, bronze.read_customers(spark, lake))
 
 
+def compact_merged(spark: SparkSession, lake: Lake) -> None:
+    """Fold the deliveries of merge-orders and upsert-customers into their tables."""
+    merges.compact_merged(spark, lake)
+
+
 def build_history(spark: SparkSession, lake: Lake, updates: str) -> None:
     """Rebuild the customer history from the bronze master and a Parquet table of all updates."""
     changes = read_delivered(spark, updates, schemas.CUSTOMER_UPDATES)
@@ -177,10 +182,8 @@ def build_history(spark: SparkSession, lake: Lake, updates: str) -> None:
 
 
 def purge(spark: SparkSession, lake: Lake, updates: str) -> None:
-    """Erase removed customers' names and addresses from both batch-built orders_enriched tables."""
-    changes = read_delivered(spark, updates, schemas.CUSTOMER_UPDATES)
-    for table in (lake.orders_enriched, lake.orders_validated):
-        upkeep.purge_customers(table, changes)
+    """Erase removed customers' names and addresses from both orders_enriched tables, and from later builds."""
+    upkeep.purge_customers(lake, read_delivered(spark, updates, schemas.CUSTOMER_UPDATES))
 
 
 def dashboard(spark: SparkSession, lake: Lake, view: Literal[*DASHBOARD_VIEWS] = "report") -> DataFrame:

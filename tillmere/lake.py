@@ -1,12 +1,15 @@
 """Where everything lives: the four zone roots and every folder and table under them."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.sql.types import StructType
 
 from tillmere import schemas
+from tillmere.operators import folds
 from tillmere.schemas import DATE_FOLDERS
+from tillmere.sources.journal import Journal
 from tillmere.sources.tables import Table
 
 ZONES = ("raw", "bronze", "silver", "gold")
@@ -20,6 +23,12 @@ def _table(zone: str, folder: str, columns: StructType, *partition_by: str) -> p
     return property(lambda lake: Table(f"{getattr(lake, zone)}/{folder}", columns, partition_by))
 
 
+def _journal(
+    zone: str, folder: str, columns: StructType, partition: str, fold: Callable = folds.every_entry
+) -> property:
+    return property(lambda lake: Journal(Table(f"{getattr(lake, zone)}/{folder}", columns, (partition,)), fold))
+
+
 @dataclass(frozen=True)
 class Lake:
     """The roots of the four zones, as paths or URIs that every executor can reach.
@@ -30,8 +39,8 @@ class Lake:
 
     Turn `multiline_csv` off if no CSV field holds a line break, so that Spark can split very large files.
 
-    `key_buckets` is the number of folders that tables keyed by customer or product are hashed into.
-    It must not change during the life of those tables.
+    `key_buckets` is the number of folders that tables keyed by customer, product or order are hashed into.
+    It must not change during the life of those tables. A stream compacts its tables every `compact_every` arrivals.
     """
 
     raw: str
@@ -41,23 +50,28 @@ class Lake:
     bronze_format: BronzeFormat = "csv"
     multiline_csv: bool = True
     key_buckets: int = 16
+    compact_every: int = 120
 
     bronze_orders = _table("bronze", "orders", schemas.BRONZE_ORDERS, *DATE_FOLDERS)
     bronze_customers = _table("bronze", "customers", schemas.CUSTOMERS)
     bronze_products = _table("bronze", "products", schemas.PRODUCTS)
     bronze_events = _table("bronze", "web_events", schemas.BRONZE_EVENTS, *DATE_FOLDERS)
     compacted_orders = _table("bronze", "orders_by_date", schemas.COMPACTED_ORDERS, "order_date")
-    copy_manifest = _table("bronze", "manifests/copy", schemas.COPY_MANIFEST)
+    copy_manifest = _table("bronze", "manifests/copy", schemas.STORED_MANIFEST)
     order_quarantine = _table("bronze", "quarantine/orders", schemas.QUARANTINE)
     event_quarantine = _table("bronze", "quarantine/web_events", schemas.QUARANTINE)
+    # Removals lie outside silver, so that they outlast a silver zone that is thrown away and built again.
+    removals = _journal("bronze", "customer_removals", schemas.REMOVALS, "bucket", folds.latest_customers)
 
     orders_enriched = _table("silver", "orders_enriched", schemas.SILVER_ORDERS, "order_date")
     orders_validated = _table("silver", "orders_enriched_validated", schemas.VALIDATED_ORDERS, "order_date")
     orders_accepted = _table("silver", "orders_accepted", schemas.ACCEPTED_ORDERS)
     orders_rejected = _table("silver", "orders_rejected", schemas.REJECTED_ORDERS)
-    latest_order_lines = _table("silver", "order_lines_latest", schemas.LATEST_ORDER_LINES, "order_date")
+    latest_order_lines = _journal(
+        "silver", "order_lines_latest", schemas.LATEST_ORDER_LINES, "bucket", folds.latest_order_lines
+    )
     unmerged_order_lines = _table("silver", "order_lines_unmerged", schemas.UNMERGED_ORDER_LINES, "delivery")
-    customers = _table("silver", "customers", schemas.CURRENT_CUSTOMERS, "bucket")
+    customers = _journal("silver", "customers", schemas.CURRENT_CUSTOMERS, "bucket", folds.latest_customers)
     customer_history = _table("silver", "customer_history", schemas.CUSTOMER_HISTORY)
     catalogue = _table("silver", "catalogue", schemas.CATALOGUE, "bucket")
     events = _table("silver", "web_events", schemas.SILVER_EVENTS, "event_date")
@@ -72,16 +86,21 @@ class Lake:
     live_orders = _table("silver", "live/orders_enriched", schemas.SILVER_ORDERS, "order_date")
     live_accepted = _table("silver", "live/orders_accepted", schemas.CHECKED_ORDERS, "batch")
     live_rejected = _table("silver", "live/orders_rejected", schemas.CHECKED_ORDERS, "batch")
-    live_events = _table("silver", "live/web_events", schemas.DISTINCT_EVENTS, "event_date", "batch")
+    live_events = _journal("silver", "live/web_events", schemas.DISTINCT_EVENTS, "event_date")
     live_order_quarantine = _table("silver", "live/quarantine/orders", schemas.QUARANTINE)
     live_event_quarantine = _table("silver", "live/quarantine/web_events", schemas.BATCH_QUARANTINE, "batch")
-    counted_orders = _table("silver", "live/counted_orders", schemas.COUNTED_ORDERS, "batch")
-    traffic_ledger = _table("silver", "live/traffic_ledger", schemas.TRAFFIC_LEDGER, "event_date", "batch")
-    cart_ledger = _table("silver", "live/cart_ledger", schemas.CART_LEDGER, "day", "batch")
-    live_value = _table("gold", "live/customer_value", schemas.BUCKETED_VALUE, "bucket")
-    hourly_traffic = _table("gold", "live/hourly_traffic", schemas.HOURLY_TRAFFIC, "event_date")
-    customer_visits = _table("gold", "live/customer_visits", schemas.CUSTOMER_VISITS, "start_date")
-    cart_conversions = _table("gold", "live/cart_conversions", schemas.CART_CONVERSIONS, "day")
+    counted_orders = _journal("silver", "live/counted_orders", schemas.COUNTED_ORDERS, "bucket")
+    summary_ledger = _journal("silver", "live/summary_ledger", schemas.SUMMARY_LEDGER, "order_date")
+    sales_sums = _journal("silver", "live/sales_sums", schemas.SALES_SUMS, "order_date", folds.sales_sums)
+    traffic_ledger = _journal("silver", "live/traffic_ledger", schemas.TRAFFIC_LEDGER, "event_date")
+    visit_reach = _journal("silver", "live/visit_reach", schemas.VISIT_REACH, "year", folds.visit_reach)
+    cart_ledger = _journal("silver", "live/cart_ledger", schemas.CART_LEDGER, "day")
+    live_value = _journal("gold", "live/customer_value", schemas.BUCKETED_VALUE, "bucket", folds.customer_value)
+    hourly_traffic = _journal("gold", "live/hourly_traffic", schemas.HOURLY_TRAFFIC, "event_date", folds.traffic)
+    customer_visits = _journal("gold", "live/customer_visits", schemas.CUSTOMER_VISITS, "start_date", folds.visits)
+    cart_conversions = _journal(
+        "gold", "live/cart_conversions", schemas.CART_CONVERSIONS, "day", folds.earliest_conversions
+    )
 
     @classmethod
     def under(cls, root: str) -> "Lake":

@@ -2,11 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmere.functions.columns import named
-from tillmere.sources.scratch import materialize_measured
 
 
 def per_key(rows: DataFrame, keys: Sequence[str], /, **measures: str) -> DataFrame:
@@ -42,13 +41,16 @@ def join_with_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return packed(left).join(packed(right), "_key", how).select("_key.*", "*").drop("_key")
 
 
-def materialize_with_range(arrival: DataFrame, key: str) -> tuple[DataFrame, Column]:
-    """Store an arrival, and give a filter for the rows that can match it: those from its least key to its greatest.
+def may_match(stored: DataFrame, arrival: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose keys the arrival has, and a few others, found without shuffling stored rows.
 
-    Parquet's statistics then let Spark skip nearly all older data, since ids tend to grow with time.
+    The arrival's keys set bits in a broadcast bitmap. That has at most 2^20 rows, whatever the arrival's size.
     """
-    stored, bounds = materialize_measured(arrival, least=f"min({key})", greatest=f"max({key})")
-    return stored, F.col(key).between(bounds["least"], bounds["greatest"])
+    hashed = f"xxhash64({', '.join(keys)})"
+    word, bit = f"shiftrightunsigned({hashed}, 44)", f"shiftleft(1L, int({hashed} & 63))"
+    bitmap = arrival.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bit})"))
+    marked = stored.selectExpr("*", f"{word} AS _word").join(F.broadcast(bitmap), "_word")
+    return marked.where(f"_bits & {bit} <> 0").select(*stored.columns)
 
 
 def flag_absent(rows: DataFrame, master: DataFrame, key: str, flag: str) -> DataFrame:

@@ -17,14 +17,18 @@ def master_rows(master: DataFrame, key: str) -> DataFrame:
     return greatest_per_key(master.where(f"{key} IS NOT NULL"), [key])
 
 
+def copy_counts(master: DataFrame, key: str) -> DataFrame:
+    """The number of `copies` of each id that a master lists more than once."""
+    return master.where(f"{key} IS NOT NULL").groupBy(key).agg(*named(copies="count(*)")).where("copies > 1")
+
+
 def repeated_ids(master: DataFrame, key: str) -> DataFrame:
     """A stand-in for a master whose attributes are not wanted: a blank row for each row of a repeated id.
 
     It multiplies joined lines exactly as the master does. Being stored, its small size is known, so
     Spark can broadcast it where the master would have all lines shuffled.
     """
-    repeated = master.where(f"{key} IS NOT NULL").groupBy(key).count().where("count > 1")
-    copies = materialize(repeated.selectExpr(f"explode(array_repeat({key}, CAST(count AS INT))) AS {key}"))
+    copies = materialize(copy_counts(master, key).selectExpr(f"explode(array_repeat({key}, int(copies))) AS {key}"))
     return copies.selectExpr(*(name if name == key else f"CAST(NULL AS STRING) AS {name}" for name in master.columns))
 
 
@@ -33,12 +37,6 @@ def latest_versions(versions: DataFrame, key: str) -> DataFrame:
     return greatest_per_key(versions.where(f"{key} IS NOT NULL"), [key], UPDATE_ORDER)
 
 
-def removed_customers(updates: DataFrame) -> DataFrame:
-    """The `customer_id` of everyone whose latest update is a removal."""
-    latest = latest_versions(updates.select("customer_id", *UPDATE_ORDER, "removed"), "customer_id")
-    return latest.where("removed").select("customer_id")
-
-
 def customer_history(customers: DataFrame, updates: DataFrame) -> DataFrame:
     """Each customer's country, state and loyalty tier as periods of validity that never overlap.
 

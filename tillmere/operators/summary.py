@@ -16,9 +16,8 @@ ORDER_COUNT = {"order_count": "count(DISTINCT order_id)"}
 # Returned goods are negative lines and reduce both sums.
 SALES_SUMS = {"units_sold": "sum(quantity)", "gross_sales": "sum(line_total)"}
 # The mean is over lines, not orders. Unlike avg(), this shares its running sum with the sales.
-AVERAGE_LINE = {
-    "avg_line_total": "CAST(try_divide(CAST(sum(line_total) AS DECIMAL(38, 6)), count(line_total)) AS DECIMAL(25, 6))"
-}
+MEAN_LINE = "CAST(try_divide(CAST({sales} AS DECIMAL(38, 6)), {lines}) AS DECIMAL(25, 6))"
+AVERAGE_LINE = {"avg_line_total": MEAN_LINE.format(sales="sum(line_total)", lines="count(line_total)")}
 SALES_MEASURES = {**ORDER_COUNT, **SALES_SUMS, **AVERAGE_LINE}
 
 

@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tillmere.functions.columns import with_columns
 from tillmere.functions.text import unescape_path
 from tillmere.lake import BRONZE_COPY_FOLDER, Lake
+from tillmere.plans.amendments import amended_customers, amended_products
 from tillmere.plans.raw import require_complete
-from tillmere.schemas import CUSTOMERS, ORDER_FIELDS, ORDERS, PRODUCTS
+from tillmere.schemas import COPY_MANIFEST, CUSTOMERS, ORDER_FIELDS, ORDERS, PRODUCTS
 from tillmere.sources.csv_files import read_csv, read_dated_csv
 from tillmere.sources.deliveries import EVENT_FILES, screen_event_lines, screen_order_files
-from tillmere.sources.file_tree import copy_files
+from tillmere.sources.file_tree import copy_files, sync_files
+from tillmere.sources.tables import no_rows
 
 _ORDER_COLUMNS = (*ORDER_FIELDS, "make_date(year, month, day) AS folder_date", "source_file")
 
@@ -23,6 +25,10 @@ class Bronze(NamedTuple):
     customers: DataFrame
     products: DataFrame
 
+    def amended(self, lake: Lake) -> "Bronze":
+        """With the lake's purges and restatements applied to the masters."""
+        return Bronze(self.orders, amended_customers(lake, self.customers), amended_products(lake, self.products))
+
 
 def copy_raw(spark: SparkSession, lake: Lake, only_changed: bool = False) -> DataFrame:
     """Copy the raw zone into bronze and return the stored manifest, one row for each file.
@@ -30,9 +36,14 @@ def copy_raw(spark: SparkSession, lake: Lake, only_changed: bool = False) -> Dat
     Every file is tried and the manifest is stored before `TransferFailed` is raised for any failure.
     With `only_changed` the status tells `added`, `replaced` and `unchanged` files apart.
     """
-    outcomes = copy_files(spark, lake.raw, lake.bronze_files, only_changed)
-    lake.copy_manifest.replace(with_columns(outcomes, target_path=f"'{BRONZE_COPY_FOLDER}/' || relative_path"))
-    return require_complete(lake.copy_manifest.read(spark))
+    manifest = lake.copy_manifest
+    if only_changed:
+        earlier = manifest.read(spark) if manifest.is_whole(spark) else no_rows(spark, manifest.schema)
+        outcomes = sync_files(lake.raw, lake.bronze_files, earlier)
+    else:
+        outcomes = copy_files(spark, lake.raw, lake.bronze_files)
+    manifest.replace(with_columns(outcomes, target_path=f"'{BRONZE_COPY_FOLDER}/' || relative_path"))
+    return require_complete(manifest.read(spark).select(*COPY_MANIFEST.names))
 
 
 def convert_csv(spark: SparkSession, lake: Lake) -> None:
@@ -46,7 +57,7 @@ def convert_csv(spark: SparkSession, lake: Lake) -> None:
 
 def convert_events(spark: SparkSession, lake: Lake) -> None:
     """Convert raw clickstream files into one bronze Parquet table, quarantining malformed lines."""
-    events = screen_event_lines(EVENT_FILES.lines(spark, lake.raw))
+    events = screen_event_lines(EVENT_FILES.lines(spark, lake.raw), parse_once=True)
     lake.bronze_events.replace(events.rows)
     lake.event_quarantine.replace(events.set_aside)
 

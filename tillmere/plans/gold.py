@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillmere.functions.times import date_literal
 from tillmere.lake import Lake
 from tillmere.operators import summary
+from tillmere.plans.serving import publish_totals
 from tillmere.schemas import PUBLISHED_SUMMARY, SALES_MEASURES
+from tillmere.sources import storage
 from tillmere.sources.json_files import export_json
 from tillmere.sources.scratch import materialize
 
@@ -20,8 +22,11 @@ def build_gold(spark: SparkSession, lake: Lake, processed_at: datetime | None =
     export_summary(lake, stamped)
 
 
-def export_summary(lake: Lake, stored: DataFrame) -> None:
+def export_summary(lake: Lake, stored: DataFrame, with_totals: bool = False) -> None:
+    """Publish the summary to the dashboard. Headline totals that were ever published are kept in step."""
     export_json(stored.selectExpr(*PUBLISHED_SUMMARY.names), lake.summary_export, summary.SUMMARY_KEYS)
+    if with_totals or storage.exists(stored.sparkSession, lake.totals_file):
+        publish_totals(lake, stored)
 
 
 def stored_summary(spark: SparkSession, lake: Lake) -> DataFrame:

@@ -1,7 +1,8 @@
 """Keeping tables of latest versions up to date from deliveries.
 
 Each merge keeps the greatest version of a key, so neither the order of deliveries nor a replay changes
-the result. Only the partitions that a delivery touches are rewritten.
+the result. A delivery of order lines or customers is appended, and no stored file is rewritten before
+`compact_merged` runs.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,22 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tillmere.functions.columns import hash_bucket, with_columns
 from tillmere.functions.typed import read_time
 from tillmere.lake import Lake
-from tillmere.operators.enrichment import type_orders, with_order_date
-from tillmere.operators.keyed import greatest_per_key, materialize_with_range, per_key
+from tillmere.operators.enrichment import type_orders
+from tillmere.operators.keyed import per_key
 from tillmere.operators.masters import latest_versions
 from tillmere.operators.validation import with_reasons
 from tillmere.schemas import CUSTOMER_FIELDS, ORDER_FIELDS, PRODUCT_FIELDS
-from tillmere.sources.revisions import merge_rows, revise
+from tillmere.sources.revisions import revise
 from tillmere.sources.tables import Table, no_rows
 
-LINE_KEY = ["order_id", "product_id"]
-
 # The delivered text of the typed fields is stored too, because it breaks ties between versions.
 _TEXT_OF = {"timestamp_text": "order_timestamp", "quantity_text": "quantity", "price_text": "unit_price"}
-_LINE_PRECEDENCE = (
-    "landed_at", "timestamp_text", "customer_id", "quantity_text", "price_text", "currency",
-    "payment_method", "channel",
-)
 
 
 def merge_order_lines(lake: Lake, orders: DataFrame, delivery: str) -> None:
@@ -32,45 +27,47 @@ def merge_order_lines(lake: Lake, orders: DataFrame, delivery: str) -> None:
 
     Rejected lines, and lines without an order or a product, are kept under the `delivery` name.
     """
-    table = lake.latest_order_lines
     keyless = "CASE WHEN order_id IS NULL OR product_id IS NULL THEN 'missing_key' END"
     checked = with_reasons(orders.selectExpr(*ORDER_FIELDS, "landed_at"))
     checked = with_columns(checked, reasons=f"nullif(concat_ws(',', reasons, {keyless}), '')")
     lake.unmerged_order_lines.replace_folders(checked.where("reasons IS NOT NULL"), delivery=delivery)
 
     typed = type_orders(with_columns(checked.where("reasons IS NULL"), **_TEXT_OF), read_time=read_time)
-    arrivals, in_range = materialize_with_range(with_order_date(typed).selectExpr(*table.schema.names), "order_id")
-
-    def change(stored: DataFrame) -> tuple[set[str], DataFrame]:
-        # A correction can move a line to another date, so the dates of the versions it meets change too.
-        met = stored.where(in_range).join(per_key(arrivals, LINE_KEY), LINE_KEY, "left_semi")
-        dates = table.partitions_of(met.unionByName(arrivals))
-        versions = stored.where(table.within(dates)).unionByName(arrivals)
-        return dates, greatest_per_key(versions, LINE_KEY, _LINE_PRECEDENCE)
-
-    revise(orders.sparkSession, table, change)
+    lake.latest_order_lines.append(_bucketed(lake, lake.latest_order_lines.base, typed, "order_id"))
 
 
 def latest_order_lines(spark: SparkSession, lake: Lake) -> DataFrame:
-    return lake.latest_order_lines.read_or_empty(spark).drop(*_TEXT_OF, "order_date")
+    return lake.latest_order_lines.read(spark).drop(*_TEXT_OF, "bucket")
 
 
 def upsert_customers(lake: Lake, delivery: DataFrame) -> None:
     """Insert, update and delete customers. Rows without `changed_at` are the first load of the master.
 
-    Of a removed customer only the id and the time of removal stay on file, so that an older update
-    which lands later cannot bring them back.
+    Once the table is compacted, only the id and the time of removal stay on file of a removed customer,
+    so that an older update which lands later cannot bring them back.
     """
-    versions = _bucketed(lake, lake.customers, delivery, "customer_id")
+    versions = _bucketed(lake, lake.customers.base, delivery, "customer_id")
     erased = {name: f"CASE WHEN removed IS NOT TRUE THEN {name} END" for name in CUSTOMER_FIELDS[1:]}
-    merge_rows(lake.customers, with_columns(versions, **erased), lambda rows: latest_versions(rows, "customer_id"))
+    lake.customers.append(with_columns(versions, **erased))
 
 
 def current_customers(spark: SparkSession, lake: Lake) -> DataFrame:
-    remaining = lake.customers.read_or_empty(spark).where("removed IS NOT TRUE")
+    remaining = lake.customers.read(spark).where("removed IS NOT TRUE")
     return remaining.selectExpr(*CUSTOMER_FIELDS, "changed_at")
 
 
+def record_removals(lake: Lake, customer_updates: DataFrame) -> None:
+    """Remember who is removed, and nothing else about them."""
+    lake.removals.append(_bucketed(lake, lake.removals.base, customer_updates, "customer_id"))
+
+
+def compact_merged(spark: SparkSession, lake: Lake) -> None:
+    """Fold the deliveries so far into their tables, which drops all superseded versions."""
+    for journal in (lake.latest_order_lines, lake.customers, lake.removals):
+        if journal.exists(spark):
+            journal.compact(spark)
+
+
 def upsert_products(lake: Lake, delivery: DataFrame) -> None:
     """Merge rows into the stored catalogue. Rows without `changed_at` are a load of the master.
 

@@ -10,19 +10,20 @@ from tillmere.operators.keyed import join_with_nulls
 from tillmere.operators.summary import SUMMARY_KEYS
 from tillmere.plans.bronze import Bronze, copy_raw, load_bronze
 from tillmere.plans.gold import build_gold
-from tillmere.plans.merges import current_catalogue, upsert_products
+from tillmere.plans.merges import upsert_products
 from tillmere.plans.silver import build_silver
+from tillmere.sources import storage
 from tillmere.sources.scratch import materialize
 
 _COMPARED = ("order_count", "units_sold", "gross_sales")
 
 
 def full_refresh(spark: SparkSession, lake: Lake, processed_at: datetime | None = None) -> None:
-    """Copy raw to bronze, rebuild silver from the screened order files, and publish gold.
+    """Bring bronze up to date with raw, rebuild silver from the screened order files, and publish gold.
 
     A stage that fails stops the later ones. Every stage replaces its output, so a restart is safe.
     """
-    copy_raw(spark, lake)
+    copy_raw(spark, lake, only_changed=storage.exists(spark, lake.bronze_files))
     build_silver(lake, load_bronze(spark, replace(lake, bronze_format="screened")))
     build_gold(spark, lake, processed_at)
 
@@ -34,7 +35,7 @@ def restate_gold(
     spark = product_updates.sparkSession
     before = materialize(lake.daily_sales_summary.read_or_empty(spark))
     upsert_products(lake, bronze.products.unionByName(product_updates, allowMissingColumns=True))
-    build_silver(lake, bronze._replace(products=current_catalogue(spark, lake)))
+    build_silver(lake, bronze)
     build_gold(spark, lake, processed_at)
     return summary_changes(before, lake.daily_sales_summary.read(spark))
 

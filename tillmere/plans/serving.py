@@ -5,11 +5,10 @@ from pyspark.sql.types import StructType
 
 from tillmere.lake import Lake
 from tillmere.operators import dashboard
-from tillmere.operators.ordered import number_rows
 from tillmere.schemas import PUBLISHED_SUMMARY, SALES_TOTALS, text_schema
 from tillmere.sources import storage
 from tillmere.sources.file_tree import publish_file
-from tillmere.sources.json_files import FILE_ORDER, read_json_parts
+from tillmere.sources.json_files import read_json_parts, with_row_positions
 from tillmere.sources.tables import no_rows
 
 # Read as text, a measure that is not a number can count as zero instead of failing the dashboard.
@@ -19,7 +18,7 @@ _AS_TEXT = text_schema(PUBLISHED_SUMMARY.names)
 def dashboard_feed(spark: SparkSession, lake: Lake, columns: StructType = PUBLISHED_SUMMARY) -> DataFrame:
     """The exported rows, with `row_position` counting through the export's files in name order."""
     rows = read_json_parts(spark, lake.summary_export, columns)
-    return number_rows(rows, [], FILE_ORDER, "row_position").selectExpr("row_position", *columns.names)
+    return with_row_positions(rows).selectExpr("row_position", *columns.names)
 
 
 def dashboard_totals(spark: SparkSession, lake: Lake) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Full rebuilds of the silver tables."""
+"""Full rebuilds of the silver tables. They keep to earlier purges and restatements."""
 
 from pyspark.sql import DataFrame
 
@@ -7,6 +7,7 @@ from tillmere.operators.enrichment import enrich_accepted, enrich_orders, with_o
 from tillmere.operators.events import clean_events, enrich_events, unusable_events
 from tillmere.operators.masters import customer_history
 from tillmere.operators.validation import accepted_lines, validate
+from tillmere.plans.amendments import amended_products
 from tillmere.plans.bronze import Bronze
 from tillmere.sources.revisions import finish_revision
 
@@ -17,13 +18,14 @@ def build_silver(lake: Lake, bronze: Bronze, strict: bool = False) -> None:
     Unreadable values become null; with `strict` they fail the job instead.
     """
     finish_revision(bronze.orders.sparkSession, lake.orders_enriched)
-    lake.orders_enriched.replace(with_order_date(enrich_orders(*bronze, strict=strict)))
+    lake.orders_enriched.replace(with_order_date(enrich_orders(*bronze.amended(lake), strict=strict)))
 
 
 def build_validated_silver(lake: Lake, bronze: Bronze) -> None:
     """Replace the validated `orders_enriched`, and `orders_rejected` with the lines left out of it."""
     finish_revision(bronze.orders.sparkSession, lake.orders_validated)
-    lines = enrich_accepted(accepted_lines(bronze.orders), bronze.customers, bronze.products)
+    orders, customers, products = bronze.amended(lake)
+    lines = enrich_accepted(accepted_lines(orders), customers, products)
     lake.orders_validated.replace(with_order_date(lines))
     lake.orders_rejected.replace(validate(bronze.orders).rejected)
 
@@ -37,7 +39,7 @@ def validate_orders(lake: Lake, orders: DataFrame) -> None:
 
 def build_silver_events(lake: Lake, events: DataFrame, customers: DataFrame, products: DataFrame) -> None:
     """Replace the silver events, in folders by event date, and the rows that could not be used."""
-    lake.events.replace(enrich_events(clean_events(events), customers, products))
+    lake.events.replace(enrich_events(clean_events(events), customers, amended_products(lake, products)))
     lake.events_rejected.replace(unusable_events(events))
 
 

@@ -7,14 +7,14 @@ from tillmere.functions.columns import hash_bucket, named, with_columns
 from tillmere.functions.times import utc_date
 from tillmere.functions.typed import read_time
 from tillmere.lake import Lake
-from tillmere.operators.masters import removed_customers
+from tillmere.plans.amendments import PERSONAL_FIELDS, without_personal_details
+from tillmere.plans.merges import record_removals
 from tillmere.session import task_slots
 from tillmere.sources.revisions import revise
 from tillmere.sources.scratch import materialize, materialize_measured
 from tillmere.sources.tables import Table
 
 COMPACTED_FILE_ROWS = 2_000_000
-PERSONAL_FIELDS = ("first_name", "last_name", "email")
 
 
 def compact_orders(lake: Lake, orders: DataFrame, file_rows: int = COMPACTED_FILE_ROWS) -> None:
@@ -36,18 +36,23 @@ def compact_orders(lake: Lake, orders: DataFrame, file_rows: int = COMPACTED_FIL
     table.replace(assigned.repartition(tasks, "order_date", "file"), gather=False)
 
 
-def purge_customers(table: Table, customer_updates: DataFrame) -> None:
-    """Erase the names and email address on every silver line of a removed customer, keeping the sale.
+def purge_customers(lake: Lake, customer_updates: DataFrame) -> None:
+    """Erase the names and email address on every batch-built silver line of a removed customer, keeping the sale.
 
-    Only dates that still hold such details are rewritten, and their old files go with the rewrite.
+    The removals are stored first, so that later builds leave the same details out. Only dates that still
+    hold such details are rewritten, and their old files go with the rewrite.
     """
-    removed = materialize(removed_customers(customer_updates).selectExpr("customer_id", "true AS removed"))
+    record_removals(lake, customer_updates)
+    removed = materialize(lake.removals.read(customer_updates.sparkSession).where("removed").select("customer_id"))
+    for table in (lake.orders_enriched, lake.orders_validated):
+        _purge(table, removed)
 
+
+def _purge(table: Table, removed: DataFrame) -> None:
     def change(lines: DataFrame) -> tuple[set[str], DataFrame]:
         personal = lines.where(f"coalesce({', '.join(PERSONAL_FIELDS)}) IS NOT NULL")
         buyers = personal.select("order_date", "customer_id").distinct()
         dates = table.partitions_of(buyers.join(removed, "customer_id", "left_semi"))
-        marked = lines.where(table.within(dates)).join(removed, "customer_id", "left")
-        return dates, with_columns(marked, **{name: f"if(removed, NULL, {name})" for name in PERSONAL_FIELDS})
+        return dates, without_personal_details(lines.where(table.within(dates)), removed)
 
-    revise(customer_updates.sparkSession, table, change)
+    revise(removed.sparkSession, table, change)

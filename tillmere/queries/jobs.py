@@ -167,7 +167,7 @@ def purge_removed_customers(spark: SparkSession, extract_dir: str) -> DataFrame:
     """Erase removed customers' details from stored silver; the sale and the person on each line afterwards."""
     data, lake = sandbox(spark, extract_dir)
     silver.build_silver(lake, data.bronze)
-    upkeep.purge_customers(lake.orders_enriched, data.customer_updates)
+    upkeep.purge_customers(lake, data.customer_updates)
     sale = ("order_id", "order_timestamp", "customer_id", "product_id", "line_total")
     return lake.orders_enriched.read(spark).selectExpr(*sale, *upkeep.PERSONAL_FIELDS, "loyalty_tier")
 

@@ -44,7 +44,7 @@ def stream_validate_orders(spark: SparkSession, extract_dir: str) -> DataFrame:
 def stream_customer_value(spark: SparkSession, extract_dir: str) -> DataFrame:
     """Keep every customer's lifetime value current as order files land; the final table."""
     lake = _replay_orders(spark, extract_dir, customer_value.follow_customer_value)
-    return lake.live_value.read_or_empty(spark).drop("bucket")
+    return lake.live_value.read(spark).drop("bucket")
 
 
 def stream_event_ingest(spark: SparkSession, extract_dir: str) -> DataFrame:
@@ -55,19 +55,19 @@ def stream_event_ingest(spark: SparkSession, extract_dir: str) -> DataFrame:
     for uploads in arrivals(final, "uploaded_at"):
         raw.store_files(lake.bronze_files, uploads)
         catch_up(spark, lake, clickstream.follow_events)
-    return lake.live_events.read_or_empty(spark).drop("event_date", "batch")
+    return lake.live_events.read(spark).drop("event_date")
 
 
 def stream_hourly_traffic(spark: SparkSession, extract_dir: str) -> DataFrame:
     """Keep hourly counts of events and sessions current; the final table."""
     lake = _replay_events(spark, extract_dir, clickstream.follow_hourly_traffic)
-    return lake.hourly_traffic.read_or_empty(spark).drop("event_date")
+    return lake.hourly_traffic.read(spark).drop("event_date")
 
 
 def stream_customer_visits(spark: SparkSession, extract_dir: str) -> DataFrame:
     """Group each customer's streamed events into visits; the final table."""
     lake = _replay_events(spark, extract_dir, visits.follow_visits)
-    return lake.customer_visits.read_or_empty(spark).drop("start_date")
+    return lake.customer_visits.read(spark).drop("start_date")
 
 
 def stream_cart_to_order(spark: SparkSession, extract_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def stream_cart_to_order(spark: SparkSession, extract_dir: str) -> DataFrame:
         land_events(lake.bronze_files, events)
         raw.land_orders(lake.bronze_files, orders)
         catch_up(spark, lake, conversions.follow_conversions)
-    return lake.cart_conversions.read_or_empty(spark).drop("day")
+    return lake.cart_conversions.read(spark).drop("day")
 
 
 def _replay_orders(spark: SparkSession, extract_dir: str, *followers: Follower) -> Lake:

@@ -61,6 +61,7 @@ BRONZE_EVENTS = schema(LANDED_EVENTS, source_file=TEXT, year=INT, month=INT, day
 QUARANTINE = schema(source_file=TEXT, reason=TEXT, text=TEXT)
 BATCH_QUARANTINE = schema(QUARANTINE, batch=LONG)
 COPY_MANIFEST = schema(relative_path=TEXT, target_path=TEXT, size=LONG, sha256=TEXT, status=TEXT, error=TEXT)
+STORED_MANIFEST = schema(COPY_MANIFEST, source_modified=LONG, target_modified=LONG)
 COMPACTED_ORDERS = schema(ORDERS, folder_date=DATE, order_date=DATE)
 
 # Silver.
@@ -80,10 +81,11 @@ CHECKED_ORDERS = schema(ORDERS, reasons=TEXT, unknown_product=FLAG, invalid_time
 LATEST_ORDER_LINES = schema(
     order_id=TEXT, product_id=TEXT, order_timestamp=TIME, customer_id=TEXT, quantity=INT, unit_price=PRICE,
     currency=TEXT, payment_method=TEXT, channel=TEXT, landed_at=TIME, timestamp_text=TEXT,
-    quantity_text=TEXT, price_text=TEXT, order_date=DATE,
+    quantity_text=TEXT, price_text=TEXT, bucket=INT,
 )
 UNMERGED_ORDER_LINES = schema(ORDERS, landed_at=TIME, reasons=TEXT, delivery=TEXT)
 CURRENT_CUSTOMERS = schema(CUSTOMERS, changed_at=TIME, update_id=LONG, removed=FLAG, bucket=INT)
+REMOVALS = schema(customer_id=TEXT, changed_at=TIME, update_id=LONG, removed=FLAG, bucket=INT)
 CATALOGUE = schema(PRODUCTS, changed_at=TIME, update_id=LONG, bucket=INT)
 CUSTOMER_HISTORY = schema(
     customer_id=TEXT, version_number=INT, country=TEXT, state=TEXT, loyalty_tier=TEXT, valid_from=TIME,
@@ -95,17 +97,18 @@ SILVER_EVENTS = schema(
     event_date=DATE,
 )
 REJECTED_EVENTS = schema(EVENTS, reasons=TEXT)
-DISTINCT_EVENTS = schema(EVENTS, event_date=DATE, batch=LONG)
+DISTINCT_EVENTS = schema(EVENTS, event_date=DATE)
 
 # What the streams remember of earlier arrivals.
-COUNTED_ORDERS = schema(customer_id=TEXT, order_currency=TEXT, order_id=TEXT, batch=LONG)
-TRAFFIC_LEDGER = schema(
-    hour_start=TIME, event_type=TEXT, device=TEXT, event_id=TEXT, session_id=TEXT, event_date=DATE, batch=LONG
-)
-CART_LEDGER = schema(
-    is_addition=FLAG, record_id=TEXT, customer_id=TEXT, product_id=TEXT, happened_at=TIME, day=DATE,
-    batch=LONG,
+COUNTED_ORDERS = schema(customer_id=TEXT, order_currency=TEXT, order_id=TEXT, bucket=INT)
+SUMMARY_LEDGER = schema(channel=TEXT, category=TEXT, order_currency=TEXT, order_id=TEXT, order_date=DATE)
+SALES_SUMS = schema(
+    channel=TEXT, category=TEXT, order_currency=TEXT, order_count=LONG, units_sold=LONG, gross_sales=MONEY,
+    priced_lines=LONG, order_date=DATE,
 )
+TRAFFIC_LEDGER = schema(hour=LONG, event_type=TEXT, device=TEXT, is_session=FLAG, id=TEXT, event_date=DATE)
+VISIT_REACH = schema(start_date=DATE, last_day=DATE, year=INT)
+CART_LEDGER = schema(is_addition=FLAG, record_id=TEXT, customer_id=TEXT, product_id=TEXT, happened_at=TIME, day=DATE)
 
 # Gold.
 SALES_MEASURES = schema(

@@ -12,7 +12,8 @@ from tillmere.sources.landing import append_dated
 DIALECT = {"header": True, "escape": '"'}
 
 # Fields bind by position, so a file whose header differs from the schema must fail, not be misread.
-READ_OPTIONS = {**DIALECT, "enforceSchema": False}
+# Backups and other stray files are no part of a dataset, for a batch job or a stream.
+READ_OPTIONS = {**DIALECT, "enforceSchema": False, "pathGlobFilter": "*.csv"}
 
 # A file with line breaks inside its fields cannot be split, so no written file grows beyond one task.
 ROWS_PER_FILE = 1_000_000
@@ -25,7 +26,7 @@ WRITE_OPTIONS = {
 
 
 def read_csv(spark: SparkSession, path: str, columns: StructType, multiline: bool = True) -> DataFrame:
-    """Every record of a folder as text, with null for empty fields. A wrong header fails the read.
+    """Every record of a folder's `.csv` files as text, with null for empty fields. A wrong header fails the read.
 
     Turn `multiline` off for very large files without line breaks in their fields: Spark can then
     split each file among many tasks.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tillmere.functions import records
-from tillmere.functions.columns import computed_once
+from tillmere.functions.columns import computed_once, with_columns
 from tillmere.functions.text import unescape_path
 from tillmere.schemas import EVENT_FIELDS, ORDER_FIELDS, ORDERS, TEXT, schema
 from tillmere.session import task_slots
@@ -102,12 +102,12 @@ ANY_EVENT_FILES = DatedFiles("web_events", ("jsonl", "json"))
 
 
 def screen_order_files(spark: SparkSession, zone: str) -> Screened:
-    """Read a zone's order files, setting aside those with a wrong header and all ragged records."""
+    """Parse a zone's order files once, setting aside those with a wrong header and all ragged records."""
     names = ORDER_FILES.names(spark, zone)
     headers = run_file_task(names, file_tasks.header, [zone], schema(source_file=TEXT, text=TEXT))
     wrong = materialize(headers.where(f"{records.header_status('text', ORDER_FIELDS)} NOT IN ('ok', 'empty')"))
     lines = _order_records(spark, zone, spark.read).join(wrong.select("source_file"), "source_file", "left_anti")
-    return _screened_orders(lines, wrong)
+    return _screened_orders(materialize(lines), wrong)
 
 
 def screen_order_stream(spark: SparkSession, zone: str, reader: DataStreamReader) -> Screened:
@@ -136,9 +136,14 @@ def _screened_orders(lines: DataFrame, wrong_headers: DataFrame) -> Screened:
     )
 
 
-def screen_event_lines(lines: DataFrame) -> Screened:
-    """Parse event lines with one schema for all event types, setting aside the malformed ones."""
+def screen_event_lines(lines: DataFrame, parse_once: bool = False) -> Screened:
+    """Parse event lines with one schema for all event types, setting aside the malformed ones.
+
+    `parse_once` stores the parsed lines, for a caller that reads both results.
+    """
     parsed = computed_once(lines, event=records.json_object("text", EVENT_FIELDS))
+    if parse_once:
+        parsed = materialize(with_columns(parsed, text="if(event IS NULL, text, NULL)"))
     return Screened(
         parsed.where("event IS NOT NULL").selectExpr(*(f"event.{name}" for name in EVENT_FIELDS), *_ORIGIN),
         parsed.where("event IS NULL").selectExpr("source_file", "'malformed_line' AS reason", "text"),

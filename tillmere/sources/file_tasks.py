@@ -8,6 +8,8 @@ value and must import nothing else from this package.
 import hashlib
 import io
 import posixpath
+import re
+import uuid
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import suppress
@@ -19,6 +21,10 @@ from pyarrow import fs
 CHUNK_BYTES = 4 << 20
 RESULT_BATCH_ROWS = 10_000
 
+# A folder of this name holds the files of a landing that is still under way. They are no part of the tree yet.
+STAGING_PREFIX = "_landing-"
+_STAGING_FOLDER = re.compile(f"{STAGING_PREFIX}[0-9a-f]{{32}}")
+
 
 class Tree:
     """The files under one root URI, addressed by their literal relative paths."""
@@ -30,9 +36,14 @@ class Tree:
     def children(self, folder: str) -> list[fs.FileInfo]:
         return self.file_system.get_file_info(fs.FileSelector(f"{self.root}/{folder}"))
 
-    def size(self, path: str) -> int | None:
+    def stat(self, path: str) -> tuple[int | None, int | None]:
+        """A file's size and time of modification in nanoseconds; None twice if there is no such file."""
         info = self.file_system.get_file_info(f"{self.root}/{path}")
-        return info.size if info.is_file else None
+        return (info.size, info.mtime_ns) if info.is_file else (None, None)
+
+    def move(self, path: str, new_path: str) -> None:
+        self.file_system.create_dir(posixpath.dirname(f"{self.root}/{new_path}"))
+        self.file_system.move(f"{self.root}/{path}", f"{self.root}/{new_path}")
 
     def open(self, path: str) -> pa.NativeFile:
         return self.file_system.open_input_stream(f"{self.root}/{path}", compression=None)
@@ -96,7 +107,7 @@ def walk(tree: Tree, relative_path: str, folder_budget: int) -> Iterator[dict]:
             path = posixpath.join(folder, child.base_name)
             if child.is_file:
                 yield {"relative_path": path, "size": child.size}
-            elif child.type == fs.FileType.Directory:
+            elif child.type == fs.FileType.Directory and not _STAGING_FOLDER.fullmatch(child.base_name):
                 waiting.append(path)
     yield from ({"relative_path": folder} for folder in waiting)
 
@@ -105,24 +116,68 @@ def upload(target: Tree, relative_path: str, file_bytes: bytes, upload_count: in
     yield {**_stored(target, relative_path, [file_bytes], "uploaded"), "upload_count": upload_count}
 
 
-def copy(source: Tree, target: Tree, relative_path: str) -> Iterator[dict]:
-    yield _stored(target, relative_path, source.chunks(relative_path), "copied")
+def copy(source: Tree, target: Tree, relative_path: str, status: str = "copied") -> Iterator[dict]:
+    try:
+        _, modified = source.stat(relative_path)
+    except OSError as error:
+        yield _failed(relative_path, error)
+    else:
+        yield {**_stored(target, relative_path, source.chunks(relative_path), status), "source_modified": modified}
+
+
+def sync(
+    source: Tree,
+    target: Tree,
+    relative_path: str,
+    size: int | None,
+    sha256: str | None,
+    source_modified: int | None,
+    target_modified: int | None,
+) -> Iterator[dict]:
+    """Copy a file unless the target has the same bytes. The other values are its outcome in the run before.
 
+    Files of different sizes are not compared, and a side is read only if its size or time has changed since.
+    """
+
+    def fingerprint(tree: Tree, now: tuple, modified: int | None) -> dict:
+        untouched = modified is not None and now == (size, modified)
+        return {"size": size, "sha256": sha256} if untouched else tree.fingerprint(relative_path)
 
-def sync(source: Tree, target: Tree, relative_path: str) -> Iterator[dict]:
-    """Copy a file unless the target has the same bytes. Files of different sizes are not compared."""
     try:
-        size = target.size(relative_path)
-        if size == source.size(relative_path):
-            present = target.fingerprint(relative_path)
-            if present == source.fingerprint(relative_path):
-                yield {"relative_path": relative_path, "status": "unchanged", **present}
+        wanted, present = source.stat(relative_path), target.stat(relative_path)
+        if wanted[0] == present[0]:
+            found = fingerprint(target, present, target_modified)
+            if found == fingerprint(source, wanted, source_modified):
+                times = {"source_modified": wanted[1], "target_modified": present[1]}
+                yield {"relative_path": relative_path, "status": "unchanged", **found, **times}
                 return
     except OSError as error:
         yield _failed(relative_path, error)
         return
-    status = "added" if size is None else "replaced"
-    yield _stored(target, relative_path, source.chunks(relative_path), status)
+    yield from copy(source, target, relative_path, "added" if present[0] is None else "replaced")
+
+
+def make_way(tree: Tree, relative_path: str) -> Iterator[dict]:
+    """Free a path for a folder. A file that lies there is kept beside it under a hidden name."""
+    if tree.stat(relative_path)[0] is not None:
+        folder, name = posixpath.split(relative_path)
+        tree.move(relative_path, posixpath.join(folder, f".superseded-{uuid.uuid4().hex}", name))
+        yield {"relative_path": relative_path}
+
+
+def land(tree: Tree, staging: str, folder: str) -> Iterator[dict]:
+    """Move the finished files of one staged folder to the same folder of the tree."""
+    for child in tree.children(f"{staging}/{folder}"):
+        if not child.base_name.startswith("."):
+            tree.move(f"{staging}/{folder}/{child.base_name}", f"{folder}/{child.base_name}")
+            yield {"relative_path": f"{folder}/{child.base_name}"}
+
+
+def publish_parts(source: Tree, target: Tree, relative_path: str) -> Iterator[dict]:
+    """Store the part files of a written folder, in order, as one file."""
+    parts = sorted(child.base_name for child in source.children("") if child.base_name.startswith("part-"))
+    target.store(relative_path, (chunk for part in parts for chunk in source.chunks(part)))
+    yield {"relative_path": relative_path}
 
 
 def checksum(tree: Tree, source_file: str) -> Iterator[dict]:
@@ -147,7 +202,8 @@ def header_lookup(root: str) -> Callable[[pa.Array], pa.Array]:
 def _stored(target: Tree, path: str, chunks: Iterable[bytes], status: str) -> dict:
     try:
         target.store(path, chunks)
-        return {"relative_path": path, "status": status, **target.fingerprint(path)}
+        _, modified = target.stat(path)
+        return {"relative_path": path, "status": status, "target_modified": modified, **target.fingerprint(path)}
     except (OSError, pa.ArrowInvalid) as error:
         return _failed(path, error)
 

@@ -20,8 +20,10 @@ FOLDERS_PER_WALK = 32
 FILES_PER_TASK = 2_000
 BYTES_PER_TASK = 1 << 30
 
-LISTING = schema(relative_path=TEXT, size=LONG)
+PATHS = schema(relative_path=TEXT)
+LISTING = schema(PATHS, size=LONG)
 OUTCOMES = schema(LISTING, sha256=TEXT, status=TEXT, error=TEXT)
+COPY_OUTCOMES = schema(OUTCOMES, source_modified=LONG, target_modified=LONG)
 
 
 def run_file_task(rows: DataFrame, task: Callable, roots: list[str], results: StructType) -> DataFrame:
@@ -58,17 +60,35 @@ def file_inventory(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def copy_files(spark: SparkSession, source: str, target: str, only_changed: bool = False) -> DataFrame:
-    """A plan that copies a tree byte for byte and gives the `OUTCOMES`. Store it to run it once.
+def copy_files(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """A plan that copies a tree byte for byte and gives the `COPY_OUTCOMES`. Store it to run it once.
 
-    Other files in the target stay. With `only_changed`, a file whose bytes are already there is left
-    as it is.
+    Other files in the target stay.
     """
     files = list_files(spark, source)
+    work = files.select("relative_path").repartition(_copy_tasks(files), "relative_path")
+    return run_file_task(work, file_tasks.copy, [source, target], COPY_OUTCOMES)
+
+
+def sync_files(source: str, target: str, earlier: DataFrame) -> DataFrame:
+    """Like `copy_files`, but files whose bytes are already there stay. The `earlier` outcomes spare reading them."""
+    files = list_files(earlier.sparkSession, source)
+    run_file_task(_folders(files, "relative_path"), file_tasks.make_way, [target], PATHS).count()
+    known = earlier.select("relative_path", "size", "sha256", "source_modified", "target_modified")
+    work = materialize(files.select("relative_path").join(known, "relative_path", "left"))
+    work = work.repartition(_copy_tasks(files), "relative_path")
+    return run_file_task(work, file_tasks.sync, [source, target], COPY_OUTCOMES)
+
+
+def _copy_tasks(files: DataFrame) -> int:
     count, size = files.selectExpr("count(*)", "coalesce(sum(size), 0)").first()
-    tasks = max(task_slots(spark), count // FILES_PER_TASK, min(count, size // BYTES_PER_TASK))
-    work = files.select("relative_path").repartition(tasks, "relative_path")
-    return run_file_task(work, file_tasks.sync if only_changed else file_tasks.copy, [source, target], OUTCOMES)
+    return max(task_slots(files.sparkSession), count // FILES_PER_TASK, min(count, size // BYTES_PER_TASK))
+
+
+def _folders(files: DataFrame, path: str) -> DataFrame:
+    """Every folder on the way to some file."""
+    depths = files.selectExpr(path, f"posexplode(split({path}, '/')) AS (depth, segment)")
+    return depths.where("depth > 0").selectExpr(f"substring_index({path}, '/', depth) AS {path}").distinct()
 
 
 def latest_uploads(uploads: DataFrame) -> DataFrame:
@@ -82,12 +102,7 @@ def latest_uploads(uploads: DataFrame) -> DataFrame:
         .groupBy("file_path")
         .agg(*named(upload_id="max(struct(uploaded_at, upload_id)).upload_id", upload_count="count(*)"))
     )
-    folders = (
-        paths.selectExpr("file_path", "posexplode(split(file_path, '/')) AS (depth, segment)")
-        .selectExpr("substring_index(file_path, '/', depth) AS file_path")
-        .distinct()
-    )
-    chosen = paths.join(folders, "file_path", "left_anti").drop("file_path")
+    chosen = paths.join(_folders(paths, "file_path"), "file_path", "left_anti").drop("file_path")
     counts = uploads.select("upload_id").join(chosen, "upload_id", "left").fillna(0, ["upload_count"])
     # Most uploads are the only one to their path. Joining just the others usually spares the bytes a shuffle.
     counted = uploads.join(materialize(counts.where("upload_count <> 1")), "upload_id", "left")

@@ -3,34 +3,40 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillmere.functions.columns import named
 from tillmere.schemas import LONG, TEXT, schema
-from tillmere.sources import storage
+from tillmere.sources import file_tasks, storage
+from tillmere.sources.file_tree import PATHS, run_file_task
 from tillmere.sources.landing import append_dated
+from tillmere.sources.scratch import scratch_folder, scratch_scope
 from tillmere.sources.tables import no_rows
 
-SINGLE_FILE_ROWS = 1_000_000
-
-# Sorting by these columns puts the rows of an export back in the order of its files and lines.
-FILE_ORDER = ("part_name", "block_start", "line_number")
+EXPORT_FILE = "part-00000.json"
 
 _TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
-def export_json(rows: DataFrame, path: str, order: Sequence[str], file_rows: int = SINGLE_FILE_ROWS) -> None:
-    """Replace a folder with sorted JSON Lines, leaving out null fields.
+def export_json(rows: DataFrame, path: str, order: Sequence[str]) -> None:
+    """Make a folder hold one sorted JSON Lines file, leaving out null fields. This is meant for aggregates.
 
-    Up to `file_rows` rows make one file. More are written by many tasks, as parts whose names continue
-    the order. The rows are read twice, so pass stored ones.
+    The file is renamed over its earlier version, so a polling reader gets the old rows or the new.
     """
-    parts = max(1, -(-rows.count() // file_rows))
-    ordered = rows.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-    ordered.write.options(**_TIMES, ignoreNullFields=True).json(path, mode="overwrite")
+    spark = rows.sparkSession
+    if others := [name for name in storage.names_in(spark, path) if name.startswith("part-") and name != EXPORT_FILE]:
+        raise FileExistsError(f"{path} holds {others[0]}, which readers would take for a part of the export.")
+    writer = rows.repartition(1).sortWithinPartitions(*order).write.options(**_TIMES, ignoreNullFields=True)
+    with scratch_scope():
+        staged = scratch_folder(spark, "export")
+        writer.json(staged, mode="append")
+        work = spark.range(1, numPartitions=1).selectExpr(f"'{EXPORT_FILE}' AS relative_path")
+        run_file_task(work, file_tasks.publish_parts, [staged, path], PATHS).count()
 
 
 def read_json_parts(spark: SparkSession, path: str, columns: StructType) -> DataFrame:
-    """The rows of an export's `part-*` files, with the `FILE_ORDER` columns.
+    """The rows of an export's `part-*` files, with each one's `part_name`, `block_start` and `line_number`.
 
     Blank lines are skipped and malformed JSON fails the read. A missing folder has no rows.
     """
@@ -47,5 +53,16 @@ def read_json_parts(spark: SparkSession, path: str, columns: StructType) -> Data
     )
 
 
+def with_row_positions(rows: DataFrame) -> DataFrame:
+    """Add to `read_json_parts` a `row_position` from 1, by file name and line, without moving any row.
+
+    Line numbers are consecutive within a block of a file, so one row for each block tells where its lines belong.
+    """
+    block = ["part_name", "block_start"]
+    blocks = rows.groupBy(*block).agg(*named(lines="count(*)", last_line="max(line_number)"))
+    shifts = blocks.selectExpr(*block, f"sum(lines) OVER (ORDER BY {', '.join(block)}) - last_line AS shift")
+    return rows.join(F.broadcast(shifts), block).selectExpr(*rows.columns, "line_number + shift AS row_position")
+
+
 def append_dated_json(rows: DataFrame, path: str, columns: StructType, day: str) -> None:
     append_dated(rows, path, columns, day, format="json")

@@ -1,25 +1,39 @@
 """Adding files to zero-padded `year=/month=/day=` folders."""
 
-import secrets
+import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql.types import StructType
 
-from tillmere.functions.columns import with_columns
+from tillmere.functions.columns import named, with_columns
 from tillmere.functions.times import date_folders
 from tillmere.schemas import DATE_FOLDERS
-from tillmere.session import scoped_settings
-from tillmere.sources.tables import SPREAD_WRITES, gathered_by
+from tillmere.session import scoped_settings, task_slots
+from tillmere.sources import file_tasks, storage
+from tillmere.sources.file_tree import FOLDERS_PER_WALK, PATHS, run_file_task
+from tillmere.sources.tables import NULL_PARTITION, SPREAD_WRITES, gathered_by
+
+_FOLDER = " || '/' || ".join(f"'{name}=' || coalesce({name}, '{NULL_PARTITION}')" for name in DATE_FOLDERS)
 
 
 def append_dated(rows: DataFrame, path: str, columns: StructType, day: str, **options: object) -> None:
     """Add rows as new files in the folders of the date expression `day`, leaving earlier files alone.
 
-    A folder tree takes one such write at a time.
+    Any number of landings may overlap, because each writes to a hidden folder of its own before the executors
+    move its files into place. One that is killed leaves no partial file in sight, though it may leave whole ones.
     """
+    spark, staging, written = rows.sparkSession, f"{file_tasks.STAGING_PREFIX}{uuid.uuid4().hex}", Observation()
     dated = with_columns(rows, **date_folders(day)).selectExpr(*columns.names, *DATE_FOLDERS)
-    # Under the default attempt number, this write would also commit whatever a killed one left pending.
-    own_attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbelow(1 << 30)}
-    with scoped_settings(rows.sparkSession, SPREAD_WRITES):
-        writer = gathered_by(dated, DATE_FOLDERS).write.partitionBy(*DATE_FOLDERS)
-        writer.save(path, mode="append", **options, **own_attempt)
+    dated = gathered_by(dated, DATE_FOLDERS).observe(written, *named(folders=f"collect_set({_FOLDER})"))
+    own_folder = storage.TemporaryFolder(spark, f"{path}/{staging}")
+    try:
+        with scoped_settings(spark, SPREAD_WRITES):
+            dated.write.partitionBy(*DATE_FOLDERS).save(f"{path}/{staging}", mode="append", **options)
+        if folders := written.get["folders"]:
+            tasks = min(-(-len(folders) // FOLDERS_PER_WALK), task_slots(spark))
+            work = spark.range(len(folders), numPartitions=tasks).selectExpr(
+                f"'{staging}' AS staging", f"split('{','.join(folders)}', ',')[id] AS folder"
+            )
+            run_file_task(work, file_tasks.land, [path], PATHS).count()
+    finally:
+        own_folder.remove()

@@ -39,10 +39,7 @@ def revise(spark: SparkSession, table: Table, change: Change, revision: str | No
 
 def finish_revision(spark: SparkSession, table: Table) -> str | None:
     """Complete the last staged revision if it was interrupted, and return its name."""
-    try:
-        note = json.loads(storage.read_note(spark, _beside(table, "staged")) or "")
-    except json.JSONDecodeError:
-        # The table is not touched before the note is whole, so without one there is nothing to do.
+    if not (note := _staged_note(spark, table)):
         return None
     if storage.read_note(spark, _beside(table, "published")) != note["revision"]:
         table.replace_partitions(_staged_rows(table).read(spark), note["partitions"])
@@ -51,6 +48,15 @@ def finish_revision(spark: SparkSession, table: Table) -> str | None:
     return note["revision"]
 
 
+def published_revision(spark: SparkSession, table: Table) -> str | None:
+    """The name of the last revision, for a reader. It is an error if that revision is half done."""
+    if not (note := _staged_note(spark, table)):
+        return None
+    if storage.read_note(spark, _beside(table, "published")) != note["revision"]:
+        raise RuntimeError(f"{table.path} has an unfinished revision. Run the job that writes it to the end.")
+    return note["revision"]
+
+
 def merge_rows(
     table: Table, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], revision: str | None = None
 ) -> None:
@@ -67,6 +73,15 @@ def merge_rows(
     revise(changes.sparkSession, table, change, revision)
 
 
+def _staged_note(spark: SparkSession, table: Table) -> dict | None:
+    try:
+        return json.loads(storage.read_note(spark, _beside(table, "staged")) or "")
+    except json.JSONDecodeError:
+        # The table is not touched before the note is whole, so the revision published before still stands.
+        published = storage.read_note(spark, _beside(table, "published"))
+        return {"revision": published} if published else None
+
+
 def _beside(table: Table, name: str) -> str:
     return f"{table.path}.revision/{name}"
 

@@ -25,6 +25,13 @@ def total_size(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders in a folder that has few; none if it does not exist."""
+    file_system, location = _locate(spark, folder)
+    children = file_system.listStatus(location) if file_system.exists(location) else ()
+    return [child.getPath().getName() for child in children]
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)

@@ -51,22 +51,30 @@ class Table:
     def exists(self, spark: SparkSession) -> bool:
         return storage.exists(spark, self.path)
 
+    def is_whole(self, spark: SparkSession) -> bool:
+        return self.exists(spark) and not self._is_being_replaced(spark)
+
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows. It is an error if the table was never written, or is half replaced and would look empty."""
-        if storage.exists(spark, f"{self.path}/_temporary"):
+        if self._is_being_replaced(spark):
             raise RuntimeError(f"{self.path} has an unfinished write. Run the job that builds it to the end.")
         return self._scan(spark, [self.path])
 
     def read_or_empty(self, spark: SparkSession) -> DataFrame:
         return self.read(spark) if self.exists(spark) else no_rows(spark, self.schema)
 
+    def partitions(self, spark: SparkSession) -> set[str]:
+        """The partitions that have a folder."""
+        prefix = f"{self.partition_by[0]}="
+        return {name.removeprefix(prefix) for name in storage.names_in(spark, self.path) if name.startswith(prefix)}
+
     def read_partitions(self, spark: SparkSession, partitions: Collection[str]) -> DataFrame:
-        """The rows of some partitions, without even listing the others.
+        """The rows of some partitions, without listing the files of the others.
 
         Not for a table that Spark's streaming file sink writes, where only the log at the root says
         which files count.
         """
-        folders = [folder for folder in map(self._folder, partitions) if storage.exists(spark, folder)]
+        folders = sorted(map(self._folder, self.partitions(spark).intersection(partitions)))
         return self._scan(spark, folders, basePath=self.path) if folders else no_rows(spark, self.schema)
 
     def replace(self, rows: DataFrame, gather: bool = True) -> None:
@@ -81,7 +89,7 @@ class Table:
         stamped = rows.withColumns({name: F.lit(value) for name, value in fixed.items()})
         laid_out = self._laid_out(stamped, [name for name in self.partition_by if name not in fixed])
         written = Observation()
-        observed = laid_out.observe(written, *named(names=f"collect_set({self._partition})"))
+        observed = laid_out.observe(written, *named(names=f"collect_set({self.partition_name})"))
         self._overwrite(observed, "dynamic")
         return set(written.get["names"])
 
@@ -95,17 +103,21 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that `rows` belong in: at most one for each calendar day or bucket."""
-        return {name for (name,) in rows.selectExpr(self._partition).distinct().collect()}
+        return {name for (name,) in rows.selectExpr(self.partition_name).distinct().collect()}
 
     def within(self, partitions: Collection[str]) -> str:
         """A filter for `partitions`, by which Spark skips all other folders."""
         names = ", ".join(f"'{name}'" for name in sorted(partitions))
-        return f"{self._partition} IN ({names})" if partitions else "false"
+        return f"{self.partition_name} IN ({names})" if partitions else "false"
 
     @property
-    def _partition(self) -> str:
+    def partition_name(self) -> str:
+        """An expression for the partition that a row belongs in."""
         return f"coalesce(CAST({self.partition_by[0]} AS STRING), '{NULL_PARTITION}')"
 
+    def _is_being_replaced(self, spark: SparkSession) -> bool:
+        return storage.exists(spark, f"{self.path}/_temporary")
+
     def _folder(self, partition: str) -> str:
         return f"{self.path}/{self.partition_by[0]}={partition}"
 

@@ -5,5 +5,6 @@ and stops; with it, the query keeps looking for new files at that interval.
 
 A late row always counts, as it would in a full rebuild, so no stream has a watermark. What a stream must
 remember is therefore kept in Parquet tables, not in a state store that could never forget anything.
+An arrival appends its changes to those tables, and the stream compacts them from time to time.
 Files are taken to be immutable once they have landed.
 """

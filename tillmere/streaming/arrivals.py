@@ -18,6 +18,7 @@ from tillmere.sources.deliveries import (
     screen_event_lines,
     screen_order_stream,
 )
+from tillmere.sources.journal import Journal
 from tillmere.sources.scratch import PARQUET_TIMES, scratch_scope
 from tillmere.sources.tables import SPREAD_WRITES, Table, gathered_by, listing_settings
 
@@ -52,7 +53,7 @@ def order_stream(spark: SparkSession, lake: Lake) -> DataFrame:
         return screened_order_stream(spark, lake).rows.selectExpr(*ORDERS.names)
     folder = f"{lake.bronze_files}/orders"
     reader = file_stream(spark, folder).schema(ORDERS).options(**csv_files.READ_OPTIONS)
-    return reader.csv(folder, multiLine=lake.multiline_csv, recursiveFileLookup=True, pathGlobFilter="*.csv")
+    return reader.csv(folder, multiLine=lake.multiline_csv, recursiveFileLookup=True)
 
 
 def event_line_stream(spark: SparkSession, lake: Lake, files: DatedFiles = EVENT_FILES) -> DataFrame:
@@ -80,18 +81,22 @@ def append_to(table: Table, stream: DataFrame, checkpoint: str, every: str | Non
 
 
 def for_each_arrival(
-    stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str, every: str | None
+    lake: Lake, name: str, stream: DataFrame, apply: Callable[[DataFrame, int], None], every: str | None, *own: Journal
 ) -> StreamingQuery:
-    """Start a query that hands each arrival and its batch number to `apply`.
+    """Start a query that hands each arrival and its batch number to `apply`, and now and then compacts its journals.
 
     After a stop Spark repeats the last arrival under the same number, which `apply` must survive.
     """
 
     def apply_in_scope(rows: DataFrame, batch: int) -> None:
         with scratch_scope():
+            if batch and batch % lake.compact_every == 0:
+                for journal in own:
+                    journal.compact(rows.sparkSession, before=batch)
             apply(rows, batch)
 
-    return _start(stream.sparkSession, stream.writeStream.foreachBatch(apply_in_scope), checkpoint, every)
+    writer = stream.writeStream.foreachBatch(apply_in_scope)
+    return _start(stream.sparkSession, writer, lake.stream_checkpoint(name), every)
 
 
 def catch_up(spark: SparkSession, lake: Lake, *followers: Follower) -> None:

@@ -1,5 +1,7 @@
 """Ingesting landed event files and keeping hourly traffic current."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,53 +10,48 @@ from tillmere.functions.times import utc_date, utc_hour
 from tillmere.functions.typed import read_time
 from tillmere.lake import Lake
 from tillmere.operators.events import with_event_time
-from tillmere.operators.keyed import join_with_nulls
-from tillmere.schemas import EVENT_FIELDS
 from tillmere.sources.deliveries import screen_event_lines
 from tillmere.sources.scratch import materialize
 from tillmere.streaming.arrivals import event_line_stream, event_stream, for_each_arrival
+from tillmere.streaming.ledgers import record_first_seen
+
+_TRAFFIC_GROUP = ("event_date", "hour", "event_type", "device")
 
 
 def follow_events(spark: SparkSession, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Store each distinct event once, however far apart its copies land, and quarantine malformed lines."""
-    return for_each_arrival(
-        event_line_stream(spark, lake),
-        lambda lines, batch: ingest_event_lines(lake, lines, batch),
-        lake.stream_checkpoint("events"),
-        every,
-    )
+    lines = event_line_stream(spark, lake)
+    return for_each_arrival(lake, "events", lines, partial(ingest_event_lines, lake), every, lake.live_events)
 
 
 def ingest_event_lines(lake: Lake, lines: DataFrame, batch: int) -> None:
-    """Copies of an event share its date, so only the stored dates of the arrival are searched."""
-    table = lake.live_events
-    events, malformed = screen_event_lines(lines)
+    """Copies of an event share its date and id, so only those parts of the stored events are searched."""
+    events, malformed = screen_event_lines(lines, parse_once=True)
     lake.live_event_quarantine.replace_folders(malformed, batch=batch)
-    distinct = events.selectExpr(*EVENT_FIELDS).distinct()
-    arrived = materialize(with_columns(distinct, event_date=utc_date(read_time("event_timestamp"))))
-    stored = table.read_partitions(lines.sparkSession, table.partitions_of(arrived))
-    earlier = stored.where(f"batch < {batch}").selectExpr(*EVENT_FIELDS)
-    table.replace_folders(join_with_nulls(arrived, earlier, EVENT_FIELDS, "left_anti"), batch=batch)
+    dated = with_columns(events, event_date=utc_date(read_time("event_timestamp")))
+    record_first_seen(lake.live_events, dated, batch, rising="event_id")
 
 
 def follow_hourly_traffic(spark: SparkSession, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Keep exact counts of rows, events and sessions for each UTC hour, event type and device."""
-    return for_each_arrival(
-        with_event_time(event_stream(spark, lake)).where("event_time IS NOT NULL"),
-        lambda events, batch: refresh_hourly_traffic(lake, events, batch),
-        lake.stream_checkpoint("hourly_traffic"),
-        every,
-    )
+    events = with_event_time(event_stream(spark, lake)).where("event_time IS NOT NULL")
+    journals = lake.traffic_ledger, lake.hourly_traffic
+    return for_each_arrival(lake, "hourly_traffic", events, partial(add_to_hourly_traffic, lake), every, *journals)
 
 
-def refresh_hourly_traffic(lake: Lake, timed_events: DataFrame, batch: int) -> None:
-    """Distinct counts cannot be added up, so the ids go to a ledger and the touched days are recounted."""
-    ledger = lake.traffic_ledger
-    placed = with_columns(timed_events, hour_start=utc_hour("event_time"), event_date=utc_date("event_time"))
-    days = ledger.replace_folders(placed, batch=batch)
-    counts = named(
-        row_count="count(*)", event_count="count(DISTINCT event_id)", session_count="count(DISTINCT session_id)"
+def add_to_hourly_traffic(lake: Lake, timed_events: DataFrame, batch: int) -> None:
+    """An id adds to the distinct count of its hour only in the arrival that first has it there."""
+    placed = with_columns(
+        timed_events, hour=f"unix_seconds({utc_hour('event_time')})", event_date=utc_date("event_time")
+    )
+    placed = materialize(placed.select(*_TRAFFIC_GROUP, "event_id", "session_id"))
+    ids = placed.selectExpr(*_TRAFFIC_GROUP, "stack(2, false, event_id, true, session_id) AS (is_session, id)")
+    new = record_first_seen(lake.traffic_ledger, ids.where("id IS NOT NULL"), batch, rising="hour")
+    gains = placed.unionByName(new, allowMissingColumns=True).groupBy(*_TRAFFIC_GROUP).agg(
+        *named(
+            row_count="count_if(id IS NULL)",
+            event_count="count_if(NOT is_session)",
+            session_count="count_if(is_session)",
+        )
     )
-    touched = ledger.read_partitions(timed_events.sparkSession, days)
-    hours = touched.groupBy("event_date", "hour_start", "event_type", "device").agg(*counts)
-    lake.hourly_traffic.replace_folders(hours)
+    lake.hourly_traffic.append(with_columns(gains, hour_start="timestamp_seconds(hour)"), batch)

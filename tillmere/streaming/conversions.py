@@ -1,6 +1,7 @@
 """Matching the stream of cart additions with the stream of orders."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -10,8 +11,9 @@ from tillmere.functions.times import shifted, utc_date
 from tillmere.lake import Lake
 from tillmere.operators.as_of import as_of_join
 from tillmere.operators.events import with_event_time
-from tillmere.operators.keyed import per_key
+from tillmere.operators.keyed import may_match, per_key
 from tillmere.operators.validation import accepted_lines, timed_lines
+from tillmere.sources.scratch import materialize
 from tillmere.streaming.arrivals import event_stream, for_each_arrival, order_stream
 
 CONVERSION_WINDOW = timedelta(minutes=60)
@@ -23,7 +25,8 @@ def follow_conversions(spark: SparkSession, lake: Lake, every: str | None = None
     """Keep a table of the cart additions that the customer ordered within the hour.
 
     Either side may land first, by any delay. A stream-to-stream join would have to hold both streams in
-    state for ever, so both go to a ledger by day and the days that an arrival touches are matched again.
+    state for ever, so both go to a ledger by day and only the customers and products of an arrival are
+    matched again.
     """
     additions = (
         with_event_time(event_stream(spark, lake).where("event_type = 'add_to_cart'"))
@@ -35,12 +38,8 @@ def follow_conversions(spark: SparkSession, lake: Lake, every: str | None = None
     lines = timed_lines(accepted_lines(order_stream(spark, lake).where("product_id IS NOT NULL"))).selectExpr(
         "false AS is_addition", "order_id AS record_id", "customer_id", "product_id", "order_timestamp AS happened_at"
     )
-    return for_each_arrival(
-        additions.unionByName(lines),
-        lambda rows, batch: refresh_conversions(lake, rows, batch),
-        lake.stream_checkpoint("conversions"),
-        every,
-    )
+    match, journals = partial(refresh_conversions, lake), (lake.cart_ledger, lake.cart_conversions)
+    return for_each_arrival(lake, "conversions", additions.unionByName(lines), match, every, *journals)
 
 
 def refresh_conversions(lake: Lake, arrival: DataFrame, batch: int) -> None:
@@ -48,13 +47,14 @@ def refresh_conversions(lake: Lake, arrival: DataFrame, batch: int) -> None:
     # A line just after midnight is also filed under the day before, whose last additions it can convert.
     earliest_addition = f"if(is_addition, happened_at, {shifted('happened_at', -CONVERSION_WINDOW)})"
     days = f"explode(array_distinct(array({utc_date('happened_at')}, {utc_date(earliest_addition)})))"
-    touched = ledger.replace_folders(with_columns(arrival, day=days), batch=batch)
+    arrived = ledger.append(with_columns(arrival, day=days), batch)
 
-    entries = ledger.read_partitions(arrival.sparkSession, touched)
+    entries = ledger.entries(arrival.sparkSession, ledger.base.partitions_of(arrived))
+    entries = materialize(may_match(entries, arrived, _MATCH_KEYS))
     additions = entries.where("is_addition").select(*_MATCH_KEYS, *named(event_id="record_id", added_at="happened_at"))
     line_order = {"ordered_at": "happened_at", "order_id": "record_id"}
     lines = entries.where("NOT is_addition").select(*_MATCH_KEYS, *named(**line_order))
     relevant = lines.join(per_key(additions, _MATCH_KEYS), _MATCH_KEYS, "left_semi")
     matched = as_of_join(additions.distinct(), relevant, _MATCH_KEYS, "added_at", list(line_order), forward=True)
     converted = matched.where(f"nearest.ordered_at <= {shifted('added_at', CONVERSION_WINDOW)}")
-    lake.cart_conversions.replace_folders(converted.select("*", "nearest.*"))
+    lake.cart_conversions.append(converted.select("*", "nearest.*"), batch)

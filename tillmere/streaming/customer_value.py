@@ -1,65 +1,60 @@
 """Keeping every customer's lifetime value current as order files land."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillmere.functions.columns import hash_bucket, money, named, with_columns
 from tillmere.lake import Lake
-from tillmere.operators.enrichment import enrich_accepted
-from tillmere.operators.keyed import join_with_nulls, materialize_with_range
+from tillmere.operators.masters import copy_counts
 from tillmere.operators.validation import accepted_lines
+from tillmere.plans.amendments import amended_products
 from tillmere.plans.bronze import read_customers, read_products
-from tillmere.sources.revisions import merge_rows
+from tillmere.sources.scratch import materialize
 from tillmere.streaming.arrivals import for_each_arrival, order_stream
-
-_ACCOUNT = ["customer_id", "order_currency"]
-_ORDER = [*_ACCOUNT, "order_id"]
+from tillmere.streaming.ledgers import record_first_seen
 
 
 def follow_customer_value(spark: SparkSession, lake: Lake, every: str | None = None) -> StreamingQuery:
-    """Add each arrival to the totals of its customers. Earlier lines are never read again."""
-    return for_each_arrival(
-        order_stream(spark, lake),
-        lambda orders, batch: add_to_customer_value(lake, orders, batch),
-        lake.stream_checkpoint("customer_value"),
-        every,
+    """Add each arrival to the totals of its customers. Earlier lines and totals are never read again.
+
+    Of the masters only their repeated ids matter, which multiply lines. They are read once, at the start.
+    """
+    customer_copies = materialize(copy_counts(read_customers(spark, lake), "customer_id"))
+    product_copies = materialize(copy_counts(amended_products(lake, read_products(spark, lake)), "product_id"))
+    add = partial(add_to_customer_value, lake, customer_copies, product_copies)
+    journals = lake.counted_orders, lake.live_value
+    return for_each_arrival(lake, "customer_value", order_stream(spark, lake), add, every, *journals)
+
+
+def add_to_customer_value(
+    lake: Lake, customer_copies: DataFrame, product_copies: DataFrame, arrival: DataFrame, batch: int
+) -> None:
+    lines = _multiplied(
+        with_columns(accepted_lines(arrival), units_sold="quantity", lifetime_value="line_total"),
+        product_copies,
+        "product_id",
     )
-
-
-def add_to_customer_value(lake: Lake, arrival: DataFrame, batch: int) -> None:
-    spark = arrival.sparkSession
-    lines = enrich_accepted(accepted_lines(arrival), read_customers(spark, lake), read_products(spark, lake))
-    by_order = lines.groupBy(*_ORDER).agg(
+    by_order = lines.groupBy("customer_id", "order_currency", "order_id").agg(
         *named(
-            units_sold="sum(quantity)",
-            lifetime_value="sum(line_total)",
+            order_count="0L",
+            units_sold="sum(units_sold)",
+            lifetime_value="sum(lifetime_value)",
             first_order_at="min(order_timestamp)",
             last_order_at="max(order_timestamp)",
         )
     )
-    orders, in_range = materialize_with_range(by_order, "order_id")
-    first_seen = _record_new_orders(lake, orders, in_range, batch).selectExpr(*_ACCOUNT, "1L AS order_count")
-    gains = orders.drop("order_id").unionByName(first_seen, allowMissingColumns=True)
-    gains = with_columns(gains, bucket=hash_bucket("customer_id", lake.key_buckets))
-    merge_rows(lake.live_value, gains, _add_up, revision=f"batch-{batch}")
-
-
-def _record_new_orders(lake: Lake, orders: DataFrame, in_range: Column, batch: int) -> DataFrame:
-    """The orders that no earlier arrival had a line of. They are stored, so that each counts once."""
-    spark, counted = orders.sparkSession, lake.counted_orders
-    identified = orders.where("order_id IS NOT NULL").select(*_ORDER)
-    earlier = counted.read_or_empty(spark).where(f"batch < {batch}").where(in_range)
-    counted.replace_folders(join_with_nulls(identified, earlier, _ORDER, "left_anti"), batch=batch)
-    return counted.read(spark).where(f"batch = {batch}")
-
-
-def _add_up(parts: DataFrame) -> DataFrame:
-    return parts.groupBy(*_ACCOUNT, "bucket").agg(
-        *named(
-            order_count="coalesce(sum(order_count), 0)",
-            units_sold="sum(units_sold)",
-            lifetime_value=money("sum(lifetime_value)"),
-            first_order_at="min(first_order_at)",
-            last_order_at="max(last_order_at)",
-        )
+    orders = materialize(with_columns(by_order, bucket=hash_bucket("customer_id", lake.key_buckets)))
+    new = record_first_seen(lake.counted_orders, orders.where("order_id IS NOT NULL"), batch, rising="order_id")
+    gains = orders.unionByName(with_columns(new, order_count="1L"), allowMissingColumns=True).drop("order_id")
+    # Customers are joined last, when even the guest account is down to one row for each currency.
+    lake.live_value.append(_multiplied(lake.live_value.fold(gains), customer_copies, "customer_id"), batch)
+
+
+def _multiplied(rows: DataFrame, copies: DataFrame, key: str) -> DataFrame:
+    return with_columns(
+        rows.join(copies, key, "left"),
+        units_sold="units_sold * coalesce(copies, 1)",
+        lifetime_value=money("lifetime_value * coalesce(copies, 1)"),
     )

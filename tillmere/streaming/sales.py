@@ -1,27 +1,32 @@
 """Keeping silver, the daily summary and the dashboard current as order files land."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillmere.functions.columns import with_columns
+from tillmere.functions.columns import named, with_columns
 from tillmere.functions.typed import read_time
 from tillmere.lake import Lake
 from tillmere.operators.enrichment import enrich_orders, with_order_date
-from tillmere.operators.summary import daily_sales_summary, stamp_processed_at
+from tillmere.operators.summary import MEAN_LINE, SALES_SUMS, SUMMARY_KEYS, stamp_processed_at
 from tillmere.operators.validation import flag_unknown_products, with_reasons
+from tillmere.plans.amendments import amended_customers, amended_products
 from tillmere.plans.bronze import read_customers, read_products
 from tillmere.plans.gold import export_summary
-from tillmere.plans.serving import publish_totals
-from tillmere.sources.scratch import materialize
+from tillmere.sources.scratch import materialize, materialize_measured
 from tillmere.streaming.arrivals import append_to, file_stream, for_each_arrival, order_stream, screened_order_stream
+from tillmere.streaming.ledgers import record_first_seen
 
 
 def follow_silver(spark: SparkSession, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Add the lines of each new order file to the live silver table, exactly once.
 
-    Restart a running stream after a master changes. Lines already stored keep their old attributes.
+    The masters are read once, so restart the stream after one changes. Stored lines keep their old attributes.
     """
-    lines = enrich_orders(order_stream(spark, lake), read_customers(spark, lake), read_products(spark, lake))
+    customers = materialize(amended_customers(lake, read_customers(spark, lake)))
+    products = materialize(amended_products(lake, read_products(spark, lake)))
+    lines = enrich_orders(order_stream(spark, lake), customers, products)
     return append_to(lake.live_orders, with_order_date(lines), lake.stream_checkpoint("silver"), every)
 
 
@@ -34,20 +39,24 @@ def follow_quarantine(spark: SparkSession, lake: Lake, every: str | None = None)
 def follow_gold(spark: SparkSession, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Follow live silver and keep the daily summary, its export and the headline totals in step with it."""
     silver = lake.live_orders
-    new_dates = file_stream(spark, silver.path).schema(silver.schema).parquet(silver.path).select("order_date")
-    return for_each_arrival(
-        new_dates, lambda rows, _: refresh_gold_dates(lake, rows), lake.stream_checkpoint("gold"), every
-    )
+    lines = file_stream(spark, silver.path).schema(silver.schema).parquet(silver.path)
+    journals = lake.summary_ledger, lake.sales_sums
+    return for_each_arrival(lake, "gold", lines, partial(add_to_gold, lake), every, *journals)
+
 
+def add_to_gold(lake: Lake, lines: DataFrame, batch: int) -> None:
+    """Add new silver lines to the sums of their groups and publish their dates. No earlier line is read."""
+    spark, gold = lines.sparkSession, lake.daily_sales_summary
+    by_order = lines.groupBy(*SUMMARY_KEYS, "order_id").agg(*named(**SALES_SUMS, priced_lines="count(line_total)"))
+    orders, found = materialize_measured(by_order, dates=f"collect_set({gold.partition_name})")
+    new = record_first_seen(lake.summary_ledger, orders.where("order_id IS NOT NULL"), batch, rising="order_id")
+    gains = with_columns(orders, order_count="0L").unionByName(with_columns(new, order_count="1L"), True)
+    lake.sales_sums.append(lake.sales_sums.fold(gains.drop("order_id")), batch)
 
-def refresh_gold_dates(lake: Lake, new_lines: DataFrame) -> None:
-    """Recompute whole dates, so an order split over arrivals counts once and a replay changes nothing."""
-    spark, silver, gold = new_lines.sparkSession, lake.live_orders, lake.daily_sales_summary
-    touched = silver.read(spark).where(silver.within(silver.partitions_of(new_lines)))
-    gold.replace_folders(stamp_processed_at(daily_sales_summary(touched)))
-    summary = materialize(gold.read(spark))
-    export_summary(lake, summary)
-    publish_totals(lake, summary)
+    mean = MEAN_LINE.format(sales="gross_sales", lines="priced_lines")
+    touched = with_columns(lake.sales_sums.read(spark, found["dates"]), avg_line_total=mean)
+    gold.replace_folders(stamp_processed_at(touched))
+    export_summary(lake, materialize(gold.read(spark)), with_totals=True)
 
 
 def follow_validation(spark: SparkSession, lake: Lake, every: str | None = None) -> StreamingQuery:
@@ -59,4 +68,4 @@ def follow_validation(spark: SparkSession, lake: Lake, every: str | None = None)
         lake.live_accepted.replace_folders(flagged.where("reasons IS NULL"), batch=batch)
         lake.live_rejected.replace_folders(flagged.where("reasons IS NOT NULL"), batch=batch)
 
-    return for_each_arrival(order_stream(spark, lake), route, lake.stream_checkpoint("validation"), every)
+    return for_each_arrival(lake, "validation", order_stream(spark, lake), route, every)

@@ -1,6 +1,7 @@
 """Grouping each customer's streamed events into visits, across sessions and devices."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -10,7 +11,7 @@ from tillmere.functions.text import is_blank
 from tillmere.functions.times import period_number, shifted, utc_date
 from tillmere.lake import Lake
 from tillmere.operators.events import with_event_time
-from tillmere.sources.revisions import revise
+from tillmere.operators.keyed import may_match
 from tillmere.sources.scratch import materialize
 from tillmere.streaming.arrivals import event_stream, for_each_arrival
 
@@ -22,25 +23,24 @@ def follow_visits(spark: SparkSession, lake: Lake, every: str | None = None) ->
     """Keep a table of visits, open ones included. A late row may extend or unite earlier visits."""
     events = with_event_time(event_stream(spark, lake))
     known = events.where(f"event_time IS NOT NULL AND NOT {is_blank('customer_id')}")
-    return for_each_arrival(
-        known.select("customer_id", "event_time", "event_type"),
-        lambda rows, batch: add_to_visits(lake, rows, batch),
-        lake.stream_checkpoint("visits"),
-        every,
-    )
+    known = known.select("customer_id", "event_time", "event_type")
+    journals = lake.customer_visits, lake.visit_reach
+    return for_each_arrival(lake, "visits", known, partial(add_to_visits, lake), every, *journals)
 
 
 def add_to_visits(lake: Lake, events: DataFrame, batch: int) -> None:
-    """Unite an arrival with the stored visits near it. Only the start dates of those are rewritten."""
-    table = lake.customer_visits
-    arrived = materialize(_stretches(events))
+    """Unite an arrival with its customers' stored visits near it, and withdraw those that this changes.
 
-    def change(stored: DataFrame) -> tuple[set[str], DataFrame]:
-        near = _days_reached(stored).join(_days_reached(arrived), "day", "left_semi")
-        dates = table.partitions_of(near.select("start_date").union(arrived.select("start_date")))
-        return dates, _unite(stored.where(table.within(dates)).unionByName(arrived))
-
-    revise(events.sparkSession, table, change, revision=f"batch-{batch}")
+    Visits are filed by the date on which they start, and a small table tells how far each date's visits reach.
+    """
+    spark, visits = events.sparkSession, lake.customer_visits
+    arrived = materialize(_stretches(events))
+    reach = lake.visit_reach.fold(lake.visit_reach.entries(spark, before=batch))
+    dates = visits.base.partitions_of(_days(reach).join(_days(_reach(arrived)), "day", "left_semi"))
+    near = materialize(visits.fold(may_match(visits.entries(spark, dates, before=batch), arrived, ["customer_id"])))
+    withdrawn = with_columns(near, row_count="-row_count", cart_rows="-cart_rows")
+    changes = visits.append(visits.fold(_unite(near.unionByName(arrived)).unionByName(withdrawn)), batch)
+    lake.visit_reach.append(_reach(changes), batch)
 
 
 def _stretches(events: DataFrame) -> DataFrame:
@@ -59,9 +59,13 @@ def _stretches(events: DataFrame) -> DataFrame:
     return _add_up(spans, "stretch")
 
 
-def _days_reached(spans: DataFrame) -> DataFrame:
-    """For each start date, every `day` on which one of its spans is under way or could still continue."""
-    reach = spans.groupBy("start_date").agg(*named(last_day=utc_date(shifted("max(ended_at)", VISIT_GAP))))
+def _reach(spans: DataFrame) -> DataFrame:
+    """For each start date, the `last_day` on which one of its spans is under way or could still continue."""
+    last_day = utc_date(shifted("max(ended_at)", VISIT_GAP))
+    return spans.groupBy("start_date", *named(year="year(start_date)")).agg(*named(last_day=last_day))
+
+
+def _days(reach: DataFrame) -> DataFrame:
     return reach.selectExpr("start_date", "explode(sequence(unix_date(start_date), unix_date(last_day))) AS day")
 
 
