@@ -66,6 +66,24 @@ def test_a_large_family_costs_about_one_check_for_each_member(spark, monkeypatch
     assert sum(checked) < 2 * len(rows)
 
 
+def test_pages_that_only_share_a_template_are_not_compared_with_each_other(spark, monkeypatch):
+    prose, tiled, unsettled_pairs = Prose(21), [], near_dedup._unsettled_pairs
+
+    def counting(members, *rest):
+        tiled.append(members.selectExpr("max(outer_slices)").first()[0])
+        return unsettled_pairs(members, *rest)
+
+    monkeypatch.setattr(near_dedup, "_unsettled_pairs", counting)
+    # Without the check against leaders, every link has to be found in the buckets that are left open.
+    monkeypatch.setattr(near_dedup, "_stars", lambda buckets: buckets.selectExpr("node", "node AS other").limit(0))
+    template = prose.line(300)
+    texts = [f"{template} {prose.line(60)}" for _ in range(280)]
+    rows = list(enumerate(texts + [prose.edited(text, 2) for text in texts[:20]]))
+    found = near_duplicate_groups(documents(spark, rows), MinMaxHash(bands=4, band_permutations=1, tile_rows=20))
+    assert in_order(found.collect()) == in_order(by_brute_force(rows, 5, 80))
+    assert tiled == [1]
+
+
 def test_minima_and_maxima_estimate_similarity_without_bias():
     method, prose = MinMaxHash(shingle_words=1), Prose(6)
     texts = []

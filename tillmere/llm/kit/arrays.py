@@ -1,6 +1,7 @@
 """Hashing, sorting and ranges on NumPy arrays, for use inside tasks."""
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 
@@ -21,11 +22,15 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def _unsigned(column: np.ndarray) -> np.ndarray:
+    return column.view(np.uint64) if column.itemsize == 8 else column.astype(np.uint64)
+
+
 def hash_rows(*columns: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each row of some integer columns."""
     hashes = np.zeros(len(columns[0]), np.uint64)
     for column in columns:
-        hashes = mix(hashes + column.astype(np.uint64) + GOLDEN)
+        hashes = mix(hashes + _unsigned(column) + GOLDEN)
     return hashes
 
 
@@ -121,8 +126,28 @@ class Groups:
     """Rows grouped by some non-negative integer columns. Groups are numbered in sorted order."""
 
     def __init__(self, *columns: np.ndarray):
-        self.order = sort_order(*columns)
-        self.offsets = equal_runs(*(column[self.order] for column in columns))
+        # Columns share as few 64-bit words as their values allow. A single word can be sorted without indices.
+        self._words, self._fields, used = [], [], 0
+        for column in map(_unsigned, reversed(columns)):
+            width = int(column.max(initial=0)).bit_length()
+            if not self._words or used + width > 64:
+                self._words, used = [column, *self._words], 0
+            else:
+                self._words[0] = column << used | self._words[0]
+            self._fields.insert(0, (-len(self._words), used, width))
+            used += width
+        self._sorted = [np.sort(word) if len(self._words) == 1 else word[self.order] for word in self._words]
+        self.offsets = equal_runs(*self._sorted)
+
+    @cached_property
+    def order(self) -> np.ndarray:
+        return sort_order(*self._words)
+
+    @property
+    def keys(self) -> list[np.ndarray]:
+        """The columns, with one row for each group."""
+        words = [word[self.offsets[:-1]] for word in self._sorted]
+        return [(words[word] >> shift & (1 << width) - 1).view(np.int64) for word, shift, width in self._fields]
 
     @property
     def firsts(self) -> np.ndarray:

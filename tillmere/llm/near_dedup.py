@@ -13,6 +13,9 @@ Not every link is needed for that, and no bucket is expanded into its pairs:
 3. Where a bucket still spans several groups, the nodes outside the leader's group meet all others in tiles
    of bounded size. Parity bitmaps rule out most pairs there, and never a true link (Sandes, Teodoro and Melo,
    "Bitmap Filter", 2020). Only the rest is checked.
+4. A bucket with more such nodes than a tile holds, as of pages that share a template, is not tiled. Its members
+   get new buckets from their rarest shingles, one of which any linked pair must share (Xiao et al., "Efficient
+   Similarity Joins for Near Duplicate Detection", 2008).
 """
 
 from collections.abc import Iterable, Iterator
@@ -24,8 +27,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmere.functions.columns import named
-from tillmere.llm.kit.arrays import hash_rows, hash_windows, mix, offsets_of, range_sums, spread
+from tillmere.llm.kit.arrays import (
+    Groups,
+    bucket_of,
+    hash_rows,
+    hash_windows,
+    mix,
+    offsets_of,
+    owners,
+    range_sums,
+    sort_order,
+    spread,
+)
+from tillmere.llm.kit.blocks import Block, Blocks
 from tillmere.llm.kit.frames import ROW_KEY, store, store_measured, unwrapped, wrapped
+from tillmere.llm.kit.packets import Records
 from tillmere.llm.kit.texts import Texts, slices, word_hashes
 from tillmere.operators.graph import connected_components
 from tillmere.operators.keyed import per_key
@@ -89,8 +105,8 @@ class MinMaxHash:
                 }
             )
 
-    def is_link(self, shared: np.ndarray | int, sizes: np.ndarray | int) -> np.ndarray | bool:
-        """Whether two sets are similar enough, from what they share and their sizes added up."""
+    def is_link(self, shared, sizes):
+        """Whether two sets are similar enough, from what they share and their sizes added up, as any kind of number."""
         return 100 * shared >= self.percent * (sizes - shared)
 
     def confirm(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,21 +193,64 @@ def _with_group(rows: DataFrame, components: DataFrame, node: str, name: str) ->
     return found.withColumn(name, F.coalesce(name, node))
 
 
-def _unsettled_pairs(buckets: DataFrame, components: DataFrame, sets: DataFrame, method: MinMaxHash) -> DataFrame:
-    """The pairs in a bucket that could still join two groups. Slices of outsiders are numbered first."""
-    placed = _with_group(_with_group(buckets, components, "node", "group"), components, "leader", "led_group")
-    placed = store(placed.selectExpr("bucket", "node", "group", "group <> led_group AS outside"))
+def _rare_shingle_buckets(texts: DataFrame, method: MinMaxHash) -> DataFrame:
+    """A `bucket` for each shingle that could be the rarest one that a `node` shares with a partner."""
+    blocks = Blocks.of(texts.selectExpr("node AS doc_id", "text"))
+    shards = blocks.shards
+
+    def question(block: Block) -> Records:
+        groups = Groups(method.shingles(block.texts)[0])
+        (shingles,) = groups.keys
+        return {"to": bucket_of(shingles.view(np.uint64), shards), "shingle": shingles, "holders": groups.sizes}
+
+    def answer(_: int, asked: Records) -> Records:
+        return {"holders": Groups(asked["shingle"]).over(np.add, asked["holders"])}
+
+    def rarest(_: int, block: Block, answers: Records) -> pa.Table:
+        shingles, offsets = method.shingles(block.texts)
+        rows, holders, sizes = owners(offsets), Groups(shingles).to_rows(answers["holders"]), np.diff(offsets)
+        order, remaining = sort_order(rows, holders), sizes[rows] - spread(0, sizes)
+        entries = {"bucket": shingles[order].view(np.int64), "node": block.ranks[rows], "size": sizes[rows]}
+        enough = (holders[order] > 1) & method.is_link(remaining, sizes[rows] + remaining)
+        return pa.table(entries | {"remaining": remaining}).filter(enough)
+
+    answers = blocks.ask(question, answer)
+    entries = store(blocks.each(rarest, "bucket long, node long, size long, remaining long", answers))
+    entries = entries.join(per_key(entries, ["bucket"], smallest="min(size)"), "bucket")
+    return entries.where(method.is_link(F.col("remaining"), F.expr("size + smallest"))).select("bucket", "node")
+
+
+def _open(placed: DataFrame, method: MinMaxHash) -> DataFrame:
+    """The members of the buckets that have some `outside`, with the numbers of slices for those and for the others."""
     slice_counts = per_key(
         placed,
         ["bucket"],
-        outer=f"ceil(count_if(outside) / {method.tile_rows})",
-        inner=f"ceil(count_if(NOT outside) / {method.tile_rows})",
+        outer_slices=f"ceil(count_if(outside) / {method.tile_rows})",
+        inner_slices=f"ceil(count_if(NOT outside) / {method.tile_rows})",
     )
-    place = "if(outside, pmod(xxhash64(node), `outer`), `outer` + pmod(xxhash64(node), greatest(`inner`, 1)))"
+    return placed.select("bucket", "node", "group", "outside").join(slice_counts.where("outer_slices > 0"), "bucket")
+
+
+def _open_buckets(buckets: DataFrame, components: DataFrame, texts: DataFrame, method: MinMaxHash) -> DataFrame:
+    placed = _with_group(_with_group(buckets, components, "node", "group"), components, "leader", "led_group")
+    placed = store(placed.selectExpr("bucket", "node", "group", "group <> led_group AS outside"))
+    members, found = store_measured(_open(placed, method), crowded="count_if(outer_slices > 1)")
+    if not found["crowded"]:
+        return members
+    crowd = store(members.where("outer_slices > 1").select("node", "group").distinct())
+    refined = store(_rare_shingle_buckets(texts.join(crowd, "node"), method).join(crowd, "node"))
+    largest = per_key(refined.groupBy("bucket", "group").count(), ["bucket"], largest="max(struct(count, group)).group")
+    refined = refined.join(largest, "bucket").selectExpr("*", "group <> largest AS outside")
+    return members.where("outer_slices = 1").unionByName(_open(refined, method))
+
+
+def _unsettled_pairs(members: DataFrame, sets: DataFrame, method: MinMaxHash) -> DataFrame:
+    """The pairs in open buckets that could still join two groups. Slices of outsiders are numbered first."""
+    place = "if(outside, 0, outer_slices) + pmod(xxhash64(node), if(outside, outer_slices, inner_slices))"
+    partners = "sequence(0, outer_slices + if(outside, inner_slices, 0) - 1)"
     tiles = (
-        placed.join(slice_counts.where("`outer` > 0"), "bucket")
-        .join(sets.select("node", "size", "parity"), "node")
-        .selectExpr("*", f"{place} AS slice", "explode(sequence(0, `outer` + if(outside, `inner`, 0) - 1)) AS met")
+        members.join(sets.select("node", "size", "parity"), "node")
+        .selectExpr("*", f"{place} AS slice", f"explode({partners}) AS met")
         .groupBy("bucket", *named(first="least(slice, met)", second="greatest(slice, met)"))
         .agg(*named(members="collect_list(struct(node, group, size, slice, parity))"))
     )
@@ -214,7 +273,8 @@ def _grouped(docs: DataFrame, method: MinMaxHash) -> DataFrame:
     components = connected_components(_confirmed(_stars(buckets), texts, method))
     groups = _with_group(sets.select("digest", "node", "last", "key"), components, "node", "group")
 
-    unsettled, found = store_measured(_unsettled_pairs(buckets, components, sets, method), pairs="count(*)")
+    unsettled = _unsettled_pairs(_open_buckets(buckets, components, texts, method), sets, method)
+    unsettled, found = store_measured(unsettled, pairs="count(*)")
     if found["pairs"]:
         links = _with_group(_confirmed(unsettled, texts, method), components, "node", "group")
         links = _with_group(links, components, "other", "other_group")
