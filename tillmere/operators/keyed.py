@@ -42,15 +42,21 @@ def join_with_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def may_match(stored: DataFrame, arrival: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows whose keys the arrival has, and a few others, found without shuffling stored rows.
+    """The stored rows whose keys the arrival has, and a few others, found without shuffling stored rows."""
+    return _by_bitmap(stored, arrival, keys, "left_semi")
 
-    The arrival's keys set bits in a broadcast bitmap. That has at most 2^20 rows, whatever the arrival's size.
-    """
+
+def cannot_match(stored: DataFrame, arrival: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows that `may_match` leaves out."""
+    return _by_bitmap(stored, arrival, keys, "left_anti")
+
+
+def _by_bitmap(stored: DataFrame, arrival: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """The arrival's keys set bits in a broadcast bitmap. That has at most 2^20 rows, whatever the arrival's size."""
     hashed = f"xxhash64({', '.join(keys)})"
     word, bit = f"shiftrightunsigned({hashed}, 44)", f"shiftleft(1L, int({hashed} & 63))"
     bitmap = arrival.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bit})"))
-    marked = stored.selectExpr("*", f"{word} AS _word").join(F.broadcast(bitmap), "_word")
-    return marked.where(f"_bits & {bit} <> 0").select(*stored.columns)
+    return stored.join(F.broadcast(bitmap), F.expr(f"_word = {word} AND _bits & {bit} <> 0"), how)
 
 
 def flag_absent(rows: DataFrame, master: DataFrame, key: str, flag: str) -> DataFrame:
