@@ -44,7 +44,7 @@ from tillmere.llm.kit.frames import ROW_KEY, store, store_measured, unwrapped, w
 from tillmere.llm.kit.packets import Records
 from tillmere.llm.kit.texts import Texts, slices, word_hashes
 from tillmere.operators.graph import connected_components
-from tillmere.operators.keyed import per_key
+from tillmere.operators.keyed import may_match, per_key
 
 MIN_PARITY_BITS, MAX_PARITY_BITS = 1 << 8, 1 << 16
 
@@ -170,7 +170,7 @@ def _led_buckets(sets: DataFrame) -> DataFrame:
     """Every `node` of each `bucket` that has several, with the bucket's `leader`."""
     entries = sets.selectExpr("node", "explode(buckets) AS bucket")
     shared = store(entries.groupBy("bucket").agg(*named(members="count(*)")).where("members > 1"))
-    members = store(entries.join(shared, "bucket"))
+    members = store(may_match(entries, shared, ["bucket"]).join(shared, "bucket"))
     ranked = members.join(per_key(members, ["node"], company="sum(members)"), "node")
     return store(members.join(per_key(ranked, ["bucket"], leader="max(struct(company, node)).node"), "bucket"))
 
@@ -268,12 +268,14 @@ def _grouped(docs: DataFrame, method: MinMaxHash) -> DataFrame:
     sets = store(sets.selectExpr("digest", "first.*", "monotonically_increasing_id() AS node"))
 
     buckets = _led_buckets(sets)
-    in_buckets = store(sets.select("node", "key").join(buckets.select("node").distinct(), "node"))
-    texts = store(keyed.join(in_buckets, "key").select("node", "text").dropDuplicates(["node"]))
+    in_buckets = may_match(sets.select("node", "key", "size", "parity"), buckets, ["node"])
+    in_buckets = store(in_buckets.join(buckets.select("node").distinct(), "node"))
+    texts = may_match(keyed, in_buckets, ["key"]).join(in_buckets, "key")
+    texts = store(texts.select("node", "text").dropDuplicates(["node"]))
     components = connected_components(_confirmed(_stars(buckets), texts, method))
     groups = _with_group(sets.select("digest", "node", "last", "key"), components, "node", "group")
 
-    unsettled = _unsettled_pairs(_open_buckets(buckets, components, texts, method), sets, method)
+    unsettled = _unsettled_pairs(_open_buckets(buckets, components, texts, method), in_buckets, method)
     unsettled, found = store_measured(unsettled, pairs="count(*)")
     if found["pairs"]:
         links = _with_group(_confirmed(unsettled, texts, method), components, "node", "group")
