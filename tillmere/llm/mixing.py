@@ -97,9 +97,11 @@ def plan_budgets(leaves: DataFrame, recipe: Recipe, total_tokens: int) -> DataFr
 def _last_draws(sizes: DataFrame, plans: DataFrame, recipe: Recipe) -> DataFrame:
     """For each `leaf`, the `last_draw` of the shortest start of its unfinished epoch that fills the budget."""
     drawn = sizes.join(plans.where("remainder > 0"), "leaf")
-    drawn = drawn.groupBy("leaf", "remainder", *named(draw=recipe.draw("epochs"))).agg(*named(size="sum(n_tokens)"))
-    running = scan(drawn, ["leaf"], ["draw"], earlier=total_before("size"))
-    return running.where("earlier < remainder AND remainder <= earlier + size").selectExpr("leaf", "draw AS last_draw")
+    # Grouping by the bare leaf would keep Spark from splitting a large one in the join.
+    drawn = drawn.groupBy(*named(plan="struct(leaf, remainder)", draw=recipe.draw("epochs")))
+    running = scan(drawn.agg(*named(size="sum(n_tokens)")), ["plan"], ["draw"], earlier=total_before("size"))
+    last = running.where("earlier < plan.remainder AND plan.remainder <= earlier + size")
+    return last.selectExpr("plan.leaf", "draw AS last_draw")
 
 
 def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
