@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import Prose, documents, words_of
 from tillmere.llm.kit.arrays import sort_order
-from tillmere.llm.kit.frames import bounded_sample
+from tillmere.llm.kit.learning import bounded_sample
 from tillmere.llm.kit.packets import pack, unpack
 from tillmere.llm.kit.texts import word_hashes
 from tillmere.llm.loser_tree import front_code, merge_runs

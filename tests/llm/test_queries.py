@@ -80,7 +80,7 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
     ]
     pq.write_table(pa.table({"item_id": [1], "text": [item]}), tmp_path / "benchmark.parquet")
     docs = documents(spark, clean + planted + odd_rows(prose)).selectExpr(
-        "*", "if(doc_id % 2 = 0, 'en', NULL) AS lang", "'src' || doc_id % 3 AS source", "long(length(text)) AS n_chars"
+        "*", "if(doc_id % 2 = 0, 'en', NULL) AS lang", "'src' || doc_id % 3 AS source", "0L + length(text) AS n_chars"
     )
     columns, texts = docs.dtypes, []
     for _, stage in corpus_pipeline.STAGES[:-1]:

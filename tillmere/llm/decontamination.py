@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmere.functions.columns import named
-from tillmere.llm.kit.frames import ROW_KEY, store, unwrapped, wrapped
+from tillmere.llm.kit.frames import ROW_KEY, store, thinned
 
 WORDS = r"transform(regexp_extract_all(lower(text), '[\\p{L}\\p{N}]+', 0), word -> xxhash64(word))"
 
@@ -114,4 +114,4 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows that `contamination_report` finds clean, with all their columns."""
     contaminated = store(find_overlaps(docs, benchmark, seeds, min_words).select("key").distinct())
-    return unwrapped(wrapped(docs).join(contaminated, "key", "left_anti"))
+    return thinned(docs, contaminated, lambda rows: rows.join(contaminated, "key", "left_anti"))

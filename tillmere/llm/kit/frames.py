@@ -4,12 +4,10 @@ from collections.abc import Callable
 from contextlib import AbstractContextManager
 from typing import Any
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmere.llm.kit.texts import ROW_BYTES, slices
+from tillmere.operators.keyed import cannot_match, may_match
 from tillmere.session import scoped_settings
 from tillmere.sources.scratch import materialize_measured
 
@@ -43,34 +41,7 @@ def unwrapped(rows: DataFrame, *outputs: str) -> DataFrame:
     return rows.select(doc.alias("doc"), *outputs).select("doc.*", *outputs)
 
 
-def text_scorer(score: Callable[[pa.Array], np.ndarray]) -> Callable[[Column | str], Column]:
-    """Turn a function from texts to numbers into a column function that calls it on small slices."""
-
-    @F.arrow_udf("double")
-    def score_texts(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([np.empty(0), *(score(texts[rows]) for rows in slices(texts))]))
-
-    # Spark would evaluate a deterministic function again in every filter on its result.
-    return lambda text: score_texts.asNondeterministic()(F.make_valid_utf8(text))
-
-
-def bounded_sample(docs: DataFrame, max_rows: int, max_bytes: int, labels: DataFrame | None = None) -> pa.Table:
-    """Distinct non-empty texts for fitting a model, within both bounds, however long or often copied they are.
-
-    Texts are drawn by their hash, so the sample does not depend on the order or partitioning of rows.
-    Given `labels` (`doc_id`, `label`), only labelled texts are drawn, each with the mean of its labels.
-    """
-    sized = docs.selectExpr("doc_id", "xxhash64(text) AS draw", f"octet_length(text) + {ROW_BYTES} AS size")
-    sized = sized.where(F.col("size").between(ROW_BYTES + 1, max_bytes))
-    if labels is None:
-        sized = sized.withColumn("label", F.lit(0))
-    else:
-        known = labels.where("label IS NOT NULL").groupBy("doc_id").agg(F.avg("label").alias("label"))
-        sized = sized.distinct().join(known, "doc_id")
-    drawn = sized.groupBy("draw", "size").agg(F.avg("label").alias("label")).orderBy("draw").limit(max_rows).toArrow()
-    drawn = drawn.filter(np.cumsum(drawn["size"].to_numpy()) <= max_bytes)
-    if not len(drawn):
-        return pa.table({"text": pa.array([], pa.string()), "label": pa.array([], pa.float64())})
-    wanted = F.broadcast(docs.sparkSession.createDataFrame(drawn))
-    texts = docs.selectExpr("xxhash64(text) AS draw", "text").join(wanted, "draw").dropDuplicates(["draw"])
-    return texts.selectExpr("draw", "make_valid_utf8(text) AS text", "label").toArrow().sort_by("draw")
+def thinned(docs: DataFrame, keys: DataFrame, thin: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Let `thin` drop `wrapped` rows that have one of some stored keys. Most other texts are spared its shuffle."""
+    rows = wrapped(docs)
+    return unwrapped(cannot_match(rows, keys, ["key"]).union(thin(may_match(rows, keys, ["key"]))))

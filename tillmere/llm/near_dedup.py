@@ -40,7 +40,7 @@ from tillmere.llm.kit.arrays import (
     spread,
 )
 from tillmere.llm.kit.blocks import Block, Blocks
-from tillmere.llm.kit.frames import ROW_KEY, store, store_measured, unwrapped, wrapped
+from tillmere.llm.kit.frames import ROW_KEY, store, store_measured, thinned
 from tillmere.llm.kit.packets import Records
 from tillmere.llm.kit.texts import Texts, slices, word_hashes
 from tillmere.operators.graph import connected_components
@@ -240,7 +240,7 @@ def _open_buckets(buckets: DataFrame, components: DataFrame, texts: DataFrame, m
     crowd = store(members.where("outer_slices > 1").select("node", "group").distinct())
     refined = store(_rare_shingle_buckets(texts.join(crowd, "node"), method).join(crowd, "node"))
     largest = per_key(refined.groupBy("bucket", "group").count(), ["bucket"], largest="max(struct(count, group)).group")
-    refined = refined.join(largest, "bucket").selectExpr("*", "group <> largest AS outside")
+    refined = store(refined.join(largest, "bucket").selectExpr("*", "group <> largest AS outside"))
     return members.where("outer_slices = 1").unionByName(_open(refined, method))
 
 
@@ -303,5 +303,7 @@ def near_duplicate_groups(docs: DataFrame, method: MinMaxHash = MinMaxHash()) ->
 
 def drop_near_duplicates(docs: DataFrame, method: MinMaxHash = MinMaxHash()) -> DataFrame:
     """Exactly one row of each of the `near_duplicate_groups`, that with the smallest id, with all its columns."""
-    copies = store(_grouped(docs, method).where("key <> first").select("key").distinct())
-    return unwrapped(wrapped(docs).dropDuplicates(["key"]).join(copies, "key", "left_anti"))
+    keys = _grouped(docs, method).groupBy("key").agg(*named(is_copy="any(key <> first)", rows="count(*)"))
+    surplus = store(keys.where("is_copy OR rows > 1"))
+    copies = surplus.where("is_copy")
+    return thinned(docs, surplus, lambda rows: rows.dropDuplicates(["key"]).join(copies, "key", "left_anti"))

@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmere.llm.kit.arrays import Groups, bucket_of, hash_rows, owners, range_sums
-from tillmere.llm.kit.frames import bounded_sample, text_scorer
-from tillmere.llm.kit.learning import Bags, descend, sigmoid
+from tillmere.llm.kit.learning import Bags, bounded_sample, descend, sigmoid, text_scorer
 from tillmere.llm.kit.texts import Texts, slices
 
 # A word's shape: the kinds of character in it, whether it has over four bytes, whether it equals the word

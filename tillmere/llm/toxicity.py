@@ -19,8 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmere.llm.kit.arrays import equal_runs, offsets_of, owners, range_sums
-from tillmere.llm.kit.frames import bounded_sample, text_scorer
-from tillmere.llm.kit.learning import Bags, descend, softmax
+from tillmere.llm.kit.learning import Bags, bounded_sample, descend, softmax, text_scorer
 from tillmere.llm.kit.texts import Texts, slices
 
 SHORTEST, LONGEST = 3, 6
