@@ -61,9 +61,10 @@ def add_to_gold(lake: Lake, lines: DataFrame, batch: int) -> None:
 
 def follow_validation(spark: SparkSession, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Send each landed line, as text and with its flags, to the accepted table or to quarantine."""
+    catalogue = materialize(amended_products(lake, read_products(spark, lake)).select("product_id"))
 
     def route(orders: DataFrame, batch: int) -> None:
-        checked = flag_unknown_products(with_reasons(orders), read_products(orders.sparkSession, lake))
+        checked = flag_unknown_products(with_reasons(orders), catalogue)
         flagged = with_columns(checked, invalid_timestamp=f"{read_time('order_timestamp')} IS NULL")
         lake.live_accepted.replace_folders(flagged.where("reasons IS NULL"), batch=batch)
         lake.live_rejected.replace_folders(flagged.where("reasons IS NOT NULL"), batch=batch)
