@@ -8,5 +8,6 @@ import sys
 
 from pyspark import cloudpickle
 
-# Tasks carry their code with them, so executors need not have this package installed.
+# Tasks carry their code with them, so executors need not have this package installed. A class that
+# goes to tasks must therefore have no method that starts jobs.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -110,8 +110,9 @@ class _Vocabulary:
         kept = {name: block.arrays[name] for name in ("tokens", "lengths")}
         return Block(block.rows, kept | {name: answers[name][back] for name in ("ids", "counts")})
 
-    def encode(self, blocks: Blocks) -> Blocks:
-        return blocks.updated(self.with_ids, blocks.ask(self.question, self.answer))
+
+def _with_ids(blocks: Blocks, vocabulary: _Vocabulary) -> Blocks:
+    return blocks.updated(vocabulary.with_ids, blocks.ask(vocabulary.question, vocabulary.answer))
 
 
 @dataclass(frozen=True)
@@ -262,7 +263,7 @@ class NgramModel:
             vocabulary = _Vocabulary(folder, blocks.shards)
             sizes = blocks.gather(vocabulary.counts, vocabulary.write_shard, "tokens long, words long")
             tokens, words = sizes.agg(F.sum("tokens"), F.sum("words")).first()
-            blocks = vocabulary.encode(blocks)
+            blocks = _with_ids(blocks, vocabulary)
             for length in range(2, order + 1):
                 directory = _common_contexts(blocks, length, tokens)
                 table = _Table(folder, blocks.shards, length, discount, directory)
@@ -287,7 +288,7 @@ class NgramModel:
         """
         with scratch_scope(keep_last=True):
             blocks = Blocks.of(docs, _tokenised).sharded(self.shards)
-            blocks = _Vocabulary(self.folder, self.shards).encode(blocks)
+            blocks = _with_ids(blocks, _Vocabulary(self.folder, self.shards))
         tables = [self._table(order) for order in range(2, self.order + 1)]
         return blocks.to_docs(
             partial(_scores, self.tokens, self.words, tables),
