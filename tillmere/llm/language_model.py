@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmere.llm.kit.arrays import Groups, bucket_of, equal_runs, hash_rows, offsets_of, range_sums, spread
+from tillmere.llm.kit.arrays import Groups, bucket_of, equal_runs, hash_rows, offsets_of, range_sums
 from tillmere.llm.kit.blocks import Block, Blocks
 from tillmere.llm.kit.files import SharedFolder, create_folder, open_folder
 from tillmere.llm.kit.frames import freeing_shuffles
@@ -63,9 +63,16 @@ def _tokenised(block: Block) -> Block:
 
 
 def _ngrams(block: Block, order: int) -> list[np.ndarray]:
-    """The word ids of the n-gram that ends at each token, oldest first."""
-    ids, places = block.arrays["ids"][block.arrays["tokens"]], spread(0, block.arrays["lengths"])
-    return [np.where(places < back, START_ID, np.roll(ids, back)) for back in reversed(range(order))]
+    """The n-gram that ends at each token, oldest word first, as indices into the block's `ids`."""
+    words, firsts = [block.arrays["tokens"]], offsets_of(block.arrays["lengths"])[:-1]
+    for _ in range(order - 1):
+        words.insert(0, np.roll(words[0], 1))
+        words[0][firsts] = START_ID
+    return words
+
+
+def _contexts(block: Block, words: list[np.ndarray]) -> np.ndarray:
+    return hash_rows(*(block.arrays["ids"][column] for column in words[:-1]))
 
 
 @dataclass(frozen=True)
@@ -105,10 +112,13 @@ class _Vocabulary:
         return {"ids": trie.values("id", nodes), "counts": trie.values("count", nodes)}
 
     def with_ids(self, block: Block, answers: Records) -> Block:
-        """Replace the hashes of a block's words with their `ids` and `counts`."""
-        back = np.argsort(self._placed(block)[0])
-        kept = {name: block.arrays[name] for name in ("tokens", "lengths")}
-        return Block(block.rows, kept | {name: answers[name][back] for name in ("ids", "counts")})
+        """Replace the hashes of a block's words with their `ids`, in rising order, and their `counts`."""
+        (ids,) = Groups(np.append([UNKNOWN_ID, START_ID], answers["ids"])).keys
+        places, counts = np.empty(len(answers["ids"]), np.int64), np.zeros(len(ids), np.int64)
+        places[self._placed(block)[0]] = found = np.searchsorted(ids, answers["ids"])
+        counts[found] = answers["counts"]
+        tokens, lengths = places[block.arrays["tokens"]], block.arrays["lengths"]
+        return Block(block.rows, {"ids": ids, "counts": counts, "tokens": tokens, "lengths": lengths})
 
 
 def _with_ids(blocks: Blocks, vocabulary: _Vocabulary) -> Blocks:
@@ -147,10 +157,10 @@ def _common_contexts(blocks: Blocks, order: int, tokens: int) -> _Directory:
 
     def sample(number: int, block: Block) -> pa.Table:
         drawn = np.random.default_rng(number).random(len(block.arrays["tokens"])) < rate
-        return pa.table({"hash": hash_rows(*(words[drawn] for words in _ngrams(block, order)[:-1])).view(np.int64)})
+        return pa.table({"hash": _contexts(block, [words[drawn] for words in _ngrams(block, order)]).view(np.int64)})
 
     def count(_: int, block: Block) -> pa.Table:
-        places, amounts = np.unique(picked.find(hash_rows(*_ngrams(block, order)[:-1]))[1], return_counts=True)
+        places, amounts = np.unique(picked.find(_contexts(block, _ngrams(block, order)))[1], return_counts=True)
         return pa.table({"place": places, "amount": amounts})
 
     common = blocks.each(sample, "hash long").groupBy("hash").count().where(F.col("count") > SAMPLES_PER_PART)
@@ -170,28 +180,29 @@ class _Table:
     discount: float
     directory: _Directory
 
-    def _grouped(self, block: Block) -> tuple[Records, Groups]:
+    def _grouped(self, block: Block) -> Groups:
+        """A block's tokens by the shard and the words of their n-gram."""
         words = _ngrams(block, self.order)
-        contexts = hash_rows(*words[:-1])
+        contexts = _contexts(block, words)
         shards = bucket_of(contexts, self.shards)
         divided, places = self.directory.find(contexts)
-        shards[divided] += bucket_of(hash_rows(words[-1][divided]), self.directory.parts[places])
-        shards[divided] %= self.shards
-        return {"to": shards} | {f"word{level}": column for level, column in enumerate(words)}, Groups(shards, *words)
+        parts = bucket_of(hash_rows(block.arrays["ids"])[words[-1][divided]], self.directory.parts[places])
+        shards[divided] = (shards[divided] + parts) % self.shards
+        return Groups(shards, *words)
 
-    def _words(self, ngrams: Records) -> list[np.ndarray]:
-        return [ngrams[f"word{level}"] for level in range(self.order)]
+    def _received(self, ngrams: Records) -> Groups:
+        return Groups(*(ngrams[f"word{level}"] for level in range(self.order)))
 
     def counts(self, block: Block) -> Records:
-        ngrams, groups = self._grouped(block)
-        firsts = groups.firsts
-        return {name: column[firsts] for name, column in ngrams.items()} | {"count": groups.sizes}
+        groups = self._grouped(block)
+        shards, *words = groups.keys
+        named = {f"word{level}": block.arrays["ids"][column] for level, column in enumerate(words)}
+        return {"to": shards, **named, "count": groups.sizes}
 
     def write_shard(self, shard: int, ngrams: Records) -> pa.Table:
         """Store a shard's trie, and report how many followers it holds of each divided context."""
-        groups = Groups(*self._words(ngrams))
-        firsts, counts = groups.firsts, groups.reduce(np.add, ngrams["count"])
-        words = [column[firsts] for column in self._words(ngrams)]
+        groups = self._received(ngrams)
+        words, counts = groups.keys, groups.reduce(np.add, ngrams["count"])
         contexts = equal_runs(*words[:-1])
         totals, followers = range_sums(counts, contexts), np.diff(contexts)
         divided, places = self.directory.find(hash_rows(*(column[contexts[:-1]] for column in words[:-1])))
@@ -208,16 +219,16 @@ class _Table:
         return {name: column for name, column in self.counts(block).items() if name != "count"}
 
     def answer(self, shard: int, ngrams: Records) -> Records:
-        trie, words = Trie(self.folder.map_arrays(f"{self.order}-grams-{shard}")), self._words(ngrams)
-        *_, contexts, leaves = trie.find(words)
+        trie, groups = Trie(self.folder.map_arrays(f"{self.order}-grams-{shard}")), self._received(ngrams)
+        *_, contexts, leaves = trie.find(words := groups.keys)
         backoff = trie.values("backoff", contexts)
         divided, places = self.directory.find(hash_rows(*words[:-1]))
         backoff[divided] = _quantise(self.discount * self.directory.followers / self.directory.totals)[places]
-        return {"probability": trie.values("probability", leaves), "backoff": backoff}
+        return {"probability": groups.to_rows(trie.values("probability", leaves)), "backoff": groups.to_rows(backoff)}
 
     def interpolate(self, block: Block, answers: Records, shorter: np.ndarray) -> np.ndarray:
         """Each token's probability, given what the next lower order says."""
-        groups = self._grouped(block)[1]
+        groups = self._grouped(block)
         own, weight = _dequantise(answers["probability"], 0.0), _dequantise(answers["backoff"], 1.0)
         return groups.to_rows(own) + groups.to_rows(weight) * shorter
 

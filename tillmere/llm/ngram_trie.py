@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from tillmere.llm.kit.arrays import equal_runs, offsets_of, unaligned_words
+from tillmere.llm.kit.arrays import equal_runs, offsets_of, spread, unaligned_words
 
 Arrays = dict[str, np.ndarray]
 
@@ -32,7 +32,10 @@ class PackedBits:
 
     def __getitem__(self, indices: np.ndarray) -> np.ndarray:
         bits = indices * self.width
-        return self._words[bits >> 3].view(np.int64) >> (bits & 7) & (1 << self.width) - 1
+        values = self._words[bits >> 3].view(np.int64)
+        values >>= np.bitwise_and(bits, 7, out=bits)
+        values &= (1 << self.width) - 1
+        return values
 
 
 class EliasFano:
@@ -64,17 +67,15 @@ class EliasFano:
         return self._high[indices].astype(np.int64) << self._low.width | self._low[indices]
 
     def successor(self, values: np.ndarray) -> np.ndarray:
-        """The index of the first element that is at least each value; the length if there is none."""
-        buckets, lows = values >> self._low.width, values & (1 << self._low.width) - 1
-        first, after = (self._bucket_starts.take(buckets + step, mode="clip").astype(np.int64) for step in (0, 1))
-        searching = np.flatnonzero(first < after)
-        while len(searching):
-            middle = first[searching] + after[searching] >> 1
-            below = self._low[middle] < lows[searching]
-            first[searching[below]] = middle[below] + 1
-            after[searching[~below]] = middle[~below]
-            searching = searching[first[searching] < after[searching]]
-        return first
+        """The index of the first element that is at least each value; the length if there is none.
+
+        The high bits select a bucket, and only the buckets that are asked for are read. Sorted values go fastest.
+        """
+        asked = np.zeros(len(self._bucket_starts), bool)
+        asked[buckets := np.minimum(values >> self._low.width, len(asked) - 1)] = True
+        sizes = np.diff(self._bucket_starts, append=len(self)) * asked
+        unread = self._bucket_starts - offsets_of(sizes)[:-1]
+        return np.searchsorted(self[spread(self._bucket_starts, sizes)], values) + unread[buckets]
 
 
 def encode_trie(words: Sequence[np.ndarray], **values: np.ndarray) -> Arrays:
