@@ -7,8 +7,9 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import Prose, documents, words_of
 from tillmere.llm.kit.arrays import sort_order
+from tillmere.llm.kit.blocks import Blocks
 from tillmere.llm.kit.learning import bounded_sample
-from tillmere.llm.kit.packets import pack, unpack
+from tillmere.llm.kit.packets import Route, pack, unpack
 from tillmere.llm.kit.texts import word_hashes
 from tillmere.llm.loser_tree import front_code, merge_runs
 from tillmere.llm.ngram_trie import ABSENT, EliasFano, Trie, encode_trie
@@ -93,3 +94,23 @@ def test_a_sample_keeps_its_bounds_whatever_the_copies_and_partitions(spark):
     assert len(set(samples[0])) == len(samples[0]) > 10
     assert sum(len(text.encode()) for text in samples[0]) <= 5_000
     assert len(bounded_sample(documents(spark, rows), 50, 10**6)) == 50
+
+
+@unhurried
+@given(st.integers(1, 10**8))
+def test_a_relay_gets_about_what_one_sender_sent(destinations):
+    route = Route.to(destinations)
+    assert route.fan_out <= 256 and destinations <= route.stride * route.fan_out < 1.15 * destinations
+
+
+def test_a_large_corpus_asks_a_small_one_through_many_replicas(spark):
+    blocks = Blocks.of(documents(spark, [(doc_id, "x" * 936) for doc_id in range(60)]), block_bytes=1_000).sharded(2)
+    answers = blocks.ask(
+        lambda block: {"to": np.arange(2), "id": block.ranks.repeat(2)},
+        lambda shard, asked: {"echo": 10 * asked["id"] + shard, "load": np.full_like(asked["id"], len(asked["id"]))},
+    )
+    found = blocks.to_docs(
+        lambda _, own: {"echo": [own["echo"]], "load": [own["load"].max()]}, "echo array<long>, load long", answers
+    ).collect()
+    assert sorted((row.doc_id, *row.echo) for row in found) == [(n, 10 * n, 10 * n + 1) for n in range(60)]
+    assert max(row.load for row in found) < 10

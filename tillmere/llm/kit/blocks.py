@@ -6,6 +6,8 @@ most common key costs its shard one record per block. Blocks and answers are wri
 and everything between them is deterministic, so any task can be run again.
 """
 
+import itertools
+import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillmere.llm.kit.arrays import bucket_of, hash_rows
 from tillmere.llm.kit.frames import store, store_measured, unwrapped
 from tillmere.llm.kit.packets import FAN_OUT, PACKETS, Records, Route, pack, received, unpack
 from tillmere.llm.kit.texts import row_bytes, slices
@@ -60,19 +63,25 @@ class Block:
 
 @dataclass(frozen=True)
 class Blocks:
-    """All blocks of a corpus. There are as many `shards` as full blocks, so a shard gets what a block sends."""
+    """All blocks of a corpus, with numbers below `numbers`.
+
+    There are as many `shards`, counting their `replicas`, as full blocks, so each gets what one block sends.
+    """
 
     stored: DataFrame
     doc_schema: StructType
+    numbers: int
+    fan_out: int
     shards: int
-    to_shards: Route
-    to_blocks: Route
+    replicas: int = 1
 
     @classmethod
-    def of(cls, docs: DataFrame, prepare: Callable[[Block], Block] = lambda block: block) -> "Blocks":
+    def of(
+        cls, docs: DataFrame, prepare: Callable[[Block], Block] = lambda block: block, block_bytes: int = BLOCK_BYTES
+    ) -> "Blocks":
         """Cut each partition into blocks, without a shuffle. A document is never divided."""
         settings = docs.sparkSession.conf
-        block_bytes = int(settings.get(BLOCK_BYTES_SETTING, None) or BLOCK_BYTES)
+        block_bytes = int(settings.get(BLOCK_BYTES_SETTING, None) or block_bytes)
         fan_out = int(settings.get(FAN_OUT_SETTING, None) or FAN_OUT)
 
         def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,18 +96,19 @@ class Blocks:
             tasks="coalesce(max(task), 0) + 1",
             places="coalesce(max(place), 0) + 1",
         )
-        shards = -(-found["size"] // block_bytes)
-        return cls(
-            stored.selectExpr(f"place * {found['tasks']} + task AS block", "rows", "arrays"),
-            StructType().add("doc", rows.schema["doc"].dataType),
-            shards,
-            Route.to(shards, fan_out),
-            Route.to(found["tasks"] * found["places"], fan_out),
-        )
+        # Multiplying by a step near the golden section spreads the numbers in use, however uneven the tasks are.
+        numbers = found["tasks"] * found["places"]
+        step = next(step for step in itertools.count(int(0.618 * numbers)) if math.gcd(step, numbers) == 1)
+        stored = stored.selectExpr(f"(place * {found['tasks']} + task) * {step} % {numbers} AS block", "rows", "arrays")
+        doc_schema = StructType().add("doc", rows.schema["doc"].dataType)
+        return cls(stored, doc_schema, numbers, fan_out, shards=-(-found["size"] // block_bytes))
 
     def sharded(self, shards: int) -> "Blocks":
-        """The same blocks, for asking shards that another corpus has filled."""
-        return replace(self, shards=shards, to_shards=Route.to(shards, self.to_shards.fan_out))
+        """The same blocks, for looking things up in shards that another corpus has filled.
+
+        If that corpus was smaller, several tasks serve each shard, each for its own share of the blocks.
+        """
+        return replace(self, shards=shards, replicas=max(round(self.shards / shards), 1))
 
     def each(self, function: Callable[..., pa.Table], schema: str | StructType, *answers: DataFrame) -> DataFrame:
         """The rows that a function makes of a block's number, the block, and its share of every set of `answers`."""
@@ -122,23 +132,19 @@ class Blocks:
         self, send: Callable[..., Records], combine: Callable[..., pa.Table], schema: str, *answers: DataFrame
     ) -> DataFrame:
         """Let every block `send` records, sorted by their shard `to`, and every shard `combine` what it gets."""
-        route = self.to_shards
-        packets = route.deliver(self.each(lambda number, *given: route.send(number, send(*given)), PACKETS, *answers))
-        shards = self.stored.sparkSession.range(self.shards, numPartitions=1)
-        return shards.groupBy("id").cogroup(packets.groupBy("address")).applyInArrow(
-            lambda shard, arrived: combine(shard["id"][0].as_py(), received(arrived)), schema
-        )
+        replicas = self.replicas
+        return self._gather(send, lambda server, records: combine(server // replicas, records), schema, answers)
 
     def ask(
         self, question: Callable[..., Records], answer: Callable[[int, Records], Records], *answers: DataFrame
     ) -> DataFrame:
         """`gather`, where a shard answers each record. A block gets its answers in the order of its questions."""
-        route = self.to_blocks
+        route, replicas = Route.to(self.numbers, self.fan_out), self.replicas
 
-        def reply(shard: int, asked: Records) -> pa.Table:
-            return route.send(shard, {"to": asked["origin"], **answer(shard, asked)})
+        def reply(server: int, asked: Records) -> pa.Table:
+            return route.send(server, {"to": asked["origin"], **answer(server // replicas, asked)})
 
-        return store(route.deliver(self.gather(question, reply, PACKETS, *answers)))
+        return store(route.deliver(self._gather(question, reply, PACKETS, answers)))
 
     def updated(self, update: Callable[..., Block], *answers: DataFrame) -> "Blocks":
         """New blocks from a function of each block and its answers."""
@@ -159,6 +165,21 @@ class Blocks:
 
         return unwrapped(self.each(run, result, *answers), *added.names)
 
+    def _gather(self, send: Callable, serve: Callable, schema: str, answers: tuple[DataFrame, ...]) -> DataFrame:
+        replicas = self.replicas
+        route = Route.to(self.shards * replicas, self.fan_out)
+
+        def post(number: int, *given) -> pa.Table:
+            records = send(*given)
+            replica = bucket_of(hash_rows(np.array([number])), replicas)
+            return route.send(number, records | {"to": records["to"] * replicas + replica})
+
+        packets = route.deliver(self.each(post, PACKETS, *answers))
+        servers = self.stored.sparkSession.range(self.shards * replicas, numPartitions=1)
+        return servers.groupBy("id").cogroup(packets.groupBy("address")).applyInArrow(
+            lambda server, arrived: serve(server["id"][0].as_py(), received(arrived)), schema
+        )
+
 
 def _filled(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[tuple[pa.Table, int]]:
     waiting, size = [], 0

@@ -6,6 +6,7 @@ origin has for one destination. With many destinations such packets would shrink
 so they then travel in several shuffles, none of which splits its input more than `FAN_OUT` ways.
 """
 
+import itertools
 import pickle
 from collections import defaultdict
 from dataclasses import dataclass
@@ -83,11 +84,11 @@ class Route:
     fan_out: int
 
     @classmethod
-    def to(cls, destinations: int, fan_out: int = FAN_OUT) -> "Route":
-        stride = 1
-        while stride * fan_out < destinations:
-            stride *= fan_out
-        return cls(stride, fan_out)
+    def to(cls, destinations: int, max_fan_out: int = FAN_OUT) -> "Route":
+        """Every shuffle splits equally many ways, so a relay of that many senders gets what one of them sent."""
+        shuffles = next(count for count in itertools.count(1) if max_fan_out**count >= destinations)
+        fan_out = next(ways for ways in itertools.count(1) if ways**shuffles >= destinations)
+        return cls(fan_out ** (shuffles - 1), fan_out)
 
     def send(self, origin: int, records: Records) -> pa.Table:
         """Packets of records that are sorted by their column `to`."""

@@ -27,7 +27,7 @@ from tillmere.llm.kit.arrays import (
     spread,
     true_runs,
 )
-from tillmere.llm.kit.blocks import Block, Blocks
+from tillmere.llm.kit.blocks import BLOCK_BYTES, Block, Blocks
 from tillmere.llm.kit.packets import Records
 from tillmere.llm.kit.spans import SPANS, span_lists, without_spans
 from tillmere.llm.kit.texts import Texts, word_hashes
@@ -108,7 +108,8 @@ def remove_repeated_lines(docs: DataFrame, min_line_words: int = 1, passage_word
     an id tie and take nothing from each other. Other columns pass through, unless they are named like one
     of the results. No documents give no rows.
     """
-    blocks = Blocks.of(docs.withColumn("text", F.make_valid_utf8("text")))
+    # Every word starts a unit with some 150 bytes of working data, so blocks are half the usual size.
+    blocks = Blocks.of(docs.withColumn("text", F.make_valid_utf8("text")), block_bytes=BLOCK_BYTES // 2)
     units = partial(_Units, shards=blocks.shards, min_line_words=min_line_words, passage_words=passage_words)
 
     def clean(block: Block, answers: Records) -> dict:
