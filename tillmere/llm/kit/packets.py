@@ -41,9 +41,11 @@ def _pack_column(values: np.ndarray, codec: pa.Codec) -> tuple:
     if values.dtype == object:
         strings = codec.compress(b"".join(values), asbytes=True)
         values = np.fromiter(map(len, values), np.int64, len(values))
-    values = values.astype(np.int64)
+    values = values.astype(np.int64, copy=False)
     least = int(values.min()) if len(values) else 0
-    values -= least
+    if not len(values) or values.max() == least:
+        return len(values), least, False, [], strings
+    values = values - least
     as_gaps = 4 * np.count_nonzero(values[1:] < values[:-1]) < np.count_nonzero(values[1:] > values[:-1])
     if as_gaps:
         values[1:] -= values[:-1].copy()

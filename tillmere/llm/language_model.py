@@ -14,8 +14,9 @@ are too common for one shard are divided by the next word, and their totals are
 """
 
 import json
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmere.llm.kit.arrays import Groups, bucket_of, equal_runs, hash_rows, offsets_of, range_sums
+from tillmere.llm.kit.arrays import GOLDEN, Groups, bucket_of, equal_runs, hash_rows, offsets_of, range_sums
 from tillmere.llm.kit.blocks import Block, Blocks
 from tillmere.llm.kit.files import SharedFolder, create_folder, open_folder
 from tillmere.llm.kit.frames import freeing_shuffles
@@ -36,6 +37,7 @@ UNKNOWN_ID, START_ID, FIRST_WORD_ID = range(3)
 END_HASH = 0
 ADDED_COUNT = 0.1
 STEPS_PER_DECADE = 128
+CODE_BITS = 16
 
 # A context is divided once it fills this share of a shard, but the directory never outgrows its bound.
 PARTS_PER_SHARD = 8
@@ -71,8 +73,14 @@ def _ngrams(block: Block, order: int) -> list[np.ndarray]:
     return words
 
 
+def _chained(hashes: Iterable[np.ndarray]) -> np.ndarray:
+    """The hashes of contexts, from a column of hashes for each of their words."""
+    return reduce(lambda earlier, later: earlier * GOLDEN + later, hashes)
+
+
 def _contexts(block: Block, words: list[np.ndarray]) -> np.ndarray:
-    return hash_rows(*(block.arrays["ids"][column] for column in words[:-1]))
+    hashes = hash_rows(block.arrays["ids"])
+    return _chained(hashes[column] for column in words[:-1])
 
 
 @dataclass(frozen=True)
@@ -136,9 +144,11 @@ class _Directory:
 
     def find(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of some context hashes are listed, and where."""
-        places = pc.index_in(contexts, value_set=pa.array(self.hashes)).fill_null(-1).to_numpy()
-        listed = np.flatnonzero(places >= 0)
-        return listed, places[listed]
+        endings = np.zeros(1 << 16, bool)
+        endings[self.hashes.astype(np.uint16)] = True
+        likely = np.flatnonzero(endings[contexts.astype(np.uint16)])
+        places = pc.index_in(contexts[likely], value_set=pa.array(self.hashes)).fill_null(-1).to_numpy()
+        return likely[places >= 0], places[places >= 0]
 
 
 def _summed(amounts: DataFrame, directory: _Directory) -> np.ndarray:
@@ -191,7 +201,7 @@ class _Table:
         return Groups(shards, *words)
 
     def _received(self, ngrams: Records) -> Groups:
-        return Groups(*(ngrams[f"word{level}"] for level in range(self.order)))
+        return Groups(*(ngrams.pop(f"word{level}", np.empty(0, int)) for level in range(self.order)))
 
     def counts(self, block: Block) -> Records:
         groups = self._grouped(block)
@@ -203,9 +213,11 @@ class _Table:
         """Store a shard's trie, and report how many followers it holds of each divided context."""
         groups = self._received(ngrams)
         words, counts = groups.keys, groups.reduce(np.add, ngrams["count"])
+        del groups
+        ngrams.clear()
         contexts = equal_runs(*words[:-1])
         totals, followers = range_sums(counts, contexts), np.diff(contexts)
-        divided, places = self.directory.find(hash_rows(*(column[contexts[:-1]] for column in words[:-1])))
+        divided, places = self.directory.find(_chained(hash_rows(column[contexts[:-1]]) for column in words[:-1]))
         totals[divided] = self.directory.totals[places]
         trie = encode_trie(
             words,
@@ -221,16 +233,17 @@ class _Table:
     def answer(self, shard: int, ngrams: Records) -> Records:
         trie, groups = Trie(self.folder.map_arrays(f"{self.order}-grams-{shard}")), self._received(ngrams)
         *_, contexts, leaves = trie.find(words := groups.keys)
-        backoff = trie.values("backoff", contexts)
-        divided, places = self.directory.find(hash_rows(*words[:-1]))
+        runs = equal_runs(*words[:-1])
+        backoff = trie.values("backoff", contexts[runs[:-1]])
+        divided, places = self.directory.find(_chained(hash_rows(column[runs[:-1]]) for column in words[:-1]))
         backoff[divided] = _quantise(self.discount * self.directory.followers / self.directory.totals)[places]
-        return {"probability": groups.to_rows(trie.values("probability", leaves)), "backoff": groups.to_rows(backoff)}
+        codes = np.repeat(backoff, np.diff(runs)) << CODE_BITS | trie.values("probability", leaves)
+        return {"codes": groups.to_rows(codes.astype(np.int32))}
 
     def interpolate(self, block: Block, answers: Records, shorter: np.ndarray) -> np.ndarray:
         """Each token's probability, given what the next lower order says."""
-        groups = self._grouped(block)
-        own, weight = _dequantise(answers["probability"], 0.0), _dequantise(answers["backoff"], 1.0)
-        return groups.to_rows(own) + groups.to_rows(weight) * shorter
+        codes = self._grouped(block).to_rows(answers["codes"].astype(np.int32))
+        return _dequantise(codes & (1 << CODE_BITS) - 1, 0.0) + _dequantise(codes >> CODE_BITS, 1.0) * shorter
 
 
 def _scores(tokens: int, words: int, tables: list[_Table], block: Block, *answers: Records) -> dict:

@@ -10,13 +10,15 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from tillmere.llm.kit.arrays import equal_runs, offsets_of, spread, unaligned_words
+from tillmere.llm.kit.arrays import Groups, equal_runs, offsets_of, spread, unaligned_words
 
 Arrays = dict[str, np.ndarray]
 
 # One unaligned read of eight bytes holds this many bits from any bit position.
 MAX_WIDTH = 56
 ABSENT = -1
+# Searches are made this many at a time, which keeps their working arrays in cache.
+SEARCHES = 1 << 16
 
 
 def pack_bits(values: np.ndarray, width: int | None = None) -> np.ndarray:
@@ -38,6 +40,12 @@ class PackedBits:
         return values
 
 
+def _others_before(bits: np.ndarray) -> np.ndarray:
+    """For each set bit, the number of clear ones before it."""
+    places = np.flatnonzero(bits).astype(np.int32)
+    return places - np.arange(len(places), dtype=np.int32)
+
+
 class EliasFano:
     """A sequence that never falls: the low bits of each value as they are, and the high bits in unary.
 
@@ -55,10 +63,8 @@ class EliasFano:
 
     def __init__(self, arrays: Arrays, name: str):
         unary = np.unpackbits(arrays[f"{name}.high"]).view(bool)
-        ones, zeros = np.flatnonzero(unary), np.flatnonzero(~unary)
         self._low = PackedBits(arrays[f"{name}.low"])
-        self._high = (ones - np.arange(len(ones))).astype(np.int32)
-        self._bucket_starts = np.pad(zeros - np.arange(len(zeros)), (1, 0)).astype(np.int32)
+        self._high, self._bucket_starts = _others_before(unary), np.pad(_others_before(~unary), (1, 0))
 
     def __len__(self) -> int:
         return len(self._high)
@@ -71,11 +77,19 @@ class EliasFano:
 
         The high bits select a bucket, and only the buckets that are asked for are read. Sorted values go fastest.
         """
-        asked = np.zeros(len(self._bucket_starts), bool)
-        asked[buckets := np.minimum(values >> self._low.width, len(asked) - 1)] = True
-        sizes = np.diff(self._bucket_starts, append=len(self)) * asked
-        unread = self._bucket_starts - offsets_of(sizes)[:-1]
-        return np.searchsorted(self[spread(self._bucket_starts, sizes)], values) + unread[buckets]
+        buckets = np.minimum(values >> self._low.width, len(self._bucket_starts) - 1)
+        lowest = buckets.min()
+        bounds = self._bucket_starts.take(np.arange(lowest, buckets.max() + 2), mode="clip")
+        sizes = np.diff(bounds) * (np.bincount(buckets - lowest) > 0)
+        unread = bounds[:-1] - offsets_of(sizes)[:-1]
+        return np.searchsorted(self[spread(bounds[:-1], sizes)], values) + unread[buckets - lowest]
+
+
+def _encode_values(name: str, values: np.ndarray) -> Arrays:
+    """The most common value once, then all others, and a bit for each node that has one of those."""
+    groups = Groups(values := np.append(values, 0))
+    usual = groups.keys[0][groups.sizes.argmax()]
+    return {name: pack_bits(np.append(usual, values[values != usual])), f"{name}.unusual": np.packbits(values != usual)}
 
 
 def encode_trie(words: Sequence[np.ndarray], **values: np.ndarray) -> Arrays:
@@ -83,7 +97,7 @@ def encode_trie(words: Sequence[np.ndarray], **values: np.ndarray) -> Arrays:
 
     Each of the `values` has an entry for every node of some level.
     """
-    arrays = {name: pack_bits(column) for name, column in values.items()}
+    arrays = {key: part for name, column in values.items() for key, part in _encode_values(name, column).items()}
     parents = np.array([0, len(words[0])])
     for level, column in enumerate(words):
         nodes = equal_runs(*words[: level + 1])
@@ -102,23 +116,26 @@ class Trie:
         """The node of each n-gram on every level; `ABSENT` from the first word on that the trie lacks."""
         path = [np.zeros(len(words[0]), np.int64)]
         for level, column in enumerate(words):
-            repeats = equal_runs(path[-1], column)
-            children = self._children(level, path[-1][repeats[:-1]], column[repeats[:-1]])
-            path.append(np.repeat(children, np.diff(repeats)))
+            pointers, labels = (EliasFano(self._arrays, f"{part}{level}") for part in ("pointers", "labels"))
+            path.append(np.full(len(column), ABSENT))
+            known = np.flatnonzero(path[-2] != ABSENT)
+            for start in range(0, len(known), SEARCHES):
+                some = known[start : start + SEARCHES]
+                path[-1][some] = _children(pointers, labels, path[-2][some], column[some])
         return path[1:]
 
     def values(self, name: str, nodes: np.ndarray) -> np.ndarray:
         """The stored value of each node; 0 for an absent one."""
-        return PackedBits(self._arrays[name])[np.maximum(nodes, 0)] * (nodes != ABSENT)
-
-    def _children(self, level: int, parents: np.ndarray, words: np.ndarray) -> np.ndarray:
-        # Labels begin with a zero, so node `i` has label `i + 1` and a range's base is the label at its start.
-        pointers, labels = (EliasFano(self._arrays, f"{part}{level}") for part in ("pointers", "labels"))
-        asked = np.flatnonzero(parents != ABSENT)
-        first, after = pointers[parents[asked]], pointers[parents[asked] + 1]
-        wanted = labels[first] + words[asked]
-        nodes = np.maximum(labels.successor(wanted) - 1, first)
-        found = (nodes < after) & (labels[np.minimum(nodes + 1, after)] == wanted)
-        children = np.full(len(parents), ABSENT)
-        children[asked[found]] = nodes[found]
-        return children
+        unusual = np.unpackbits(self._arrays[f"{name}.unusual"]).view(bool)
+        return PackedBits(self._arrays[name])[(np.cumsum(unusual) * unusual)[nodes]] * (nodes != ABSENT)
+
+
+def _children(pointers: EliasFano, labels: EliasFano, parents: np.ndarray, words: np.ndarray) -> np.ndarray:
+    # Labels begin with a zero, so node `i` has label `i + 1` and a range's base is the label at its start.
+    repeats = equal_runs(parents, words)
+    parents, words = parents[repeats[:-1]], words[repeats[:-1]]
+    first, after = pointers[parents], pointers[parents + 1]
+    wanted = labels[first] + words
+    nodes = np.maximum(labels.successor(wanted) - 1, first)
+    found = (nodes < after) & (labels[np.minimum(nodes + 1, after)] == wanted)
+    return np.repeat(np.where(found, nodes, ABSENT), np.diff(repeats))
