@@ -63,19 +63,19 @@ def _looked_up(values: Mapping, name: str, default: str | float) -> Column:
     return F.coalesce(F.try_element_at(table, F.expr(name).cast("string")), F.lit(default))
 
 
-def _shared_out(children: DataFrame, parents: DataFrame) -> DataFrame:
-    """The `budget` of each `node`, from its `weight` and `capacity` and the budget of its `parent`.
+def _shared_out(children: DataFrame) -> DataFrame:
+    """The `budget` of each `node`, from its `weight` and `capacity` and the `budget` of its `parent`.
 
     Every child gets the same `rate` of tokens for each unit of weight, or its capacity if that is less.
     With the children in the order in which they run out, the rate is the highest that any of them would
     get if all before it were used up. Rounding the running total keeps the sum of whole tokens exact.
     """
     order = ["capacity / weight", "node"]
-    placed = children.join(parents.withColumnRenamed("node", "parent"), "parent")
-    placed = scan(placed, ["parent"], order, used=total_before("capacity"), later=total_after("weight"))
+    placed = scan(children, ["parent"], order, used=total_before("capacity"), later=total_after("weight"))
+    placed = store(placed)
     rates = per_key(placed, ["parent"], rate="max((budget - used) / (weight + later))")
     exact = "CAST(least(capacity, rate * weight) AS DECIMAL(28, 9))"
-    shares = children.join(rates, "parent").selectExpr("node", "parent", f"{exact} AS exact")
+    shares = placed.join(rates, "parent").selectExpr("node", "parent", f"{exact} AS exact")
     shares = scan(shares, ["parent"], ["node"], earlier=total_before("exact"))
     return shares.selectExpr("node", "CAST(round(earlier + exact) - round(earlier) AS LONG) AS budget")
 
@@ -83,25 +83,36 @@ def _shared_out(children: DataFrame, parents: DataFrame) -> DataFrame:
 def plan_budgets(leaves: DataFrame, recipe: Recipe, total_tokens: int) -> DataFrame:
     """Add the `budget` to each `leaf` (domain, language, source) that has a positive weight, given its `tokens`."""
     weighed = store(leaves.withColumn("weights", recipe.weights()).where("array_min(weights) > 0"))
-    budgets = leaves.sparkSession.range(1, numPartitions=1).selectExpr(
-        "CAST(array() AS ARRAY<STRING>) AS node", f"{total_tokens}L AS budget"
-    )
+    budgets = None
     for depth in range(len(LEVELS)):
         children = weighed.groupBy(*named(node=f"slice(leaf, 1, {depth + 1})", parent=f"slice(leaf, 1, {depth})")).agg(
             *named(weight=f"max(weights[{depth}])", capacity=f"sum(tokens) * {recipe.max_epochs}")
         )
-        budgets = _shared_out(children, budgets)
+        if budgets is None:
+            budgets = _shared_out(with_columns(children, budget=f"{total_tokens}L"))
+        else:
+            budgets = _shared_out(children.join(budgets.withColumnRenamed("node", "parent"), "parent"))
     return weighed.drop("weights").join(budgets.withColumnRenamed("node", "leaf"), "leaf")
 
 
+def _filling(drawn: DataFrame, place: str) -> DataFrame:
+    """For each `leaf`, the `place` at which its tokens reach the `remainder`, and what remains to be taken there."""
+    # Grouping by the bare leaf would keep Spark from splitting a large one in the join before.
+    sizes = drawn.groupBy(*named(plan="struct(leaf, remainder)"), place).agg(*named(size="sum(n_tokens)"))
+    left = f"plan.remainder + size - sum(size) OVER (PARTITION BY plan ORDER BY {place}) AS remainder"
+    return store(sizes.selectExpr("plan.leaf", place, "size", left).where("remainder BETWEEN 1 AND size"))
+
+
 def _last_draws(sizes: DataFrame, plans: DataFrame, recipe: Recipe) -> DataFrame:
-    """For each `leaf`, the `last_draw` of the shortest start of its unfinished epoch that fills the budget."""
-    drawn = sizes.join(plans.where("remainder > 0"), "leaf")
-    # Grouping by the bare leaf would keep Spark from splitting a large one in the join.
-    drawn = drawn.groupBy(*named(plan="struct(leaf, remainder)", draw=recipe.draw("epochs")))
-    running = scan(drawn.agg(*named(size="sum(n_tokens)")), ["plan"], ["draw"], earlier=total_before("size"))
-    last = running.where("earlier < plan.remainder AND plan.remainder <= earlier + size")
-    return last.selectExpr("plan.leaf", "draw AS last_draw")
+    """For each `leaf`, the `last_draw` of the shortest start of its unfinished epoch that fills the budget.
+
+    Draws are uniform, so a leaf is cut into as many equal bins as each has documents. Only the bins' totals
+    and the one bin in which the budget ends are ever put in order.
+    """
+    drawn = with_columns(sizes.join(plans.where("remainder > 0"), "leaf"), draw=recipe.draw("epochs"))
+    drawn = with_columns(drawn, bin=f"draw DIV ({2**63 - 1} DIV ceil(sqrt(documents)))")
+    last_bins = drawn.drop("remainder").join(_filling(drawn, "bin"), ["leaf", "bin"])
+    return _filling(last_bins, "draw").selectExpr("leaf", "draw AS last_draw")
 
 
 def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
@@ -122,8 +133,9 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     sizes, found = store_measured(sizes, tokens="sum(n_tokens)")
     total = round(recipe.corpus_share * (found["tokens"] or 0)) if recipe.total_tokens is None else recipe.total_tokens
 
-    plans = plan_budgets(sizes.groupBy("leaf").agg(*named(tokens="sum(n_tokens)")), recipe, total)
-    plans = store(plans.selectExpr("leaf", "int(budget DIV tokens) AS epochs", "budget % tokens AS remainder"))
+    leaves = sizes.groupBy("leaf").agg(*named(tokens="sum(n_tokens)", documents="count(*)"))
+    plans = plan_budgets(leaves, recipe, total)
+    plans = store(with_columns(plans, epochs="int(budget DIV tokens)", remainder="budget % tokens"))
     plans = store(plans.join(_last_draws(sizes, plans, recipe), "leaf", "left"))
 
     uses = f"epochs + if({recipe.draw('epochs')} <= last_draw, 1, 0)"
