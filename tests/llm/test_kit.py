@@ -1,18 +1,23 @@
 import os
+from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import Prose, documents, words_of
 from tillmere.llm.kit.arrays import sort_order
 from tillmere.llm.kit.blocks import Blocks
+from tillmere.llm.kit.frames import ARROW_BATCH_BYTES, ARROW_BATCH_SETTING, ROW_GROUP_BYTES, store, use_small_batches
 from tillmere.llm.kit.learning import bounded_sample
 from tillmere.llm.kit.packets import Route, pack, unpack
 from tillmere.llm.kit.texts import word_hashes
 from tillmere.llm.loser_tree import front_code, merge_runs
 from tillmere.llm.ngram_trie import ABSENT, EliasFano, Trie, encode_trie
+from tillmere.session import scoped_settings
 
 unhurried = settings(deadline=None, database=None)
 naturals = st.one_of(st.integers(0, 5), st.integers(0, 2**62))
@@ -114,3 +119,25 @@ def test_a_large_corpus_asks_a_small_one_through_many_replicas(spark):
     ).collect()
     assert sorted((row.doc_id, *row.echo) for row in found) == [(n, 10 * n, 10 * n + 1) for n in range(60)]
     assert max(row.load for row in found) < 10
+
+
+@pytest.mark.parametrize("chosen", [None, 4 << 20])
+def test_long_texts_reach_python_in_small_batches_or_those_of_the_session(spark, chosen):
+    def measure(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    with scoped_settings(spark, {ARROW_BATCH_SETTING: str(chosen or 1)}):
+        if chosen is None:
+            spark.conf.unset(ARROW_BATCH_SETTING)
+        use_small_batches(spark)
+        texts = spark.range(200, numPartitions=1).selectExpr("repeat('word ', 10000) || id AS text")
+        largest = max(row.size for row in texts.mapInArrow(measure, "size long").collect())
+    assert largest == pytest.approx(chosen or ARROW_BATCH_BYTES, rel=0.1)
+
+
+def test_a_few_large_rows_are_stored_in_small_row_groups(spark):
+    noise = "array_join(transform(sequence(1, 8192), place -> sha2(id || ' ' || place, 256)), '') AS text"
+    (file,) = store(spark.range(48, numPartitions=1).selectExpr(noise)).inputFiles()
+    layout = pq.read_metadata(urlsplit(file).path)
+    assert layout.num_rows == 48
+    assert all(layout.row_group(n).total_byte_size < 1.25 * ROW_GROUP_BYTES for n in range(layout.num_row_groups))

@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillmere.llm.kit.arrays import bucket_of, hash_rows
-from tillmere.llm.kit.frames import store, store_measured, unwrapped
+from tillmere.llm.kit.frames import store, store_measured, unwrapped, use_small_batches
 from tillmere.llm.kit.packets import FAN_OUT, PACKETS, Records, Route, pack, received, unpack
 from tillmere.llm.kit.texts import row_bytes, slices
 
@@ -80,6 +80,7 @@ class Blocks:
         cls, docs: DataFrame, prepare: Callable[[Block], Block] = lambda block: block, block_bytes: int = BLOCK_BYTES
     ) -> "Blocks":
         """Cut each partition into blocks, without a shuffle. A document is never divided."""
+        use_small_batches(docs.sparkSession)
         settings = docs.sparkSession.conf
         block_bytes = int(settings.get(BLOCK_BYTES_SETTING, None) or block_bytes)
         fan_out = int(settings.get(FAN_OUT_SETTING, None) or FAN_OUT)

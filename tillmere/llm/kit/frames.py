@@ -14,6 +14,18 @@ from tillmere.sources.scratch import materialize_measured
 # Tells rows apart even where ids are null or repeated. Null fields of a struct are equal in a join.
 ROW_KEY = "named_struct('doc_id', CAST(doc_id AS LONG), 'text_hash', xxhash64(text))"
 
+# Spark's defaults suit rows of some bytes. With whole texts and packets, every task would hold several buffers of
+# 64 to 128 MB, many of them outside the heap, where an executor keeps them long after the task has ended.
+ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1 << 20
+ROW_GROUP_BYTES = 8 << 20
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(ROW_GROUP_BYTES), "parquet.page.size.row.check.min": "1"}
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Send rows to Python in small batches, unless the session names a size. It stays set, as results are lazy."""
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
 
 def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
     """Within this block, the shuffle files of a job go when it ends, not at some later garbage collection."""
@@ -22,7 +34,7 @@ def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
 
 def store_measured(rows: DataFrame, /, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
     """Write rows to the shared checkpoint folder, measuring them on the way, and free the shuffles behind them."""
-    with freeing_shuffles(rows.sparkSession):
+    with freeing_shuffles(rows.sparkSession), scoped_settings(rows.sparkSession, _SMALL_ROW_GROUPS):
         return materialize_measured(rows, **measures)
 
 

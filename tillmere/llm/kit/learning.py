@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmere.llm.kit.arrays import Groups, offsets_of, range_sums
+from tillmere.llm.kit.frames import use_small_batches
 from tillmere.llm.kit.texts import ROW_BYTES, slices
 from tillmere.operators.keyed import per_key
 
@@ -67,15 +68,16 @@ def descend(
             values -= rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-12)
 
 
-def text_scorer(score: Callable[[pa.Array], np.ndarray]) -> Callable[[Column | str], Column]:
-    """Turn a function from texts to numbers into a column function that calls it on small slices."""
+def text_scores(docs: DataFrame, score: Callable[[pa.Array], np.ndarray]) -> Column:
+    """What a function from texts to numbers gives for each `text`. It is called on small slices."""
+    use_small_batches(docs.sparkSession)
 
     @F.arrow_udf("double")
     def score_texts(texts: pa.Array) -> pa.Array:
         return pa.array(np.concatenate([np.empty(0), *(score(texts[rows]) for rows in slices(texts))]))
 
     # Spark would evaluate a deterministic function again in every filter on its result.
-    return lambda text: score_texts.asNondeterministic()(F.make_valid_utf8(text))
+    return score_texts.asNondeterministic()(F.make_valid_utf8("text"))
 
 
 def bounded_sample(docs: DataFrame, max_rows: int, max_bytes: int, labels: DataFrame | None = None) -> pa.Table:

@@ -40,7 +40,7 @@ from tillmere.llm.kit.arrays import (
     spread,
 )
 from tillmere.llm.kit.blocks import Block, Blocks
-from tillmere.llm.kit.frames import ROW_KEY, store, store_measured, thinned
+from tillmere.llm.kit.frames import ROW_KEY, store, store_measured, thinned, use_small_batches
 from tillmere.llm.kit.packets import Records
 from tillmere.llm.kit.texts import Texts, slices, word_hashes
 from tillmere.operators.graph import connected_components
@@ -259,6 +259,7 @@ def _unsettled_pairs(members: DataFrame, sets: DataFrame, method: MinMaxHash) ->
 
 def _grouped(docs: DataFrame, method: MinMaxHash) -> DataFrame:
     """Each row's `key` and `size`, and the key of the `first` row of its group."""
+    use_small_batches(docs.sparkSession)
     keyed = docs.selectExpr(f"{ROW_KEY} AS key", "text")
     key_type = keyed.schema["key"].dataType.simpleString()
     schema = f"key {key_type}, size long, digest binary, buckets array<long>, parity binary"

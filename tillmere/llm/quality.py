@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmere.llm.kit.arrays import Groups, bucket_of, hash_rows, owners, range_sums
-from tillmere.llm.kit.learning import Bags, bounded_sample, descend, sigmoid, text_scorer
+from tillmere.llm.kit.frames import use_small_batches
+from tillmere.llm.kit.learning import Bags, bounded_sample, descend, sigmoid, text_scores
 from tillmere.llm.kit.texts import Texts, slices
 
 # A word's shape: the kinds of character in it, whether it has over four bytes, whether it equals the word
@@ -156,6 +157,7 @@ class QualityModel:
 
 def fit_label_model(docs: DataFrame) -> LabelModel:
     """Estimate the labellers' accuracies from their votes on every document. At most 3^9 patterns are collected."""
+    use_small_batches(docs.sparkSession)
     places = 3 ** np.arange(len(LABELLERS))
 
     def count_patterns(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,10 +200,10 @@ def classify_quality(docs: DataFrame, model: QualityModel | None = None, thresho
     Input columns named `score` or `kept` are replaced. No documents give no rows.
     """
     model = model or train_quality_model(docs)
-    return docs.withColumn("score", text_scorer(model.scores)("text")).withColumn("kept", F.col("score") >= threshold)
+    return docs.withColumn("score", text_scores(docs, model.scores)).withColumn("kept", F.col("score") >= threshold)
 
 
 def keep_good_documents(docs: DataFrame, model: QualityModel | None = None, threshold: float = 0.5) -> DataFrame:
     """The rows that `classify_quality` keeps, with all their columns unchanged."""
     model = model or train_quality_model(docs)
-    return docs.where(text_scorer(model.scores)("text") >= threshold)
+    return docs.where(text_scores(docs, model.scores) >= threshold)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmere.llm.kit.arrays import equal_runs, offsets_of, owners, range_sums
-from tillmere.llm.kit.learning import Bags, bounded_sample, descend, softmax, text_scorer
+from tillmere.llm.kit.learning import Bags, bounded_sample, descend, softmax, text_scores
 from tillmere.llm.kit.texts import Texts, slices
 
 SHORTEST, LONGEST = 3, 6
@@ -159,5 +159,5 @@ def classify_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float =
     depends on the text alone, so repeated rows score alike and null ids do not matter. Input columns named
     `score` or `predicted` are replaced. No documents give no rows.
     """
-    scored = docs.withColumn("score", text_scorer(model.scores)("text"))
+    scored = docs.withColumn("score", text_scores(docs, model.scores))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
