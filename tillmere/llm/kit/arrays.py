@@ -100,11 +100,13 @@ def sort_order(*columns: np.ndarray) -> np.ndarray:
     places = np.arange(len(columns[0]), dtype=np.uint64)
     place_bits = len(places).bit_length()
     order = None
-    for digit in _digits(columns, 64 - place_bits):
-        keys = (digit if order is None else digit[order]) << place_bits | places
+    for keys in _digits(columns, 64 - place_bits):
+        keys = keys if order is None else keys[order]
+        keys <<= place_bits
+        keys |= places
         keys.sort()
-        moves = (keys & (1 << place_bits) - 1).view(np.int64)
-        order = moves if order is None else order[moves]
+        keys &= (1 << place_bits) - 1
+        order = keys.view(np.int64) if order is None else order[keys.view(np.int64)]
     return order
 
 

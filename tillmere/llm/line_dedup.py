@@ -8,6 +8,7 @@ A unit's shard comes from a second hash, so two different units are confused onl
 keeps the chance the same, about one in ten million for each shard, however large the corpus is.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -20,79 +21,99 @@ from tillmere.llm.kit.arrays import (
     Groups,
     bucket_of,
     covered,
+    equal_runs,
     hash_ranges,
     hash_windows,
     owners,
     range_sums,
+    sort_order,
     spread,
     true_runs,
 )
 from tillmere.llm.kit.blocks import BLOCK_BYTES, Block, Blocks
 from tillmere.llm.kit.packets import Records
 from tillmere.llm.kit.spans import SPANS, span_lists, without_spans
-from tillmere.llm.kit.texts import Texts, word_hashes
+from tillmere.llm.kit.texts import Texts, Words, slices, word_hashes
 
 
-class _Units:
-    """The lines and windows of a block as ranges of its words, grouped by shard and digest."""
+def _begins_line(texts: Texts, words: Words) -> np.ndarray:
+    """Whether a line begins at each word, and after the last."""
+    flags = np.zeros(len(words.starts) + 1, bool)
+    flags[np.searchsorted(words.starts, np.flatnonzero(texts.data == ord("\n")))] = True
+    flags[words.offsets] = True
+    return flags
 
-    def __init__(self, block: Block, shards: int, min_line_words: int, passage_words: int | None):
-        self.texts = Texts.of(block.texts)
-        self.words = self.texts.words()
-        hashes, counts = word_hashes(pc.utf8_lower(block.texts))
-
-        self.begins_line = np.zeros(len(hashes) + 1, bool)
-        self.begins_line[np.searchsorted(self.words.starts, np.flatnonzero(self.texts.data == ord("\n")))] = True
-        self.begins_line[self.words.offsets] = True
-        bounds = np.flatnonzero(self.begins_line)
+
+def _hashed_units(column: pa.Array, shards: int, min_line_words: int, passage_words: int | None) -> Iterator[tuple]:
+    """Slice by slice, the digest, shard and row of every line and window, and its range among all the words."""
+    words_before = 0
+    for rows in slices(column):
+        texts = Texts.of(column[rows])
+        words = texts.words()
+        hashes, counts = word_hashes(pc.utf8_lower(column[rows]))
+
+        bounds = np.flatnonzero(_begins_line(texts, words))
         long_enough = np.diff(bounds) >= min_line_words
-        self.starts, self.ends = bounds[:-1][long_enough], bounds[1:][long_enough]
-        self.digests = hash_ranges(hashes.view(np.uint8), 8 * self.starts, 8 * (self.ends - self.starts))
+        starts, ends = bounds[:-1][long_enough], bounds[1:][long_enough]
+        digests = hash_ranges(hashes.view(np.uint8), 8 * starts, 8 * (ends - starts))
         if passage_words:
-            windows = spread(self.words.offsets[:-1], np.maximum(counts - passage_words + 1, 0))
-            self.digests = np.append(self.digests, hash_windows(hashes, windows, windows + passage_words))
-            self.starts, self.ends = np.append(self.starts, windows), np.append(self.ends, windows + passage_words)
+            windows = spread(words.offsets[:-1], np.maximum(counts - passage_words + 1, 0))
+            digests = np.append(digests, hash_windows(hashes, windows, windows + passage_words))
+            starts, ends = np.append(starts, windows), np.append(ends, windows + passage_words)
+
+        shard = bucket_of(hash_windows(hashes, starts, ends, seed=1), shards)
+        places = shard, rows.start + owners(words.offsets)[starts], words_before + starts, words_before + ends
+        yield digests, *(numbers.astype(np.int32) for numbers in places)
+        words_before += len(hashes)
 
-        self.shards = bucket_of(hash_windows(hashes, self.starts, self.ends, seed=1), shards)
-        self.rows = owners(self.words.offsets)[self.starts]
-        self.ranks = block.ranks[self.rows]
-        self.groups = Groups(self.shards, self.digests)
+
+class _Units:
+    """The units of a block by shard and digest. Equal ones form a run, in the order in which they occur."""
+
+    def __init__(self, block: Block, shards: int, min_line_words: int, passage_words: int | None):
+        columns = list(map(np.concatenate, zip(*_hashed_units(block.texts, shards, min_line_words, passage_words))))
+        order = sort_order(columns[1], columns[0])
+        self.digests, self.shards, self.rows, self.starts, self.ends = (column[order] for column in columns)
+        self.runs, self.row_ranks = equal_runs(self.shards, self.digests), block.ranks
+        self.best_ranks = np.minimum.reduceat(self.row_ranks[self.rows], self.runs[:-1])
 
     def question(self) -> Records:
-        firsts, rank = self.groups.firsts, self.groups.reduce(np.minimum, self.ranks)
-        return {"to": self.shards[firsts], "digest": self.digests[firsts], "rank": rank}
-
-    def repeats(self, seen_earlier: np.ndarray) -> np.ndarray:
-        """Which units have an earlier occurrence: in another block, in this one, or earlier in their own text."""
-        elsewhere = self.groups.to_rows(seen_earlier > 0) | (self.ranks > self.groups.over(np.minimum, self.ranks))
-        in_text = Groups(self.groups.to_rows(np.arange(len(seen_earlier))), self.rows)
-        return elsewhere | (in_text.over(np.minimum, self.ends) <= self.starts)
-
-    def byte_spans(self, removed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Runs of removed words, with the white space on one side, so that no two lines are joined."""
-        first, after = true_runs(removed, self.words.offsets)
-        rows = np.searchsorted(self.words.offsets, first, "right") - 1
-        opens_text, closes_text = first == self.words.offsets[rows], after == self.words.offsets[rows + 1]
-        takes_following = self.begins_line[first] & ~closes_text
-        starts = np.where(takes_following, self.words.starts[first], self.words.ends[first - 1])
-        ends = np.where(takes_following, self.words.starts.take(after, mode="clip"), self.words.ends[after - 1])
-        starts = np.where(opens_text, self.texts.offsets[rows], starts)
-        return starts, np.where(opens_text & closes_text, self.texts.offsets[rows + 1], ends)
+        return {"to": self.shards[self.runs[:-1]], "digest": self.digests[self.runs[:-1]], "rank": self.best_ranks}
+
+    def repeats(self, seen_earlier: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ranges of the units that occur earlier: in another block, in this one, or in their own text."""
+        sizes, in_text = np.diff(self.runs), equal_runs(self.shards, self.digests, self.rows)
+        found = np.repeat(seen_earlier > 0, sizes) | (self.row_ranks[self.rows] > np.repeat(self.best_ranks, sizes))
+        found |= np.repeat(self.ends[in_text[:-1]], np.diff(in_text)) <= self.starts
+        return self.starts[found], self.ends[found]
 
 
 def _answer(_: int, units: Records) -> Records:
     return {"seen_earlier": units["rank"] > Groups(units["digest"]).over(np.minimum, units["rank"])}
 
 
-def _cleaned(units: _Units, answers: Records) -> dict:
-    repeats = units.repeats(answers["seen_earlier"])
-    removed = covered(units.starts[repeats], units.ends[repeats], len(units.words.starts))
-    starts, ends = units.byte_spans(removed)
-    continuations = np.flatnonzero(units.texts.data & 0xC0 == 0x80)
-    in_characters = (places - np.searchsorted(continuations, places) for places in (units.texts.offsets, starts, ends))
+def _byte_spans(texts: Texts, words: Words, removed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of removed words, with the white space on one side, so that no two lines are joined."""
+    first, after = true_runs(removed, words.offsets)
+    rows = np.searchsorted(words.offsets, first, "right") - 1
+    opens_text, closes_text = first == words.offsets[rows], after == words.offsets[rows + 1]
+    takes_following = _begins_line(texts, words)[first] & ~closes_text
+    starts = np.where(takes_following, words.starts[first], words.ends[first - 1])
+    ends = np.where(takes_following, words.starts.take(after, mode="clip"), words.ends[after - 1])
+    starts = np.where(opens_text, texts.offsets[rows], starts)
+    return starts, np.where(opens_text & closes_text, texts.offsets[rows + 1], ends)
+
+
+def _cleaned(column: pa.Array, repeats: tuple[np.ndarray, np.ndarray]) -> dict:
+    texts = Texts.of(column)
+    words = texts.words()
+    removed = covered(*repeats, len(words.starts))
+    starts, ends = _byte_spans(texts, words, removed)
+    continuations = np.flatnonzero(texts.data & 0xC0 == 0x80)
+    in_characters = (places - np.searchsorted(continuations, places) for places in (texts.offsets, starts, ends))
     return {
-        "text": without_spans(units.texts, starts, ends).view(pa.string()),
-        "n_removed_words": range_sums(removed, units.words.offsets),
+        "text": pc.if_else(column.is_valid(), without_spans(texts, starts, ends).view(pa.string()), None),
+        "n_removed_words": range_sums(removed, words.offsets),
         "removed": span_lists(*in_characters),
     }
 
@@ -108,13 +129,12 @@ def remove_repeated_lines(docs: DataFrame, min_line_words: int = 1, passage_word
     an id tie and take nothing from each other. Other columns pass through, unless they are named like one
     of the results. No documents give no rows.
     """
-    # Every word starts a unit with some 150 bytes of working data, so blocks are half the usual size.
+    # Every word starts a unit with some 100 bytes of working data, so blocks are half the usual size.
     blocks = Blocks.of(docs.withColumn("text", F.make_valid_utf8("text")), block_bytes=BLOCK_BYTES // 2)
     units = partial(_Units, shards=blocks.shards, min_line_words=min_line_words, passage_words=passage_words)
 
     def clean(block: Block, answers: Records) -> dict:
-        columns = _cleaned(units(block), answers)
-        return columns | {"text": pc.if_else(block.texts.is_valid(), columns["text"], None)}
+        return _cleaned(block.texts, units(block).repeats(answers["seen_earlier"]))
 
     answers = blocks.ask(lambda block: units(block).question(), _answer)
     return blocks.to_docs(clean, f"text string, n_removed_words long, removed {SPANS}", answers)
