@@ -73,3 +73,10 @@ def test_short_lines_can_be_spared_and_empty_input_is_fine(spark):
     assert in_order(cleaned.select("doc_id", "text").collect()) == [(1, "yes\nit is so"), (2, "yes")]
     assert remove_repeated_lines(documents(spark, [(1, None)])).first().text is None
     assert remove_repeated_lines(documents(spark, [])).count() == 0
+
+
+def test_repeats_are_found_and_placed_across_the_slices_of_one_block(spark):
+    first, second = (" ".join(f"{stem}{number}" for number in range(80_000)) for stem in ("first", "second"))
+    rows = [(3, f"shared line\n{first}"), (1, f"{second}\nShared  line"), (2, "own words\nshared line\nown words")]
+    found = remove_repeated_lines(documents(spark, rows, 1)).select("doc_id", "text", "n_removed_words").collect()
+    assert sorted(map(tuple, found)) == [(1, rows[1][1], 0), (2, "own words", 4), (3, first, 2)]
