@@ -119,6 +119,13 @@ def test_compaction_splits_only_a_date_that_overflows_a_file(spark, lake):
     assert lake.compacted_orders.read(spark).count() == 350
 
 
+def test_compaction_keeps_files_small_when_a_date_has_more_of_them_than_there_are_tasks(spark, lake):
+    orders = [order(order_timestamp="2025-03-01", source_file=f"{number}.csv") for number in range(300)]
+    upkeep.compact_orders(lake, frame(spark, schemas.LANDED_ORDERS, orders), file_rows=10)
+    sizes = [rows for _, rows in lake.compacted_orders.read(spark).groupBy("_metadata.file_path").count().collect()]
+    assert (sum(sizes), max(sizes)) == (300, 10)
+
+
 def test_a_missing_export_has_no_rows_and_zero_totals(spark, lake):
     assert serving.dashboard_report(spark, lake).count() == 0
     assert bag(serving.dashboard_totals(spark, lake)) == bag(serving.published_totals(spark, lake)) == {(0, 0, 0, 0): 1}

@@ -9,7 +9,7 @@ from tillmere.functions.typed import read_time
 from tillmere.lake import Lake
 from tillmere.plans.amendments import PERSONAL_FIELDS, without_personal_details
 from tillmere.plans.merges import record_removals
-from tillmere.session import task_slots
+from tillmere.session import scoped_settings, task_slots
 from tillmere.sources.revisions import revise
 from tillmere.sources.scratch import materialize, materialize_measured
 from tillmere.sources.tables import Table
@@ -20,8 +20,8 @@ COMPACTED_FILE_ROWS = 2_000_000
 def compact_orders(lake: Lake, orders: DataFrame, file_rows: int = COMPACTED_FILE_ROWS) -> None:
     """Rewrite delivered order rows, text unchanged, as few Parquet files in folders by their true date.
 
-    A date gets one file for every `file_rows` rows, so a rush day is written by many tasks and a quiet
-    one never ends up in several files.
+    No file has more than `file_rows` rows. A rush day is written by many tasks, and a quiet one never
+    ends up in several files.
     """
     table = lake.compacted_orders
     dated = with_columns(orders, order_date=utc_date(read_time("order_timestamp")))
@@ -33,7 +33,9 @@ def compact_orders(lake: Lake, orders: DataFrame, file_rows: int = COMPACTED_FIL
     sized = keyed.join(F.broadcast(needed), "folder")
     assigned = with_columns(sized, file=hash_bucket(", ".join(orders.columns), "files"))
     tasks = max(task_slots(orders.sparkSession), totals["files"] // 16)
-    table.replace(assigned.repartition(tasks, "order_date", "file"), gather=False)
+    # Several files of a date may hash to one task, which would otherwise write them as one.
+    with scoped_settings(orders.sparkSession, {"spark.sql.files.maxRecordsPerFile": str(file_rows)}):
+        table.replace(assigned.repartition(tasks, "order_date", "file"), gather=False)
 
 
 def purge_customers(lake: Lake, customer_updates: DataFrame) -> None:
