@@ -11,6 +11,7 @@ from tillmere.functions.times import period_number, shifted
 from tillmere.operators.keyed import per_key
 from tillmere.operators.ordered import count_at_or_below, first_after, last_before, scan
 from tillmere.session import broadcast_limit
+from tillmere.sources.sizing import EXPANSION, spread_by
 
 
 def as_of_join(
@@ -71,14 +72,16 @@ def flag_followed(
     start of the next, so the last mark of the one and the first mark of the other decide.
     """
     both_periods = _matchable(marks, keys, mark_time).selectExpr("*", "explode(array(0, 1)) AS _back")
+    filed = both_periods.selectExpr("*", f"{period_number(mark_time, within)} - _back AS _period")
     reach = per_key(
-        both_periods.selectExpr("*", f"{period_number(mark_time, within)} - _back AS _period"),
+        spread_by(filed, *keys, "_period", expansion=2 * EXPANSION),
         [*keys, "_period"],
         _last=f"max({mark_time}) FILTER (WHERE _back = 0)",
         _next=f"min({mark_time}) FILTER (WHERE _back = 1)",
     )
     located = rows.selectExpr("*", f"{period_number(time, within)} AS _period")
-    return located.join(reach, [*keys, "_period"], "left").selectExpr(
+    # Spark judges `reach` by a few columns of compressed files, and would broadcast a hundred times what it expects.
+    return located.join(reach.hint("merge"), [*keys, "_period"], "left").selectExpr(
         *rows.columns, f"coalesce(_last >= {time} OR _next <= {shifted(time, within)}, false) AS followed"
     )
 

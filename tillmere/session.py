@@ -54,6 +54,10 @@ def shuffle_tasks(spark: SparkSession) -> int:
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes; negative when broadcasting is switched off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    return byte_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
+
+
+def byte_setting(spark: SparkSession, name: str) -> int:
+    setting = spark.conf.get(name).strip().lower()
     amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
     return int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
