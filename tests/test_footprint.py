@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tests.rough_extract import write_extract
-from tests.rows import order, utc
+from tests.rows import bag, order, utc
 from tillmere.queries import reports
 from tillmere.session import scoped_settings
 from tillmere.sources.sizing import input_bytes, spread_by
@@ -61,3 +61,10 @@ def test_tasks_grow_in_number_with_the_input(spark, tmp_path):
     spark.range(1_000, numPartitions=1).write.parquet(folder, mode="append")
     with scoped_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(size)}):
         assert spread_by(spark.read.parquet(folder), "id", expansion=150).rdd.getNumPartitions() == 300
+
+
+def test_regions_count_a_shared_order_once_without_gathering_a_customer(spark, extract, plan):
+    with scoped_settings(spark, NO_BROADCAST):
+        regions = reports.revenue_by_region_and_tier(spark, extract)
+        assert "Aggregate" not in before_first_shuffle(plan(regions).partition("Join")[0])
+    assert bag(regions, "customer_count", "order_count", "revenue") == {(2, 2, 40): 1}

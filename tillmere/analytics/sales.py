@@ -9,6 +9,7 @@ from tillmere.operators.as_of import as_of_lookup
 from tillmere.operators.summary import ORDER_COUNT
 from tillmere.operators.validation import timed_lines
 from tillmere.sources.scratch import materialize
+from tillmere.sources.sizing import spread_by
 
 REVENUE = {"revenue": money_or_zero("sum(line_total)")}
 
@@ -70,11 +71,23 @@ def rolling_revenue(validated: DataFrame) -> DataFrame:
 
 
 def revenue_by_region_and_tier(validated: DataFrame) -> DataFrame:
-    """Customers, orders and revenue by the customer's country, state and loyalty tier."""
+    """Customers, orders and revenue by the customer's country, state and loyalty tier.
+
+    Lines meet by order, which spreads a guest account over all tasks. Each order is credited to one of its
+    customers in the group, so that the counts of customers' orders add up to the distinct count.
+    """
     labels = ["country", "state", "loyalty_tier", "order_currency"]
-    orders = validated.groupBy(*labels, "customer_id", "order_id").agg(*named(line_total="sum(line_total)"))
-    groups = orders.groupBy(*labels).agg(
-        *named(customer_count="count(DISTINCT customer_id)", **ORDER_COUNT, **REVENUE)
+    lines = with_columns(validated, _hash="xxhash64(coalesce(order_id, customer_id))")
+    order = ["_hash", "order_id", *labels]
+    buyers = spread_by(lines, "_hash").groupBy(*order, "customer_id").agg(*named(line_total="sum(line_total)"))
+    place = f"row_number() OVER (PARTITION BY {', '.join(order)} ORDER BY customer_id)"
+    customers = (
+        with_columns(buyers, credited=f"order_id IS NOT NULL AND {place} = 1")
+        .groupBy(*labels, "customer_id")
+        .agg(*named(orders="count_if(credited)", line_total="sum(line_total)"))
+    )
+    groups = customers.groupBy(*labels).agg(
+        *named(customer_count="count(customer_id)", order_count="coalesce(sum(orders), 0)", **REVENUE)
     )
     return with_columns(
         groups,
