@@ -68,3 +68,13 @@ def test_regions_count_a_shared_order_once_without_gathering_a_customer(spark, e
         regions = reports.revenue_by_region_and_tier(spark, extract)
         assert "Aggregate" not in before_first_shuffle(plan(regions).partition("Join")[0])
     assert bag(regions, "customer_count", "order_count", "revenue") == {(2, 2, 40): 1}
+
+
+def test_the_rollup_copies_totals_to_its_levels_and_not_ids(spark, extract, plan):
+    rollup = reports.sales_rollup(spark, extract)
+    after_copying, copying, _ = plan(rollup).partition("Generate explode")
+    assert copying and not re.search(r"\bid#", after_copying)
+    by_category = rollup.where("all_months AND all_channels")
+    assert bag(by_category, "category", "order_count", "customer_count", "revenue") == {
+        (None, 2, 2, 40): 1, ("Kitchen", 2, 1, 30): 1, ("Garden", 1, 1, 10): 1,
+    }

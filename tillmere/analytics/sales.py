@@ -9,7 +9,7 @@ from tillmere.operators.as_of import as_of_lookup
 from tillmere.operators.summary import ORDER_COUNT
 from tillmere.operators.validation import timed_lines
 from tillmere.sources.scratch import materialize
-from tillmere.sources.sizing import spread_by
+from tillmere.sources.sizing import EXPANSION, spread_by
 
 REVENUE = {"revenue": money_or_zero("sum(line_total)")}
 
@@ -22,8 +22,8 @@ def sales_rollup(validated: DataFrame) -> DataFrame:
     """Every subtotal over month, channel and category, with exact order and customer counts at each level.
 
     A cube with two distinct counts would shuffle each line 24 times. Here each id is first reduced to
-    one row for each finest group that it occurs in. Those few rows are brought together, and the id is
-    then counted into all eight levels without being shuffled again.
+    one row for each finest group that it occurs in, and each of those is marked with the levels at which
+    it stands for the id. Counts of marks can be added up, so only totals are copied to the eight levels.
     """
     by_id = with_columns(validated, order_month=month_start(utc_date("order_timestamp"))).selectExpr(
         "order_currency",
@@ -32,26 +32,47 @@ def sales_rollup(validated: DataFrame) -> DataFrame:
             true, order_id, quantity, line_total,
             false, customer_id, NULL, NULL) AS (is_order, id, units, amount)""",
     )
+    group = ["order_currency", *_ROLLUP, "is_order"]
     sums = named(units="sum(units)", amount=money("sum(amount)"))
-    finest = by_id.groupBy("order_currency", *_ROLLUP, "is_order", "id").agg(*sums).repartition("id")
-    levels = finest.selectExpr("*", f"explode(sequence(0, {2 ** len(_ROLLUP) - 1})) AS level")
+    finest = spread_by(by_id, *group, "id", expansion=2 * EXPANSION).groupBy(*group, "id").agg(*sums)
+    marked = _with_counted_levels(spread_by(finest, "id", expansion=2 * EXPANSION))
+    totals = marked.groupBy(*group, "counted_levels").agg(*sums, *named(ids="count(id)"))
+
+    levels = totals.selectExpr("*", f"explode(sequence(0, {2 ** len(_ROLLUP) - 1})) AS level")
     summed_over = {column: f"getbit(level, {bit}) = 1" for bit, column in enumerate(_ROLLUP)}
     rolled = with_columns(levels, **{column: f"if({test}, NULL, {column})" for column, test in summed_over.items()})
-    return (
-        rolled.groupBy("order_currency", *_ROLLUP, "level", "is_order", "id")
-        .agg(*sums)
-        .groupBy("order_currency", *_ROLLUP, *named(**{_ROLLUP[column]: test for column, test in summed_over.items()}))
-        .agg(
-            *named(
-                order_count="count(id) FILTER (WHERE is_order)",
-                customer_count="count(id) FILTER (WHERE NOT is_order)",
-                units_sold="sum(units)",
-                revenue=money("sum(amount)"),
-            )
+    flags = named(**{_ROLLUP[column]: test for column, test in summed_over.items()})
+    counted = "sum(ids * getbit(counted_levels, level))"
+    return rolled.groupBy("order_currency", *_ROLLUP, *flags).agg(
+        *named(
+            order_count=f"coalesce({counted} FILTER (WHERE is_order), 0)",
+            customer_count=f"coalesce({counted} FILTER (WHERE NOT is_order), 0)",
+            units_sold="sum(units)",
+            revenue=money("sum(amount)"),
         )
     )
 
 
+def _with_counted_levels(finest: DataFrame) -> DataFrame:
+    """Add `counted_levels`, with a bit for each level at which a row is the first of its id in its group.
+
+    Every subset of three columns leads one of their three rotations. In that order a group's rows are
+    adjacent, and the first is the one that differs from the row before.
+    """
+    columns, is_first = list(_ROLLUP), {}
+    rows = with_columns(finest, _hash="xxhash64(id)", cell=f"struct({', '.join(columns)})")
+    for turn in range(len(columns)):
+        order, previous = columns[turn:] + columns[:turn], f"previous_{turn}"
+        window = f"PARTITION BY _hash, id, is_order, order_currency ORDER BY {', '.join(order)}"
+        rows = with_columns(rows, **{previous: f"lag(cell) OVER ({window})"})
+        for kept in range(len(columns) + 1):
+            level = sum(1 << columns.index(name) for name in order[kept:])
+            differences = (f"NOT {previous}.{name} <=> {name}" for name in order[:kept])
+            is_first.setdefault(level, " OR ".join([f"{previous} IS NULL", *differences]))
+    bits = (f"if({test}, {1 << level}, 0)" for level, test in is_first.items())
+    return with_columns(rows, counted_levels=" + ".join(bits))
+
+
 def rolling_revenue(validated: DataFrame) -> DataFrame:
     """Daily category revenue with its trailing seven calendar days, the seven before, and the month to date."""
     daily = timed_lines(validated).groupBy("order_date", "category", "order_currency").agg(*named(**REVENUE))
