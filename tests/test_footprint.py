@@ -1,14 +1,20 @@
 """What the jobs shuffle, write and hold in one task."""
 
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.rough_extract import write_extract
 from tests.rows import bag, order, utc
+from tillmere.operators.enrichment import with_order_date
+from tillmere.plans import serving
 from tillmere.queries import reports
+from tillmere.queries.dataset import Dataset
 from tillmere.session import scoped_settings
 from tillmere.sources.sizing import input_bytes, spread_by
+from tillmere.streaming import ledgers, sales
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -78,3 +84,13 @@ def test_the_rollup_copies_totals_to_its_levels_and_not_ids(spark, extract, plan
     assert bag(by_category, "category", "order_count", "customer_count", "revenue") == {
         (None, 2, 2, 40): 1, ("Kitchen", 2, 1, 30): 1, ("Garden", 1, 1, 10): 1,
     }
+
+
+def test_live_gold_stores_an_arrival_once_and_tightly(spark, lake, extract, monkeypatch):
+    monkeypatch.setattr(ledgers, "materialize_measured", lambda *_, **__: pytest.fail("stored a second time"))
+    lines = with_order_date(Dataset(spark, extract).silver_lines)
+    for batch in (0, 1):
+        sales.add_to_gold(lake, lines, batch)
+    assert bag(serving.published_totals(spark, lake)) == {(80, 3, 8, 3): 1}
+    files = [pq.read_metadata(file) for file in Path(lake.summary_ledger.changes.path).rglob("*.parquet")]
+    assert {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}

@@ -18,6 +18,9 @@ log = logging.getLogger(__name__)
 # The folder name that Spark gives to a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+TABLE_CODEC = "zstd"
+TABLE_FILES = {**PARQUET_TIMES, "spark.sql.parquet.compression.codec": TABLE_CODEC}
+
 # Creating a file costs more than filling a small one, so even a light write is shared among tasks.
 SPREAD_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
 
@@ -129,7 +132,7 @@ class Table:
         return gathered_by(rows.selectExpr(*self.schema.names).to(self.schema), folders)
 
     def _overwrite(self, rows: DataFrame, mode: str) -> None:
-        settings = {**PARQUET_TIMES, **(SPREAD_WRITES if self.partition_by else {})}
+        settings = {**TABLE_FILES, **(SPREAD_WRITES if self.partition_by else {})}
         with scoped_settings(rows.sparkSession, settings):
             rows.write.option("partitionOverwriteMode", mode).parquet(self.path, "overwrite", list(self.partition_by))
         log.info("Wrote %s", self.path)

@@ -19,8 +19,8 @@ from tillmere.sources.deliveries import (
     screen_order_stream,
 )
 from tillmere.sources.journal import Journal
-from tillmere.sources.scratch import PARQUET_TIMES, scratch_scope
-from tillmere.sources.tables import SPREAD_WRITES, Table, gathered_by, listing_settings
+from tillmere.sources.scratch import scratch_scope
+from tillmere.sources.tables import SPREAD_WRITES, TABLE_FILES, Table, gathered_by, listing_settings
 
 Follower = Callable[..., StreamingQuery]
 
@@ -70,7 +70,7 @@ def event_stream(spark: SparkSession, lake: Lake) -> DataFrame:
 def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     # A query keeps the settings that the session has when it starts.
-    with scoped_settings(spark, {**PARQUET_TIMES, **SPREAD_WRITES}):
+    with scoped_settings(spark, {**TABLE_FILES, **SPREAD_WRITES}):
         return timed.start(checkpointLocation=checkpoint)
 
 

@@ -2,24 +2,29 @@
 
 from pyspark.sql import DataFrame
 
+from tillmere.functions.columns import named
 from tillmere.operators.keyed import join_with_nulls, may_match
 from tillmere.sources.journal import Journal
 from tillmere.sources.scratch import materialize_measured
 
 
-def record_first_seen(ledger: Journal, rows: DataFrame, batch: int, rising: str) -> DataFrame:
+def record_first_seen(ledger: Journal, rows: DataFrame, batch: int, rising: str, prepared: bool = False) -> DataFrame:
     """Add to a ledger the distinct rows that no earlier batch had, and return them.
 
     Only the ledger's partitions that the rows fall in are opened. Parquet skips most of those by the column
     `rising`, whose values should tend to grow with time, and all else that cannot match is dropped as it is read.
+    Rows that are `prepared`, being distinct and stored already, are not shuffled and stored again to make them so.
     """
     columns = ledger.base.schema.names
-    arrived, found = materialize_measured(
-        rows.select(*columns).distinct(),
-        partitions=f"collect_set({ledger.base.partition_name})",
-        least=f"min({rising})",
-        greatest=f"max({rising})",
-    )
+    extent = {
+        "partitions": f"collect_set({ledger.base.partition_name})",
+        "least": f"min({rising})",
+        "greatest": f"max({rising})",
+    }
+    if prepared:
+        arrived, found = rows.select(*columns), rows.agg(*named(**extent)).first()
+    else:
+        arrived, found = materialize_measured(rows.select(*columns).distinct(), **extent)
     earlier = ledger.entries(rows.sparkSession, found["partitions"], before=batch)
     earlier = earlier.where(earlier[rising].between(found["least"], found["greatest"]) | earlier[rising].isNull())
     return ledger.append(join_with_nulls(arrived, may_match(earlier, arrived, columns), columns, "left_anti"), batch)

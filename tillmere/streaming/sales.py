@@ -49,7 +49,8 @@ def add_to_gold(lake: Lake, lines: DataFrame, batch: int) -> None:
     spark, gold = lines.sparkSession, lake.daily_sales_summary
     by_order = lines.groupBy(*SUMMARY_KEYS, "order_id").agg(*named(**SALES_SUMS, priced_lines="count(line_total)"))
     orders, found = materialize_measured(by_order, dates=f"collect_set({gold.partition_name})")
-    new = record_first_seen(lake.summary_ledger, orders.where("order_id IS NOT NULL"), batch, rising="order_id")
+    identified = orders.where("order_id IS NOT NULL")
+    new = record_first_seen(lake.summary_ledger, identified, batch, rising="order_id", prepared=True)
     gains = with_columns(orders, order_count="0L").unionByName(with_columns(new, order_count="1L"), True)
     lake.sales_sums.append(lake.sales_sums.fold(gains.drop("order_id")), batch)
 
