@@ -8,11 +8,13 @@ import pytest
 
 from tests.rough_extract import write_extract
 from tests.rows import bag, order, utc
+from tillmere import schemas
 from tillmere.operators.enrichment import with_order_date
-from tillmere.plans import serving
+from tillmere.plans import raw, serving
 from tillmere.queries import reports
 from tillmere.queries.dataset import Dataset
 from tillmere.session import scoped_settings
+from tillmere.sources import landing
 from tillmere.sources.sizing import input_bytes, spread_by
 from tillmere.streaming import ledgers, sales
 
@@ -94,3 +96,14 @@ def test_live_gold_stores_an_arrival_once_and_tightly(spark, lake, extract, monk
     assert bag(serving.published_totals(spark, lake)) == {(80, 3, 8, 3): 1}
     files = [pq.read_metadata(file) for file in Path(lake.summary_ledger.changes.path).rglob("*.parquet")]
     assert {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
+@pytest.mark.parametrize(("day", "shuffles"), [("id div 6", 0), ("id % 6", 1)])
+def test_stored_rows_are_shuffled_to_land_only_if_their_days_are_scattered(spark, lake, monkeypatch, day, shuffles):
+    calls, gather = [], landing.gathered_by
+    monkeypatch.setattr(landing, "gathered_by", lambda *given: calls.append(given) or gather(*given))
+    fields = (f"string(id) AS {name}" for name in schemas.ORDER_FIELDS)
+    orders = spark.range(36, numPartitions=6).selectExpr(*fields, f"timestamp_seconds(({day}) * 86400) AS landed_at")
+    raw.land_orders(lake.raw, orders, stored=True)
+    assert len(calls) == shuffles
+    assert [len(file.read_text().splitlines()) for file in Path(lake.raw).rglob("*.csv")] == [7] * 6

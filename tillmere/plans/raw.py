@@ -44,12 +44,13 @@ def upload_folder(spark: SparkSession, zone: str, folder: str) -> DataFrame:
     return require_complete(materialize(copy_files(spark, folder, zone)))
 
 
-def land_orders(zone: str, orders: DataFrame, time: str = "landed_at") -> None:
+def land_orders(zone: str, orders: DataFrame, time: str = "landed_at", **options: object) -> None:
     """Add order rows to a zone as new CSV files, in the folder of the UTC date of `time`.
 
     File names are unique, so two batches of the same second are both kept. So is a batch landed twice.
+    The `options` are those of `append_dated`.
     """
-    append_dated_csv(orders, f"{zone}/orders", ORDERS, utc_date(time))
+    append_dated_csv(orders, f"{zone}/orders", ORDERS, utc_date(time), **options)
 
 
 def audit_orders(spark: SparkSession, zone: str) -> DataFrame:

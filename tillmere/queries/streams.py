@@ -84,7 +84,7 @@ def _replay_orders(spark: SparkSession, extract_dir: str, *followers: Follower)
     data, lake = sandbox(spark, extract_dir)
     place_masters(data, lake.bronze_files)
     for orders in arrivals(data.orders):
-        raw.land_orders(lake.bronze_files, orders)
+        raw.land_orders(lake.bronze_files, orders, stored=True)
         catch_up(spark, lake, *followers)
     return lake
 

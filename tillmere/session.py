@@ -52,6 +52,12 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def splits_of_at_most(spark: SparkSession, size: int) -> dict[str, str]:
+    """Settings under which no task reads more than `size` bytes of files that can be split."""
+    name = "spark.sql.files.maxPartitionBytes"
+    return {name: str(min(size, byte_setting(spark, name)))}
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes; negative when broadcasting is switched off."""
     return byte_setting(spark, "spark.sql.autoBroadcastJoinThreshold")

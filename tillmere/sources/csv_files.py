@@ -57,5 +57,5 @@ def replace_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**WRITE_OPTIONS).csv(path, mode="overwrite")
 
 
-def append_dated_csv(rows: DataFrame, path: str, columns: StructType, day: str) -> None:
-    append_dated(rows, path, columns, day, format="csv", **WRITE_OPTIONS)
+def append_dated_csv(rows: DataFrame, path: str, columns: StructType, day: str, **options: object) -> None:
+    append_dated(rows, path, columns, day, format="csv", **WRITE_OPTIONS, **options)

@@ -64,5 +64,5 @@ def with_row_positions(rows: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(shifts), block).selectExpr(*rows.columns, "line_number + shift AS row_position")
 
 
-def append_dated_json(rows: DataFrame, path: str, columns: StructType, day: str) -> None:
-    append_dated(rows, path, columns, day, format="json")
+def append_dated_json(rows: DataFrame, path: str, columns: StructType, day: str, **options: object) -> None:
+    append_dated(rows, path, columns, day, format="json", **options)

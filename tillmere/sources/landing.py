@@ -8,26 +8,38 @@ from pyspark.sql.types import StructType
 from tillmere.functions.columns import named, with_columns
 from tillmere.functions.times import date_folders
 from tillmere.schemas import DATE_FOLDERS
-from tillmere.session import scoped_settings, task_slots
+from tillmere.session import scoped_settings, splits_of_at_most, task_slots
 from tillmere.sources import file_tasks, storage
 from tillmere.sources.file_tree import FOLDERS_PER_WALK, PATHS, run_file_task
 from tillmere.sources.tables import NULL_PARTITION, SPREAD_WRITES, gathered_by
 
 _FOLDER = " || '/' || ".join(f"'{name}=' || coalesce({name}, '{NULL_PARTITION}')" for name in DATE_FOLDERS)
 
+# As text, stored rows are about ten times as large.
+STORED_SPLIT_BYTES = 8 << 20
+WORTHWHILE_FILE_ROWS = 20_000
 
-def append_dated(rows: DataFrame, path: str, columns: StructType, day: str, **options: object) -> None:
+
+def append_dated(
+    rows: DataFrame, path: str, columns: StructType, day: str, stored: bool = False, **options: object
+) -> None:
     """Add rows as new files in the folders of the date expression `day`, leaving earlier files alone.
 
     Any number of landings may overlap, because each writes to a hidden folder of its own before the executors
     move its files into place. One that is killed leaves no partial file in sight, though it may leave whole ones.
+
+    Rows that are `stored` are cheap to look at first. They are shuffled only if their days lie scattered.
     """
     spark, staging, written = rows.sparkSession, f"{file_tasks.STAGING_PREFIX}{uuid.uuid4().hex}", Observation()
     dated = with_columns(rows, **date_folders(day)).selectExpr(*columns.names, *DATE_FOLDERS)
-    dated = gathered_by(dated, DATE_FOLDERS).observe(written, *named(folders=f"collect_set({_FOLDER})"))
+    splits = splits_of_at_most(spark, STORED_SPLIT_BYTES) if stored else {}
+    with scoped_settings(spark, splits):
+        if not stored or _is_scattered(rows, day):
+            dated = gathered_by(dated, DATE_FOLDERS)
+    dated = dated.observe(written, *named(folders=f"collect_set({_FOLDER})"))
     own_folder = storage.TemporaryFolder(spark, f"{path}/{staging}")
     try:
-        with scoped_settings(spark, SPREAD_WRITES):
+        with scoped_settings(spark, {**SPREAD_WRITES, **splits}):
             dated.write.partitionBy(*DATE_FOLDERS).save(f"{path}/{staging}", mode="append", **options)
         if folders := written.get["folders"]:
             tasks = min(-(-len(folders) // FOLDERS_PER_WALK), task_slots(spark))
@@ -37,3 +49,12 @@ def append_dated(rows: DataFrame, path: str, columns: StructType, day: str, **op
             run_file_task(work, file_tasks.land, [path], PATHS).count()
     finally:
         own_folder.remove()
+
+
+def _is_scattered(rows: DataFrame, day: str) -> bool:
+    """Whether the tasks that read the rows would write many small files, each for its part of a day."""
+    pieces = rows.selectExpr("spark_partition_id() AS task", f"{day} AS day").groupBy("task", "day").count()
+    files, tasks, days, total = pieces.selectExpr(
+        "count(*)", "count(DISTINCT task)", "count(DISTINCT day)", "coalesce(sum(count), 0)"
+    ).first()
+    return files > max(2 * (tasks + days), total // WORTHWHILE_FILE_ROWS)

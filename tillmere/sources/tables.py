@@ -22,7 +22,11 @@ TABLE_CODEC = "zstd"
 TABLE_FILES = {**PARQUET_TIMES, "spark.sql.parquet.compression.codec": TABLE_CODEC}
 
 # Creating a file costs more than filling a small one, so even a light write is shared among tasks.
-SPREAD_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
+# A task keeps the files of a few folders open, and sorts its rows by folder only if it has more.
+SPREAD_WRITES = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+}
 
 
 def listing_settings(spark: SparkSession) -> dict[str, str]:
