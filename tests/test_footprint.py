@@ -10,12 +10,13 @@ from tests.rough_extract import write_extract
 from tests.rows import bag, order, utc
 from tillmere import schemas
 from tillmere.operators.enrichment import with_order_date
-from tillmere.plans import raw, serving
+from tillmere.plans import raw, serving, silver, upkeep
 from tillmere.queries import reports
 from tillmere.queries.dataset import Dataset
 from tillmere.session import scoped_settings
 from tillmere.sources import landing
 from tillmere.sources.sizing import input_bytes, spread_by
+from tillmere.sources.tables import Table
 from tillmere.streaming import ledgers, sales
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -52,6 +53,19 @@ def plan(spark, capsys):
     return explain
 
 
+@pytest.fixture
+def writes(monkeypatch, plan) -> list[tuple[str, str]]:
+    """The folder name and the plan of every write to a table."""
+    seen, overwrite = [], Table._overwrite
+
+    def record(table, rows, mode):
+        seen.append((Path(table.path).name, plan(rows)))
+        overwrite(table, rows, mode)
+
+    monkeypatch.setattr(Table, "_overwrite", record)
+    return seen
+
+
 def before_first_shuffle(plan: str) -> str:
     """The steps that run in the tasks that read the plan's last input."""
     return plan.rpartition("Exchange hashpartitioning")[2]
@@ -107,3 +121,13 @@ def test_stored_rows_are_shuffled_to_land_only_if_their_days_are_scattered(spark
     raw.land_orders(lake.raw, orders, stored=True)
     assert len(calls) == shuffles
     assert [len(file.read_text().splitlines()) for file in Path(lake.raw).rglob("*.csv")] == [7] * 6
+
+
+def test_a_purge_shuffles_no_line(spark, lake, extract, writes):
+    data = Dataset(spark, extract)
+    silver.build_silver(lake, data.bronze)
+    writes.clear()
+    upkeep.purge_customers(lake, data.customer_updates)
+    assert "orders_enriched" in dict(writes)
+    assert not any("Exchange hashpartitioning" in text for _, text in writes)
+    assert bag(lake.orders_enriched.read(spark), "email") == {(None,): 3, ("C2@shop.test",): 1}

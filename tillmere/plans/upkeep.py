@@ -12,6 +12,7 @@ from tillmere.plans.merges import record_removals
 from tillmere.session import scoped_settings, task_slots
 from tillmere.sources.revisions import revise
 from tillmere.sources.scratch import materialize, materialize_measured
+from tillmere.sources.sizing import fits_broadcast
 from tillmere.sources.tables import Table
 
 COMPACTED_FILE_ROWS = 2_000_000
@@ -57,4 +58,4 @@ def _purge(table: Table, removed: DataFrame) -> None:
         dates = table.partitions_of(buyers.join(removed, "customer_id", "left_semi"))
         return dates, without_personal_details(lines.where(table.within(dates)), removed)
 
-    revise(removed.sparkSession, table, change)
+    revise(removed.sparkSession, table, change, gather=not fits_broadcast(removed))

@@ -3,27 +3,31 @@
 Overwriting plain Parquet is not atomic: a stop in the middle can lose a partition, and with it the
 input for a second try. So the new rows are first staged beside the table and a note is left. Only
 then is the table overwritten, and a second note says that this finished. Whoever revises the table
-next completes an unfinished overwrite from the staged rows.
+next completes an unfinished overwrite from the staged rows. They are staged in the table's own
+folder layout, so the overwrite needs no shuffle.
 """
 
 import json
 import uuid
 from collections.abc import Callable, Collection
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillmere.session import scoped_settings, splits_of_at_most
 from tillmere.sources import storage
-from tillmere.sources.tables import Table, no_rows
+from tillmere.sources.tables import TABLE_SPLIT_BYTES, Table, no_rows
 
 # From all stored rows to the partitions that change and the whole new content of those partitions.
 Change = Callable[[DataFrame], tuple[Collection[str], DataFrame]]
 
 
-def revise(spark: SparkSession, table: Table, change: Change, revision: str | None = None) -> None:
+def revise(spark: SparkSession, table: Table, change: Change, revision: str | None = None, gather: bool = True) -> None:
     """Apply `change` to the table, which need not exist yet.
 
     Name the `revision` if the change must not be applied twice, as when it adds to totals. A
-    revision with the same name as the one before it is skipped.
+    revision with the same name as the one before it is skipped. Turn `gather` off for a change that
+    leaves the rows in the tasks that read them.
     """
     last = finish_revision(spark, table)
     if revision is not None and revision == last:
@@ -31,7 +35,8 @@ def revise(spark: SparkSession, table: Table, change: Change, revision: str | No
     partitions, rows = change(table.read_or_empty(spark))
     if not partitions:
         return
-    _staged_rows(table).replace(rows)
+    with scoped_settings(spark, splits_of_at_most(spark, TABLE_SPLIT_BYTES)):
+        _staged_rows(table).replace(rows, gather)
     note = {"revision": revision or uuid.uuid4().hex, "partitions": sorted(partitions)}
     storage.write_note(spark, _beside(table, "staged"), json.dumps(note))
     finish_revision(spark, table)
@@ -42,9 +47,10 @@ def finish_revision(spark: SparkSession, table: Table) -> str | None:
     if not (note := _staged_note(spark, table)):
         return None
     if storage.read_note(spark, _beside(table, "published")) != note["revision"]:
-        table.replace_partitions(_staged_rows(table).read(spark), note["partitions"])
+        with scoped_settings(spark, splits_of_at_most(spark, TABLE_SPLIT_BYTES)):
+            replace(table, gathers=False).replace_partitions(_staged_rows(table).read(spark), note["partitions"])
         storage.write_note(spark, _beside(table, "published"), note["revision"])
-        _staged_rows(table).replace(no_rows(spark, table.schema))
+        _staged_rows(table).replace(no_rows(spark, table.schema), gather=False)
     return note["revision"]
 
 
@@ -87,4 +93,4 @@ def _beside(table: Table, name: str) -> str:
 
 
 def _staged_rows(table: Table) -> Table:
-    return Table(_beside(table, "rows"), table.schema)
+    return Table(_beside(table, "rows"), table.schema, table.partition_by)

@@ -4,7 +4,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
-from tillmere.session import byte_setting, shuffle_tasks, task_slots
+from tillmere.session import broadcast_limit, byte_setting, shuffle_tasks, task_slots
 from tillmere.sources import storage
 
 MEASURED_FILES = 32
@@ -21,6 +21,11 @@ def input_bytes(rows: DataFrame) -> int:
     return size * len(files) // len(measured) if files else 0
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the files behind a batch are known to be within the session's broadcast threshold."""
+    return 0 < input_bytes(rows) <= broadcast_limit(rows.sparkSession)
+
+
 def spread_by(rows: DataFrame, *keys: str, expansion: int = EXPANSION) -> DataFrame:
     """Bring each key's rows together, in so many tasks that each holds about the advisory partition size in memory.
 

@@ -20,6 +20,8 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 TABLE_CODEC = "zstd"
 TABLE_FILES = {**PARQUET_TIMES, "spark.sql.parquet.compression.codec": TABLE_CODEC}
+# A split of this size has about a million silver lines, from no more than a few folders.
+TABLE_SPLIT_BYTES = 32 << 20
 
 # Creating a file costs more than filling a small one, so even a light write is shared among tasks.
 # A task keeps the files of a few folders open, and sorts its rows by folder only if it has more.
@@ -48,12 +50,13 @@ class Table:
     """A Parquet table with a declared schema. It has one writer at a time.
 
     Its *partitions* are the values of its first partition column, a date or a bucket number, written
-    as in the folder names.
+    as in the folder names. Unless it `gathers` rows by folder, each task writes those that it has.
     """
 
     path: str
     schema: StructType
     partition_by: tuple[str, ...] = ()
+    gathers: bool = True
 
     def exists(self, spark: SparkSession) -> bool:
         return storage.exists(spark, self.path)
@@ -133,7 +136,7 @@ class Table:
             return spark.read.schema(self.schema).options(**options).parquet(*folders)
 
     def _laid_out(self, rows: DataFrame, folders: Collection[str]) -> DataFrame:
-        return gathered_by(rows.selectExpr(*self.schema.names).to(self.schema), folders)
+        return gathered_by(rows.selectExpr(*self.schema.names).to(self.schema), folders if self.gathers else ())
 
     def _overwrite(self, rows: DataFrame, mode: str) -> None:
         settings = {**TABLE_FILES, **(SPREAD_WRITES if self.partition_by else {})}
