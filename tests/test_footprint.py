@@ -1,5 +1,6 @@
 """What the jobs shuffle, write and hold in one task."""
 
+import json
 import re
 from pathlib import Path
 
@@ -7,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.rough_extract import write_extract
-from tests.rows import bag, order, utc
+from tests.rows import bag, order, put, put_orders, utc
 from tillmere import schemas
 from tillmere.operators.enrichment import with_order_date
 from tillmere.plans import raw, serving, silver, upkeep
@@ -17,7 +18,7 @@ from tillmere.session import scoped_settings
 from tillmere.sources import landing
 from tillmere.sources.sizing import input_bytes, spread_by
 from tillmere.sources.tables import Table
-from tillmere.streaming import ledgers, sales
+from tillmere.streaming import arrivals, conversions, ledgers, sales
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -131,3 +132,18 @@ def test_a_purge_shuffles_no_line(spark, lake, extract, writes):
     assert "orders_enriched" in dict(writes)
     assert not any("Exchange hashpartitioning" in text for _, text in writes)
     assert bag(lake.orders_enriched.read(spark), "email") == {(None,): 3, ("C2@shop.test",): 1}
+
+
+def test_conversions_parse_only_lines_that_may_be_cart_additions(spark, lake, monkeypatch):
+    screen = arrivals.screen_event_lines
+    guarded = "if(contains(text, 'page_view'), raise_error('parsed a page view'), text) AS text"
+    monkeypatch.setattr(
+        arrivals, "screen_event_lines", lambda lines: screen(lines.selectExpr(guarded, "* EXCEPT (text)"))
+    )
+    usual = {"event_timestamp": "2025-03-01T09:30:00Z", "customer_id": "C1", "product_id": "P1"}
+    kinds = {"plain": "add_to_cart", "escaped": "add?to?cart", "view": "page_view", "add_to_cart": "search"}
+    text = "\n".join(json.dumps({"event_id": name, "event_type": kind, **usual}) for name, kind in kinds.items())
+    put(lake.bronze_files, "web_events/year=2025/month=03/day=01/a.jsonl", text.replace("?", r"\u005f"))
+    put_orders(lake.bronze_files, "a", order())
+    arrivals.catch_up(spark, lake, conversions.follow_conversions)
+    assert bag(lake.cart_conversions.read(spark), "event_id") == {("plain",): 1, ("escaped",): 1}

@@ -37,7 +37,7 @@ def place_orders(data: Dataset, zone: str) -> str:
 
 
 def land_events(zone: str, events: DataFrame) -> None:
-    append_dated_json(events, f"{zone}/web_events", EVENTS, utc_date("landed_at"))
+    append_dated_json(events, f"{zone}/web_events", EVENTS, utc_date("landed_at"), stored=True)
 
 
 def place_validated_silver(data: Dataset, lake: Lake) -> None:

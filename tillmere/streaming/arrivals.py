@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from tillmere.functions.text import empty_as_null
@@ -61,9 +62,17 @@ def event_line_stream(spark: SparkSession, lake: Lake, files: DatedFiles = EVENT
     return files.lines(spark, lake.bronze_files, reader)
 
 
-def event_stream(spark: SparkSession, lake: Lake) -> DataFrame:
-    """The fields of the well-formed events that are delivered or written to bronze, with null for empty text."""
-    events = screen_event_lines(event_line_stream(spark, lake, ANY_EVENT_FILES)).rows
+def event_stream(spark: SparkSession, lake: Lake, event_type: str | None = None) -> DataFrame:
+    """The fields of the well-formed events that are delivered or written to bronze, with null for empty text.
+
+    If only one `event_type` is wanted, a line is parsed only if it spells that name or has an escape that might.
+    """
+    lines = event_line_stream(spark, lake, ANY_EVENT_FILES)
+    if event_type:
+        lines = lines.where(F.col("text").contains(event_type) | F.col("text").contains("\\"))
+    events = screen_event_lines(lines).rows
+    if event_type:
+        events = events.where(F.col("event_type") == event_type)
     return events.selectExpr(*(f"{empty_as_null(name)} AS {name}" for name in EVENT_FIELDS))
 
 

@@ -11,7 +11,7 @@ from tillmere.functions.times import shifted, utc_date
 from tillmere.lake import Lake
 from tillmere.operators.as_of import as_of_join
 from tillmere.operators.events import with_event_time
-from tillmere.operators.keyed import may_match, per_key
+from tillmere.operators.keyed import may_match
 from tillmere.operators.validation import accepted_lines, timed_lines
 from tillmere.sources.scratch import materialize
 from tillmere.streaming.arrivals import event_stream, for_each_arrival, order_stream
@@ -29,7 +29,7 @@ def follow_conversions(spark: SparkSession, lake: Lake, every: str | None = None
     matched again.
     """
     additions = (
-        with_event_time(event_stream(spark, lake).where("event_type = 'add_to_cart'"))
+        with_event_time(event_stream(spark, lake, "add_to_cart"))
         .selectExpr(
             "true AS is_addition", "event_id AS record_id", "customer_id", "product_id", "event_time AS happened_at"
         )
@@ -50,11 +50,11 @@ def refresh_conversions(lake: Lake, arrival: DataFrame, batch: int) -> None:
     arrived = ledger.append(with_columns(arrival, day=days), batch)
 
     entries = ledger.entries(arrival.sparkSession, ledger.base.partitions_of(arrived))
-    entries = materialize(may_match(entries, arrived, _MATCH_KEYS))
     additions = entries.where("is_addition").select(*_MATCH_KEYS, *named(event_id="record_id", added_at="happened_at"))
+    additions = materialize(may_match(additions, arrived, _MATCH_KEYS).distinct())
     line_order = {"ordered_at": "happened_at", "order_id": "record_id"}
     lines = entries.where("NOT is_addition").select(*_MATCH_KEYS, *named(**line_order))
-    relevant = lines.join(per_key(additions, _MATCH_KEYS), _MATCH_KEYS, "left_semi")
-    matched = as_of_join(additions.distinct(), relevant, _MATCH_KEYS, "added_at", list(line_order), forward=True)
+    relevant = may_match(lines, additions, _MATCH_KEYS)
+    matched = as_of_join(additions, relevant, _MATCH_KEYS, "added_at", list(line_order), forward=True)
     converted = matched.where(f"nearest.ordered_at <= {shifted('added_at', CONVERSION_WINDOW)}")
     lake.cart_conversions.append(converted.select("*", "nearest.*"), batch)
