@@ -1,17 +1,19 @@
 """What the jobs shuffle, write and hold in one task."""
 
+import gzip
 import json
 import re
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.rough_extract import write_extract
-from tests.rows import bag, order, put, put_orders, utc
+from tests.rows import bag, order, put, put_masters, put_orders, utc
 from tillmere import schemas
 from tillmere.operators.enrichment import with_order_date
-from tillmere.plans import raw, serving, silver, upkeep
+from tillmere.plans import bronze, raw, serving, silver, upkeep
 from tillmere.queries import reports
 from tillmere.queries.dataset import Dataset
 from tillmere.session import scoped_settings
@@ -72,6 +74,11 @@ def before_first_shuffle(plan: str) -> str:
     return plan.rpartition("Exchange hashpartitioning")[2]
 
 
+def joins_products_after_gathering(plan: str) -> bool:
+    after, gathering, _ = plan.partition("Exchange hashpartitioning(order_date")
+    return bool(gathering) and "BroadcastHashJoin [product_id" in after
+
+
 def test_order_lines_are_never_broadcast_to_cart_additions(spark, extract, plan):
     text = plan(reports.abandoned_carts(spark, extract))
     assert re.findall(r"(\w+Join) .*_period", text) == ["SortMergeJoin"]
@@ -147,3 +154,24 @@ def test_conversions_parse_only_lines_that_may_be_cart_additions(spark, lake, mo
     put_orders(lake.bronze_files, "a", order())
     arrivals.catch_up(spark, lake, conversions.follow_conversions)
     assert bag(lake.cart_conversions.read(spark), "event_id") == {("plain",): 1, ("escaped",): 1}
+
+
+def test_live_silver_shuffles_no_product_attribute(spark, lake, plan):
+    put_masters(lake.bronze_files)
+    put_orders(lake.bronze_files, "a", order(quantity="3"))
+    query = sales.follow_silver(spark, lake)
+    query.awaitTermination()
+    assert joins_products_after_gathering(plan(query))
+    assert bag(lake.live_orders.read(spark), "category", "line_total") == {("Kitchen", 30): 1}
+
+
+def test_gzipped_files_count_only_in_a_lake_that_takes_them(spark, lake):
+    put_masters(lake.bronze_files)
+    file = put_orders(lake.bronze_files, "a", order())
+    file.with_name("b.csv.gz").write_bytes(gzip.compress(file.read_bytes()))
+    assert bronze.read_orders(spark, lake).count() == 1
+    lake = replace(lake, gzip_files=True)
+    arrivals.catch_up(spark, lake, sales.follow_silver)
+    assert lake.live_orders.read(spark).count() == bronze.read_orders(spark, lake).count() == 2
+    with pytest.raises(ValueError, match="cannot be screened"):
+        replace(lake, bronze_format="screened")

@@ -38,6 +38,7 @@ class Lake:
     the converted tables, which were screened on conversion, and streams read as for `screened`.
 
     Turn `multiline_csv` off if no CSV field holds a line break, so that Spark can split very large files.
+    With `gzip_files`, a lake of format `csv` also reads the bronze files whose names end in an added `.gz`.
 
     `key_buckets` is the number of folders that tables keyed by customer, product or order are hashed into.
     It must not change during the life of those tables. A stream compacts its tables every `compact_every` arrivals.
@@ -51,6 +52,7 @@ class Lake:
     multiline_csv: bool = True
     key_buckets: int = 16
     compact_every: int = 120
+    gzip_files: bool = False
 
     bronze_orders = _table("bronze", "orders", schemas.BRONZE_ORDERS, *DATE_FOLDERS)
     bronze_customers = _table("bronze", "customers", schemas.CUSTOMERS)
@@ -102,6 +104,10 @@ class Lake:
         "gold", "live/cart_conversions", schemas.CART_CONVERSIONS, "day", folds.earliest_conversions
     )
 
+    def __post_init__(self) -> None:
+        if self.gzip_files and self.bronze_format != "csv":
+            raise ValueError("Gzipped files cannot be screened.")
+
     @classmethod
     def under(cls, root: str) -> "Lake":
         """A lake whose zones are four folders of one root."""

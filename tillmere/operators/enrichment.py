@@ -1,10 +1,11 @@
 """From delivered order lines to silver lines: typed, and joined with their customer and product.
 
 Nothing is de-duplicated. An id that a master lists twice doubles the lines that use it.
-No join is hinted: Spark broadcasts a master whose size allows it, and otherwise splits hot ids.
+A master is broadcast if its size allows it, and otherwise Spark splits hot ids.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillmere.functions.columns import with_columns
 from tillmere.functions.times import utc_date
@@ -17,6 +18,8 @@ from tillmere.functions.typed import (
     read_quantity,
 )
 from tillmere.schemas import SILVER_LINE, VALIDATED_LINE
+from tillmere.sources.sizing import fits_broadcast
+from tillmere.sources.tables import gathered_by
 
 CUSTOMER_ATTRIBUTES = ("first_name", "last_name", "email", "country", "state", "loyalty_tier")
 
@@ -69,10 +72,16 @@ def silver_projection(joined: DataFrame) -> DataFrame:
     return joined.selectExpr(*SILVER_LINE.names)
 
 
-def enrich_orders(orders: DataFrame, customers: DataFrame, products: DataFrame, strict: bool = False) -> DataFrame:
-    """Silver lines of all delivered orders, unvalidated. Works on batches and on streams."""
+def enrich_orders(
+    orders: DataFrame, customers: DataFrame, products: DataFrame, strict: bool = False, by_date: bool = False
+) -> DataFrame:
+    """Silver lines of all delivered orders, unvalidated. Works on batches and on streams.
+
+    With `by_date` they come gathered by order date, ready to be written to date folders.
+    """
     lines = join_customers(with_line_total(type_orders(orders, strict)), customers)
-    return silver_projection(join_products(lines, type_products(products, strict)))
+    join = _join_products_by_date if by_date else join_products
+    return silver_projection(join(lines, type_products(products, strict)))
 
 
 def enrich_accepted(accepted: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -81,3 +90,13 @@ def enrich_accepted(accepted: DataFrame, customers: DataFrame, products: DataFra
     joined = join_products(join_customers(accepted, customers), catalogue)
     flagged = with_columns(joined, unknown_product="listed IS NULL", invalid_timestamp="order_timestamp IS NULL")
     return flagged.selectExpr(*VALIDATED_LINE.names)
+
+
+def _join_products_by_date(lines: DataFrame, typed_products: DataFrame) -> DataFrame:
+    """`join_products`, gathered by order date. What can be added after that shuffle does not go through it."""
+    dated = with_order_date(lines)
+    if fits_broadcast(typed_products):
+        joined = join_products(gathered_by(dated, ["order_date"]), F.broadcast(typed_products))
+    else:
+        joined = gathered_by(join_products(dated, typed_products), ["order_date"])
+    return with_columns(joined, line_total="quantity * order_unit_price")

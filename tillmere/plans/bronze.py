@@ -63,17 +63,18 @@ def convert_events(spark: SparkSession, lake: Lake) -> None:
 
 
 def read_orders(spark: SparkSession, lake: Lake) -> DataFrame:
-    orders = read_dated_csv(spark, f"{lake.bronze_files}/orders", ORDERS, multiline=lake.multiline_csv)
+    folder = f"{lake.bronze_files}/orders"
+    orders = read_dated_csv(spark, folder, ORDERS, multiline=lake.multiline_csv, gzip=lake.gzip_files)
     source_file = unescape_path("substring_index(_metadata.file_path, '/', -5)")
     return with_columns(orders, source_file=source_file).selectExpr(*_ORDER_COLUMNS)
 
 
 def read_customers(spark: SparkSession, lake: Lake) -> DataFrame:
-    return read_csv(spark, f"{lake.bronze_files}/customers", CUSTOMERS, lake.multiline_csv)
+    return read_csv(spark, f"{lake.bronze_files}/customers", CUSTOMERS, lake.multiline_csv, lake.gzip_files)
 
 
 def read_products(spark: SparkSession, lake: Lake) -> DataFrame:
-    return read_csv(spark, f"{lake.bronze_files}/products", PRODUCTS, lake.multiline_csv)
+    return read_csv(spark, f"{lake.bronze_files}/products", PRODUCTS, lake.multiline_csv, lake.gzip_files)
 
 
 def load_bronze(spark: SparkSession, lake: Lake) -> Bronze:

@@ -1,6 +1,7 @@
 """A throwaway lake, filled from an extract up to the zone where a job starts."""
 
 from collections.abc import Iterator
+from dataclasses import replace
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from tillmere.sources.json_files import append_dated_json
 from tillmere.sources.scratch import scratch_folder
 
 ARRIVALS = 3
+# How the rows of an extract land in a `gzip_sandbox`.
+GZIP_LANDING = {"stored": True, "compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
 def sandbox(spark: SparkSession, extract_dir: str) -> tuple[Dataset, Lake]:
@@ -25,6 +28,12 @@ def sandbox(spark: SparkSession, extract_dir: str) -> tuple[Dataset, Lake]:
     return Dataset(spark, extract_dir), lake
 
 
+def gzip_sandbox(spark: SparkSession, extract_dir: str) -> tuple[Dataset, Lake]:
+    """A `sandbox` whose lake takes gzipped files too."""
+    data, lake = sandbox(spark, extract_dir)
+    return data, replace(lake, gzip_files=True)
+
+
 def place_masters(data: Dataset, zone: str) -> None:
     replace_csv(data.customers, f"{zone}/customers")
     replace_csv(data.products, f"{zone}/products")
@@ -36,8 +45,8 @@ def place_orders(data: Dataset, zone: str) -> str:
     return f"{zone}/orders"
 
 
-def land_events(zone: str, events: DataFrame) -> None:
-    append_dated_json(events, f"{zone}/web_events", EVENTS, utc_date("landed_at"), stored=True)
+def land_events(zone: str, events: DataFrame, **options: object) -> None:
+    append_dated_json(events, f"{zone}/web_events", EVENTS, utc_date("landed_at"), **options)
 
 
 def place_validated_silver(data: Dataset, lake: Lake) -> None:

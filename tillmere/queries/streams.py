@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmere.lake import Lake
 from tillmere.plans import gold, raw, serving
-from tillmere.queries.sandbox import arrivals, land_events, place_masters, sandbox
+from tillmere.queries.sandbox import GZIP_LANDING, arrivals, gzip_sandbox, land_events, place_masters, sandbox
 from tillmere.schemas import ORDER_FIELDS
 from tillmere.sources.file_tree import latest_uploads
 from tillmere.streaming import clickstream, conversions, customer_value, sales, visits
@@ -72,26 +72,26 @@ def stream_customer_visits(spark: SparkSession, extract_dir: str) -> DataFrame:
 
 def stream_cart_to_order(spark: SparkSession, extract_dir: str) -> DataFrame:
     """Match streamed cart additions with streamed orders; the additions ordered within the hour."""
-    data, lake = sandbox(spark, extract_dir)
+    data, lake = gzip_sandbox(spark, extract_dir)
     for events, orders in zip(arrivals(data.events), arrivals(data.orders), strict=True):
-        land_events(lake.bronze_files, events)
-        raw.land_orders(lake.bronze_files, orders, stored=True)
+        land_events(lake.bronze_files, events, **GZIP_LANDING)
+        raw.land_orders(lake.bronze_files, orders, **GZIP_LANDING)
         catch_up(spark, lake, conversions.follow_conversions)
     return lake.cart_conversions.read(spark).drop("day")
 
 
 def _replay_orders(spark: SparkSession, extract_dir: str, *followers: Follower) -> Lake:
-    data, lake = sandbox(spark, extract_dir)
+    data, lake = gzip_sandbox(spark, extract_dir)
     place_masters(data, lake.bronze_files)
     for orders in arrivals(data.orders):
-        raw.land_orders(lake.bronze_files, orders, stored=True)
+        raw.land_orders(lake.bronze_files, orders, **GZIP_LANDING)
         catch_up(spark, lake, *followers)
     return lake
 
 
 def _replay_events(spark: SparkSession, extract_dir: str, follow: Follower) -> Lake:
-    data, lake = sandbox(spark, extract_dir)
+    data, lake = gzip_sandbox(spark, extract_dir)
     for events in arrivals(data.events):
-        land_events(lake.bronze_files, events)
+        land_events(lake.bronze_files, events, **GZIP_LANDING)
         catch_up(spark, lake, follow)
     return lake

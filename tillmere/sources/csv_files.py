@@ -25,13 +25,20 @@ WRITE_OPTIONS = {
 }
 
 
-def read_csv(spark: SparkSession, path: str, columns: StructType, multiline: bool = True) -> DataFrame:
+def read_options(gzip: bool) -> dict[str, object]:
+    """With `gzip`, the `.csv.gz` files belong to a dataset too."""
+    return {**READ_OPTIONS, "pathGlobFilter": "*.{csv,csv.gz}"} if gzip else READ_OPTIONS
+
+
+def read_csv(
+    spark: SparkSession, path: str, columns: StructType, multiline: bool = True, gzip: bool = False
+) -> DataFrame:
     """Every record of a folder's `.csv` files as text, with null for empty fields. A wrong header fails the read.
 
     Turn `multiline` off for very large files without line breaks in their fields: Spark can then
     split each file among many tasks.
     """
-    return spark.read.schema(columns).options(**READ_OPTIONS).csv(path, multiLine=multiline)
+    return spark.read.schema(columns).options(**read_options(gzip)).csv(path, multiLine=multiline)
 
 
 def read_dated_csv(
@@ -41,12 +48,13 @@ def read_dated_csv(
     start: date | None = None,
     end: date | None = None,
     multiline: bool = True,
+    gzip: bool = False,
 ) -> DataFrame:
     """The records in the date folders from `start` to `end`, both included, with their folder numbers.
 
     No file outside the range is opened.
     """
-    rows = read_csv(spark, path, schema(columns, year=INT, month=INT, day=INT), multiline)
+    rows = read_csv(spark, path, schema(columns, year=INT, month=INT, day=INT), multiline, gzip)
     for bound, comparison in ((start, ">="), (end, "<=")):
         if bound:
             rows = rows.where(f"year * 10000 + month * 100 + day {comparison} {bound:%Y%m%d}")

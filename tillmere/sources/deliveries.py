@@ -1,5 +1,6 @@
 """Order and event files as outsiders deliver them: among stray files, and not always well formed."""
 
+import re
 from dataclasses import dataclass
 from typing import NamedTuple
 from urllib.parse import urlsplit
@@ -46,6 +47,9 @@ class DatedFiles:
     dataset: str
     extensions: tuple[str, ...]
 
+    def or_gzipped(self) -> "DatedFiles":
+        return DatedFiles(self.dataset, (*self.extensions, *(f"{name}.gz" for name in self.extensions)))
+
     def among(self, files: DataFrame) -> DataFrame:
         """The rows whose `source_file` is one of these files, with its `folder_date`."""
         day = records.folder_date("source_file", self.dataset)
@@ -92,7 +96,8 @@ class DatedFiles:
 
     @property
     def _pattern(self) -> str:
-        return rf"{self.dataset}/year=\d\d\d\d/month=\d\d/day=\d\d/[^_./][^/]*\.(?:{'|'.join(self.extensions)})\z"
+        extensions = "|".join(map(re.escape, self.extensions))
+        return rf"{self.dataset}/year=\d\d\d\d/month=\d\d/day=\d\d/[^_./][^/]*\.(?:{extensions})\z"
 
 
 ORDER_FILES = DatedFiles("orders", ("csv",))

@@ -21,7 +21,7 @@ from tillmere.sources.deliveries import (
 )
 from tillmere.sources.journal import Journal
 from tillmere.sources.scratch import scratch_scope
-from tillmere.sources.tables import SPREAD_WRITES, TABLE_FILES, Table, gathered_by, listing_settings
+from tillmere.sources.tables import SPREAD_WRITES, TABLE_CODEC, TABLE_FILES, Table, gathered_by, listing_settings
 
 Follower = Callable[..., StreamingQuery]
 
@@ -53,13 +53,13 @@ def order_stream(spark: SparkSession, lake: Lake) -> DataFrame:
     if lake.bronze_format != "csv":
         return screened_order_stream(spark, lake).rows.selectExpr(*ORDERS.names)
     folder = f"{lake.bronze_files}/orders"
-    reader = file_stream(spark, folder).schema(ORDERS).options(**csv_files.READ_OPTIONS)
+    reader = file_stream(spark, folder).schema(ORDERS).options(**csv_files.read_options(lake.gzip_files))
     return reader.csv(folder, multiLine=lake.multiline_csv, recursiveFileLookup=True)
 
 
 def event_line_stream(spark: SparkSession, lake: Lake, files: DatedFiles = EVENT_FILES) -> DataFrame:
     reader = file_stream(spark, f"{lake.bronze_files}/{files.dataset}")
-    return files.lines(spark, lake.bronze_files, reader)
+    return (files.or_gzipped() if lake.gzip_files else files).lines(spark, lake.bronze_files, reader)
 
 
 def event_stream(spark: SparkSession, lake: Lake, event_type: str | None = None) -> DataFrame:
@@ -83,9 +83,12 @@ def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every
         return timed.start(checkpointLocation=checkpoint)
 
 
-def append_to(table: Table, stream: DataFrame, checkpoint: str, every: str | None) -> StreamingQuery:
+def append_to(
+    table: Table, stream: DataFrame, checkpoint: str, every: str | None, gather: bool = True
+) -> StreamingQuery:
     """Start a query that adds every row to a table exactly once, by Spark's own file sink."""
-    writer = gathered_by(stream, table.partition_by).writeStream.format("parquet").option("path", table.path)
+    laid_out = gathered_by(stream, table.partition_by if gather else ())
+    writer = laid_out.writeStream.format("parquet").options(path=table.path, compression=TABLE_CODEC)
     return _start(stream.sparkSession, writer.partitionBy(*table.partition_by), checkpoint, every)
 
 
@@ -110,6 +113,7 @@ def for_each_arrival(
 
 def catch_up(spark: SparkSession, lake: Lake, *followers: Follower) -> None:
     """Run streams one after another, each until it has taken in all that has landed."""
-    with scoped_settings(spark, listing_settings(spark)):
+    # The file sink goes by the settings that the session has at each write.
+    with scoped_settings(spark, {**listing_settings(spark), **SPREAD_WRITES}):
         for follow in followers:
             follow(spark, lake).awaitTermination()

@@ -26,8 +26,8 @@ def follow_silver(spark: SparkSession, lake: Lake, every: str | None = None) ->
     """
     customers = materialize(amended_customers(lake, read_customers(spark, lake)))
     products = materialize(amended_products(lake, read_products(spark, lake)))
-    lines = enrich_orders(order_stream(spark, lake), customers, products)
-    return append_to(lake.live_orders, with_order_date(lines), lake.stream_checkpoint("silver"), every)
+    lines = enrich_orders(order_stream(spark, lake), customers, products, by_date=True)
+    return append_to(lake.live_orders, with_order_date(lines), lake.stream_checkpoint("silver"), every, gather=False)
 
 
 def follow_quarantine(spark: SparkSession, lake: Lake, every: str | None = None) -> StreamingQuery:
