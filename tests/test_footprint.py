@@ -14,7 +14,7 @@ from tests.rows import bag, order, put, put_masters, put_orders, utc
 from tillmere import schemas
 from tillmere.operators.enrichment import with_order_date
 from tillmere.plans import bronze, raw, serving, silver, upkeep
-from tillmere.queries import reports
+from tillmere.queries import jobs, reports
 from tillmere.queries.dataset import Dataset
 from tillmere.session import scoped_settings
 from tillmere.sources import landing
@@ -175,3 +175,9 @@ def test_gzipped_files_count_only_in_a_lake_that_takes_them(spark, lake):
     assert lake.live_orders.read(spark).count() == bronze.read_orders(spark, lake).count() == 2
     with pytest.raises(ValueError, match="cannot be screened"):
         replace(lake, bronze_format="screened")
+
+
+def test_merged_lines_are_not_sorted_by_the_tasks_that_read_them(spark, extract, plan):
+    latest = jobs.merge_order_corrections(spark, extract)
+    assert "Sort" not in before_first_shuffle(plan(latest))
+    assert bag(latest, "order_id", "product_id") == {("O1", "P1"): 1, ("O1", "P2"): 1, ("O2", "P1"): 1}

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from tillmere.functions.columns import money, named
 from tillmere.operators.keyed import greatest_per_key
 from tillmere.operators.masters import latest_versions
+from tillmere.sources.sizing import EXPANSION, spread_by
 
 # The delivered text of the typed fields breaks ties between versions of a line.
 _LINE_PRECEDENCE = (
@@ -27,7 +28,9 @@ def latest_customers(entries: DataFrame) -> DataFrame:
 
 
 def latest_order_lines(entries: DataFrame) -> DataFrame:
-    return greatest_per_key(entries, ["order_id", "product_id"], _LINE_PRECEDENCE)
+    """Few lines have a second version, so sorting them before the shuffle would save nothing."""
+    keys = ["order_id", "product_id"]
+    return greatest_per_key(spread_by(entries, *keys, expansion=EXPANSION // 2), keys, _LINE_PRECEDENCE)
 
 
 def sales_sums(entries: DataFrame) -> DataFrame:
