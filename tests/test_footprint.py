@@ -14,7 +14,7 @@ from tests.rows import bag, order, put, put_masters, put_orders, utc
 from tillmere import schemas
 from tillmere.operators.enrichment import with_order_date
 from tillmere.plans import bronze, raw, serving, silver, upkeep
-from tillmere.queries import jobs, reports
+from tillmere.queries import jobs, reports, steps
 from tillmere.queries.dataset import Dataset
 from tillmere.session import scoped_settings
 from tillmere.sources import landing
@@ -181,3 +181,10 @@ def test_merged_lines_are_not_sorted_by_the_tasks_that_read_them(spark, extract,
     latest = jobs.merge_order_corrections(spark, extract)
     assert "Sort" not in before_first_shuffle(plan(latest))
     assert bag(latest, "order_id", "product_id") == {("O1", "P1"): 1, ("O1", "P2"): 1, ("O2", "P1"): 1}
+
+
+def test_lines_are_not_sorted_to_meet_a_large_customer_master(spark, extract, plan):
+    with scoped_settings(spark, NO_BROADCAST):
+        lines = steps.silver_projection(spark, extract)
+        assert re.findall(r"(\w+Join) \[customer_id", plan(lines)) == ["ShuffledHashJoin"]
+        assert bag(lines, "email") == {("C1@shop.test",): 3, ("C2@shop.test",): 1}

@@ -18,7 +18,7 @@ from tillmere.functions.typed import (
     read_quantity,
 )
 from tillmere.schemas import SILVER_LINE, VALIDATED_LINE
-from tillmere.sources.sizing import fits_broadcast
+from tillmere.sources.sizing import as_lookup, fits_broadcast
 from tillmere.sources.tables import gathered_by
 
 CUSTOMER_ATTRIBUTES = ("first_name", "last_name", "email", "country", "state", "loyalty_tier")
@@ -60,7 +60,7 @@ def with_order_date(lines: DataFrame) -> DataFrame:
 
 def join_customers(lines: DataFrame, customers: DataFrame) -> DataFrame:
     """Add the customer's attributes; they are null for a missing or unknown id."""
-    return lines.join(customers.selectExpr("customer_id", *CUSTOMER_ATTRIBUTES), "customer_id", "left")
+    return lines.join(as_lookup(customers.selectExpr("customer_id", *CUSTOMER_ATTRIBUTES)), "customer_id", "left")
 
 
 def join_products(lines: DataFrame, typed_products: DataFrame) -> DataFrame:

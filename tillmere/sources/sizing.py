@@ -11,6 +11,8 @@ MEASURED_FILES = 32
 MAX_TASKS = 10_000
 # About how many times larger delivered rows are in a hash table or a sort than in Parquet.
 EXPANSION = 16
+# A hash table cannot spill, so no task builds one from more than this share of a master's files.
+MAX_HASHED_BYTES = 32 << 20
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -37,3 +39,13 @@ def spread_by(rows: DataFrame, *keys: str, expansion: int = EXPANSION) -> DataFr
         return rows.repartition(*keys)
     needed = size * expansion // byte_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes")
     return rows.repartition(min(max(needed, task_slots(spark)), max(MAX_TASKS, shuffle_tasks(spark))), *keys)
+
+
+def as_lookup(master: DataFrame) -> DataFrame:
+    """Have a master that is too large to broadcast joined by hash, so that the rows stream past it.
+
+    A merge join would sort them, with all rows of a guest account in one task until Spark finds it worth splitting.
+    """
+    spark, size = master.sparkSession, input_bytes(master)
+    most = MAX_HASHED_BYTES * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return master.hint("shuffle_hash") if max(broadcast_limit(spark), 0) < size <= most else master
