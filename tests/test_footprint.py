@@ -188,3 +188,8 @@ def test_lines_are_not_sorted_to_meet_a_large_customer_master(spark, extract, pl
         lines = steps.silver_projection(spark, extract)
         assert re.findall(r"(\w+Join) \[customer_id", plan(lines)) == ["ShuffledHashJoin"]
         assert bag(lines, "email") == {("C1@shop.test",): 3, ("C2@shop.test",): 1}
+
+
+def test_a_silver_build_shuffles_no_product_attribute(spark, extract, writes):
+    assert bag(jobs.build_silver(spark, extract), "category", "line_total") == {("Kitchen", 10): 3, ("Garden", 10): 1}
+    assert joins_products_after_gathering(dict(writes)["orders_enriched"])

@@ -18,7 +18,8 @@ def build_silver(lake: Lake, bronze: Bronze, strict: bool = False) -> None:
     Unreadable values become null; with `strict` they fail the job instead.
     """
     finish_revision(bronze.orders.sparkSession, lake.orders_enriched)
-    lake.orders_enriched.replace(with_order_date(enrich_orders(*bronze.amended(lake), strict=strict)))
+    lines = enrich_orders(*bronze.amended(lake), strict=strict, by_date=True)
+    lake.orders_enriched.replace(with_order_date(lines), gather=False)
 
 
 def build_validated_silver(lake: Lake, bronze: Bronze) -> None:

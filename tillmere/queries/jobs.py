@@ -10,7 +10,15 @@ from tillmere.operators import summary
 from tillmere.operators.enrichment import with_order_date
 from tillmere.plans import bronze, gold, merges, raw, refresh, serving, silver, upkeep
 from tillmere.queries.dataset import Dataset
-from tillmere.queries.sandbox import arrivals, place_masters, place_orders, place_validated_silver, sandbox
+from tillmere.queries.sandbox import (
+    GZIP_LANDING,
+    arrivals,
+    gzip_sandbox,
+    place_masters,
+    place_orders,
+    place_validated_silver,
+    sandbox,
+)
 from tillmere.queries.steps import RUN_TIME
 from tillmere.schemas import PUBLISHED_SUMMARY, SILVER_EVENTS
 from tillmere.sources.json_files import read_json_parts
@@ -32,14 +40,14 @@ def parquet_overwrite(spark: SparkSession, extract_dir: str) -> DataFrame:
 
 def build_silver(spark: SparkSession, extract_dir: str) -> DataFrame:
     """Rebuild `orders_enriched` from bronze CSV; the stored lines."""
-    data, lake = sandbox(spark, extract_dir)
+    data, lake = gzip_sandbox(spark, extract_dir)
     silver.build_silver(lake, _bronze_csv(data, lake))
     return lake.orders_enriched.read(spark).drop("order_date")
 
 
 def build_silver_validated(spark: SparkSession, extract_dir: str) -> DataFrame:
     """Rebuild `orders_enriched` from bronze CSV with validation on; the stored, flagged lines."""
-    data, lake = sandbox(spark, extract_dir)
+    data, lake = gzip_sandbox(spark, extract_dir)
     silver.build_validated_silver(lake, _bronze_csv(data, lake))
     return lake.orders_validated.read(spark).drop("order_date")
 
@@ -173,7 +181,7 @@ def purge_removed_customers(spark: SparkSession, extract_dir: str) -> DataFrame:
 
 
 def _bronze_csv(data: Dataset, lake: Lake) -> bronze.Bronze:
-    place_orders(data, lake.bronze_files)
+    place_orders(data, lake.bronze_files, **GZIP_LANDING)
     place_masters(data, lake.bronze_files)
     return bronze.load_bronze(data.spark, lake)
 

@@ -39,9 +39,9 @@ def place_masters(data: Dataset, zone: str) -> None:
     replace_csv(data.products, f"{zone}/products")
 
 
-def place_orders(data: Dataset, zone: str) -> str:
+def place_orders(data: Dataset, zone: str, **options: object) -> str:
     """Write the orders as CSV in the date folders that they were delivered to, and return the dataset's folder."""
-    append_dated_csv(data.orders, f"{zone}/orders", ORDERS, "folder_date")
+    append_dated_csv(data.orders, f"{zone}/orders", ORDERS, "folder_date", **options)
     return f"{zone}/orders"
 
 
