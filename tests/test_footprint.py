@@ -193,3 +193,8 @@ def test_lines_are_not_sorted_to_meet_a_large_customer_master(spark, extract, pl
 def test_a_silver_build_shuffles_no_product_attribute(spark, extract, writes):
     assert bag(jobs.build_silver(spark, extract), "category", "line_total") == {("Kitchen", 10): 3, ("Garden", 10): 1}
     assert joins_products_after_gathering(dict(writes)["orders_enriched"])
+
+
+def test_a_validated_build_shuffles_no_product_attribute(spark, extract, writes):
+    assert bag(jobs.build_silver_validated(spark, extract), "unknown_product", "line_total") == {(False, 10): 4}
+    assert joins_products_after_gathering(dict(writes)["orders_enriched_validated"])

@@ -84,10 +84,11 @@ def enrich_orders(
     return silver_projection(join(lines, type_products(products, strict)))
 
 
-def enrich_accepted(accepted: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def enrich_accepted(accepted: DataFrame, customers: DataFrame, products: DataFrame, by_date: bool = False) -> DataFrame:
     """Validated silver lines from `accepted_lines`, flagged for an unknown product or an unreadable time."""
     catalogue = type_products(products).selectExpr("*", "true AS listed")
-    joined = join_products(join_customers(accepted, customers), catalogue)
+    join = _join_products_by_date if by_date else join_products
+    joined = join(join_customers(accepted, customers), catalogue)
     flagged = with_columns(joined, unknown_product="listed IS NULL", invalid_timestamp="order_timestamp IS NULL")
     return flagged.selectExpr(*VALIDATED_LINE.names)
 

@@ -26,8 +26,8 @@ def build_validated_silver(lake: Lake, bronze: Bronze) -> None:
     """Replace the validated `orders_enriched`, and `orders_rejected` with the lines left out of it."""
     finish_revision(bronze.orders.sparkSession, lake.orders_validated)
     orders, customers, products = bronze.amended(lake)
-    lines = enrich_accepted(accepted_lines(orders), customers, products)
-    lake.orders_validated.replace(with_order_date(lines))
+    lines = enrich_accepted(accepted_lines(orders), customers, products, by_date=True)
+    lake.orders_validated.replace(with_order_date(lines), gather=False)
     lake.orders_rejected.replace(validate(bronze.orders).rejected)
 
 
