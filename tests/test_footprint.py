@@ -198,3 +198,11 @@ def test_a_silver_build_shuffles_no_product_attribute(spark, extract, writes):
 def test_a_validated_build_shuffles_no_product_attribute(spark, extract, writes):
     assert bag(jobs.build_silver_validated(spark, extract), "unknown_product", "line_total") == {(False, 10): 4}
     assert joins_products_after_gathering(dict(writes)["orders_enriched_validated"])
+
+
+def test_the_scorecard_holds_neither_a_whole_split_nor_a_whole_customer(spark, extract, plan):
+    with scoped_settings(spark, NO_BROADCAST):
+        scorecard = reports.daily_quality_scorecard(spark, extract)
+        assert "Aggregate" not in before_first_shuffle(plan(scorecard))
+        assert "Sort [customer_id" not in plan(scorecard)
+    assert bag(scorecard, "line_count", "repeated_lines", "unknown_customer") == {(4, 0, 0): 1}

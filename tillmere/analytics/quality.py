@@ -12,6 +12,7 @@ from tillmere.functions.typed import read_flag, read_price, read_quantity, read_
 from tillmere.operators.keyed import flag_absent
 from tillmere.operators.validation import IS_REJECTED, RULES, flag_unknown_products, with_numbers
 from tillmere.schemas import ORDER_FIELDS
+from tillmere.sources.sizing import spread_by
 
 # The fields that hold typed values, by how they are read.
 TYPED_FIELDS = {
@@ -106,7 +107,7 @@ def daily_scorecard(orders: DataFrame, customers: DataFrame, products: DataFrame
     defects = flags.groupBy("folder_date").agg(
         *named(line_count="count(*)", **{name: f"count_if({name})" for name in (*DEFECTS, "rejected")})
     )
-    first_seen = orders.groupBy(*ORDER_FIELDS).agg(*named(folder_date="min(folder_date)"))
+    first_seen = spread_by(orders, *ORDER_FIELDS).groupBy(*ORDER_FIELDS).agg(*named(folder_date="min(folder_date)"))
     originals = first_seen.groupBy("folder_date").agg(*named(originals="count(*)"))
     return with_columns(
         defects.join(originals, "folder_date", "left"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmere.functions.columns import named
+from tillmere.sources.sizing import as_lookup
 
 
 def per_key(rows: DataFrame, keys: Sequence[str], /, **measures: str) -> DataFrame:
@@ -62,4 +63,4 @@ def _by_bitmap(stored: DataFrame, arrival: DataFrame, keys: Sequence[str], how:
 def flag_absent(rows: DataFrame, master: DataFrame, key: str, flag: str) -> DataFrame:
     """Add a flag for rows whose key is null or not in the master. Repeated ids multiply nothing."""
     known = per_key(master, [key]).selectExpr(key, "true AS _known")
-    return rows.join(known, key, "left").selectExpr(*rows.columns, f"_known IS NULL AS {flag}")
+    return rows.join(as_lookup(known), key, "left").selectExpr(*rows.columns, f"_known IS NULL AS {flag}")
