@@ -17,7 +17,7 @@ from tillmere.plans import bronze, raw, serving, silver, upkeep
 from tillmere.queries import jobs, reports, steps
 from tillmere.queries.dataset import Dataset
 from tillmere.session import scoped_settings
-from tillmere.sources import landing
+from tillmere.sources import file_tasks, landing
 from tillmere.sources.sizing import input_bytes, spread_by
 from tillmere.sources.tables import Table
 from tillmere.streaming import arrivals, conversions, ledgers, sales
@@ -206,3 +206,24 @@ def test_the_scorecard_holds_neither_a_whole_split_nor_a_whole_customer(spark, e
         assert "Aggregate" not in before_first_shuffle(plan(scorecard))
         assert "Sort [customer_id" not in plan(scorecard)
     assert bag(scorecard, "line_count", "repeated_lines", "unknown_customer") == {(4, 0, 0): 1}
+
+
+def test_uploads_reach_python_a_few_files_at_a_time(spark, lake, monkeypatch):
+    for_each_row = file_tasks.for_each_row
+
+    def watched(*given):
+        run = for_each_row(*given)
+
+        def small(batch):
+            if batch.nbytes > 2 << 20:
+                raise MemoryError(f"a batch of {batch.nbytes} bytes")
+            return batch
+
+        return lambda batches: run(map(small, batches))
+
+    monkeypatch.setattr(file_tasks, "for_each_row", watched)
+    files = spark.range(40, numPartitions=1).selectExpr(
+        "string(id) AS relative_path", "binary(repeat(string(id % 10), 200000)) AS file_bytes", "1L AS upload_count"
+    )
+    with scoped_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "64m"}):
+        assert bag(raw.store_files(lake.raw, files), "status", "size") == {("uploaded", 200_000): 40}

@@ -6,11 +6,18 @@ from tillmere.analytics import file_checks
 from tillmere.functions.columns import with_columns
 from tillmere.functions.times import utc_date
 from tillmere.schemas import ORDERS
+from tillmere.session import scoped_settings
 from tillmere.sources.csv_files import append_dated_csv
 from tillmere.sources.deliveries import EVENT_FILES, ORDER_FILES
 from tillmere.sources.file_tree import copy_files, latest_uploads, write_files
 from tillmere.sources.scratch import materialize
 
+# Spark's batches suit rows of some bytes. With a whole file in each row, a task would hold thousands of files.
+_FEW_FILES_AT_A_TIME = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(1 << 20),
+    "spark.sql.parquet.columnarReaderBatchSize": "64",
+}
+
 
 class TransferFailed(RuntimeError):
     """Some files could not be stored. `manifest` has the outcome of every file."""
@@ -36,7 +43,9 @@ def upload_files(zone: str, uploads: DataFrame) -> DataFrame:
 
 def store_files(zone: str, files: DataFrame) -> DataFrame:
     """Write rows of `latest_uploads` into a zone and return the manifest."""
-    return require_complete(materialize(write_files(files, zone)))
+    with scoped_settings(files.sparkSession, _FEW_FILES_AT_A_TIME):
+        manifest = materialize(write_files(files, zone))
+    return require_complete(manifest)
 
 
 def upload_folder(spark: SparkSession, zone: str, folder: str) -> DataFrame:
