@@ -13,6 +13,7 @@ from tests.rough_extract import write_extract
 from tests.rows import bag, order, put, put_masters, put_orders, utc
 from tillmere import schemas
 from tillmere.operators.enrichment import with_order_date
+from tillmere.operators.summary import daily_sales_summary
 from tillmere.plans import bronze, raw, serving, silver, upkeep
 from tillmere.queries import jobs, reports, steps
 from tillmere.queries.dataset import Dataset
@@ -227,3 +228,10 @@ def test_uploads_reach_python_a_few_files_at_a_time(spark, lake, monkeypatch):
     )
     with scoped_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "64m"}):
         assert bag(raw.store_files(lake.raw, files), "status", "size") == {("uploaded", 200_000): 40}
+
+
+def test_the_tasks_that_read_silver_keep_no_table_of_orders(spark, lake, extract, plan):
+    silver.build_silver(lake, Dataset(spark, extract).bronze)
+    summary = daily_sales_summary(lake.orders_enriched.read(spark))
+    assert "Aggregate" not in before_first_shuffle(plan(summary))
+    assert bag(summary, "order_count", "units_sold") == {(1, 2): 1, (1, 1): 2}

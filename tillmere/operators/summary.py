@@ -8,6 +8,7 @@ from tillmere.functions.columns import named, with_columns
 from tillmere.functions.times import local_date, time_literal
 from tillmere.operators.enrichment import with_order_date
 from tillmere.schemas import SUMMARY_LABELS
+from tillmere.sources.sizing import spread_by
 
 SUMMARY_KEYS = ("order_date", *SUMMARY_LABELS.names)
 
@@ -23,7 +24,8 @@ SALES_MEASURES = {**ORDER_COUNT, **SALES_SUMS, **AVERAGE_LINE}
 
 def daily_sales_summary(lines: DataFrame) -> DataFrame:
     """Orders, units and sales for each UTC day, channel, category and currency."""
-    return with_order_date(lines).groupBy(*SUMMARY_KEYS).agg(*named(**SALES_MEASURES))
+    by_order = spread_by(with_order_date(lines), *SUMMARY_KEYS, "order_id")
+    return by_order.groupBy(*SUMMARY_KEYS).agg(*named(**SALES_MEASURES))
 
 
 def local_day_sales(lines: DataFrame, zone: str) -> DataFrame:

@@ -9,15 +9,18 @@ from tillmere.lake import Lake
 from tillmere.operators import summary
 from tillmere.plans.serving import publish_totals
 from tillmere.schemas import PUBLISHED_SUMMARY, SALES_MEASURES
+from tillmere.session import scoped_settings, splits_of_at_most
 from tillmere.sources import storage
 from tillmere.sources.json_files import export_json
 from tillmere.sources.scratch import materialize
+from tillmere.sources.tables import TABLE_SPLIT_BYTES
 
 
 def build_gold(spark: SparkSession, lake: Lake, processed_at: datetime | None = None) -> None:
     """Replace `daily_sales_summary` and its dashboard export. Silver is read once for both."""
     sales = summary.daily_sales_summary(lake.orders_enriched.read(spark))
-    stamped = materialize(summary.stamp_processed_at(sales, processed_at))
+    with scoped_settings(spark, splits_of_at_most(spark, TABLE_SPLIT_BYTES)):
+        stamped = materialize(summary.stamp_processed_at(sales, processed_at))
     lake.daily_sales_summary.replace(stamped)
     export_summary(lake, stamped)
 
