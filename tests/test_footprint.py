@@ -235,3 +235,10 @@ def test_the_tasks_that_read_silver_keep_no_table_of_orders(spark, lake, extract
     summary = daily_sales_summary(lake.orders_enriched.read(spark))
     assert "Aggregate" not in before_first_shuffle(plan(summary))
     assert bag(summary, "order_count", "units_sold") == {(1, 2): 1, (1, 1): 2}
+
+
+def test_a_restatement_sorts_no_lines_by_customer(spark, extract, writes):
+    with scoped_settings(spark, NO_BROADCAST):
+        moved = bag(jobs.restate_gold(spark, extract), "category", "change_kind")
+    assert moved == {("Garden", "removed"): 1, ("Yard", "added"): 1}
+    assert "Sort [customer_id" not in dict(writes)["orders_enriched"]
