@@ -3,6 +3,7 @@
 import gzip
 import json
 import re
+import shutil
 from dataclasses import replace
 from pathlib import Path
 
@@ -17,9 +18,10 @@ from tillmere.operators.summary import daily_sales_summary
 from tillmere.plans import bronze, raw, serving, silver, upkeep
 from tillmere.queries import jobs, reports, steps
 from tillmere.queries.dataset import Dataset
-from tillmere.session import scoped_settings
+from tillmere.session import scoped_settings, task_slots
 from tillmere.sources import file_tasks, landing
-from tillmere.sources.sizing import input_bytes, spread_by
+from tillmere.sources.extract import read_delivered
+from tillmere.sources.sizing import input_bytes, small_tasks, spread_by
 from tillmere.sources.tables import Table
 from tillmere.streaming import arrivals, conversions, ledgers, sales
 
@@ -48,6 +50,20 @@ def extract(tmp_path) -> str:
     )
 
 
+@pytest.fixture
+def order_copies(spark, extract, tmp_path, monkeypatch):
+    """The extract's orders so often that each core has a split of 32 files. A task fails if it reads over two."""
+    file, folder, copies = Path(extract, "raw_orders.parquet"), tmp_path / "copies", 32 * task_slots(spark)
+    folder.mkdir()
+    for number in range(copies):
+        shutil.copy(file, folder / f"{number}.parquet")
+    guard = f"assert_true(monotonically_increasing_id() % {1 << 33} < 8, 'a task read too many lines') IS NULL"
+    monkeypatch.setattr(Dataset, "orders", read_delivered(spark, str(folder), schemas.LANDED_ORDERS).where(guard))
+    split = str(32 * file.stat().st_size)
+    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": split, "spark.sql.files.openCostInBytes": "0"}):
+        yield copies
+
+
 @pytest.fixture
 def plan(spark, capsys):
     def explain(rows) -> str:
@@ -242,3 +258,28 @@ def test_a_restatement_sorts_no_lines_by_customer(spark, extract, writes):
         moved = bag(jobs.restate_gold(spark, extract), "category", "change_kind")
     assert moved == {("Garden", "removed"): 1, ("Yard", "added"): 1}
     assert "Sort [customer_id" not in dict(writes)["orders_enriched"]
+
+
+def test_a_restatement_reads_compressed_orders_in_small_splits(spark, extract, order_copies):
+    settings = spark.conf.getAll
+    moved = jobs.restate_gold(spark, extract)
+    assert bag(moved, "category", "old_order_count", "new_order_count", "old_units_sold", "new_units_sold") == {
+        ("Garden", 1, None, order_copies, None): 1, ("Yard", None, 1, None, order_copies): 1,
+    }
+    assert spark.conf.getAll == settings
+
+
+def test_the_summary_reads_compressed_orders_in_small_splits(spark, extract, order_copies):
+    summary = steps.daily_sales_summary(spark, extract)
+    assert bag(summary, "order_count", "units_sold") == {(1, 2 * order_copies): 1, (1, order_copies): 2}
+
+
+def test_a_silver_build_reads_compressed_orders_in_small_splits(spark, lake, extract, order_copies):
+    silver.build_silver(lake, Dataset(spark, extract).bronze)
+    assert bag(lake.orders_enriched.read(spark), "line_total") == {(10,): 4 * order_copies}
+
+
+def test_plain_csv_keeps_the_splits_of_the_session(spark, lake):
+    put_orders(lake.bronze_files, "a", order())
+    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "16"}):
+        assert small_tasks(bronze.read_orders(spark, lake)) == {}

@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame
 from tillmere.functions.columns import named
 from tillmere.operators.keyed import greatest_per_key
 from tillmere.operators.ordered import first_after, last_before, scan, total_before
+from tillmere.session import scoped_settings
 from tillmere.sources.scratch import materialize
+from tillmere.sources.sizing import small_tasks
 
 # Of two updates the later change wins, and of two changes at one moment the later arrival.
 UPDATE_ORDER = ("changed_at", "update_id")
@@ -28,7 +30,9 @@ def repeated_ids(master: DataFrame, key: str) -> DataFrame:
     It multiplies joined lines exactly as the master does. Being stored, its small size is known, so
     Spark can broadcast it where the master would have all lines shuffled.
     """
-    copies = materialize(copy_counts(master, key).selectExpr(f"explode(array_repeat({key}, int(copies))) AS {key}"))
+    repeats = copy_counts(master, key).selectExpr(f"explode(array_repeat({key}, int(copies))) AS {key}")
+    with scoped_settings(master.sparkSession, small_tasks(master)):
+        copies = materialize(repeats)
     return copies.selectExpr(*(name if name == key else f"CAST(NULL AS STRING) AS {name}" for name in master.columns))
 
 

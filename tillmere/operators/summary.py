@@ -8,7 +8,9 @@ from tillmere.functions.columns import named, with_columns
 from tillmere.functions.times import local_date, time_literal
 from tillmere.operators.enrichment import with_order_date
 from tillmere.schemas import SUMMARY_LABELS
-from tillmere.sources.sizing import spread_by
+from tillmere.session import scoped_settings
+from tillmere.sources.scratch import materialize
+from tillmere.sources.sizing import small_tasks, spread_by
 
 SUMMARY_KEYS = ("order_date", *SUMMARY_LABELS.names)
 
@@ -23,9 +25,16 @@ SALES_MEASURES = {**ORDER_COUNT, **SALES_SUMS, **AVERAGE_LINE}
 
 
 def daily_sales_summary(lines: DataFrame) -> DataFrame:
-    """Orders, units and sales for each UTC day, channel, category and currency."""
+    """Orders, units and sales for each UTC day, channel, category and currency.
+
+    Lines that need `small_tasks` are summed at once into scratch storage, as Spark cuts its splits when a job runs.
+    """
     by_order = spread_by(with_order_date(lines), *SUMMARY_KEYS, "order_id")
-    return by_order.groupBy(*SUMMARY_KEYS).agg(*named(**SALES_MEASURES))
+    sales = by_order.groupBy(*SUMMARY_KEYS).agg(*named(**SALES_MEASURES))
+    if not (settings := small_tasks(lines)):
+        return sales
+    with scoped_settings(lines.sparkSession, settings):
+        return materialize(sales)
 
 
 def local_day_sales(lines: DataFrame, zone: str) -> DataFrame:

@@ -9,7 +9,10 @@ from tillmere.operators.masters import customer_history
 from tillmere.operators.validation import accepted_lines, validate
 from tillmere.plans.amendments import amended_products
 from tillmere.plans.bronze import Bronze
+from tillmere.session import scoped_settings
 from tillmere.sources.revisions import finish_revision
+from tillmere.sources.sizing import small_tasks
+from tillmere.sources.tables import Table
 
 
 def build_silver(lake: Lake, bronze: Bronze, strict: bool = False) -> None:
@@ -19,7 +22,7 @@ def build_silver(lake: Lake, bronze: Bronze, strict: bool = False) -> None:
     """
     finish_revision(bronze.orders.sparkSession, lake.orders_enriched)
     lines = enrich_orders(*bronze.amended(lake), strict=strict, by_date=True)
-    lake.orders_enriched.replace(with_order_date(lines), gather=False)
+    _replace_lines(lake.orders_enriched, lines)
 
 
 def build_validated_silver(lake: Lake, bronze: Bronze) -> None:
@@ -27,7 +30,7 @@ def build_validated_silver(lake: Lake, bronze: Bronze) -> None:
     finish_revision(bronze.orders.sparkSession, lake.orders_validated)
     orders, customers, products = bronze.amended(lake)
     lines = enrich_accepted(accepted_lines(orders), customers, products, by_date=True)
-    lake.orders_validated.replace(with_order_date(lines), gather=False)
+    _replace_lines(lake.orders_validated, lines)
     lake.orders_rejected.replace(validate(bronze.orders).rejected)
 
 
@@ -46,3 +49,9 @@ def build_silver_events(lake: Lake, events: DataFrame, customers: DataFrame, pro
 
 def build_customer_history(lake: Lake, customers: DataFrame, updates: DataFrame) -> None:
     lake.customer_history.replace(customer_history(customers, updates))
+
+
+def _replace_lines(table: Table, lines: DataFrame) -> None:
+    """Store lines that are already gathered by order date."""
+    with scoped_settings(lines.sparkSession, small_tasks(lines)):
+        table.replace(with_order_date(lines), gather=False)

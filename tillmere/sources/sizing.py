@@ -2,7 +2,7 @@
 
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillmere.session import broadcast_limit, byte_setting, shuffle_tasks, task_slots
 from tillmere.sources import storage
@@ -13,14 +13,13 @@ MAX_TASKS = 10_000
 EXPANSION = 16
 # A hash table cannot spill, so no task builds one from more than this share of a master's files.
 MAX_HASHED_BYTES = 32 << 20
+# As many small files share a small split as share one of Spark's usual size.
+FILES_PER_SPLIT = 32
 
 
 def input_bytes(rows: DataFrame) -> int:
     """The size of the files behind a batch, judged by some if they are many; 0 if it has none."""
-    files = sorted(rows.inputFiles())
-    measured = files[:: len(files) // MEASURED_FILES + 1]
-    size = sum(storage.total_size(rows.sparkSession, unquote(file)) for file in measured)
-    return size * len(files) // len(measured) if files else 0
+    return _bytes_of(rows.sparkSession, rows.inputFiles())
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -41,6 +40,27 @@ def spread_by(rows: DataFrame, *keys: str, expansion: int = EXPANSION) -> DataFr
     return rows.repartition(min(max(needed, task_slots(spark)), max(MAX_TASKS, shuffle_tasks(spark))), *keys)
 
 
+def small_tasks(rows: DataFrame) -> dict[str, str]:
+    """Settings under which a task's share of a batch has about the session's split size in memory, not on disk.
+
+    A task that feeds a shuffle of more than 200 partitions holds all its rows until it ends. So compressed files
+    are read in smaller splits, and a join splits a hot key as soon as it outgrows an ordinary task. No settings
+    are needed for plain CSV, or for files so small that Spark's own splits will do.
+    """
+    spark = rows.sparkSession
+    split = byte_setting(spark, "spark.sql.files.maxPartitionBytes") // EXPANSION
+    compressed = [file for file in rows.inputFiles() if not file.endswith(".csv")]
+    if _bytes_of(spark, compressed) <= split * task_slots(spark):
+        return {}
+    advisory = byte_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    limits = {
+        "spark.sql.files.maxPartitionBytes": split,
+        "spark.sql.files.openCostInBytes": split // FILES_PER_SPLIT,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": advisory,
+    }
+    return {name: str(min(limit, byte_setting(spark, name))) for name, limit in limits.items()}
+
+
 def as_lookup(master: DataFrame) -> DataFrame:
     """Have a master that is too large to broadcast joined by hash, so that the rows stream past it.
 
@@ -49,3 +69,9 @@ def as_lookup(master: DataFrame) -> DataFrame:
     spark, size = master.sparkSession, input_bytes(master)
     most = MAX_HASHED_BYTES * int(spark.conf.get("spark.sql.shuffle.partitions"))
     return master.hint("shuffle_hash") if max(broadcast_limit(spark), 0) < size <= most else master
+
+
+def _bytes_of(spark: SparkSession, files: list[str]) -> int:
+    measured = sorted(files)[:: len(files) // MEASURED_FILES + 1]
+    size = sum(storage.total_size(spark, unquote(file)) for file in measured)
+    return size * len(files) // len(measured) if files else 0
